@@ -1,9 +1,6 @@
-"""Events in time order: session numbers, cart line histories and runs of activity."""
+"""Events in time order: session numbers and cart line histories."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.events import (
@@ -66,20 +63,3 @@ def line_history(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     return steps.select(
         *events.columns, "step_no", *named(quantity_after=after, quantity_change=after - before)
     )
-
-
-def number_runs(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
-    """Add ``run_no``, shared by the spans of a key that no gap longer than ``max_gap`` separates.
-
-    ``spans`` have ``started_at`` and ``ended_at`` and may overlap. Aggregate events into one span
-    per time slot of width ``max_gap`` first: no run can break inside such a slot, and a key then
-    has as many spans as the calendar has slots, however many events it has.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("started_at")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = one_if(F.col("started_at") > reached + F.lit(max_gap))
-    return (
-        spans.withColumn("_after_gap", after_gap)
-        .withColumn("run_no", F.sum("_after_gap").over(in_order))
-        .drop("_after_gap")
-    )

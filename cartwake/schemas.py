@@ -120,3 +120,8 @@ UNIT_PRICE_RANGE = (10, 500)
 
 # The status code on the receipt of an upload that went through.
 UPLOAD_SENT = 200
+
+
+def activity_columns(*names: str) -> StructType:
+    """The part of the activity schema with these columns, in the order given."""
+    return StructType([ACTIVITY[name] for name in names])

@@ -20,7 +20,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from cartwake.operators.skew import null_safe_join
 from cartwake.sources.storage import Storage
 
-_SNAPSHOT = "snapshot"
+# In place of a load id: this version stands for that many of the live versions before it.
+_COMPACTS = "compacts="
 _CHANGE_COLUMNS = [StructField("change", IntegerType()), StructField("version", IntegerType())]
 
 
@@ -34,7 +35,8 @@ class KeyedTable:
         schema: The table's columns.
         key: The columns that identify a row. Nulls are equal.
         partition_by: Columns that each load's folder is partitioned by.
-        max_versions: How many loads a reader may have to combine before they are compacted.
+        fan_in: So many loads are compacted into one version, so many of those into one, and so on.
+            Readers open few versions, and a row is rewritten only a logarithmic number of times.
     """
 
     spark: SparkSession
@@ -42,11 +44,11 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    max_versions: int = 32
+    fan_in: int = 16
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` is applied in the scans, so it prunes folders and files."""
-        versions = self._live_versions()
+        versions = list(self._live_versions())
         changes = self._scan(versions)
         changes = changes if where is None else changes.where(where)
         rows = changes.where(F.col("change") > 0)
@@ -63,21 +65,13 @@ class KeyedTable:
         versions = [version for version, name in self._loads() if name == load_id]
         return self._scan(versions).select(*self.schema.names, "change")
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether the load has been applied."""
-        return any(name == load_id for _, name in self._loads())
-
     def append(self, load_id: str, rows: DataFrame) -> None:
         """Add rows whose keys are new."""
-        if not self.has_load(load_id):
-            self._commit(load_id, self._signed(rows, 1))
+        self._apply(load_id, self._signed(rows, 1))
 
     def replace(self, load_id: str, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of the stored rows ``old``. Only the differences are written."""
-        if not self.has_load(load_id):
-            both = self._signed(old, -1).unionByName(self._signed(new, 1))
-            net = both.groupBy(self.schema.names).agg(F.sum("change").cast("int").alias("change"))
-            self._commit(load_id, net.where(F.col("change") != 0))
+        self._apply(load_id, self._net(self._signed(old, -1).union(self._signed(new, 1))))
 
     def merge(
         self,
@@ -95,15 +89,14 @@ class KeyedTable:
                 incoming keys must be unique and overwrite the stored rows.
             where: A condition that all stored rows with incoming keys meet, to read less.
         """
-        if not self.has_load(load_id):
-            keys = rows.select(*self.key).distinct()
-            old = null_safe_join(self.read(where), keys, self.key, "left_semi")
-            new = rows if combine is None else combine(old.unionByName(self._typed(rows)))
-            self._commit(load_id, self._signed(old, -1).unionByName(self._signed(new, 1)))
+        keys = rows.select(*self.key).distinct()
+        old = null_safe_join(self.read(where), keys, self.key, "left_semi")
+        new = rows if combine is None else combine(old.union(self._typed(rows)))
+        self._apply(load_id, self._signed(old, -1).union(self._signed(new, 1)))
 
     def compact(self) -> None:
-        """Write the current rows as one version, from which readers then start."""
-        self._commit(_SNAPSHOT, self._signed(self.read(), 1))
+        """Write all current rows as one version, which is then a plain Parquet table."""
+        self._compact(list(self._live_versions()))
 
     def superseded_folders(self) -> list[str]:
         """The versions that compaction has made obsolete, for a retention job to expire."""
@@ -114,10 +107,13 @@ class KeyedTable:
         markers = Storage(self.spark, self.root).names(f"{self.root}/loads")
         return sorted((int(version), name) for version, name in (m.split("-", 1) for m in markers))
 
-    def _live_versions(self) -> list[int]:
-        loads = self._loads()
-        first = max((version for version, name in loads if name == _SNAPSHOT), default=0)
-        return [version for version, _ in loads if version >= first]
+    def _live_versions(self) -> dict[int, int]:
+        """The versions that make up the table, oldest first, and how many loads each holds."""
+        live = {}
+        for version, name in self._loads():
+            replaced = int(name.removeprefix(_COMPACTS)) if name.startswith(_COMPACTS) else 0
+            live[version] = sum(live.popitem()[1] for _ in range(replaced)) or 1
+        return live
 
     def _folder(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -134,13 +130,27 @@ class KeyedTable:
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         return self._typed(rows).withColumn("change", F.lit(sign))
 
-    def _commit(self, load_id: str, changes: DataFrame) -> None:
-        live = self._live_versions()
-        version = max(live, default=0) + 1
+    def _net(self, changes: DataFrame) -> DataFrame:
+        net = changes.groupBy(self.schema.names).agg(F.sum("change").cast("int").alias("change"))
+        return net.where(F.col("change") != 0)
+
+    def _apply(self, load_id: str, changes: DataFrame) -> None:
+        if any(name == load_id for _, name in self._loads()):
+            return
+        self._commit(load_id, changes)
+        while True:
+            newest = dict(list(self._live_versions().items())[-self.fan_in :])
+            if len(newest) < self.fan_in or len(set(newest.values())) > 1:
+                return
+            self._compact(list(newest))
+
+    def _compact(self, newest: list[int]) -> None:
+        self._commit(f"{_COMPACTS}{len(newest)}", self._net(self._scan(newest)))
+
+    def _commit(self, name: str, changes: DataFrame) -> None:
+        version = len(self._loads()) + 1
         if self.partition_by:
             changes = changes.hint("rebalance", *self.partition_by)
         writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self._folder(version))
-        Storage(self.spark, self.root).make_marker(f"{self.root}/loads/{version}-{load_id}")
-        if load_id != _SNAPSHOT and len(live) >= self.max_versions:
-            self.compact()
+        Storage(self.spark, self.root).make_marker(f"{self.root}/loads/{version}-{name}")
