@@ -262,11 +262,21 @@ def valued_carts(events: DataFrame, rules: CartRules = DAILY, **measures: Column
     return mark_events(events, rules).groupBy(rules.cart_key).agg(*columns)
 
 
+def _timed_resets(events: DataFrame) -> DataFrame:
+    return events.where(is_reset() & is_timed()).dropna(subset=["user_id", "product_id"])
+
+
+def latest_resets(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
+    """``reset_time``, ``reset_action`` and ``reset_qty`` of each line's last update or remove."""
+    fields = {"reset_time": "event_ts", "reset_action": "activity_type", "reset_qty": "quantity"}
+    latest = [F.min_by(field, _reset_precedence()).alias(name) for name, field in fields.items()]
+    return _timed_resets(events).groupBy(rules.line_key).agg(*latest)
+
+
 def rank_resets(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     """The timed updates and removes of each line with ``reset_rank``, 1 being the one in force."""
-    resets = events.where(is_reset() & is_timed()).dropna(subset=["user_id", "product_id"])
     ranked = scan_in_order(
-        resets.withColumn("_age", latest_first(F.col("event_ts"))),
+        _timed_resets(events).withColumn("_age", latest_first(F.col("event_ts"))),
         rules.line_key,
         ["_age", "event_seq"],
         {"reset_rank": position()},

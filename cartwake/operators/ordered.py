@@ -186,7 +186,7 @@ def as_of_join(
     keys: Sequence[str],
     order: tuple[str, str],
     match: Column,
-    direction: Literal["at_or_before", "at_or_after", "after"],
+    direction: Literal["before", "at_or_before", "at_or_after", "after"],
 ) -> DataFrame:
     """Give each ``left`` row a ``match`` column from the nearest ``right`` row of its key.
 
@@ -203,6 +203,7 @@ def as_of_join(
     """
     time, tie_breaker = order
     left_sorts_first, nearest = {
+        "before": (True, previous),
         "at_or_before": (False, previous),
         "at_or_after": (True, following),
         "after": (False, following),

@@ -42,6 +42,11 @@ def ranked_cart_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_cart_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last update or remove of each cart line, bought or not."""
+    return carts.latest_resets(_events(spark, data_dir))
+
+
 def kept_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that add up to each abandoned cart, to explain a total to a customer."""
     return carts.kept_events(_events(spark, data_dir)).select(
@@ -66,6 +71,11 @@ def sorted_user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.user_timeline(_events(spark, data_dir))
 
 
+def sorted_product_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cart events sorted by day, shopper, product and time, to follow a line's changes."""
+    return carts.product_timeline(_events(spark, data_dir).where(is_cart_event()))
+
+
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its place in the shopper's day and the number of its session."""
     events = _events(spark, data_dir)

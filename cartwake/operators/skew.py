@@ -20,6 +20,7 @@ _DEFAULT_MIN_HOT_ROWS = 50_000
 # How many rows of the smallest hot group the sample is expected to see.
 _SAMPLED_PER_HOT_GROUP = 50
 _PIECES_PER_PARTITION = 4
+_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SALT = "_salt"
 _KEY_HASH = "_key_hash"
@@ -150,6 +151,11 @@ def skew_join(
     )
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Hint a broadcast if ``rows`` is small enough. For checkpoints, whose size Spark loses."""
+    return F.broadcast(rows) if measured_bytes <= _MAX_BROADCAST_BYTES else rows
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -100,6 +100,11 @@ FROM cart_activity
 WHERE activity_type IN ('cart-update', 'cart-remove')
   AND event_ts IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL"""
 
+LATEST_CART_RESETS = f"""
+SELECT batch_date, user_id, product_id, event_ts AS reset_time, activity_type AS reset_action,
+       quantity AS reset_qty
+FROM ({RANKED_CART_RESETS}) WHERE reset_rank = 1"""
+
 KEPT_CART_EVENTS = f"""
 WITH {DAILY_CARTS}
 SELECT event_seq, batch_date, user_id, product_id, event_ts, activity_type, quantity, cart_price,
@@ -117,6 +122,10 @@ SORTED_USER_TIMELINE = f"""
 SELECT event_seq, batch_date, {EVENT_COLUMNS} FROM cart_activity
 ORDER BY batch_date, user_id NULLS LAST, event_ts NULLS LAST, event_seq"""
 
+SORTED_PRODUCT_TIMELINE = f"""
+SELECT event_seq, batch_date, {EVENT_COLUMNS} FROM cart_activity WHERE {IS_CART_EVENT}
+ORDER BY batch_date, user_id NULLS LAST, product_id NULLS LAST, event_ts NULLS LAST, event_seq"""
+
 SESSIONIZE_EVENTS = f"""
 WITH steps AS (
     SELECT event_seq, batch_date, user_id, row_number() OVER day AS step_no,
