@@ -23,6 +23,7 @@ from cartwake.streaming.carts import IdleCartAlerts, OpenCartLines
 from cartwake.streaming.files import RawIngest, start_refresh
 from cartwake.streaming.journeys import AddToCheckout, Visits
 from cartwake.streaming.monitors import FailureWindows, RegionOrders
+from cartwake.workspace import temporary_steps
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -99,7 +100,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    query = named_queries()[args.name]
+    keeps_tables = "store" in inspect.signature(query).parameters
+    options = {"store": args.store} if keeps_tables else {}
+    with temporary_steps(spark):
+        _deliver(query(spark, args.data, **options), args)
 
 
 def _options(*arguments: tuple[str, dict]) -> argparse.ArgumentParser:
@@ -157,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("statement", nargs="?", help="without one, preview the analytics rows")
     command = add("query", _query, "run a named query on the tables", data, result)
     command.add_argument("name", choices=named_queries(), metavar="name", help="see 'list'")
+    command.add_argument("--store", help="the folder for models and side outputs that it keeps")
     commands.add_parser("list", help="list the named queries")
     return parser
 

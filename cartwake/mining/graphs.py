@@ -18,7 +18,7 @@ from cartwake.workspace import checkpoint, local_table, materialize
 WON = "won"
 LOST = "lost"
 
-_ROW_OVERHEAD_BYTES = 48
+_BYTES_PER_RANK = 32
 
 
 def _checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -85,42 +85,46 @@ def page_rank(
         .union(edges.select("source", none, weight))
         .union(nodes.select("node", none, none))
     )
-    degrees = materialize(ends.groupBy("node").sum("in_weight", "out_weight").toDF(*ends.columns))
-    is_dead_end = F.col("out_weight") == 0
-    count, dead_ends, name_bytes = degrees.agg(
-        F.count("*"), F.count_if(is_dead_end), total(F.octet_length("node"))
-    ).first()
-    if not count:
-        return degrees.withColumn("score", F.lit(0.0))
-    shares = materialize(
-        skew_join(edges.withColumnRenamed("source", "node"), degrees, ["node"]).select(
-            "node", "target", (weight / F.col("out_weight")).alias("share")
-        )
+    summed = ends.groupBy("node").sum("in_weight", "out_weight").toDF(*ends.columns)
+    # The iterations move numbers instead of names. Numbering a stored table is safe to retry.
+    degrees = materialize(materialize(summed).withColumn("id", F.monotonically_increasing_id()))
+    from_node = skew_join(edges.withColumnRenamed("source", "node"), degrees, ["node"])
+    targets = degrees.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    shares = skew_join(from_node, targets, ["target"]).select(
+        "id", "target_id", (weight / F.col("out_weight")).alias("share")
     )
+    numbered = degrees.select("id", (F.col("out_weight") == 0).alias("is_dead_end"))
+    scores = _power_iteration(materialize(shares), numbered, damping, tolerance)
+    return degrees.join(scores, "id").select(*ends.columns, "score")
+
 
-    base = (1 - damping) / count
+def _power_iteration(
+    shares: DataFrame, nodes: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    count, dead_ends = nodes.agg(F.count("*"), F.count_if("is_dead_end")).first()
+    if not count:
+        return nodes.withColumn("score", F.lit(0.0))
+    base, stranded = (1 - damping) / count, dead_ends / count
     score = F.col("score")
-    ranks = degrees.withColumn("score", F.lit(1 / count))
-    stranded = dead_ends / count
+    ranks = nodes.withColumn("score", F.lit(1 / count))
     while True:
-        senders = broadcast_if_small(ranks, name_bytes + count * _ROW_OVERHEAD_BYTES)
-        inflows = skew_join(shares, senders, ["node"]).select(
-            F.col("target").alias("node"), (score * F.col("share")).alias("inflow")
+        senders = broadcast_if_small(ranks.select("id", score), count * _BYTES_PER_RANK)
+        inflows = skew_join(shares, senders, ["id"]).select(
+            F.col("target_id").alias("id"), (score * F.col("share")).alias("inflow")
         )
         updated = named(
-            in_weight=F.max("in_weight"),
-            out_weight=F.max("out_weight"),
+            is_dead_end=F.max("is_dead_end"),
             before=F.max(score),
             score=base + damping * (total("inflow") + stranded / count),
         )
         ranks, measured = _checkpoint_measured(
-            ranks.unionByName(inflows, allowMissingColumns=True).groupBy("node").agg(*updated),
-            stranded=total(score, where=is_dead_end),
+            ranks.unionByName(inflows, allowMissingColumns=True).groupBy("id").agg(*updated),
+            stranded=total(score, where=F.col("is_dead_end")),
             largest_move=F.max(F.abs(score - F.col("before"))),
         )
         stranded = measured["stranded"]
         if measured["largest_move"] <= tolerance * base:
-            return ranks.drop("before")
+            return ranks
 
 
 def chance_to_win(moves: DataFrame, max_direct_states: int = 500) -> DataFrame:

@@ -76,6 +76,29 @@ def _with_variants(rows: DataFrame, spelling: str, variant: str) -> DataFrame:
     return gaps.withColumn(variant, F.xxhash64(shortened)).drop("gap")
 
 
+def _typo_tolerant_keys(customers: DataFrame) -> DataFrame:
+    """Keys that two accounts share if name and address are each at most one typo apart."""
+    records = materialize(
+        customers.select("user_id", *named(name=_spelling("name"), address=_spelling("address")))
+        .dropna()
+        .where((F.col("name") != "") & (F.length("address") >= _MIN_ADDRESS_LENGTH))
+    )
+    # One account stands in for all that are spelled alike, and only it is given variants.
+    spellings = materialize(
+        records.groupBy("name", "address")
+        .agg(F.min("user_id").alias("user_id"))
+        .withColumn("spelling", F.xxhash64("name", "address"))
+    )
+    # Few addresses are shared, so names are varied only where the address already matches.
+    homes = _with_variants(spellings, "address", "home").select("spelling", "home")
+    shared_homes = homes.groupBy("home").agg((F.min("spelling") < F.max("spelling")).alias("shared"))
+    neighbors = skew_join(homes, shared_homes.where("shared"), ["home"], "left_semi")
+    varied = _with_variants(materialize(neighbors.join(spellings, "spelling")), "name", "called")
+    exact = records.withColumns({"home": F.xxhash64("address"), "called": F.xxhash64("name")})
+    key = F.struct("home", "called").alias("key")
+    return exact.select("user_id", key).union(varied.select("user_id", key))
+
+
 def _similarity(field: str) -> Column:
     own, first = _spelling(field), _spelling(F.col("first")[field])
     longer = F.greatest(F.length(own), F.length(first))
@@ -89,21 +112,7 @@ def fuzzy_matches(customers: DataFrame) -> DataFrame:
     account comes with its ``person_id`` (the person's smallest ``user_id``) and with evidence for a
     manual check: how its current profile compares with that first account's.
     """
-    spellings = materialize(
-        customers.select("user_id", *named(name=_spelling("name"), address=_spelling("address")))
-        .dropna()
-        .where((F.col("name") != "") & (F.length("address") >= _MIN_ADDRESS_LENGTH))
-        .distinct()
-    )
-    # Few addresses are shared, so names are varied only where the address already matches.
-    homes = _with_variants(spellings, "address", "home").drop("address")
-    user = F.xxhash64("user_id")
-    shared_homes = homes.groupBy("home").agg((F.min(user) != F.max(user)).alias("is_shared"))
-    neighbors = skew_join(homes, shared_homes.where("is_shared"), ["home"], "left_semi")
-    keys = _with_variants(materialize(neighbors), "name", "called").select(
-        "user_id", F.struct("home", "called").alias("key")
-    )
-
+    keys = _typo_tolerant_keys(customers)
     fields = ["name", "address", "user_email", "phone_number"]
     profiles = latest_profiles(customers, *fields)
     firsts = profiles.select(F.col("user_id").alias("cluster_id"), F.struct(*fields).alias("first"))

@@ -25,6 +25,7 @@ from cartwake.functions.events import (
 from cartwake.functions.measures import holds, named, or_zero, total
 from cartwake.functions.times import seconds_between
 from cartwake.operators.skew import skew_join
+from cartwake.reports.sessions import with_product_count
 from cartwake.workspace import materialize
 
 SIGNALS = (
@@ -52,7 +53,6 @@ def session_signals(events: DataFrame) -> DataFrame:
         batch_date=F.min("batch_date"),
         event_count=F.count("*"),
         events_per_minute=F.count("event_ts") / (minutes + 1),
-        products=F.count_distinct("product_id"),
         failed_logins=F.count_if(is_type("login") & is_failure()),
         cart_errors=F.count_if(is_cart_event() & is_failure()),
         lost_checkouts=F.count_if(is_checkout() & ~holds(is_success())),
@@ -60,7 +60,7 @@ def session_signals(events: DataFrame) -> DataFrame:
         unpaid_value=F.when(F.bool_or(is_successful_checkout()), 0.0).otherwise(added_value),
     )
     sessions = events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(*measures)
-    sessions = materialize(sessions)
+    sessions = materialize(with_product_count(sessions, events))
     user_day = ["user_id", "batch_date"]
     parallel = sessions.groupBy(user_day).agg(F.count("*").alias("user_sessions_that_day"))
     return skew_join(sessions, parallel, user_day, "left").fillna({"user_sessions_that_day": 1})
@@ -98,7 +98,7 @@ def score_sessions(events: DataFrame, flagged_share: float = 0.01) -> DataFrame:
     sessions = materialize(session_signals(events))
     surprises = _learn_surprises(sessions)
     score = reduce(add, surprises.values())
-    ranked = [F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in surprises.items()]
+    ranked = [F.struct(*named(by=by, name=F.lit(name))) for name, by in surprises.items()]
     limit = sessions.agg(F.percentile_approx(score, 1 - flagged_share)).first()[0]
     verdict = named(
         anomaly_score=score,

@@ -67,7 +67,8 @@ def forecast_abandonment(
         .withColumn("factor", factor)
         .select("region", "batch_date", "age", "actual_carts", *forecasts)
         .where(F.col("age") < horizon_days),
-        f"{model_dir}/forecast",
+        "forecast",
+        model_dir,
     )
     errors = named(
         actual_carts=F.sum("actual_carts"),

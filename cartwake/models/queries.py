@@ -1,6 +1,6 @@
 """The models as named queries over the tables in a data folder.
 
-Each stores its model and quality report below ``output``, by default in a new shared folder.
+Each stores its model and quality report below ``store``, by default in a new shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,43 +11,43 @@ from cartwake.workspace import new_folder
 
 
 def abandonment_propensity_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """At each first cart event of the last week, the chance that the day ends in abandonment."""
     return outcomes.abandonment_propensity(
-        activity(spark, data_dir), customers(spark, data_dir), output or new_folder(spark, "model")
+        activity(spark, data_dir), customers(spark, data_dir), store or new_folder(spark, "model")
     )
 
 
-def cart_recovery_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cart_recovery_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Which abandoned carts will be bought within three days anyway, and so need no discount."""
     return outcomes.cart_recovery(
-        activity(spark, data_dir), customers(spark, data_dir), output or new_folder(spark, "model")
+        activity(spark, data_dir), customers(spark, data_dir), store or new_folder(spark, "model")
     )
 
 
 def shopper_behavior_clusters(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Five shopper segments, by how people fill, edit and pay for carts."""
-    model_dir = output or new_folder(spark, "model")
+    model_dir = store or new_folder(spark, "model")
     return segments.behavior_segments(activity(spark, data_dir), model_dir)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Ten further products to show each shopper in a reminder."""
-    model_dir = output or new_folder(spark, "model")
+    model_dir = store or new_folder(spark, "model")
     return recommendations.recommend(activity(spark, data_dir), model_dir)
 
 
 def abandonment_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """A week of daily abandoned carts per region as forecast and as it came, to plan a budget."""
     return forecast.forecast_abandonment(
-        activity(spark, data_dir), customers(spark, data_dir), output or new_folder(spark, "model")
+        activity(spark, data_dir), customers(spark, data_dir), store or new_folder(spark, "model")
     )
 
 

@@ -85,7 +85,7 @@ def recommend(events: DataFrame, model_dir: str, top: int = 10, held_out_days: i
     training = adds.where(in_training)
     candidates = materialize(score_candidates(training, top))
     blended = _best(candidates, top, F.col("affinity") + F.col("share"))
-    recommended = stored(blended, f"{model_dir}/recommendations")
+    recommended = stored(blended, "recommendations", model_dir)
 
     first_adds = adds.groupBy(_PAIR).agg(F.bool_or(in_training).alias("known")).where("NOT known")
     popular = _best(candidates, top, F.col("share")).select(*_PAIR, F.lit(True).alias("is_popular"))

@@ -170,13 +170,15 @@ def mark_events(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     Adds ``last_checkout_ts`` and the booleans ``abandoned``, ``kept`` and ``sets_line`` (the event
     is the update or remove that its line is rebuilt from).
     """
-    groups = SaltedGroups(events, rules.cart_key, rules.line_key, row_id="event_seq")
+    cart = ["user_id", *rules.scope]
+    line = [*cart, "product_id"]
+    groups = SaltedGroups(events, cart, line, row_id="event_seq")
     on_line = holds(_takes_part(rules)) & _has_user() & F.col("product_id").isNotNull()
-    per_cart = groups.attach(events, rules.cart_key, **_cart_marks(rules)).withColumns(
+    per_cart = groups.attach(events, cart, **_cart_marks(rules)).withColumns(
         {"abandoned": holds(is_cart_event()) & is_after_checkout(), "_on_line": on_line}
     )
     resets = F.when(F.col("_on_line") & is_reset() & is_timed(), _reset_precedence())
-    per_line = groups.attach(per_cart, rules.line_key, _reset=F.min(resets))
+    per_line = groups.attach(per_cart, line, _reset=F.min(resets))
 
     sets_line = holds(F.col("event_seq") == F.col("_reset.event_seq"))
     raises_line = holds(is_add() & (F.col("event_ts") > F.col("_reset.event_ts")))

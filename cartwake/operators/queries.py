@@ -8,7 +8,7 @@ from cartwake.functions.measures import as_doubles, named
 from cartwake.operators import carts, dimensions, timelines
 from cartwake.operators.carts import DAILY, Basis, CartRules
 from cartwake.sources import tables
-from cartwake.workspace import new_folder, stored
+from cartwake.workspace import stored
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +113,11 @@ def catalog_enriched_cart_events(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def normalize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_dimensions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store normalized copies of the customer and product tables, and list the cleaned values."""
-    folder = new_folder(spark, "dimensions")
     customers = dimensions.normalize_customers(tables.customers(spark, data_dir))
     products = dimensions.normalize_products(tables.products(spark, data_dir))
-    addresses = stored(customers, f"{folder}/customers").select(
+    addresses = stored(customers, "customers", store).select(
         named(
             dimension=F.lit("customer"),
             entity_id=F.col("user_id"),
@@ -126,7 +125,7 @@ def normalize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
             clean_text=F.col("address"),
         )
     )
-    listings = stored(products, f"{folder}/products").select(
+    listings = stored(products, "products", store).select(
         named(
             dimension=F.lit("product"),
             entity_id=F.col("product_id"),

@@ -8,7 +8,7 @@ it aggregates before it shuffles. A window does not: it sends the whole group to
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartwake.functions.measures import named
@@ -50,33 +50,48 @@ class HotGroups:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
+def _fits_in_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, made from file sizes, is within its own limit for a broadcast."""
+    estimated_bytes = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes <= settings.autoBroadcastJoinThreshold()
+
+
 def find_hot_groups(rows: DataFrame, *levels: Sequence[str]) -> list[HotGroups]:
     """Find the hot groups for each list of keys in ``levels``, in one job over a sample.
 
-    The answer only decides how work is spread. No result depends on it.
+    The answer only decides how work is spread, and no result depends on it. A table that fits in
+    one task is not sampled.
     """
     spark = rows.sparkSession
     pieces = max_pieces(spark)
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    largest = [] if _fits_in_one_task(rows) else _largest_groups(rows, levels, min_rows, pieces)
+    table_rows = largest[0].size if largest else 0
+    piece_rows = max(min_rows, table_rows / pieces)
+    hot = [group for group in largest if group.size > piece_rows]
+    return [
+        HotGroups(tuple(keys), tuple(g.key_hash for g in hot if g.level == level), piece_rows)
+        for level, keys in enumerate(levels)
+    ]
+
+
+def _largest_groups(
+    rows: DataFrame, levels: Sequence[Sequence[str]], min_rows: int, per_level: int
+) -> list[Row]:
+    """Estimated group sizes above ``min_rows``, descending. The whole table comes first."""
     fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / min_rows)
     whole_table = F.lit(0)
     groups_of_row = F.array(*[F.xxhash64(*keys) for keys in levels], whole_table)
-    largest = (
+    return (
         rows.sample(fraction, seed=0)
         .select(F.posexplode(groups_of_row).alias("level", "key_hash"))
         .groupBy("level", "key_hash")
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > min_rows)
         .orderBy(F.desc("size"))
-        .take(1 + pieces * len(levels))
+        .take(1 + per_level * len(levels))
     )
-    table_rows = largest[0].size if largest else 0
-    piece_rows = max(min_rows, table_rows / pieces)
-    hot = [group for group in largest if group.size > piece_rows]
-    return [
-        HotGroups(tuple(keys), tuple(g.key_hash for g in hot if g.level == level), piece_rows)
-        for level, keys in enumerate(levels)
-    ]
 
 
 class SaltedGroups:
@@ -89,7 +104,8 @@ class SaltedGroups:
 
     Args:
         rows: The table to sample for hot groups.
-        levels: Lists of keys from coarse to fine, each extending the one before.
+        levels: Lists of keys from coarse to fine, each extending the one before. Spark sorts
+            fastest if the first key is the one with the most values.
         row_id: A column that differs from row to row, which salts the finest level.
     """
 
@@ -107,11 +123,9 @@ class SaltedGroups:
 
         The salt stays in the result as a helper column, so that the next level reuses the shuffle.
         """
-        partition = list(keys)
-        if any(self._hot.values()):
-            partition.append(_SALT)
-            rows = rows if _SALT in rows.columns else rows.withColumn(_SALT, self._salt)
-        window = Window.partitionBy(*partition)
+        if any(self._hot.values()) and _SALT not in rows.columns:
+            rows = rows.withColumn(_SALT, self._salt)
+        window = self._window(keys)
         local = rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
         hot = self._hot[tuple(keys)]
         if not hot:
@@ -131,6 +145,15 @@ class SaltedGroups:
             .drop("_whole")
         )
 
+    def _window(self, keys: Sequence[str]) -> WindowSpec:
+        """A window over whole groups. All levels ask for the same row order, and so sort once."""
+        levels = list(self._hot)
+        coarsest, finest = levels[0], levels[-1]
+        salt = [_SALT] if any(self._hot.values()) else []
+        window = Window.partitionBy(*coarsest, *salt, *keys[len(coarsest) :])
+        whole_group = (Window.unboundedPreceding, Window.unboundedFollowing)
+        return window.orderBy(*finest[len(keys) :]).rowsBetween(*whole_group)
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

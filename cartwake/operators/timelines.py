@@ -35,7 +35,7 @@ def sessionize(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     starts_session = F.coalesce("_follows_close", F.lit(True)) | is_type("login")
     numbered = scan_in_order(
         events.where(has_place),
-        rules.cart_key,
+        ["user_id", *rules.scope],
         TIME_ORDER,
         {"step_no": position(), "_follows_close": previous(closes_session)},
         {"session_no": running_sum(one_if(starts_session))},
@@ -53,7 +53,7 @@ def line_history(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     added_now = F.when(is_add(), quantity).otherwise(0)
     steps = scan_in_order(
         events.where(is_cart_event() & is_timed()).dropna(subset=["user_id", "product_id"]),
-        rules.line_key,
+        ["user_id", "product_id", *rules.scope],
         TIME_ORDER,
         {"step_no": position(), "_added": running_sum(added_now)},
         {"_correction": previous(F.when(is_reset(), quantity - F.col("_added")))},

@@ -8,18 +8,21 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwake import schemas
+from cartwake.concurrency import side_by_side
 from cartwake.functions.times import today_utc
 from cartwake.plans.outputs import enriched_activity, promo_segments
 from cartwake.sources.lake import ANALYTICS, PROMOTIONAL, Lake
 from cartwake.sources.published import day_folder, read_days, replace_days
 from cartwake.sources.raw import (
     ACTIVITY_QUARANTINE,
+    ActivityLoad,
     LineCounts,
     UnreadableInputError,
     load_activity,
@@ -30,6 +33,14 @@ from cartwake.workspace import scratch_folder
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Partition:
+    """One day of one output as it is stored."""
+
+    location: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class DailyOutput:
     """A table that is built from events and customers and published by day in a lake's folder."""
@@ -38,7 +49,20 @@ class DailyOutput:
     build: Callable[[DataFrame, DataFrame], DataFrame]
     schema: StructType
 
-    def read(self, spark: SparkSession, lake: Lake, days: Iterable[date] | None = None) -> DataFrame:
+    def publish(
+        self, lake: Lake, days: Sequence[date], events: DataFrame, customers: DataFrame
+    ) -> dict[date, Partition]:
+        """Replace the table's ``days``, and count the rows that are then stored for each."""
+        root = lake.path(self.folder)
+        replace_days(self.build(events, customers), root, days)
+        stored = self.read(events.sparkSession, lake, days).groupBy("batch_date").count()
+        rows = dict(stored.collect())
+        log.info("Published %d rows of %d days to %s", sum(rows.values()), len(days), root)
+        return {day: Partition(day_folder(root, day), rows.get(day, 0)) for day in days}
+
+    def read(
+        self, spark: SparkSession, lake: Lake, days: Iterable[date] | None = None
+    ) -> DataFrame:
         """The published rows of ``days``, by default of all."""
         return read_days(spark, lake.path(self.folder), days, self.schema)
 
@@ -48,14 +72,6 @@ TREND = DailyOutput(ANALYTICS, enriched_activity, schemas.ENRICHED)
 BOTH = (PROMOTION, TREND)
 
 
-@dataclass(frozen=True)
-class Partition:
-    """One day of one output as it is stored."""
-
-    location: str
-    rows: int
-
-
 @dataclass(frozen=True)
 class DayReport:
     """What a run read for one day, and what it published there by output folder."""
@@ -90,22 +106,30 @@ def publish_days(
     """
     days = sorted(set(days))
     with scratch_folder(spark) as work_folder:
-        if customers is None:
-            customers = load_customers(spark, lake, work_folder=work_folder)
-        activity = load_activity(spark, lake, days, work_folder=work_folder)
-        reports = {day: DayReport(day, activity.counts.get(day, LineCounts())) for day in days}
-        good_days = [day for day in days if not (strict and reports[day].lines.unreadable_lines)]
+        activity, customers = _load(spark, lake, days, customers, work_folder)
+        good_days = [day for day in days if not (strict and day in activity.damaged_days)]
         events = activity.events.where(F.col("batch_date").isin(good_days))
-        for output in outputs if good_days else ():
-            root = lake.path(output.folder)
-            replace_days(output.build(events, customers), root, good_days)
-            stored = output.read(spark, lake, good_days).groupBy("batch_date").count()
-            rows = dict(stored.collect())
-            for day in good_days:
-                partition = Partition(day_folder(root, day), rows.get(day, 0))
-                reports[day].published[output.folder] = partition
-                log.info("Published %d rows to %s", partition.rows, partition.location)
-    return list(reports.values())
+        jobs = [partial(output.publish, lake, good_days, events, customers) for output in outputs]
+        stored = dict(zip([o.folder for o in outputs], side_by_side(spark, *jobs), strict=True))
+    return [
+        DayReport(
+            day,
+            activity.counts.get(day, LineCounts()),
+            {folder: partitions[day] for folder, partitions in stored.items() if day in partitions},
+        )
+        for day in days
+    ]
+
+
+def _load(
+    spark: SparkSession, lake: Lake, days: list[date], customers: DataFrame | None, work_folder: str
+) -> tuple[ActivityLoad, DataFrame]:
+    read_activity = partial(load_activity, spark, lake, days, work_folder=work_folder)
+    if customers is not None:
+        return read_activity(), customers
+    read_customers = partial(load_customers, spark, lake, work_folder=work_folder)
+    activity, customers = side_by_side(spark, read_activity, read_customers)
+    return activity, customers
 
 
 def run_daily_job(

@@ -6,9 +6,7 @@ is identified by its content, so handing over the same one again changes nothing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from cartwake.functions.events import event_digest
 from cartwake.functions.measures import named
 from cartwake.schemas import (
     COUNT,
@@ -34,7 +32,7 @@ _EVENTS = struct_of(
     batch_date=DAY,
     **EVENT_FIELDS,
     deliveries=COUNT,
-    digest=BinaryType(),
+    fingerprint=COUNT,
     event_date=DAY,
 )
 
@@ -88,11 +86,12 @@ class EventTable:
     """Every distinct event once, however often and on whichever days it was delivered.
 
     The table is partitioned by the date of the event itself, which all of its deliveries share. A
-    load therefore looks for repeats only in the few days that it has events of.
+    load therefore looks for repeats only in the few days that it has events of. A hash of the
+    fields finds them there, and the fields themselves decide whether two events are the same.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._events = KeyedTable(spark, root, _EVENTS, ["digest"], partition_by=["event_date"])
+        self._events = KeyedTable(spark, root, _EVENTS, ["event_seq"], partition_by=["event_date"])
 
     def merge(self, events: DataFrame) -> None:
         """Add new events and count further deliveries of known ones."""
@@ -100,7 +99,7 @@ class EventTable:
         incoming = events.withColumns(
             {
                 "deliveries": F.lit(1),
-                "digest": event_digest(),
+                "fingerprint": F.xxhash64(*EVENT_FIELDS),
                 "event_date": F.col("event_ts").cast("date"),
             }
         )
@@ -109,15 +108,15 @@ class EventTable:
         if None in dates:
             on_those_dates |= event_date.isNull()
         load_id = _load_id(events, "event_seq")
-        self._events.merge(load_id, incoming, _first_deliveries, where=on_those_dates)
+        self._events.merge(load_id, incoming, _first_deliveries, ["fingerprint"], on_those_dates)
 
     def events(self) -> DataFrame:
         """Each event as first delivered, with its number of ``deliveries``."""
-        return self._events.read().drop("digest", "event_date")
+        return self._events.read().drop("fingerprint", "event_date")
 
 
 def _first_deliveries(events: DataFrame) -> DataFrame:
-    return events.groupBy("digest", "event_date", *EVENT_FIELDS).agg(
+    return events.groupBy("fingerprint", "event_date", *EVENT_FIELDS).agg(
         *named(
             event_seq=F.min("event_seq"),
             batch_date=F.min_by("batch_date", "event_seq"),

@@ -1,25 +1,28 @@
-"""The data checks as named queries over the tables in a data folder."""
+"""The data checks as named queries over the tables in a data folder.
+
+Offenders are written into the folder ``store``, by default into a new shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.quality import delivery, rules
 from cartwake.sources.tables import activity, customers, products, receipts
-from cartwake.workspace import new_folder, stored
+from cartwake.workspace import stored
 
 
-def validate_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_activity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the events that break the event schema's rules, and count them per day and rule."""
     events = activity(spark, data_dir)
-    offenders = stored(rules.offending_events(events), output or new_folder(spark, "bad-events"))
+    offenders = stored(rules.offending_events(events), "offending_events", store)
     return rules.count_event_violations(offenders, events)
 
 
-def validate_references(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_references(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the ids with broken links or bad customer records, and count them per rule."""
     offenders = rules.offending_ids(
         activity(spark, data_dir), customers(spark, data_dir), products(spark, data_dir)
     )
-    return rules.count_link_violations(stored(offenders, output or new_folder(spark, "bad-ids")))
+    return rules.count_link_violations(stored(offenders, "offending_ids", store))
 
 
 def batch_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""The reports as named queries over the tables in a data folder."""
+"""The reports as named queries over the tables in a data folder.
+
+Those that keep a table write it into the folder ``store``, by default into a new shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.reports import abandonment, incidents, promotions, sessions, sketches
 from cartwake.reports.customers import profile_history, value_profile, weekly_cohorts
 from cartwake.sources.tables import activity, customers, products
-from cartwake.workspace import new_folder, stored
+from cartwake.workspace import stored
 
 
 def abandonment_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +71,10 @@ def promotion_discount_exposure(spark: SparkSession, data_dir: str) -> DataFrame
     return promotions.discount_exposure(activity(spark, data_dir), customers(spark, data_dir))
 
 
-def promotion_send_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the current mailing list for the mail system, in place of the last one at ``output``."""
+def promotion_send_list(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Write the current mailing list for the mail system, in place of the last one."""
     offers = promotions.send_list(activity(spark, data_dir), customers(spark, data_dir))
-    return stored(offers, output or new_folder(spark, "send-list"))
+    return stored(offers, "send_list", store)
 
 
 def promotion_cooldown_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +143,19 @@ def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profile_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Store every version of each customer's profile with its period of validity."""
     history = profile_history(customers(spark, data_dir), activity(spark, data_dir))
-    return stored(history, output or new_folder(spark, "profile-history"))
+    return stored(history, "profile_history", store)
 
 
 def approx_rolling_abandoners(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Store a small sketch per day, and estimate from them the shoppers of 7 and 28 days."""
     daily = sketches.daily_audience_sketches(activity(spark, data_dir))
-    return sketches.rolling_audiences(stored(daily, output or new_folder(spark, "audiences")))
+    return sketches.rolling_audiences(stored(daily, "audience_sketches", store))
 
 
 def approx_cart_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

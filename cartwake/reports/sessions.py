@@ -44,12 +44,26 @@ def summary(events: DataFrame) -> DataFrame:
         ended_at=F.max("event_ts"),
         event_count=F.count("*"),
         cart_events=F.count_if(is_cart_event()),
-        products=F.count_distinct(F.when(is_cart_event(), F.col("product_id"))),
         failures=F.count_if(is_failure()),
         outcome=outcome,
         exit_type=F.max_by("activity_type", F.when(is_timed(), F.struct(*TIME_ORDER))),
     )
-    return events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(*measures)
+    sessions = events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(*measures)
+    activity = ["user_id", "started_at", "ended_at", "event_count", "cart_events", "products"]
+    return with_product_count(sessions, events).select(
+        "session_id", *activity, "failures", "outcome", "exit_type"
+    )
+
+
+def with_product_count(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each session's number of distinct ``products``.
+
+    Counted on its own, it shuffles two columns. Among the other aggregates it would make Spark
+    shuffle all of them once per product.
+    """
+    touched = events.where(is_cart_event()).select("session_id", "product_id").dropna().distinct()
+    counts = touched.groupBy("session_id").agg(F.count("*").alias("products"))
+    return sessions.join(counts, "session_id", "left").fillna({"products": 0})
 
 
 def funnel(events: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Restore raw files from their archive tables, to reprocess them exactly as they arrived."""
 
 import logging
+import posixpath
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwake.concurrency import side_by_side
 from cartwake.operators.skew import skew_join
 from cartwake.sources import tables
 from cartwake.sources.lake import Lake
@@ -17,10 +18,8 @@ from cartwake.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-_PARALLEL_MOVES = 8
 
-
-def restore_activity_files(lines: DataFrame, lake: Lake, part_lines: int = 250_000) -> None:
+def restore_activity_files(lines: DataFrame, lake: Lake, part_lines: int = 50_000) -> None:
     """Write archived lines back to their files, in order.
 
     A file of more than ``part_lines`` lines is written in parts by several tasks. The readers
@@ -43,30 +42,32 @@ def restore_customer_files(files: DataFrame, lake: Lake) -> None:
 
 def _write_files(lines: DataFrame, root: str) -> None:
     """Let the executors write one file per ``path``, then give each file its name."""
-    storage = Storage(lines.sparkSession, root)
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    spark = lines.sparkSession
+    storage = Storage(spark, root)
+    # The cost is per file more than per byte, so the tasks are not left to be coalesced by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_order = lines.repartition(tasks, "path").sortWithinPartitions("path", "line_no")
     with storage.temporary_folder(root) as scratch:
         staged = f"{scratch}/files"
         in_order.select("path", "text").write.partitionBy("path").text(staged)
-
-        def move_into_place(partition: str) -> None:
-            path = unquote(partition.removeprefix("path="))
+        targets = {}
+        for name in storage.files(staged):
+            path = unquote(posixpath.dirname(name).removeprefix("path="))
             if ".." in path.split("/"):
-                log.warning("Not restoring %s, which points outside %s", path, root)
-                return
-            (name,) = storage.names(f"{staged}/{partition}")
-            storage.move(f"{staged}/{partition}/{name}", f"{root}/{path}")
-
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move_into_place, storage.names(staged)))
+                log.warning("Not restoring %s, which could point outside %s", path, root)
+            else:
+                targets[f"{staged}/{name}"] = f"{root}/{path}"
+        storage.move(targets)
 
 
 def restore_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake in the shared folder that holds all archived raw files of a data folder."""
     lake = Lake(new_folder(spark, "lake"))
-    restore_activity_files(tables.archived_activity_lines(spark, data_dir), lake)
-    restore_customer_files(tables.archived_customer_files(spark, data_dir), lake)
+    side_by_side(
+        spark,
+        lambda: restore_activity_files(tables.archived_activity_lines(spark, data_dir), lake),
+        lambda: restore_customer_files(tables.archived_customer_files(spark, data_dir), lake),
+    )
     return lake
 
 

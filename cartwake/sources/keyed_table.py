@@ -78,6 +78,7 @@ class KeyedTable:
         load_id: str,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        on: Sequence[str] | None = None,
         where: Column | None = None,
     ) -> None:
         """Upsert ``rows``.
@@ -85,12 +86,13 @@ class KeyedTable:
         Args:
             load_id: The name under which the load is remembered.
             rows: The incoming rows.
-            combine: Reduces rows that share a key to one, stored and incoming alike. Without it,
-                incoming keys must be unique and overwrite the stored rows.
-            where: A condition that all stored rows with incoming keys meet, to read less.
+            combine: Turns the incoming rows and the stored ones that they meet into the new rows.
+                Without it, incoming keys must be unique and overwrite the stored rows.
+            on: The columns on which rows meet, by default the key.
+            where: A condition that holds for all stored rows that can be met, to read less.
         """
-        keys = rows.select(*self.key).distinct()
-        old = null_safe_join(self.read(where), keys, self.key, "left_semi")
+        on = on or self.key
+        old = null_safe_join(self.read(where), rows.select(*on).distinct(), on, "left_semi")
         new = rows if combine is None else combine(old.union(self._typed(rows)))
         self._apply(load_id, self._signed(old, -1).union(self._signed(new, 1)))
 

@@ -17,7 +17,7 @@ from cartwake.sources.storage import Storage
 
 # Spark's default format would cut times off at milliseconds.
 _ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_FILES_PER_SHARD = 8
+_FILES_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,15 @@ def land_activity(events: DataFrame, lake: Lake) -> Receipt:
         .hint("rebalance", "day")
         .observe(written, F.count("*").alias("rows"))
     )
-    paths = []
     with storage.temporary_folder(lake.path()) as scratch:
         staged = f"{scratch}/lines"
         lines.write.partitionBy("day").option("timestampNTZFormat", _ISO_MICROSECONDS).json(staged)
-        for name in sorted(storage.names(staged)):
-            paths.append(lake.path(RAW, name.removeprefix("day="), f"cart_data_{batch_id}"))
-            storage.move(f"{staged}/{name}", paths[-1])
-    return Receipt(batch_id, tuple(paths), written.get["rows"] if paths else 0)
+        targets = {
+            f"{staged}/{name}": lake.path(RAW, name.removeprefix("day="), f"cart_data_{batch_id}")
+            for name in storage.names(staged)
+        }
+        storage.move(targets)
+    return Receipt(batch_id, tuple(targets.values()), written.get["rows"] if targets else 0)
 
 
 def land_customers(customers: DataFrame, lake: Lake, max_file_records: int = 10_000) -> Receipt:
@@ -74,5 +75,5 @@ def land_customers(customers: DataFrame, lake: Lake, max_file_records: int = 10_
     path = lake.customer_path(CUSTOMERS, f"customer_master_{batch_id}")
     with storage.temporary_folder(lake.customer_path()) as scratch:
         arrays.select("text").write.option("maxRecordsPerFile", 1).text(f"{scratch}/arrays")
-        storage.move(f"{scratch}/arrays", path)
+        storage.move({f"{scratch}/arrays": path})
     return Receipt(batch_id, (path,), rows)

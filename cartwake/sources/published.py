@@ -55,16 +55,14 @@ def replace_days(rows: DataFrame, root: str, days: Iterable[date]) -> None:
         return
     spark = rows.sparkSession
     storage = Storage(spark, root)
-    folders = [day_folder(root, day) for day in days]
-    old_files = [next(storage.names(folder), None) for folder in folders]
+    before = {day: storage.names(day_folder(root, day)) for day in days}
     write_days(rows.where(F.col("batch_date").isin(days)), root)
 
-    # File names are unique to a write, so a surviving file shows that its day got no rows.
+    # File names are unique to a write, so an unchanged listing shows that a day got no rows.
     nothing = rows.drop("batch_date").limit(0)
-    for folder, old_file in zip(folders, old_files, strict=True):
-        is_stale = old_file is not None and storage.exists(f"{folder}/{old_file}")
-        if is_stale or not storage.exists(folder):
-            nothing.write.mode("overwrite").parquet(folder)
+    for day in days:
+        if storage.names(day_folder(root, day)) == before[day]:
+            nothing.write.mode("overwrite").parquet(day_folder(root, day))
 
 
 def read_days(
@@ -114,9 +112,9 @@ def preview(spark: SparkSession, view: str, rows: int = 10) -> DataFrame:
 
 
 def write_totals_csv(totals: DataFrame, path: str) -> None:
-    """Export daily cart totals as CSV files with a header, replacing an earlier export."""
+    """Export daily cart totals as CSV files with a header, to a folder that does not exist yet."""
     typed = totals.select([F.col(field.name).cast(field.dataType) for field in TOTALS])
-    typed.write.mode("overwrite").options(**_LOSSLESS_CSV).csv(path)
+    typed.write.options(**_LOSSLESS_CSV).csv(path)
 
 
 def read_totals_csv(spark: SparkSession, path: str) -> DataFrame:

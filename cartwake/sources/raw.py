@@ -20,7 +20,7 @@ from cartwake.schemas import COUNT, CUSTOMER_FIELDS, EVENT_FIELDS, EVENT_TIME_KE
 from cartwake.sources.lake import CUSTOMERS, RAW, Lake
 from cartwake.sources.published import published_days, replace_days
 from cartwake.sources.storage import Storage
-from cartwake.workspace import new_folder, stored
+from cartwake.workspace import stored
 
 ACTIVITY_QUARANTINE = "quarantine/activity"
 CUSTOMER_QUARANTINE = "quarantine/customers"
@@ -175,8 +175,7 @@ def load_activity(
         work_folder: Where to keep the parsed lines, by default in a new shared folder.
     """
     days = set(raw_days(spark, lake) if days is None else days)
-    work_folder = work_folder or new_folder(spark, "load")
-    lines = stored(scan_activity(spark, lake, days), f"{work_folder}/activity")
+    lines = stored(scan_activity(spark, lake, days), "activity", work_folder)
     is_unreadable = F.col("unreadable_text").isNotNull()
     per_day = lines.groupBy("batch_date").agg(
         F.count_distinct("source_file"), F.count_if(~is_unreadable), F.count_if(is_unreadable)
@@ -205,7 +204,8 @@ def scan_customers(spark: SparkSession, lake: Lake) -> DataFrame:
         MissingCustomersError: If there is no customer file at all.
     """
     folder = lake.customer_path(CUSTOMERS)
-    if not Storage(spark, folder).holds_a_file(folder):
+    storage = Storage(spark, folder)
+    if not (storage.exists(folder) and any(storage.files(folder))):
         raise MissingCustomersError(f"No customer files in {folder}")
     files = (
         spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
@@ -234,12 +234,11 @@ def load_customers(
 
     The arguments are those of :func:`load_activity`.
     """
-    work_folder = work_folder or new_folder(spark, "load")
-    records = stored(scan_customers(spark, lake), f"{work_folder}/customers")
+    records = stored(scan_customers(spark, lake), "customers", work_folder)
     is_unreadable = F.col("unreadable_text").isNotNull()
-    quarantine = lake.customer_path(CUSTOMER_QUARANTINE)
     unreadable = records.where(is_unreadable).select("source_file", "unreadable_text")
-    unreadable = stored(unreadable, quarantine)
+    unreadable = stored(unreadable, CUSTOMER_QUARANTINE, lake.customer_path())
     if strict and not unreadable.isEmpty():
+        quarantine = lake.customer_path(CUSTOMER_QUARANTINE)
         raise UnreadableInputError(f"Unreadable customer files; see {quarantine}")
     return records.where(~is_unreadable).drop("unreadable_text")

@@ -3,21 +3,26 @@
 They go through Hadoop's file layer, so they work with the same paths and credentials as Spark.
 """
 
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's readers skip files and folders whose names start with one of these.
 _HIDDEN_PREFIXES = ("_", ".")
+# On an object store a move is a copy, so several run at a time.
+_PARALLEL_MOVES = 8
 
 
 class Storage:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(location).getFileSystem(settings)
 
@@ -29,23 +34,17 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
-    def names(self, folder: str) -> Iterator[str]:
-        """The visible entries directly inside ``folder``; none if it is missing."""
-        if not self.exists(folder):
-            return
-        entries = self._files.listStatusIterator(self._path(folder))
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(_HIDDEN_PREFIXES):
-                yield name
+    def names(self, folder: str) -> list[str]:
+        """The visible entries directly inside ``folder``, sorted; none if it is missing."""
+        return sorted(name for name, _ in self._entries(folder)) if self.exists(folder) else []
 
-    def holds_a_file(self, folder: str) -> bool:
-        """Whether a visible file lies in ``folder`` at any depth. Stops at the first."""
-        paths = (f"{folder}/{name}" for name in self.names(folder))
-        return any(
-            self._files.getFileStatus(self._path(path)).isFile() or self.holds_a_file(path)
-            for path in paths
-        )
+    def files(self, folder: str) -> Iterator[str]:
+        """The visible files at any depth inside ``folder``, listed as they are asked for."""
+        for name, status in self._entries(folder):
+            if status.isFile():
+                yield name
+            else:
+                yield from (f"{name}/{inner}" for inner in self.files(f"{folder}/{name}"))
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents unless they exist."""
@@ -55,15 +54,12 @@ class Storage:
         """Create an empty file, and fail if it exists."""
         self._files.create(self._path(path), False).close()
 
-    def move(self, source: str, target: str) -> None:
-        """Give ``source`` the path ``target``, which must be free."""
-        destination = self._path(target)
-        if self._files.exists(destination):
-            raise FileExistsError(target)
-        if not self._files.exists(destination.getParent()):
-            self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._path(source), destination):
-            raise OSError(f"Could not move {source} to {target}")
+    def move(self, targets: Mapping[str, str]) -> None:
+        """Give each file or folder its target path, which must be free."""
+        for parent in set(map(posixpath.dirname, targets.values())):
+            self.make_folder(parent)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(self._move_one, targets.keys(), targets.values()))
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -74,3 +70,16 @@ class Storage:
             yield folder
         finally:
             self._files.delete(self._path(folder), True)
+
+    def _entries(self, folder: str) -> Iterator[tuple[str, JavaObject]]:
+        for status in self._files.listStatus(self._path(folder)):
+            name = status.getPath().getName()
+            if not name.startswith(_HIDDEN_PREFIXES):
+                yield name, status
+
+    def _move_one(self, source: str, target: str) -> None:
+        destination = self._path(target)
+        if self._files.exists(destination):
+            raise FileExistsError(target)
+        if not self._files.rename(self._path(source), destination):
+            raise OSError(f"Could not move {source} to {target}")

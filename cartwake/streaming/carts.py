@@ -13,7 +13,6 @@ from cartwake.operators.ordered import following, remaining_sum, scan_in_order
 from cartwake.operators.skew import skew_join
 from cartwake.schemas import COUNT, MOMENT, MONEY_SUM, TEXT, activity_columns, struct_of
 from cartwake.streaming.job import LiveTable, earliest
-from cartwake.workspace import cached
 
 _STEP = ("event_seq", "event_ts", "user_id", "activity_type")
 _LINES = struct_of(
@@ -52,9 +51,10 @@ class OpenCartLines(LiveTable):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         users = batch.select("user_id").distinct()
         is_last_purchase = is_checkout() & (F.col("event_ts") == F.col("last_checkout_ts"))
-        with cached(skew_join(self._events.read(), users, ["user_id"], "left_semi")) as before:
-            marked = carts.mark_events(before.unionByName(batch), WHOLE_HISTORY)
-            self._events.replace(load_id, before, marked.where(F.col("kept") | is_last_purchase))
+        known = skew_join(self._events.read(), users, ["user_id"], "left_semi")
+        before = self._stage("before", known)
+        marked = carts.mark_events(before.unionByName(batch), WHOLE_HISTORY)
+        self._events.replace(load_id, before, marked.where(F.col("kept") | is_last_purchase))
 
         line = WHOLE_HISTORY.line_key
         changed = self._events.changes(load_id).where(is_cart_event()).select(line).distinct()
@@ -71,11 +71,12 @@ class OpenCartLines(LiveTable):
         return as_doubles(self._lines.read(), "product_cart_price")
 
 
-def idle_alerts(steps: DataFrame, patience: timedelta) -> DataFrame:
+def _idle_alerts(steps: DataFrame, patience: timedelta) -> DataFrame:
     """The cart events that nothing follows within ``patience``, each with the run that it ends.
 
-    ``steps`` are timed cart events and purchases. A run is a user's cart events since their
-    previous alert or purchase: ``cart_events`` counts it and ``started_at`` is its first time.
+    ``steps`` are timed cart events and purchases, of which those with ``may_alert`` can alert. A
+    run is a user's cart events since their previous alert or purchase: ``cart_events`` counts it
+    and ``started_at`` is its first time.
     """
     alert_at = F.col("event_ts") + F.lit(patience)
     goes_idle = is_cart_event() & ~holds(F.col("next_ts") <= alert_at)
@@ -86,7 +87,8 @@ def idle_alerts(steps: DataFrame, patience: timedelta) -> DataFrame:
         {"next_ts": following(F.col("event_ts"))},
         {"run": remaining_sum(one_if(goes_idle | F.col("pays")))},
     )
-    alert = F.when(goes_idle, F.struct("event_seq", "session_id", alert_at.alias("alert_at")))
+    details = F.struct("event_seq", "session_id", alert_at.alias("alert_at"))
+    alert = F.when(goes_idle & F.col("may_alert"), details)
     return (
         runs.groupBy("user_id", "run")
         .agg(*named(alert=F.max(alert), cart_events=F.count("*"), started_at=F.min("event_ts")))
@@ -116,21 +118,19 @@ class IdleCartAlerts(LiveTable):
         patience, since, until = F.lit(self._patience), F.col("since"), F.col("until")
         arrived = _stretches(batch.select("user_id", "event_ts"))
         recent_alerts = self._alerts.read(F.col("alert_at") >= earliest(batch, "event_ts"))
-        touched = skew_join(recent_alerts, arrived, ["user_id"]).where(
-            (F.col("alert_at") >= since) & (F.col("started_at") <= until + patience)
-        )
+        is_touched = (F.col("alert_at") >= since) & (F.col("started_at") <= until + patience)
+        touched = skew_join(recent_alerts, arrived, ["user_id"]).where(is_touched)
+        touched = self._stage("touched", touched)
+
         run_ends = F.explode(F.array("started_at", F.col("alert_at") - patience))
         moments = batch.select("user_id", "event_ts").union(touched.select("user_id", run_ends))
-        with cached(touched), cached(_stretches(moments)) as stretches:
-            recent_steps = self._steps.read(F.col("event_ts") >= earliest(stretches, "since"))
-            # Steps just past a stretch are read only to see whether its last event goes idle.
-            steps = skew_join(recent_steps, stretches, ["user_id"]).where(
-                F.col("event_ts").between(since, until + patience)
-            )
-            alerts = skew_join(idle_alerts(steps, self._patience), stretches, ["user_id"])
-            self._alerts.replace(
-                load_id, touched, alerts.where(F.col("alert_at") <= until + patience)
-            )
+        recent_steps = self._steps.read(F.col("event_ts") >= earliest(moments, "event_ts"))
+        # Steps just past a stretch are read only to see whether its last event goes idle.
+        steps = skew_join(recent_steps, _stretches(moments), ["user_id"]).where(
+            F.col("event_ts").between(since, until + patience)
+        )
+        steps = self._stage("steps", steps.withColumn("may_alert", F.col("event_ts") <= until))
+        self._alerts.replace(load_id, touched, _idle_alerts(steps, self._patience))
 
     def read(self) -> DataFrame:
         """The standing alerts. A reminder is due once the clock passes its ``alert_at``."""

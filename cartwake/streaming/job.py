@@ -68,9 +68,12 @@ class LiveTable(ABC):
     def _table(self, name: str, schema: StructType, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
 
+    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute a table of the current micro-batch once, so that its size is known too."""
+        path = f"{self.root}/staged/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        # A stream's own session may have adaptive execution turned off, so read in the job's.
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
-        # Once stored, the batch is computed one time however often it is used, its size is known
-        # to the planner, and it is read in the job's own session, which has adaptive execution.
-        incoming = f"{self.root}/incoming"
-        batch.write.mode("overwrite").parquet(incoming)
-        self.apply(self.spark.read.schema(batch.schema).parquet(incoming), f"batch{batch_id}")
+        self.apply(self._stage("batch", batch), f"batch{batch_id}")

@@ -23,7 +23,6 @@ from cartwake.operators.skew import skew_join
 from cartwake.operators.timelines import TIME_ORDER
 from cartwake.schemas import COUNT, MOMENT, TEXT, activity_columns, struct_of
 from cartwake.streaming.job import LiveTable, earliest
-from cartwake.workspace import cached
 
 _VISITS = struct_of(
     user_id=TEXT,
@@ -136,16 +135,17 @@ class AddToCheckout(LiveTable):
         paid = new_purchases.groupBy("session_id").agg(
             *named(since=F.min("event_ts") - within, until=F.max("event_ts"))
         )
-        reopened = skew_join(self._matches.read(added_at >= horizon), paid, ["session_id"]).where(
-            added_at.between(F.col("since"), F.col("until"))
-        )
+        recent_adds = skew_join(self._matches.read(added_at >= horizon), paid, ["session_id"])
+        in_reach = added_at.between(F.col("since"), F.col("until"))
+        reopened = self._stage("reopened", recent_adds.where(in_reach))
         add = ["event_seq", "session_id", "product_id"]
         adds = batch.where(is_add()).select(*add, "event_ts").union(reopened.select(*add, added_at))
+
         sessions = batch.select("session_id").distinct()
         recent_purchases = self._purchases.read(F.col("event_ts") >= horizon)
         purchases = skew_join(recent_purchases, sessions, ["session_id"], "left_semi")
-        with cached(reopened):
-            self._matches.replace(load_id, reopened, self._match(adds, purchases))
+        matches = self._match(adds, self._stage("purchases", purchases))
+        self._matches.replace(load_id, reopened, matches)
 
     def _match(self, adds: DataFrame, purchases: DataFrame) -> DataFrame:
         purchase = F.struct("event_seq", "event_ts", "order_id")

@@ -63,7 +63,7 @@ class RegionOrders(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
         super().__init__(spark, root)
-        self._regions = stored(latest_profiles(customers, "region"), f"{root}/regions")
+        self._regions = stored(latest_profiles(customers, "region"), "regions", root)
         self._orders = self._table("orders", _ORDERS, "order_id")
         self._sales = self._table("sales", _SALES, *_SALES_KEY)
 

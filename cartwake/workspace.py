@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from cartwake.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared working folder. Only a local session may fall back on a temporary one."""
@@ -41,8 +44,26 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Storage(spark, parent).temporary_folder(parent)
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return that table."""
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes during the block once the block ends.
+
+    Results are lazy and may read those tables, so write or collect them inside the block.
+    """
+    with scratch_folder(spark) as folder:
+        token = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(token)
+
+
+def stored(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``name``, in place of an earlier one, and return it.
+
+    The table lies in ``folder``, by default in a new one. The rest of ``folder`` is left alone.
+    """
+    path = f"{folder}/{name}" if folder else new_folder(rows.sparkSession, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -52,7 +73,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     As a Parquet table it supports column pruning, and the planner sees its true size.
     """
-    return stored(rows, new_folder(rows.sparkSession, "step"))
+    folder = _steps_folder.get() or f"{shared_folder(rows.sparkSession)}/cartwake"
+    return stored(rows, f"step-{uuid.uuid4().hex}", folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
