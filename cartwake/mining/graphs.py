@@ -130,9 +130,9 @@ def _power_iteration(
 def chance_to_win(moves: DataFrame, max_direct_states: int = 500) -> DataFrame:
     """For each ``state`` of an absorbing Markov chain, the ``chance`` of ending in :data:`WON`.
 
-    ``moves`` has ``state``, ``next_state`` and ``chance``, and is read several times. Every walk
-    must end in :data:`WON` or :data:`LOST`. A chain of up to ``max_direct_states`` is one small
-    linear system and is solved as such. A larger one is iterated on the cluster.
+    ``moves`` has one ``chance`` per ``state`` and ``next_state``, and is read several times. Every
+    walk must end in :data:`WON` or :data:`LOST`. A chain of up to ``max_direct_states`` is one
+    small linear system and is solved as such. A larger one is iterated on the cluster.
     """
     if moves.select("state").distinct().count() <= max_direct_states:
         return _solve_chain(moves)

@@ -66,11 +66,13 @@ def conversion_chances(events: DataFrame) -> DataFrame:
         .when(F.col("next.pays"), WON)
         .otherwise(short_name(F.col("next.kind")))
     )
+    # Counting first leaves few rows to name. All purchases then merge into one end, hence the sum.
     counts = materialize(
         steps.where(F.col("purchases") == 0)
         .groupBy(*_STATE, "next")
         .count()
-        .select(*_STATE, "count", *named(state=short_name(F.array(*_STATE)), next_state=next_state))
+        .groupBy(*_STATE, *named(state=short_name(F.array(*_STATE)), next_state=next_state))
+        .agg(F.sum("count").alias("count"))
     )
     wins = total("count", where=F.col("next_state") == WON)
     states = counts.groupBy("state", *_STATE).agg(

@@ -108,6 +108,23 @@ def rank_factors(events: DataFrame, customers: DataFrame) -> DataFrame:
     return ranked.select("stage", rank.alias("factor_rank"), *described, *estimates, "excess_carts")
 
 
+def _fit(cells: DataFrame, terms: list[tuple[str, str]]) -> tuple[DataFrame, dict[tuple, tuple]]:
+    """The cells with their fitted ``logit``, and each term's log odds and standard error."""
+    rows = cells.withColumn("label", F.col("abandoned_carts") / F.col("carts"))
+    if not terms or rows.agg(F.min("label") == F.max("label")).first()[0]:
+        # Where all carts fare alike, no level has an effect and there is no error to estimate.
+        return cells.withColumn("logit", F.lit(0.0)), dict.fromkeys(terms, (0.0, None))
+
+    indicators = F.array(*[one_if(F.col(factor) == level) for factor, level in terms])
+    rows = rows.withColumn("features", array_to_vector(indicators))
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="carts", regParam=_REGULARIZATION, linkPredictionCol="logit"
+    ).fit(rows)
+    *errors, _of_intercept = model.summary.coefficientStandardErrors
+    estimates = zip(model.coefficients.tolist(), errors, strict=True)
+    return model.transform(rows), dict(zip(terms, estimates, strict=True))
+
+
 def _explain(cells: DataFrame, factors: tuple[str, ...]) -> DataFrame:
     """Fit one stage, and measure each level against a world in which its carts had the baseline."""
     counts = ["carts", "abandoned_carts"]
@@ -116,17 +133,8 @@ def _explain(cells: DataFrame, factors: tuple[str, ...]) -> DataFrame:
     baselines = {row.factor: row.level for row in by_size}
     terms = sorted((row.factor, row.level) for row in by_size if row.level != baselines[row.factor])
 
-    effects, fitted = [], cells.withColumn("logit", F.lit(0.0))
-    if terms:
-        indicators = F.array(*[one_if(F.col(factor) == level) for factor, level in terms])
-        rate = F.col("abandoned_carts") / F.col("carts")
-        rows = cells.withColumns({"features": array_to_vector(indicators), "label": rate})
-        model = GeneralizedLinearRegression(
-            family="binomial", weightCol="carts", regParam=_REGULARIZATION, linkPredictionCol="logit"
-        ).fit(rows)
-        estimates = zip(terms, model.coefficients.tolist(), model.summary.coefficientStandardErrors)
-        effects = [(*term, baselines[term[0]], *estimate) for term, *estimate in estimates]
-        fitted = model.transform(rows)
+    fitted, estimates = _fit(cells, terms)
+    effects = [(*term, baselines[term[0]], *estimates[term]) for term in terms]
 
     def chance(logit: Column) -> Column:
         return 1 / (1 + F.exp(-logit))
