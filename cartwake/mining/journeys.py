@@ -16,7 +16,7 @@ from cartwake.functions.events import (
 from cartwake.functions.measures import holds, named, one_if, total
 from cartwake.mining.graphs import LOST, WON, chance_to_win, page_rank
 from cartwake.operators.ordered import as_of_join, following, running_sum, scan_in_order
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join, skew_join
 from cartwake.operators.timelines import TIME_ORDER
 from cartwake.workspace import materialize
 
@@ -97,7 +97,7 @@ def abandonment_paths(
         .where("is_lost")
     )
     step = F.concat_ws(":", "activity_type", "status").alias("step")
-    steps = skew_join(complete, lost, _SESSION, "left_semi").select(*_SESSION, *TIME_ORDER, step)
+    steps = salted_join(complete, lost, _SESSION, "left_semi").select(*_SESSION, *TIME_ORDER, step)
     described = named(path=F.array_join("steps", ">"), path_length=F.size("steps"))
     return frequent_paths(steps, min_support, max_length).select(*described, "sessions", "support")
 
@@ -122,9 +122,10 @@ def frequent_paths(
         common = steps.groupBy("step").agg(F.count_distinct(*_SESSION).alias("sessions"))
         common = common.where(F.col("sessions") >= min_sessions)
         long = lengths.where(F.col("count") > long_session)
-        of_long = skew_join(skew_join(steps, long, _SESSION, "semi"), common, ["step"], "semi")
-        shortened = _shorten(materialize(of_long), max_length)
-        steps = skew_join(steps, long, _SESSION, "anti").unionByName(shortened)
+        of_long = salted_join(steps, long, _SESSION, "semi")
+        usable = salted_join(of_long, common, ["step"], "semi", sample_from=steps)
+        shortened = _shorten(materialize(usable), max_length)
+        steps = salted_join(steps, long, _SESSION, "anti").unionByName(shortened)
 
     in_order = F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "step")))["step"]
     sequences = materialize(

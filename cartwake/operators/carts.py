@@ -33,7 +33,7 @@ from cartwake.functions.events import (
 from cartwake.functions.measures import holds, named, total
 from cartwake.functions.times import latest_first
 from cartwake.operators.ordered import position, scan_in_order
-from cartwake.operators.skew import SaltedGroups, skew_join
+from cartwake.operators.skew import SaltedGroups, salted_join
 from cartwake.schemas import CART_TYPES
 
 
@@ -141,7 +141,7 @@ def abandoned_events(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     Events without a user are always abandoned, since no checkout can be theirs.
     """
     cart_events = events.where(is_cart_event())
-    with_checkout = skew_join(cart_events, last_checkouts(events, rules), rules.cart_key, "left")
+    with_checkout = salted_join(cart_events, last_checkouts(events, rules), rules.cart_key, "left")
     return with_checkout.where(is_after_checkout()).select(events.columns)
 
 
@@ -158,7 +158,7 @@ def flag_cart_events(events: DataFrame, rules: CartRules = DAILY_TREND) -> DataF
         .where(F.col("last_checkout_ts").isNotNull())
     )
     return (
-        skew_join(events.where(is_cart_event()), marks, rules.cart_key, "left")
+        salted_join(events.where(is_cart_event()), marks, rules.cart_key, "left")
         .where(_takes_part(rules))
         .select(*events.columns, is_after_checkout().alias("abandoned"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.measures import named
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join, skew_join
 
 
 def latest_profiles(customers: DataFrame, *fields: str) -> DataFrame:
@@ -33,7 +33,7 @@ def with_catalog(events: DataFrame, products: DataFrame) -> DataFrame:
     An event on an unlisted product keeps its own name and category.
     """
     listing = F.struct("product_name", "category", "price_per_unit").alias("_listing")
-    joined = skew_join(events, products.select("product_id", listing), ["product_id"], "left")
+    joined = salted_join(events, products.select("product_id", listing), ["product_id"], "left")
     in_catalog = F.col("_listing").isNotNull()
     described = {
         name: F.when(in_catalog, F.col("_listing")[name]).otherwise(F.col(name))

@@ -2,11 +2,15 @@
 
 One automated account can produce a third of a shop's events. A plain ``groupBy`` copes, because
 it aggregates before it shuffles. A window does not: it sends the whole group to one task.
-:class:`SaltedGroups` is the window's replacement and :func:`skew_join` the join's.
+:class:`SaltedGroups` replaces the window. :func:`salted_join` replaces the join on a stored table,
+and :func:`skew_join` on an intermediate result that would be costly to sample.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,21 +37,32 @@ def max_pieces(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The groups of ``keys`` with more than ``piece_rows`` rows, by the hash of their key.
+    """The groups of ``keys`` with more than ``piece_rows`` rows.
 
-    There are at most :func:`max_pieces` of them, however large the table is.
+    ``sizes`` has their estimated rows by the hash of their key. There are at most
+    :func:`max_pieces` of them, however large the table is.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    sizes: Mapping[int, float]
     piece_rows: float
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
     def contains_row(self) -> Column:
         """True on the rows of these groups."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.sizes)
+
+    def pieces_of_row(self) -> Column:
+        """How many pieces a row's group needs, as a power of two. An ordinary group needs 1."""
+        hashes_by_pieces = {}
+        for key_hash, size in self.sizes.items():
+            pieces = 2 ** math.ceil(math.log2(size / self.piece_rows))
+            hashes_by_pieces.setdefault(pieces, []).append(key_hash)
+        key_hash = F.xxhash64(*self.keys)
+        cases = [F.when(key_hash.isin(group), pieces) for pieces, group in hashes_by_pieces.items()]
+        return F.coalesce(*cases, F.lit(1))
 
 
 def _fits_in_one_task(rows: DataFrame) -> bool:
@@ -71,7 +86,7 @@ def find_hot_groups(rows: DataFrame, *levels: Sequence[str]) -> list[HotGroups]:
     piece_rows = max(min_rows, table_rows / pieces)
     hot = [group for group in largest if group.size > piece_rows]
     return [
-        HotGroups(tuple(keys), tuple(g.key_hash for g in hot if g.level == level), piece_rows)
+        HotGroups(tuple(keys), {g.key_hash: g.size for g in hot if g.level == level}, piece_rows)
         for level, keys in enumerate(levels)
     ]
 
@@ -132,7 +147,10 @@ class SaltedGroups:
             return local
 
         whole = F.struct(*named(**aggregates)).alias("_whole")
-        hot_values = rows.where(hot.contains_row()).groupBy(*keys).agg(whole)
+        # A hot group lies in hot groups of the coarser levels. Saying so lets Spark filter before
+        # their windows, so that only hot rows take this second way.
+        enclosing = [at.contains_row() for at in self._hot.values() if len(at.keys) <= len(keys)]
+        hot_values = rows.where(reduce(and_, enclosing)).groupBy(*keys).agg(whole)
         is_hot = F.col("_whole").isNotNull()
         return (
             null_safe_join(local, F.broadcast(hot_values), keys, "left")
@@ -174,6 +192,38 @@ def skew_join(
     )
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str = "event_seq",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a large group of rows that are
+    nearly alike. This goes by rows. Only the ``lookup`` rows of hot keys are repeated, once for
+    each piece that their key needs.
+
+    Args:
+        rows: The large side, which is sampled.
+        lookup: The side with few rows per key.
+        keys: The join columns.
+        how: The join type.
+        row_id: A column of ``rows`` that differs within a key, which picks a row's piece.
+        sample_from: A cheaper table with the same hot keys, to sample in place of ``rows``.
+    """
+    (hot,) = find_hot_groups(rows if sample_from is None else sample_from, keys)
+    if not hot:
+        return skew_join(rows, lookup, keys, how)
+    pieces = hot.pieces_of_row()
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), pieces))
+    same_types = lookup.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
+    repeated = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return skew_join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Hint a broadcast if ``rows`` is small enough. For checkpoints, whose size Spark loses."""
     return F.broadcast(rows) if measured_bytes <= _MAX_BROADCAST_BYTES else rows

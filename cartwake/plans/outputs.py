@@ -15,7 +15,7 @@ from cartwake.functions.offers import (
 from cartwake.operators import carts
 from cartwake.operators.carts import DAILY, DAILY_TREND, WHOLE_HISTORY, CartRules
 from cartwake.operators.dimensions import with_customer_records
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join
 from cartwake.schemas import EVENT_FIELDS, PROFILE_FIELDS
 
 _CONTACT = ("name", "user_email", "phone_number")
@@ -58,7 +58,7 @@ def enriched_activity(
     to the carts first, which leaves a single shuffle for the wide events.
     """
     owners = with_customer_records(carts.cart_totals(events, rules), customers, *PROFILE_FIELDS)
-    enriched = skew_join(events, as_doubles(owners, "total_cart_price"), rules.cart_key)
+    enriched = salted_join(events, as_doubles(owners, "total_cart_price"), rules.cart_key)
     return enriched.select(*rules.cart_key, *PROFILE_FIELDS, *_EVENT_DETAILS, *_TOTALS)
 
 
@@ -77,7 +77,7 @@ def enriched_activity_flagged(
         .select(*rules.cart_key, *_TOTALS, "last_checkout_ts")
     )
     owners = with_customer_records(totals, customers, "record_seq", *PROFILE_FIELDS)
-    return skew_join(events, as_doubles(owners, "total_cart_price"), rules.cart_key).select(
+    return salted_join(events, as_doubles(owners, "total_cart_price"), rules.cart_key).select(
         "event_seq",
         "record_seq",
         *rules.cart_key,

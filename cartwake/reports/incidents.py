@@ -10,7 +10,7 @@ from cartwake.functions.measures import holds, named, one_if, total
 from cartwake.functions.times import slot_start, time_slot
 from cartwake.operators.carts import DAILY
 from cartwake.operators.ordered import as_of_join, previous, running_sum, scan_in_order
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join
 from cartwake.operators.timelines import TIME_ORDER
 from cartwake.workspace import materialize
 
@@ -109,7 +109,7 @@ def suspicious_days(
 
     # Sorting by ``by_events`` lets events leave first, which makes a span exclude its end.
     swept = scan_in_order(
-        sweep_points(skew_join(timed, busy_days, DAILY.cart_key)),
+        sweep_points(salted_join(timed, busy_days, DAILY.cart_key)),
         DAILY.cart_key,
         ["at", "by_events", "event_seq"],
         {"events": running_sum(F.col("by_events")), "logins": running_sum(F.col("by_logins"))},

@@ -15,7 +15,7 @@ from cartwake.operators import carts
 from cartwake.operators.carts import DAILY, WHOLE_HISTORY
 from cartwake.operators.dimensions import with_profile
 from cartwake.operators.ordered import position, remaining_sum, scan_in_order
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join, skew_join
 from cartwake.plans.outputs import with_offer
 from cartwake.workspace import materialize
 
@@ -234,7 +234,7 @@ def cleared_in_other_folder(events: DataFrame, within: timedelta = timedelta(hou
     )
     checkout = F.struct("checkout_seq", "checkout_ts", "checkout_batch_date")
     return (
-        skew_join(abandoned, purchases, ["user_id", "slot"])
+        salted_join(purchases, abandoned, ["user_id", "slot"], row_id="checkout_seq")
         .where(F.col("checkout_ts").between(last_cart_ts, last_cart_ts + F.lit(within)))
         .groupBy(*DAILY.cart_key, last_cart_ts)
         .agg(F.min_by(checkout, F.struct("checkout_ts", "checkout_seq")).alias("earliest"))

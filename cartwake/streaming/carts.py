@@ -10,7 +10,7 @@ from cartwake.functions.measures import as_doubles, holds, named, one_if, total
 from cartwake.operators import carts
 from cartwake.operators.carts import WHOLE_HISTORY
 from cartwake.operators.ordered import following, remaining_sum, scan_in_order
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join
 from cartwake.schemas import COUNT, MOMENT, MONEY_SUM, TEXT, activity_columns, struct_of
 from cartwake.streaming.job import LiveTable, earliest
 
@@ -51,7 +51,7 @@ class OpenCartLines(LiveTable):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         users = batch.select("user_id").distinct()
         is_last_purchase = is_checkout() & (F.col("event_ts") == F.col("last_checkout_ts"))
-        known = skew_join(self._events.read(), users, ["user_id"], "left_semi")
+        known = salted_join(self._events.read(), users, ["user_id"], "semi", sample_from=batch)
         before = self._stage("before", known)
         marked = carts.mark_events(before.unionByName(batch), WHOLE_HISTORY)
         self._events.replace(load_id, before, marked.where(F.col("kept") | is_last_purchase))
@@ -63,7 +63,8 @@ class OpenCartLines(LiveTable):
             product_cart_price=total("cart_price"),
             last_event_ts=F.max("event_ts"),
         )
-        kept = skew_join(self._events.read(is_cart_event()), changed, line, "left_semi")
+        cart_events = self._events.read(is_cart_event())
+        kept = salted_join(cart_events, changed, line, "semi", sample_from=batch)
         old_lines = self._lines.read().join(changed, line, "left_semi")
         self._lines.replace(load_id, old_lines, kept.groupBy(line).agg(*contents))
 
@@ -119,16 +120,14 @@ class IdleCartAlerts(LiveTable):
         arrived = _stretches(batch.select("user_id", "event_ts"))
         recent_alerts = self._alerts.read(F.col("alert_at") >= earliest(batch, "event_ts"))
         is_touched = (F.col("alert_at") >= since) & (F.col("started_at") <= until + patience)
-        touched = skew_join(recent_alerts, arrived, ["user_id"]).where(is_touched)
-        touched = self._stage("touched", touched)
+        touched = self._stage("touched", recent_alerts.join(arrived, "user_id").where(is_touched))
 
         run_ends = F.explode(F.array("started_at", F.col("alert_at") - patience))
         moments = batch.select("user_id", "event_ts").union(touched.select("user_id", run_ends))
         recent_steps = self._steps.read(F.col("event_ts") >= earliest(moments, "event_ts"))
         # Steps just past a stretch are read only to see whether its last event goes idle.
-        steps = skew_join(recent_steps, _stretches(moments), ["user_id"]).where(
-            F.col("event_ts").between(since, until + patience)
-        )
+        steps = salted_join(recent_steps, _stretches(moments), ["user_id"], sample_from=batch)
+        steps = steps.where(F.col("event_ts").between(since, until + patience))
         steps = self._stage("steps", steps.withColumn("may_alert", F.col("event_ts") <= until))
         self._alerts.replace(load_id, touched, _idle_alerts(steps, self._patience))
 

@@ -19,7 +19,7 @@ from cartwake.functions.events import (
 from cartwake.functions.measures import named, one_if
 from cartwake.functions.times import seconds_between, time_slot
 from cartwake.operators.ordered import as_of_join
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join
 from cartwake.operators.timelines import TIME_ORDER
 from cartwake.schemas import COUNT, MOMENT, TEXT, activity_columns, struct_of
 from cartwake.streaming.job import LiveTable, earliest
@@ -135,15 +135,16 @@ class AddToCheckout(LiveTable):
         paid = new_purchases.groupBy("session_id").agg(
             *named(since=F.min("event_ts") - within, until=F.max("event_ts"))
         )
-        recent_adds = skew_join(self._matches.read(added_at >= horizon), paid, ["session_id"])
+        recent_adds = self._matches.read(added_at >= horizon)
+        paid_for = salted_join(recent_adds, paid, ["session_id"], sample_from=batch)
         in_reach = added_at.between(F.col("since"), F.col("until"))
-        reopened = self._stage("reopened", recent_adds.where(in_reach))
+        reopened = self._stage("reopened", paid_for.where(in_reach))
         add = ["event_seq", "session_id", "product_id"]
         adds = batch.where(is_add()).select(*add, "event_ts").union(reopened.select(*add, added_at))
 
         sessions = batch.select("session_id").distinct()
-        recent_purchases = self._purchases.read(F.col("event_ts") >= horizon)
-        purchases = skew_join(recent_purchases, sessions, ["session_id"], "left_semi")
+        recent = self._purchases.read(F.col("event_ts") >= horizon)
+        purchases = salted_join(recent, sessions, ["session_id"], "semi", sample_from=new_purchases)
         matches = self._match(adds, self._stage("purchases", purchases))
         self._matches.replace(load_id, reopened, matches)
 

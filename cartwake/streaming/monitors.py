@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.events import is_failure, is_successful_checkout, is_timed
 from cartwake.functions.measures import as_doubles, named, or_zero
 from cartwake.operators.dimensions import latest_profiles
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join
 from cartwake.schemas import COUNT, DAY, MOMENT, MONEY, MONEY_SUM, TEXT, struct_of
 from cartwake.streaming.job import LiveTable, earliest
 from cartwake.workspace import stored
@@ -77,7 +77,7 @@ class RegionOrders(LiveTable):
         return orders.select("order_id", "event_seq", "user_id", "payment_method", *amounts)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        located = skew_join(batch, self._regions, ["user_id"], "left")
+        located = salted_join(batch, self._regions, ["user_id"], "left")
         self._orders.merge(load_id, located, _first_deliveries)
         sign = F.col("change")
         moves = self._orders.changes(load_id).withColumns(

@@ -14,6 +14,7 @@ from cartwake.operators.skew import (
     SaltedGroups,
     broadcast_if_small,
     find_hot_groups,
+    salted_join,
     skew_join,
 )
 from tests.shop import final_plan, rows_of, settings
@@ -142,6 +143,18 @@ def test_skew_join_is_split_where_a_plain_join_is_not(spark, skewed):
     assert "skew=true" not in final_plan(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salted_join_matches_a_join_and_is_balanced(spark, skewed, how):
+    facts = skewed.withColumn("key", F.when(F.col("key") != 5, F.col("key")))
+    facts = facts.withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("key")))
+    known = spark.range(0 if how == "anti" else -1, 700)
+    lookup = known.select(F.col("id").cast("int").alias("key"), F.hash("id").alias("value"))
+    salted, plain = salted_join(facts, lookup, ["key"], how, "id"), facts.join(lookup, "key", how)
+    assert salted.columns == plain.columns
+    assert rows_of(salted) == rows_of(plain)
+    assert largest_share(salted) < 0.25 < 0.5 < largest_share(plain)
+
+
 def test_a_broadcast_needs_a_small_measured_size(skewed):
     def plan(measured_bytes):
         return final_plan(skewed.join(broadcast_if_small(skewed.select("id"), measured_bytes), "id"))
