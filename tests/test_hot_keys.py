@@ -51,7 +51,7 @@ def largest_share(rows):
 def test_only_dominant_groups_are_hot(skewed):
     by_key, by_subkey, by_row = find_hot_groups(skewed, ["key"], ["key", "sub"], ["id"])
     assert rows_of(skewed.where(by_key.contains_row()).select("key").distinct()) == [(None,)]
-    assert len(by_subkey.hashes) == 1
+    assert len(by_subkey.sizes) == 1
     assert not by_row
 
 
