@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,5 +15,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     They keep the caller's job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max(1, len(jobs))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
     return [job.result() for job in running]

@@ -2,8 +2,11 @@
 
 Text is matched exactly. Like any SQL comparison these are null on null input, which lets them
 reach the Parquet scan; wrap one in :func:`cartwake.functions.measures.holds` before negating it.
+Columns are immutable and each takes dozens of calls to the JVM to build, so they are built once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,56 +14,67 @@ from cartwake.functions.measures import holds
 from cartwake.schemas import CART_TYPES
 
 
+@cache
 def is_type(*activity_types: str) -> Column:
     """The event has one of these types."""
     return F.col("activity_type").isin(*activity_types)
 
 
+@cache
 def is_cart_event() -> Column:
     """An add, update or remove, whatever its status."""
     return is_type(*CART_TYPES)
 
 
+@cache
 def is_add() -> Column:
     """An event that raises a cart line by its quantity."""
     return is_type("cart-add")
 
 
+@cache
 def is_reset() -> Column:
     """An update or remove: both set a cart line to the event's own quantity."""
     return is_type("cart-update", "cart-remove")
 
 
+@cache
 def is_checkout() -> Column:
     """An attempt to pay, whatever came of it."""
     return is_type("checkout")
 
 
+@cache
 def is_success() -> Column:
     """The event went through."""
     return F.col("status") == "success"
 
 
+@cache
 def is_failure() -> Column:
     """The event ended in an error."""
     return F.col("status") == "failed"
 
 
+@cache
 def is_successful_add() -> Column:
     """An add that put something into the cart."""
     return is_add() & is_success()
 
 
+@cache
 def is_successful_checkout() -> Column:
     """A purchase: the only event that clears a cart."""
     return is_checkout() & is_success()
 
 
+@cache
 def is_abandoned_checkout() -> Column:
     """A checkout that the shopper began and walked away from."""
     return is_checkout() & (F.col("status") == "abandoned")
 
 
+@cache
 def is_timed() -> Column:
     """The event carries a time."""
     return F.col("event_ts").isNotNull()

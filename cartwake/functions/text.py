@@ -1,17 +1,9 @@
-"""Contact details in comparable form, and strict JSON parsing."""
+"""Contact details in comparable form."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
-
-from cartwake.schemas import TEXT, struct_of
 
 _MIN_PHONE_DIGITS = 7
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
 
 
 def email_key(address: Column) -> Column:
@@ -23,23 +15,3 @@ def phone_key(number: Column) -> Column:
     """The digits of a phone number, or null for a short or all-zero placeholder."""
     digits = F.regexp_replace(number, "[^0-9]", "")
     return F.when((F.length(digits) >= _MIN_PHONE_DIGITS) & digits.rlike("[1-9]"), digits)
-
-
-def parse_whole_json(text: Column, kind: DataType) -> Column:
-    """``text`` as a value of type ``kind``, or null unless all of it is exactly one such value.
-
-    ``from_json`` alone ignores whatever follows the first value and keeps the parts that it could
-    convert. Parsed inside an envelope, trailing text breaks the envelope and a failed conversion
-    sets its error field.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        struct_of(values=ArrayType(kind), closed=BooleanType(), error=TEXT),
-        _STANDARD_JSON,
-    )
-
-    def only_value(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(intact, parsed["values"][0])
-
-    return F.transform(F.array(envelope), only_value)[0]

@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Every iteration ends in a reliable checkpoint, so a lost executor costs one iteration at most. No
-node's neighbors are ever collected, so a hub is no bottleneck.
+Progress is saved to the shared folder as it is made, so a lost executor costs a few steps at most.
+No node's neighbors are ever collected, so a hub is no bottleneck.
 """
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cartwake.functions.measures import named, total
-from cartwake.operators.skew import broadcast_if_small, skew_join
+from cartwake.operators.skew import find_hot_groups, skew_join, spread_join
 from cartwake.schemas import TEXT, struct_of
 from cartwake.workspace import checkpoint, local_table, materialize
 
@@ -18,7 +18,7 @@ from cartwake.workspace import checkpoint, local_table, materialize
 WON = "won"
 LOST = "lost"
 
-_BYTES_PER_RANK = 32
+_STEPS_PER_CHECKPOINT = 10
 
 
 def _checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -76,8 +76,7 @@ def page_rank(
         nodes: ``node``, for those that may have no edge. A node without outgoing edges spreads its
             score over all nodes.
         damping: The share of its score that a node passes on.
-        tolerance: A guaranteed bound on every score's relative error. It holds as soon as no score
-            moves by more than this share of the base score that every node gets.
+        tolerance: A guaranteed bound on every score's relative error.
     """
     weight, none = F.col("weight"), F.lit(0)
     ends = (
@@ -91,40 +90,44 @@ def page_rank(
     from_node = skew_join(edges.withColumnRenamed("source", "node"), degrees, ["node"])
     targets = degrees.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
     shares = skew_join(from_node, targets, ["target"]).select(
-        "id", "target_id", (weight / F.col("out_weight")).alias("share")
+        "id", "target_id", (damping * weight / F.col("out_weight")).alias("share")
     )
-    numbered = degrees.select("id", (F.col("out_weight") == 0).alias("is_dead_end"))
-    scores = _power_iteration(materialize(shares), numbered, damping, tolerance)
+    # A loop without a share keeps a node that nothing points to in the iteration.
+    shares = materialize(shares.union(degrees.select("id", "id", F.lit(0.0))))
+    start = degrees.select("id", F.lit(1 / (1 - damping)).alias("score"))
+    scores = _power_iteration(shares, start, tolerance)
     return degrees.join(scores, "id").select(*ends.columns, "score")
 
 
-def _power_iteration(
-    shares: DataFrame, nodes: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    count, dead_ends = nodes.agg(F.count("*"), F.count_if("is_dead_end")).first()
-    if not count:
-        return nodes.withColumn("score", F.lit(0.0))
-    base, stranded = (1 - damping) / count, dead_ends / count
+def _power_iteration(shares: DataFrame, ranks: DataFrame, tolerance: float) -> DataFrame:
+    """Solve ``score = 1 + inflow`` for every node, and scale the scores to a sum of 1.
+
+    What dead ends spread over all nodes changes only that scale. A step thus needs no total from
+    the step before, and many run as one plan. Once no score moves by more than some fraction of
+    the constant 1, none is off by more than that fraction of itself.
+    """
+    (hubs,) = find_hot_groups(shares, ["id"])
     score = F.col("score")
-    ranks = nodes.withColumn("score", F.lit(1 / count))
+    stepped = named(
+        score=1 + F.sum(score * F.col("share")),
+        before=F.max(F.when(F.col("id") == F.col("target_id"), score)),
+    )
     while True:
-        senders = broadcast_if_small(ranks.select("id", score), count * _BYTES_PER_RANK)
-        inflows = skew_join(shares, senders, ["id"]).select(
-            F.col("target_id").alias("id"), (score * F.col("share")).alias("inflow")
-        )
-        updated = named(
-            is_dead_end=F.max("is_dead_end"),
-            before=F.max(score),
-            score=base + damping * (total("inflow") + stranded / count),
-        )
-        ranks, measured = _checkpoint_measured(
-            ranks.unionByName(inflows, allowMissingColumns=True).groupBy("id").agg(*updated),
-            stranded=total(score, where=F.col("is_dead_end")),
-            largest_move=F.max(F.abs(score - F.col("before"))),
-        )
-        stranded = measured["stranded"]
-        if measured["largest_move"] <= tolerance * base:
-            return ranks
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            if hubs:
+                sent = spread_join(shares, ranks, ["id"], hubs.pieces_of_row(), "target_id")
+            else:
+                sent = shares.join(ranks, "id")
+            ranks = sent.groupBy("target_id").agg(*stepped).withColumnRenamed("target_id", "id")
+        ranks = materialize(ranks)
+        move = score - F.col("before")
+        measures = [F.count("*"), total(score), total(move), F.max(F.abs(move))]
+        count, mass, gain, largest_move = ranks.agg(*measures).first()
+        # Dividing by the sum can double the relative error.
+        if not count or largest_move <= tolerance / (2 + tolerance):
+            return ranks.select("id", (score / mass).alias("score"))
+        # The total is the slowest thing to settle, so jump to the scale at which it stands still.
+        ranks = ranks.withColumn("score", 1 + (score - 1) * (count / (count - gain)))
 
 
 def chance_to_win(moves: DataFrame, max_direct_states: int = 500) -> DataFrame:

@@ -1,6 +1,6 @@
 """Shopper segments, learned by k-means from how people fill, edit and pay for carts."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from cartwake.concurrency import side_by_side
 from cartwake.functions.events import is_add, is_checkout, is_reset, is_success
 from cartwake.functions.measures import holds, named
 from cartwake.schemas import TEXT, struct_of
@@ -59,10 +60,9 @@ def fit_segments(habits: DataFrame, model_dir: str, segments: int = 5, starts: i
 
 
 def _best_means(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
-    fits = [
-        KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=0.01).fit(points)
-        for seed in range(starts)
-    ]
+    kmeans = partial(KMeans, k=segments, weightCol="count", maxIter=50, tol=0.01)
+    runs = [partial(kmeans(seed=seed).fit, points) for seed in range(starts)]
+    fits = side_by_side(points.sparkSession, *runs)
 
     def shortcomings(fit: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in fit.summary.clusterSizes)

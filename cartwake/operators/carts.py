@@ -14,6 +14,7 @@ Nothing is deduplicated. ``event_seq`` gives the input order and may be of any s
 
 from dataclasses import dataclass
 from enum import Enum
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +84,21 @@ DAILY = CartRules()
 DAILY_TREND = CartRules(basis=Basis.FLAGGED)
 WHOLE_HISTORY = CartRules(scope=())
 
+# The event fields that the cart rules read.
+CART_FIELDS = (
+    "event_ts",
+    "user_id",
+    "activity_type",
+    "status",
+    "product_id",
+    "quantity",
+    "cart_price",
+)
+
 _LAST_OF_TYPE = {kind: f"_last_{kind.removeprefix('cart-')}_ts" for kind in CART_TYPES}
 
 
+@cache
 def _has_user() -> Column:
     return F.col("user_id").isNotNull()
 
@@ -98,6 +111,7 @@ def _cart_marks(rules: CartRules) -> dict[str, Column]:
     return marks
 
 
+@cache
 def _takes_part(rules: CartRules) -> Column:
     """Whether a row with the cart's marks is a cart event that the rules rebuild carts from."""
     chosen = is_cart_event()
@@ -111,11 +125,13 @@ def _takes_part(rules: CartRules) -> Column:
     return chosen if rules.include_failed else chosen & ~holds(is_failure())
 
 
+@cache
 def _reset_precedence() -> Column:
     """Sorts resets so that the one that sets the line comes first."""
     return F.struct(latest_first(F.col("event_ts")).alias("age"), "event_seq", "event_ts")
 
 
+@cache
 def _kept_sums(rules: CartRules) -> tuple[Column, Column]:
     """Aggregates: the units and the exact value of a group's kept events."""
     value = F.col("cart_price")
@@ -124,6 +140,7 @@ def _kept_sums(rules: CartRules) -> tuple[Column, Column]:
     return total("quantity", where=F.col("kept")), total(value, where=F.col("kept"))
 
 
+@cache
 def shapes_carts() -> Column:
     """The events that can change a cart. Filter on it before a shuffle."""
     return _has_user() & (is_cart_event() | is_successful_checkout())

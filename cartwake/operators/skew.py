@@ -24,7 +24,6 @@ _DEFAULT_MIN_HOT_ROWS = 50_000
 # How many rows of the smallest hot group the sample is expected to see.
 _SAMPLED_PER_HOT_GROUP = 50
 _PIECES_PER_PARTITION = 4
-_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SALT = "_salt"
 _KEY_HASH = "_key_hash"
@@ -217,16 +216,25 @@ def salted_join(
     (hot,) = find_hot_groups(rows if sample_from is None else sample_from, keys)
     if not hot:
         return skew_join(rows, lookup, keys, how)
-    pieces = hot.pieces_of_row()
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), pieces))
     same_types = lookup.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
-    repeated = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return skew_join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+    return spread_join(rows, same_types, keys, hot.pieces_of_row(), row_id, how)
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Hint a broadcast if ``rows`` is small enough. For checkpoints, whose size Spark loses."""
-    return F.broadcast(rows) if measured_bytes <= _MAX_BROADCAST_BYTES else rows
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    pieces: Column,
+    row_id: str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join each key in ``pieces`` parts: ``rows`` is dealt out by ``row_id``, ``lookup`` repeated.
+
+    ``pieces`` is evaluated on both sides, and must be the same on all rows of a key.
+    """
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(row_id), pieces))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return skew_join(dealt, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def null_safe_join(

@@ -17,12 +17,12 @@ from pyspark.sql.types import StructType
 from cartwake import schemas
 from cartwake.concurrency import side_by_side
 from cartwake.functions.times import today_utc
+from cartwake.operators.carts import CART_FIELDS
 from cartwake.plans.outputs import enriched_activity, promo_segments
 from cartwake.sources.lake import ANALYTICS, PROMOTIONAL, Lake
 from cartwake.sources.published import day_folder, read_days, replace_days
 from cartwake.sources.raw import (
     ACTIVITY_QUARANTINE,
-    ActivityLoad,
     LineCounts,
     UnreadableInputError,
     load_activity,
@@ -48,11 +48,14 @@ class DailyOutput:
     folder: str
     build: Callable[[DataFrame, DataFrame], DataFrame]
     schema: StructType
+    event_fields: tuple[str, ...]
 
     def publish(
         self, lake: Lake, days: Sequence[date], events: DataFrame, customers: DataFrame
     ) -> dict[date, Partition]:
         """Replace the table's ``days``, and count the rows that are then stored for each."""
+        if not days:
+            return {}
         root = lake.path(self.folder)
         replace_days(self.build(events, customers), root, days)
         stored = self.read(events.sparkSession, lake, days).groupBy("batch_date").count()
@@ -67,8 +70,8 @@ class DailyOutput:
         return read_days(spark, lake.path(self.folder), days, self.schema)
 
 
-PROMOTION = DailyOutput(PROMOTIONAL, promo_segments, schemas.SEGMENTS)
-TREND = DailyOutput(ANALYTICS, enriched_activity, schemas.ENRICHED)
+PROMOTION = DailyOutput(PROMOTIONAL, promo_segments, schemas.SEGMENTS, CART_FIELDS)
+TREND = DailyOutput(ANALYTICS, enriched_activity, schemas.ENRICHED, tuple(schemas.EVENT_FIELDS))
 BOTH = (PROMOTION, TREND)
 
 
@@ -105,11 +108,17 @@ def publish_days(
         customers: The customer records, if the caller has already loaded them.
     """
     days = sorted(set(days))
+    fields = {name for output in outputs for name in output.event_fields}
     with scratch_folder(spark) as work_folder:
-        activity, customers = _load(spark, lake, days, customers, work_folder)
+        read_customers = partial(load_customers, spark, lake, work_folder=work_folder)
+        activity, records = side_by_side(
+            spark,
+            partial(load_activity, spark, lake, days, work_folder=work_folder, fields=fields),
+            read_customers if customers is None else lambda: customers,
+        )
         good_days = [day for day in days if not (strict and day in activity.damaged_days)]
         events = activity.events.where(F.col("batch_date").isin(good_days))
-        jobs = [partial(output.publish, lake, good_days, events, customers) for output in outputs]
+        jobs = [partial(output.publish, lake, good_days, events, records) for output in outputs]
         stored = dict(zip([o.folder for o in outputs], side_by_side(spark, *jobs), strict=True))
     return [
         DayReport(
@@ -121,17 +130,6 @@ def publish_days(
     ]
 
 
-def _load(
-    spark: SparkSession, lake: Lake, days: list[date], customers: DataFrame | None, work_folder: str
-) -> tuple[ActivityLoad, DataFrame]:
-    read_activity = partial(load_activity, spark, lake, days, work_folder=work_folder)
-    if customers is not None:
-        return read_activity(), customers
-    read_customers = partial(load_customers, spark, lake, work_folder=work_folder)
-    activity, customers = side_by_side(spark, read_activity, read_customers)
-    return activity, customers
-
-
 def run_daily_job(
     spark: SparkSession,
     lake: Lake,

@@ -80,10 +80,13 @@ def funnel(events: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("user_id", "session_id")
         .agg(*named(start_date=F.min("event_ts").cast("date"), **stages))
     )
+    sums = [F.sum(stage).alias(stage) for stage in stages]
+    # Summed per day first, an account with countless sessions brings few rows to the join.
+    user_days = sessions.groupBy("user_id", "start_date").agg(*sums)
     return (
-        with_profile(sessions, customers, "device_type", how="left")
+        with_profile(user_days, customers, "device_type", how="left")
         .groupBy("start_date", "device_type")
-        .agg(*[F.sum(stage).alias(stage) for stage in stages])
+        .agg(*sums)
         .withColumn("conversion", F.try_divide("ordered", "added"))
     )
 

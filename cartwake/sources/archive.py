@@ -1,22 +1,35 @@
-"""Restore raw files from their archive tables, to reprocess them exactly as they arrived."""
+"""Restore raw files from their archive tables, to reprocess them exactly as they arrived.
+
+Only files that lie inside the lake's activity or customer folder are restored.
+"""
 
-import logging
 import posixpath
-from collections.abc import Iterator
-from urllib.parse import unquote
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import side_by_side
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join
 from cartwake.sources import tables
-from cartwake.sources.lake import Lake
-from cartwake.sources.raw import PART_SUFFIX
+from cartwake.sources.lake import CUSTOMERS, RAW, Lake
+from cartwake.sources.parsing import PART_SUFFIX
 from cartwake.sources.storage import Storage
 from cartwake.workspace import new_folder
 
-log = logging.getLogger(__name__)
+Batches = Iterator[pa.RecordBatch]
+
+
+def _is_file_in(folder: str) -> Column:
+    """The archived path names a file below ``folder``, and no ``..`` leads out of it."""
+    path = F.col("source_file")
+    return path.startswith(f"{folder}/") & ~path.rlike(r"/\.\./|/\.{0,2}\z")
 
 
 def restore_activity_files(lines: DataFrame, lake: Lake, part_lines: int = 50_000) -> None:
@@ -27,37 +40,53 @@ def restore_activity_files(lines: DataFrame, lake: Lake, part_lines: int = 50_00
     """
     part = F.floor((F.col("line_no") - 1) / part_lines)
     suffix = F.when(part > 0, F.format_string(PART_SUFFIX, part)).otherwise("")
-    path = F.concat("source_file", suffix).alias("path")
-    _write_files(lines.select(path, "line_no", F.col("line_text").alias("text")), lake.path())
+    placed = lines.where(_is_file_in(RAW)).select(
+        F.concat("source_file", suffix).alias("path"), "line_no", F.col("line_text").alias("text")
+    )
+    _write_files(placed, lake.path())
 
 
 def restore_customer_files(files: DataFrame, lake: Lake) -> None:
     """Write archived customer files back. Folder markers have no content and are left out."""
-    has_content = F.col("file_text").isNotNull() & ~F.col("source_file").endswith("/")
-    contents = files.where(has_content).select(
+    contents = files.where(_is_file_in(CUSTOMERS) & F.isnotnull("file_text")).select(
         F.col("source_file").alias("path"), F.col("file_text").alias("text")
     )
     _write_files(contents.withColumn("line_no", F.lit(1)), lake.customer_path())
 
 
 def _write_files(lines: DataFrame, root: str) -> None:
-    """Let the executors write one file per ``path``, then give each file its name."""
-    spark = lines.sparkSession
-    storage = Storage(spark, root)
-    # The cost is per file more than per byte, so the tasks are not left to be coalesced by size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_order = lines.repartition(tasks, "path").sortWithinPartitions("path", "line_no")
+    """Let the executors write one file per ``path`` to a hidden folder, then move it into view."""
+    storage = Storage(lines.sparkSession, root)
+    in_order = (
+        lines.repartition("path")
+        .sortWithinPartitions("path", "line_no")
+        .select("path", F.concat("text", F.lit("\n")).cast("binary").alias("line"))
+    )
     with storage.temporary_folder(root) as scratch:
-        staged = f"{scratch}/files"
-        in_order.select("path", "text").write.partitionBy("path").text(staged)
-        targets = {}
-        for name in storage.files(staged):
-            path = unquote(posixpath.dirname(name).removeprefix("path="))
-            if ".." in path.split("/"):
-                log.warning("Not restoring %s, which could point outside %s", path, root)
-            else:
-                targets[f"{staged}/{name}"] = f"{root}/{path}"
-        storage.move(targets)
+        written = in_order.mapInArrow(_file_writer(storage.uri(scratch)), "path string")
+        written.write.format("noop").mode("append").save()
+        storage.move_contents(scratch, root)
+
+
+def _file_writer(folder_uri: str) -> Callable[[Batches], Batches]:
+    """A task that writes sorted lines to the files that they name, which Spark's writers cannot.
+
+    Each attempt writes under a name of its own first, so a retry cannot leave half a file.
+    """
+    arrow_uri = quote(folder_uri.replace("s3a://", "s3://", 1), safe="%/:@")
+
+    def write(batches: Batches) -> Batches:
+        files, folder = FileSystem.from_uri(arrow_uri)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for path, lines in groupby(rows, key=itemgetter(0)):
+            attempt, target = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{path}"
+            with files.open_output_stream(attempt, buffer_size=1 << 20) as file:
+                file.writelines(line for _, line in lines)
+            files.create_dir(posixpath.dirname(target))
+            files.move(attempt, target)
+        return iter([])
+
+    return write
 
 
 def restore_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -75,4 +104,4 @@ def in_arrival_order(lines: DataFrame, deliveries: int) -> Iterator[DataFrame]:
     """Split archived lines into consecutive deliveries of whole files, by ``landed_at``."""
     arrivals = lines.groupBy("source_file").agg(F.min("landed_at").alias("arrival"))
     for files in tables.split_in_order(arrivals, F.col("arrival"), deliveries):
-        yield skew_join(lines, files, ["source_file"], "left_semi")
+        yield salted_join(lines, files, ["source_file"], "semi", row_id="line_no")

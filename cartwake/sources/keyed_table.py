@@ -46,11 +46,10 @@ class KeyedTable:
     partition_by: Sequence[str] = ()
     fan_in: int = 16
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` is applied in the scans, so it prunes folders and files."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         versions = list(self._live_versions())
         changes = self._scan(versions)
-        changes = changes if where is None else changes.where(where)
         rows = changes.where(F.col("change") > 0)
         if len(versions) > 1:
             removed = changes.where(F.col("change") < 0).select(
@@ -60,6 +59,17 @@ class KeyedTable:
             rows = rows.join(removed, same_row & (F.col("version") < F.col("removed_in")), "anti")
         return rows.select(self.schema.names)
 
+    def appended(self) -> DataFrame:
+        """The rows of a table from which none is ever removed, as a plain scan."""
+        return self._scan(list(self._live_versions())).select(self.schema.names)
+
+    def lookup(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``choose`` keeps, with filters or joins that repeat no row.
+
+        It runs on the scan, before removals are matched up, so only chosen rows are shuffled.
+        """
+        return self._net(choose(self._scan(list(self._live_versions())))).drop("change")
+
     def changes(self, load_id: str) -> DataFrame:
         """The rows that a load added (``change`` 1) and removed (``change`` -1)."""
         versions = [version for version, name in self._loads() if name == load_id]
@@ -92,7 +102,9 @@ class KeyedTable:
             where: A condition that holds for all stored rows that can be met, to read less.
         """
         on = on or self.key
-        old = null_safe_join(self.read(where), rows.select(*on).distinct(), on, "left_semi")
+        incoming = rows.select(*on).distinct()
+        in_reach = F.lit(True) if where is None else where
+        old = self.lookup(lambda known: null_safe_join(known.where(in_reach), incoming, on, "semi"))
         new = rows if combine is None else combine(old.union(self._typed(rows)))
         self._apply(load_id, self._signed(old, -1).union(self._signed(new, 1)))
 
@@ -127,7 +139,7 @@ class KeyedTable:
         return reader.option("basePath", self.root).parquet(*map(self._folder, versions))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.to(self.schema)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         return self._typed(rows).withColumn("change", F.lit(sign))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartwake.schemas import TOTALS
 from cartwake.sources.storage import Storage
+from cartwake.workspace import local_table
 
 _DAY_PREFIX = "batch_date="
 
@@ -53,16 +54,17 @@ def replace_days(rows: DataFrame, root: str, days: Iterable[date]) -> None:
     days = sorted(days)
     if not days:
         return
-    spark = rows.sparkSession
-    storage = Storage(spark, root)
-    before = {day: storage.names(day_folder(root, day)) for day in days}
+    storage = Storage(rows.sparkSession, root)
+    folders = [day_folder(root, day) for day in days]
+    earlier_files = {folder: storage.any_file(folder) for folder in folders}
     write_days(rows.where(F.col("batch_date").isin(days)), root)
 
-    # File names are unique to a write, so an unchanged listing shows that a day got no rows.
-    nothing = rows.drop("batch_date").limit(0)
-    for day in days:
-        if storage.names(day_folder(root, day)) == before[day]:
-            nothing.write.mode("overwrite").parquet(day_folder(root, day))
+    # File names are unique to a write, so a day that still has an earlier file got no rows.
+    nothing = local_table(rows.sparkSession, [], rows.drop("batch_date").schema)
+    for folder, earlier in earlier_files.items():
+        got_rows = not storage.exists(earlier) if earlier else storage.any_file(folder)
+        if not got_rows:
+            nothing.write.mode("overwrite").parquet(folder)
 
 
 def read_days(

@@ -9,15 +9,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType
 
-from cartwake.functions.measures import holds, named
-from cartwake.functions.text import parse_whole_json
-from cartwake.functions.times import parse_utc
-from cartwake.schemas import COUNT, CUSTOMER_FIELDS, EVENT_FIELDS, EVENT_TIME_KEY, TEXT, struct_of
+from cartwake.schemas import EVENT_FIELDS
 from cartwake.sources.lake import CUSTOMERS, RAW, Lake
+from cartwake.sources.parsing import parse_activity_lines, parse_customer_files, part_suffix
 from cartwake.sources.published import published_days, replace_days
 from cartwake.sources.storage import Storage
 from cartwake.workspace import stored
@@ -25,24 +22,8 @@ from cartwake.workspace import stored
 ACTIVITY_QUARANTINE = "quarantine/activity"
 CUSTOMER_QUARANTINE = "quarantine/customers"
 
-# A very large file may continue in ``<name>.part000001`` and so on. All parts count as ``<name>``.
-PART_SUFFIX = ".part%06d"
-_PART_PATTERN = r"\.part(\d{6})$"
-
 LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
-# Counts are read as decimals, because some JSON writers put 2.0 for 2.
-_COUNT_FIELDS = [name for name, kind in EVENT_FIELDS.items() if kind == COUNT]
-_JSON_EVENT = struct_of(
-    **{EVENT_TIME_KEY: TEXT},
-    **{
-        name: DecimalType(38, 18) if name in _COUNT_FIELDS else kind
-        for name, kind in EVENT_FIELDS.items()
-        if name != "event_ts"
-    },
-)
-_JSON_CUSTOMERS = ArrayType(struct_of(**CUSTOMER_FIELDS))
-
 
 class UnreadableInputError(ValueError):
     """Strict mode met input that it could not read. The input is in the quarantine."""
@@ -74,30 +55,6 @@ class ActivityLoad:
         return sorted(day for day, counts in self.counts.items() if counts.unreadable_lines)
 
 
-def _is_blank(text: Column) -> Column:
-    return ~text.rlike(r"(?U)\S")
-
-
-def _evaluated_once(value: Column) -> Column:
-    """Keeps later filters from each being rewritten into a copy of a costly ``value``."""
-    return F.explode(F.array(value))
-
-
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """On a file scan below ``root``: the path of each row's file from there."""
-    encoded = F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    prefix = Storage(spark, root).absolute_path(root).rstrip("/") + "/"
-    return F.substr(path, F.lit(len(prefix) + 1))
-
-
-def batch_date_of(source_file: Column) -> Column:
-    """The day of the raw folder that holds a file, or null if that folder is no real date."""
-    digits = F.regexp_extract(source_file, rf"^{RAW}/(\d{{8}})/", 1)
-    year, month, day = digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)
-    return F.concat_ws("-", year, month, day).try_cast("date")
-
-
 def raw_days(spark: SparkSession, lake: Lake) -> list[date]:
     """The days that have a raw folder."""
     days = []
@@ -110,36 +67,6 @@ def raw_days(spark: SparkSession, lake: Lake) -> list[date]:
     return sorted(days)
 
 
-def parse_activity_lines(text: DataFrame, lake: Lake) -> DataFrame:
-    """Parse a text scan of raw activity files, batch or streaming.
-
-    Gives one row per non-blank line in a day folder: ``batch_date``, ``source_file``, the other
-    columns of ``text``, and either the event fields or the line as ``unreadable_text``.
-    """
-    source_file = F.regexp_replace(relative_path(text.sparkSession, lake.root), _PART_PATTERN, "")
-    parsed = (
-        text.withColumn("source_file", source_file)
-        .where(~_is_blank(F.col("value")))
-        .withColumn("batch_date", _evaluated_once(batch_date_of(F.col("source_file"))))
-        .where(F.col("batch_date").isNotNull())
-        .withColumn("json", _evaluated_once(parse_whole_json(F.col("value"), _JSON_EVENT)))
-        .withColumn("event_ts", parse_utc(F.col("json")[EVENT_TIME_KEY]))
-    )
-    json = F.col("json")
-    readable = json.isNotNull() & (json[EVENT_TIME_KEY].isNull() | F.col("event_ts").isNotNull())
-    fields = {name: json[name] for name in EVENT_FIELDS} | {"event_ts": F.col("event_ts")}
-    for name in _COUNT_FIELDS:
-        fields[name] = json[name].try_cast(COUNT)
-        readable &= fields[name].eqNullSafe(json[name])
-    return parsed.withColumn("readable", readable).select(
-        "batch_date",
-        "source_file",
-        *[name for name in text.columns if name != "value"],
-        *[F.when(F.col("readable"), value).alias(name) for name, value in fields.items()],
-        F.when(~F.col("readable"), F.col("value")).alias("unreadable_text"),
-    )
-
-
 def scan_activity(spark: SparkSession, lake: Lake, days: Iterable[date] | None = None) -> DataFrame:
     """The parsed lines of ``days``, by default of all, with their input order as ``event_seq``.
 
@@ -147,9 +74,10 @@ def scan_activity(spark: SparkSession, lake: Lake, days: Iterable[date] | None =
     ``event_seq`` sorts by file and then by line; its values mean nothing beyond this scan.
     """
     present = set(raw_days(spark, lake))
-    folders = [lake.raw_day(day) for day in sorted(present if days is None else present & set(days))]
+    chosen = present if days is None else present & set(days)
+    folders = [lake.raw_day(day) for day in sorted(chosen)]
     place_in_file = F.struct(
-        F.regexp_extract("_metadata.file_name", _PART_PATTERN, 1).alias("part"),
+        part_suffix(F.col("_metadata.file_path")).alias("part"),
         F.col("_metadata.file_block_start"),
         F.monotonically_increasing_id().alias("row"),
     )
@@ -164,6 +92,7 @@ def load_activity(
     days: Iterable[date] | None = None,
     strict: bool = False,
     work_folder: str | None = None,
+    fields: Iterable[str] = tuple(EVENT_FIELDS),
 ) -> ActivityLoad:
     """Parse the activity files of ``days`` once, count their lines and quarantine the bad ones.
 
@@ -173,9 +102,11 @@ def load_activity(
         days: The processing days, by default all that have a folder.
         strict: Raise :class:`UnreadableInputError` if any line is unreadable.
         work_folder: Where to keep the parsed lines, by default in a new shared folder.
+        fields: The event fields to keep. A line must be readable in the others too.
     """
     days = set(raw_days(spark, lake) if days is None else days)
-    lines = stored(scan_activity(spark, lake, days), "activity", work_folder)
+    unwanted = EVENT_FIELDS.keys() - set(fields)
+    lines = stored(scan_activity(spark, lake, days).drop(*unwanted), "activity", work_folder)
     is_unreadable = F.col("unreadable_text").isNotNull()
     per_day = lines.groupBy("batch_date").agg(
         F.count_distinct("source_file"), F.count_if(~is_unreadable), F.count_if(is_unreadable)
@@ -204,27 +135,10 @@ def scan_customers(spark: SparkSession, lake: Lake) -> DataFrame:
         MissingCustomersError: If there is no customer file at all.
     """
     folder = lake.customer_path(CUSTOMERS)
-    storage = Storage(spark, folder)
-    if not (storage.exists(folder) and any(storage.files(folder))):
+    if Storage(spark, folder).any_file(folder) is None:
         raise MissingCustomersError(f"No customer files in {folder}")
-    files = (
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-        .withColumn("source_file", relative_path(spark, lake.customer_path()))
-        .where(~_is_blank(F.col("value")))
-    )
-    without_byte_order_mark = F.ltrim(F.col("value"), F.lit("﻿"))
-    records = _evaluated_once(parse_whole_json(without_byte_order_mark, _JSON_CUSTOMERS))
-    readable = holds(F.forall("records", lambda record: record.isNotNull()))
-    outcome = named(
-        records=F.when(readable, F.col("records")),
-        unreadable_text=F.when(~readable, F.col("value")),
-    )
-    return (
-        files.withColumn("records", records)
-        .where(~holds(F.size("records") == 0))
-        .select("source_file", *outcome)
-        .select("source_file", F.inline_outer("records"), "unreadable_text")
-    )
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return parse_customer_files(files, lake)
 
 
 def load_customers(

@@ -26,9 +26,10 @@ class Storage:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(location).getFileSystem(settings)
 
-    def absolute_path(self, path: str) -> str:
-        """``path`` from the root of its file system, without scheme or host."""
-        return self._files.makeQualified(self._path(path)).toUri().getPath()
+    def uri(self, path: str) -> str:
+        """``path`` as a full, percent-encoded URI, the way that Spark's file scans report it."""
+        qualified = self._files.makeQualified(self._path(path))
+        return self._path(qualified.toString()).toUri().toString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -36,15 +37,15 @@ class Storage:
 
     def names(self, folder: str) -> list[str]:
         """The visible entries directly inside ``folder``, sorted; none if it is missing."""
-        return sorted(name for name, _ in self._entries(folder)) if self.exists(folder) else []
+        return sorted(name for name, _ in self._entries(folder))
 
-    def files(self, folder: str) -> Iterator[str]:
-        """The visible files at any depth inside ``folder``, listed as they are asked for."""
+    def any_file(self, folder: str) -> str | None:
+        """The path of some visible file at any depth inside ``folder``, if there is one."""
         for name, status in self._entries(folder):
-            if status.isFile():
-                yield name
-            else:
-                yield from (f"{name}/{inner}" for inner in self.files(f"{folder}/{name}"))
+            path = f"{folder}/{name}"
+            if found := path if status.isFile() else self.any_file(path):
+                return found
+        return None
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents unless they exist."""
@@ -61,6 +62,10 @@ class Storage:
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(self._move_one, targets.keys(), targets.values()))
 
+    def move_contents(self, source: str, target: str) -> None:
+        """Move all that is in ``source`` into ``target``. A folder that is new there goes whole."""
+        self.move(dict(self._free_targets(source, target)))
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new hidden folder inside ``parent``, and remove that folder after the block."""
@@ -72,11 +77,19 @@ class Storage:
             self._files.delete(self._path(folder), True)
 
     def _entries(self, folder: str) -> Iterator[tuple[str, JavaObject]]:
-        for status in self._files.listStatus(self._path(folder)):
+        location = self._path(folder)
+        for status in self._files.listStatus(location) if self._files.exists(location) else []:
             name = status.getPath().getName()
             if not name.startswith(_HIDDEN_PREFIXES):
                 yield name, status
 
+    def _free_targets(self, source: str, target: str) -> Iterator[tuple[str, str]]:
+        for name, status in self._entries(source):
+            if status.isDirectory() and self.exists(f"{target}/{name}"):
+                yield from self._free_targets(f"{source}/{name}", f"{target}/{name}")
+            else:
+                yield f"{source}/{name}", f"{target}/{name}"
+
     def _move_one(self, source: str, target: str) -> None:
         destination = self._path(target)
         if self._files.exists(destination):

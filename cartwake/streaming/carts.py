@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from cartwake.functions.events import is_cart_event, is_checkout, is_timed
 from cartwake.functions.measures import as_doubles, holds, named, one_if, total
 from cartwake.operators import carts
-from cartwake.operators.carts import WHOLE_HISTORY
+from cartwake.operators.carts import CART_FIELDS, WHOLE_HISTORY
 from cartwake.operators.ordered import following, remaining_sum, scan_in_order
 from cartwake.operators.skew import salted_join
 from cartwake.schemas import COUNT, MOMENT, MONEY_SUM, TEXT, activity_columns, struct_of
 from cartwake.streaming.job import LiveTable, earliest
 
-_STEP = ("event_seq", "event_ts", "user_id", "activity_type")
+_STEPS = activity_columns("event_seq", "event_ts", "user_id", "session_id", "activity_type")
 _LINES = struct_of(
     user_id=TEXT,
     product_id=TEXT,
@@ -39,39 +39,43 @@ class OpenCartLines(LiveTable):
     never bring a dropped one back, so the state stays as small as the open carts.
     """
 
+    columns = ("event_seq", *CART_FIELDS)
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        state = activity_columns(*_STEP, "status", "product_id", "quantity", "cart_price")
-        self._events = self._table("events", state, "event_seq")
+        self._events = self._table("events", activity_columns(*self.columns), "event_seq")
         self._lines = self._table("lines", _LINES, *WHOLE_HISTORY.line_key)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return events.where(carts.shapes_carts()).select(self._events.schema.names)
+        return events.where(carts.shapes_carts())
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         users = batch.select("user_id").distinct()
-        is_last_purchase = is_checkout() & (F.col("event_ts") == F.col("last_checkout_ts"))
-        known = salted_join(self._events.read(), users, ["user_id"], "semi", sample_from=batch)
+        known = self._events.lookup(
+            lambda events: salted_join(events, users, ["user_id"], "semi", sample_from=batch)
+        )
         before = self._stage("before", known)
         marked = carts.mark_events(before.unionByName(batch), WHOLE_HISTORY)
-        self._events.replace(load_id, before, marked.where(F.col("kept") | is_last_purchase))
-
-        line = WHOLE_HISTORY.line_key
-        changed = self._events.changes(load_id).where(is_cart_event()).select(line).distinct()
-        contents = named(
-            final_quantity=total("quantity"),
-            product_cart_price=total("cart_price"),
-            last_event_ts=F.max("event_ts"),
-        )
-        cart_events = self._events.read(is_cart_event())
-        kept = salted_join(cart_events, changed, line, "semi", sample_from=batch)
-        old_lines = self._lines.read().join(changed, line, "left_semi")
-        self._lines.replace(load_id, old_lines, kept.groupBy(line).agg(*contents))
+        is_last_purchase = is_checkout() & (F.col("event_ts") == F.col("last_checkout_ts"))
+        remaining = marked.where(F.col("kept") | is_last_purchase).select(*self.columns)
+        after = self._stage("after", remaining)
+        # The state goes last, so that a batch that is stopped halfway finds it unchanged.
+        self._lines.replace(load_id, _lines_of(before), _lines_of(after))
+        self._events.replace(load_id, before, after)
 
     def read(self) -> DataFrame:
         return as_doubles(self._lines.read(), "product_cart_price")
 
 
+def _lines_of(state: DataFrame) -> DataFrame:
+    contents = named(
+        final_quantity=total("quantity"),
+        product_cart_price=total("cart_price"),
+        last_event_ts=F.max("event_ts"),
+    )
+    return state.where(is_cart_event()).groupBy(WHOLE_HISTORY.line_key).agg(*contents)
+
+
 def _idle_alerts(steps: DataFrame, patience: timedelta) -> DataFrame:
     """The cart events that nothing follows within ``patience``, each with the run that it ends.
 
@@ -105,28 +109,33 @@ class IdleCartAlerts(LiveTable):
     widened to the alerts that they touch. Alerts that a late row disproves go with it.
     """
 
+    columns = (*_STEPS.names, "status")
+
     def __init__(self, spark: SparkSession, root: str, patience: timedelta = timedelta(minutes=30)):
         super().__init__(spark, root)
         self._patience = patience
-        self._steps = self._table("steps", activity_columns(*_STEP, "session_id"), "event_seq")
+        self._steps = self._table("steps", _STEPS, "event_seq")
         self._alerts = self._table("alerts", _ALERTS, "event_seq")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return events.where(carts.shapes_carts() & is_timed()).select(self._steps.schema.names)
+        return events.where(carts.shapes_carts() & is_timed()).select(_STEPS.names)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         self._steps.append(load_id, batch)
         patience, since, until = F.lit(self._patience), F.col("since"), F.col("until")
         arrived = _stretches(batch.select("user_id", "event_ts"))
-        recent_alerts = self._alerts.read(F.col("alert_at") >= earliest(batch, "event_ts"))
+        is_recent = F.col("alert_at") >= earliest(batch, "event_ts")
         is_touched = (F.col("alert_at") >= since) & (F.col("started_at") <= until + patience)
-        touched = self._stage("touched", recent_alerts.join(arrived, "user_id").where(is_touched))
+        touched = self._alerts.lookup(
+            lambda alerts: alerts.where(is_recent).join(arrived, "user_id").where(is_touched)
+        )
+        touched = self._stage("touched", touched)
 
         run_ends = F.explode(F.array("started_at", F.col("alert_at") - patience))
         moments = batch.select("user_id", "event_ts").union(touched.select("user_id", run_ends))
-        recent_steps = self._steps.read(F.col("event_ts") >= earliest(moments, "event_ts"))
+        recent = self._steps.appended().where(F.col("event_ts") >= earliest(moments, "event_ts"))
         # Steps just past a stretch are read only to see whether its last event goes idle.
-        steps = salted_join(recent_steps, _stretches(moments), ["user_id"], sample_from=batch)
+        steps = salted_join(recent, _stretches(moments), ["user_id"], sample_from=batch)
         steps = steps.where(F.col("event_ts").between(since, until + patience))
         steps = self._stage("steps", steps.withColumn("may_alert", F.col("event_ts") <= until))
         self._alerts.replace(load_id, touched, _idle_alerts(steps, self._patience))

@@ -8,7 +8,8 @@ from cartwake.functions.measures import named, total
 from cartwake.plans.daily import publish_days
 from cartwake.schemas import DAY, EVENT_FIELDS, TEXT, struct_of
 from cartwake.sources.lake import RAW, Lake
-from cartwake.sources.raw import LINE_OPTIONS, batch_date_of, parse_activity_lines, relative_path
+from cartwake.sources.parsing import batch_date_of, parse_activity_lines, relative_path
+from cartwake.sources.raw import LINE_OPTIONS
 from cartwake.sources.storage import Storage
 from cartwake.streaming.job import start_stream
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they start, resume and catch up on history."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,14 @@ class LiveTable(ABC):
 
     Its checkpoint and tables lie below ``root``. Starting with the same ``root`` resumes: Spark
     replays an unfinished micro-batch under its old id, and the tables skip what they already have.
+
+    Attributes:
+        columns: The event columns that the job reads.
+        output_mode: The output mode of :meth:`prepare`.
     """
 
-    output_mode = "append"
+    columns: ClassVar[tuple[str, ...]]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,10 +55,10 @@ class LiveTable(ABC):
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of events. See :func:`start_stream` for ``every``."""
-        writer = self.prepare(events).writeStream.outputMode(self.output_mode)
+        writer = self.prepare(events.select(*self.columns)).writeStream.outputMode(self.output_mode)
         return start_stream(writer.foreachBatch(self._receive), f"{self.root}/checkpoint", every)
 
-    def replay(self, history: DataFrame, deliveries: int = 3) -> DataFrame:
+    def replay(self, history: DataFrame, deliveries: int = 2) -> DataFrame:
         """Build the result from a stored table of events, and return it.
 
         The events are delivered to an inbox in input order. The stream is started for each
@@ -60,7 +66,7 @@ class LiveTable(ABC):
         """
         inbox = f"{self.root}/inbox"
         for delivery in split_in_order(history, F.col("event_seq"), deliveries):
-            delivery.write.mode("append").parquet(inbox)
+            delivery.select(*self.columns).write.mode("append").parquet(inbox)
             stream = self.spark.readStream.schema(history.schema).parquet(inbox)
             self.start(stream).awaitTermination()
         return self.read()

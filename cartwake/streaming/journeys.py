@@ -33,6 +33,7 @@ _VISITS = struct_of(
     last_cart_ts=MOMENT,
     last_checkout_ts=MOMENT,
 )
+_PURCHASES = activity_columns("event_seq", "event_ts", "session_id", "order_id")
 _MATCHES = struct_of(
     event_seq=COUNT,
     session_id=TEXT,
@@ -52,14 +53,15 @@ class Visits(LiveTable):
     at most as many spans as the calendar has slots, however many events they send.
     """
 
+    columns = ("user_id", "event_ts", "activity_type", "status")
+
     def __init__(self, spark: SparkSession, root: str, max_gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, root)
         self._max_gap = max_gap
         self._visits = self._table("visits", _VISITS, "user_id", "started_at")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        placed = events.where(is_timed() & F.col("user_id").isNotNull())
-        return placed.select("user_id", "event_ts", "activity_type", "status")
+        return events.where(is_timed() & F.col("user_id").isNotNull())
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         gap = F.lit(self._max_gap)
@@ -74,9 +76,12 @@ class Visits(LiveTable):
             )
         )
         arrived = batch.groupBy("user_id").agg(F.min("event_ts").alias("since"))
-        recent = self._visits.read(F.col("ended_at") >= earliest(arrived, F.col("since") - gap))
-        nearby = recent.join(arrived, "user_id").where(F.col("ended_at") >= F.col("since") - gap)
-        both = nearby.select(_VISITS.names).union(spans.select(_VISITS.names))
+        is_recent = F.col("ended_at") >= earliest(batch, F.col("event_ts") - gap)
+        is_near = F.col("ended_at") >= F.col("since") - gap
+        nearby = self._visits.lookup(
+            lambda visits: visits.where(is_recent).join(arrived, "user_id").where(is_near)
+        )
+        both = nearby.union(spans.select(_VISITS.names))
         self._visits.replace(load_id, nearby, self._join_spans(both))
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
@@ -112,19 +117,17 @@ class AddToCheckout(LiveTable):
     again when a purchase arrives that could be theirs.
     """
 
+    columns = (*_PURCHASES.names, "activity_type", "status", "product_id")
+
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=1)):
         super().__init__(spark, root)
         self._within = within
-        purchases = activity_columns("event_seq", "event_ts", "session_id", "order_id")
-        self._purchases = self._table("purchases", purchases, "event_seq")
+        self._purchases = self._table("purchases", _PURCHASES, "event_seq")
         self._matches = self._table("matches", _MATCHES, "event_seq")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return (
-            events.where(is_successful_add() | is_successful_checkout())
-            .where(is_timed() & F.col("session_id").isNotNull())
-            .select(*self._purchases.schema.names, "activity_type", "product_id")
-        )
+        in_session = events.where(is_timed() & F.col("session_id").isNotNull())
+        return in_session.where(is_successful_add() | is_successful_checkout())
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         within, added_at = F.lit(self._within), F.col("added_at")
@@ -135,15 +138,18 @@ class AddToCheckout(LiveTable):
         paid = new_purchases.groupBy("session_id").agg(
             *named(since=F.min("event_ts") - within, until=F.max("event_ts"))
         )
-        recent_adds = self._matches.read(added_at >= horizon)
-        paid_for = salted_join(recent_adds, paid, ["session_id"], sample_from=batch)
-        in_reach = added_at.between(F.col("since"), F.col("until"))
-        reopened = self._stage("reopened", paid_for.where(in_reach))
+
+        def in_reach_of_a_purchase(matches: DataFrame) -> DataFrame:
+            recent = matches.where(added_at >= horizon)
+            paid_for = salted_join(recent, paid, ["session_id"], sample_from=batch)
+            return paid_for.where(added_at.between(F.col("since"), F.col("until")))
+
+        reopened = self._stage("reopened", self._matches.lookup(in_reach_of_a_purchase))
         add = ["event_seq", "session_id", "product_id"]
         adds = batch.where(is_add()).select(*add, "event_ts").union(reopened.select(*add, added_at))
 
         sessions = batch.select("session_id").distinct()
-        recent = self._purchases.read(F.col("event_ts") >= horizon)
+        recent = self._purchases.appended().where(F.col("event_ts") >= horizon)
         purchases = salted_join(recent, sessions, ["session_id"], "semi", sample_from=new_purchases)
         matches = self._match(adds, self._stage("purchases", purchases))
         self._matches.replace(load_id, reopened, matches)

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.events import is_failure, is_successful_checkout, is_timed
 from cartwake.functions.measures import as_doubles, named, or_zero
 from cartwake.operators.dimensions import latest_profiles
 from cartwake.operators.skew import salted_join
 from cartwake.schemas import COUNT, DAY, MOMENT, MONEY, MONEY_SUM, TEXT, struct_of
+from cartwake.session import settings
 from cartwake.streaming.job import LiveTable, earliest
 from cartwake.workspace import stored
 
+_STATE_PARTITIONS = "4"
+
 _WINDOWS = struct_of(
     window_start=MOMENT, window_end=MOMENT, activity_type=TEXT, event_count=COUNT, failures=COUNT
 )
@@ -26,6 +30,7 @@ class FailureWindows(LiveTable):
     which is small enough to keep forever, so even a very late row is counted.
     """
 
+    columns = ("event_ts", "activity_type", "status")
     output_mode = "update"
 
     def __init__(
@@ -35,6 +40,12 @@ class FailureWindows(LiveTable):
         self._window = F.window("event_ts", length, slide)
         self._counts = self._table("windows", _WINDOWS, "window_start", "activity_type")
 
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Each partition of the state commits files in every micro-batch, and the stream keeps the
+        # number that it first starts with. The state is far too small for a cluster's usual one.
+        with settings(events.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+            return super().start(events, every)
+
     def prepare(self, events: DataFrame) -> DataFrame:
         return (
             events.where(is_timed())
@@ -50,7 +61,7 @@ class FailureWindows(LiveTable):
 
     def read(self) -> DataFrame:
         """The windows in which a type had an error."""
-        failing = self._counts.read(F.col("failures") > 0)
+        failing = self._counts.read().where(F.col("failures") > 0)
         return failing.withColumn("failure_rate", F.col("failures") / F.col("event_count"))
 
 
@@ -61,6 +72,18 @@ class RegionOrders(LiveTable):
     changed in the table of orders.
     """
 
+    columns = (
+        "event_seq",
+        "event_ts",
+        "user_id",
+        "activity_type",
+        "status",
+        "order_id",
+        "cart_total_amount",
+        "item_count",
+        "payment_method",
+    )
+
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
         super().__init__(spark, root)
         self._regions = stored(latest_profiles(customers, "region"), "regions", root)

@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cartwake.operators.skew import MIN_HOT_ROWS_SETTING
-from cartwake.session import get_session
+from cartwake.session import get_session, settings
 from cartwake.sources.lake import Lake
 from tests import odd_shop
-from tests.shop import settings, write_tables
+from tests.shop import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +42,5 @@ def lake(tmp_path: Path) -> Lake:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths of a large input on a small one: split hot groups and broadcast no join."""
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield

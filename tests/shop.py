@@ -2,8 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from io import StringIO
@@ -16,12 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartwake import schemas
+from cartwake.operators.skew import MIN_HOT_ROWS_SETTING
 from cartwake.sources.lake import Lake
 
 DAY = date(2026, 6, 1)
 NEXT_DAY = date(2026, 6, 2)
 OPENING = datetime(2026, 6, 1, 10)
 
+# Take the paths of a large input on a small one: split hot groups and broadcast no join.
+AS_IF_LARGE = {MIN_HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 TABLES = {
     "cart_activity": schemas.ACTIVITY,
     "customer_master": schemas.CUSTOMERS,
@@ -137,22 +140,6 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def final_plan(table: DataFrame) -> str:
     """The physical plan, as adaptive execution left it if the table has been collected."""
     with redirect_stdout(StringIO()) as text:

@@ -12,12 +12,12 @@ from cartwake.operators import ordered
 from cartwake.operators.skew import (
     MIN_HOT_ROWS_SETTING,
     SaltedGroups,
-    broadcast_if_small,
     find_hot_groups,
     salted_join,
     skew_join,
 )
-from tests.shop import final_plan, rows_of, settings
+from cartwake.session import settings
+from tests.shop import final_plan, rows_of
 
 ROWS = 60_000
 
@@ -153,11 +153,3 @@ def test_salted_join_matches_a_join_and_is_balanced(spark, skewed, how):
     assert salted.columns == plain.columns
     assert rows_of(salted) == rows_of(plain)
     assert largest_share(salted) < 0.25 < 0.5 < largest_share(plain)
-
-
-def test_a_broadcast_needs_a_small_measured_size(skewed):
-    def plan(measured_bytes):
-        return final_plan(skewed.join(broadcast_if_small(skewed.select("id"), measured_bytes), "id"))
-
-    assert "Broadcast" in plan(1_000)
-    assert "Broadcast" not in plan(10**9)

@@ -1,14 +1,16 @@
 """Every named query against its SQL, and on a shop with no data at all."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from cartwake.catalog import PACKAGES, named_queries, package_queries
+from cartwake.session import settings
 from cartwake.sources.raw import MissingCustomersError
-from tests.compare import assert_matches_sql
-from tests.shop import settings, write_tables
+from tests.compare import assert_same_rows, run_sql
+from tests.shop import AS_IF_LARGE, write_tables
 
 QUERIES = named_queries()
 NEED_CUSTOMER_FILES = ("load_customer_files", "promotion_daily_job", "trend_daily_job")
@@ -22,29 +24,63 @@ SQL = {
 }
 
 
+class Results:
+    """What some queries give on one data folder. They run side by side, as each is small."""
+
+    def __init__(self, spark, data_dir, names):
+        def run(name):
+            result = QUERIES[name](spark, data_dir)
+            return result.columns, result.collect()
+
+        self._data_dir = data_dir
+        with ThreadPoolExecutor(6) as pool:
+            self._runs = {name: pool.submit(run, name) for name in names}
+
+    def rows(self, name):
+        return self._runs[name].result()[1]
+
+    def assert_matches_sql(self, name):
+        columns, rows = self._runs[name].result()
+        wanted_columns, wanted_rows = run_sql(SQL[name], self._data_dir)
+        assert columns == wanted_columns
+        assert_same_rows(rows, wanted_rows)
+
+
+@pytest.fixture(scope="module")
+def on_sample_shop(spark, data_root):
+    return Results(spark, str(data_root / "sf0.001"), SQL)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_dir):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}):
+        return Results(spark, odd_dir, SQL)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    return Results(spark, write_tables(tmp_path_factory.mktemp("empty")), QUERIES)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_matches_its_sql_on_the_sample_shop(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_matches_its_sql_on_the_sample_shop(on_sample_shop, name):
+    on_sample_shop.assert_matches_sql(name)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_matches_its_sql_on_odd_rows_with_hot_keys_split(spark, odd_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
+def test_matches_its_sql_on_odd_rows_with_hot_keys_split(on_odd_rows, name):
+    on_odd_rows.assert_matches_sql(name)
 
 
 @pytest.mark.parametrize("name", NEED_CUSTOMER_FILES)
-def test_fails_clearly_without_customer_files(spark, tmp_path, name):
+def test_fails_clearly_without_customer_files(on_empty_tables, name):
     with pytest.raises(MissingCustomersError, match="prod"):
-        QUERIES[name](spark, write_tables(tmp_path))
+        on_empty_tables.rows(name)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_CUSTOMER_FILES])
-def test_runs_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    result = QUERIES[name](spark, data_dir)
+def test_runs_on_empty_tables(on_empty_tables, name):
     if name in SQL:
-        assert_matches_sql(result, SQL[name], data_dir)
+        on_empty_tables.assert_matches_sql(name)
     else:
-        assert result.collect() == []
+        assert on_empty_tables.rows(name) == []

@@ -8,8 +8,9 @@ from cartwake.catalog import package_queries
 from cartwake.operators import carts, timelines
 from cartwake.plans import queries
 from cartwake.reports.abandonment import activity_mix
+from cartwake.session import settings
 from cartwake.sources import tables
-from tests.shop import final_plan, settings
+from tests.shop import final_plan
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 LAZY_QUERIES = {

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from cartwake import schemas
+from cartwake.session import settings
 from cartwake.sources import archive, landing, raw
 from cartwake.sources.lake import Lake
 from tests.shop import (
@@ -22,7 +23,6 @@ from tests.shop import (
     put_customers,
     put_file,
     rows_of,
-    settings,
 )
 
 UNREADABLE_LINES = [

@@ -53,7 +53,7 @@ def test_only_differences_are_written(spark, tmp_path):
     table.append("first", pairs(spark, {"same": 1, "changed": 1, "gone": 1}))
     table.replace("second", table.read(), pairs(spark, {"same": 1, "changed": 2}))
     assert rows_of(table.changes("second")) == [("changed", 1, -1), ("changed", 2, 1), ("gone", 1, -1)]
-    assert rows_of(table.read(F.col("value") == 1)) == [("same", 1)]
+    assert rows_of(table.lookup(lambda rows: rows.where("value = 1"))) == [("same", 1)]
 
 
 def test_a_load_counts_once_whether_it_is_cut_short_or_repeated(spark, tmp_path, monkeypatch):

@@ -16,7 +16,7 @@ from tests.shop import at, cart, checkout, events_of, rows_of
 
 # Each job with the last table that it commits and the SQL of its result.
 JOBS = [
-    (OpenCartLines, "lines", sql.STREAM_OPEN_CART_LINES),
+    (OpenCartLines, "events", sql.STREAM_OPEN_CART_LINES),
     (IdleCartAlerts, "alerts", sql.STREAM_IDLE_CART_ALERTS),
     (Visits, "visits", sql.STREAM_VISIT_WINDOWS),
     (AddToCheckout, "matches", sql.STREAM_ADD_TO_CHECKOUT),
