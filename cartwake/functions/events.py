@@ -74,6 +74,13 @@ def is_abandoned_checkout() -> Column:
     return is_checkout() & (F.col("status") == "abandoned")
 
 
+@cache
+def is_out_of_stock() -> Column:
+    """An add or update that was turned away for lack of stock."""
+    wants_more = is_type("cart-add", "cart-update")
+    return wants_more & is_failure() & (F.col("failure_reason") == "out_of_stock")
+
+
 @cache
 def is_timed() -> Column:
     """The event carries a time."""

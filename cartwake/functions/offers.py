@@ -44,3 +44,8 @@ def price_bucket(units: Column, value: Column, limits: OfferLimits = STANDARD_LI
 def discount_percent(bucket: Column) -> Column:
     """5 or 10 for a bucket that earns an offer, else null."""
     return F.when(bucket == BUCKET_5, 5).when(bucket == BUCKET_10, 10)
+
+
+def discount(value: Column, bucket: Column) -> Column:
+    """What the offer on a cart of that exact ``value`` is worth, with half a cent rounded up."""
+    return F.round(value * discount_percent(bucket) * F.lit(Decimal("0.01")), 2)

@@ -11,15 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.measures import holds, named
+from cartwake.functions.offers import discount
 from cartwake.functions.text import email_key, phone_key
 from cartwake.mining.graphs import connected_components
 from cartwake.operators.dimensions import latest_profiles
 from cartwake.operators.skew import skew_join
+from cartwake.plans.outputs import daily_offers
 from cartwake.workspace import materialize
 
 # Text shorter than this says too little to be matched at all, or to be matched despite a typo.
 _MIN_ADDRESS_LENGTH = 8
 _MIN_LENGTH_FOR_TYPO = 5
+_STRETCH = 256
+# Texts that are more edits apart than this have nothing to do with each other.
+_UNRELATED_EDITS = 200
 
 # The accented letters of the Latin-1 and Latin Extended-A blocks, each with its base letter.
 _BASE_LETTERS = {
@@ -57,6 +62,20 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     )
 
 
+def stacked_offers(events: DataFrame, customers: DataFrame) -> DataFrame:
+    """The days on which one cluster of accounts drew several offers.
+
+    ``surplus_discount`` is what they are worth beyond the largest, which one person would get.
+    """
+    linked = identity_clusters(customers).where(F.col("cluster_size") > 1)
+    cost = discount(F.col("total_cart_price"), F.col("price_bucket"))
+    measures = named(
+        offers=F.count("*"), surplus_discount=(F.sum(cost) - F.max(cost)).cast("double")
+    )
+    days = daily_offers(events).join(linked, "user_id").groupBy("batch_date", "cluster_id")
+    return days.agg(*measures).where(F.col("offers") > 1)
+
+
 def _spelling(text: Column | str) -> Column:
     """The letters and digits of ``text``, without case or accents."""
     plain = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
@@ -64,16 +83,34 @@ def _spelling(text: Column | str) -> Column:
 
 
 def _with_variants(rows: DataFrame, spelling: str, variant: str) -> DataFrame:
-    """One row for the spelling itself and one for each way to leave out a character, hashed.
+    """Replace a spelling by hashes of itself and of each way to leave out one character.
 
     Two spellings share a variant if one character was dropped, added or changed, or two neighbors
-    were swapped.
+    were swapped. A long text is varied stretch by stretch, with all that lies before and after the
+    stretch hashed once, so that it is not copied for every character.
     """
-    text, gap = F.col(spelling), F.col("gap")
-    last_gap = F.when(F.length(text) >= _MIN_LENGTH_FOR_TYPO, F.length(text)).otherwise(0)
-    shortened = F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    gaps = rows.withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
-    return gaps.withColumn(variant, F.xxhash64(shortened)).drop("gap")
+    text, start, gap, stretch = map(F.col, [spelling, "start", "gap", "stretch"])
+
+    def surroundings(width: int) -> Column:
+        return F.xxhash64(F.left(text, start - 1), F.substr(text, start + width))
+
+    # A stretch takes in the next one's first character, so that no swap falls between the two.
+    stretches = rows.withColumn(
+        "start", F.explode(F.sequence(F.lit(1), F.length(text), F.lit(_STRETCH)))
+    ).withColumns(
+        {
+            "stretch": F.substr(text, start, F.lit(_STRETCH + 1)),
+            "may_vary": F.length(text) >= _MIN_LENGTH_FOR_TYPO,
+            "around_whole": surroundings(_STRETCH),
+            "around_shortened": surroundings(_STRETCH + 1),
+        }
+    )
+    gaps = F.sequence(F.lit(0), F.when(F.col("may_vary"), F.length(stretch)).otherwise(0))
+    whole = F.xxhash64("around_whole", F.left(stretch, F.lit(_STRETCH)))
+    shortened = F.xxhash64("around_shortened", F.overlay(stretch, F.lit(""), gap, 1))
+    return stretches.withColumn("gap", F.explode(gaps)).select(
+        *rows.drop(spelling).columns, F.when(gap == 0, whole).otherwise(shortened).alias(variant)
+    )
 
 
 def _typo_tolerant_keys(customers: DataFrame) -> DataFrame:
@@ -91,9 +128,10 @@ def _typo_tolerant_keys(customers: DataFrame) -> DataFrame:
     )
     # Few addresses are shared, so names are varied only where the address already matches.
     homes = _with_variants(spellings, "address", "home").select("spelling", "home")
-    shared_homes = homes.groupBy("home").agg((F.min("spelling") < F.max("spelling")).alias("shared"))
-    neighbors = skew_join(homes, shared_homes.where("shared"), ["home"], "left_semi")
-    varied = _with_variants(materialize(neighbors.join(spellings, "spelling")), "name", "called")
+    is_shared = (F.min("spelling") < F.max("spelling")).alias("is_shared")
+    shared_homes = homes.groupBy("home").agg(is_shared).where("is_shared")
+    neighbors = skew_join(homes, shared_homes, ["home"], "left_semi").join(spellings, "spelling")
+    varied = _with_variants(materialize(neighbors.drop("address")), "name", "called")
     exact = records.withColumns({"home": F.xxhash64("address"), "called": F.xxhash64("name")})
     key = F.struct("home", "called").alias("key")
     return exact.select("user_id", key).union(varied.select("user_id", key))
@@ -102,7 +140,8 @@ def _typo_tolerant_keys(customers: DataFrame) -> DataFrame:
 def _similarity(field: str) -> Column:
     own, first = _spelling(field), _spelling(F.col("first")[field])
     longer = F.greatest(F.length(own), F.length(first))
-    return 1 - F.try_divide(F.levenshtein(own, first), longer)
+    edits = F.levenshtein(own, first, _UNRELATED_EDITS)
+    return F.when(edits < 0, 0.0).otherwise(1 - F.try_divide(edits, longer))
 
 
 def fuzzy_matches(customers: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(customers(spark, data_dir))
 
 
+def offers_to_linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who drew several offers in a day through linked accounts, and what that costs."""
+    return identity.stacked_offers(activity(spark, data_dir), customers(spark, data_dir))
+
+
 def fuzzy_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts of one person, found by name and address in spite of typos."""
     return identity.fuzzy_matches(customers(spark, data_dir))

@@ -1,6 +1,12 @@
 """The exact mining jobs restated by brute force in DuckDB SQL, for the tests to compare with."""
 
-from cartwake.operators.sql import IS_CART_EVENT, IS_PURCHASE, abandoned_in
+from cartwake.operators.sql import (
+    DAILY_CARTS,
+    DAILY_OFFERS,
+    IS_CART_EVENT,
+    IS_PURCHASE,
+    abandoned_in,
+)
 
 PRODUCT_PAIR_AFFINITY = """
 WITH items AS (
@@ -22,7 +28,8 @@ HAVING count(*) >= 3 QUALIFY pair_rank <= 10"""
 def _larger_sets(size: int) -> str:
     return f"""
 sets{size} AS MATERIALIZED (
-    SELECT session_id, itemset || ',' || product_id AS itemset, product_id AS last, {size} AS set_size
+    SELECT session_id, itemset || ',' || product_id AS itemset, product_id AS last,
+           {size} AS set_size
     FROM sets{size - 1} JOIN items USING (session_id) WHERE product_id > last
     QUALIFY count(*) OVER (PARTITION BY sets{size - 1}.itemset, product_id) >= 5
 )"""
@@ -85,3 +92,10 @@ reached AS (
 SELECT user_id, min(other_id) AS cluster_id,
        count(*) OVER (PARTITION BY min(other_id)) AS cluster_size
 FROM reached GROUP BY user_id"""
+
+OFFERS_TO_LINKED_ACCOUNTS = f"""
+WITH {DAILY_CARTS}
+SELECT batch_date, cluster_id, count(*) AS offers,
+       (sum(cost) - max(cost))::DOUBLE AS surplus_discount
+FROM ({DAILY_OFFERS}) JOIN ({CUSTOMER_IDENTITY_CLUSTERS}) USING (user_id)
+GROUP BY batch_date, cluster_id HAVING count(*) > 1"""

@@ -96,13 +96,15 @@ def score_sessions(events: DataFrame, flagged_share: float = 0.01) -> DataFrame:
     ``is_anomalous`` marks about the highest ``flagged_share`` of the scores.
     """
     sessions = materialize(session_signals(events))
-    surprises = _learn_surprises(sessions)
-    score = reduce(add, surprises.values())
-    ranked = [F.struct(*named(by=by, name=F.lit(name))) for name, by in surprises.items()]
-    limit = sessions.agg(F.percentile_approx(score, 1 - flagged_share)).first()[0]
+    surprise = {signal: f"_surprise_{signal}" for signal in SIGNALS}
+    learned = _learn_surprises(sessions)
+    scored = sessions.withColumns({surprise[signal]: learned[signal] for signal in SIGNALS})
+    scored = scored.withColumn("anomaly_score", reduce(add, map(F.col, surprise.values())))
+    score = F.col("anomaly_score")
+    limit = scored.agg(F.percentile_approx(score, 1 - flagged_share)).first()[0]
+    highest = F.greatest(*surprise.values())
+    top_signal = F.coalesce(*[F.when(F.col(surprise[name]) == highest, name) for name in SIGNALS])
     verdict = named(
-        anomaly_score=score,
-        is_anomalous=holds(score > F.lit(limit)),
-        top_signal=F.when(score > 0, F.greatest(*ranked)["name"]),
+        is_anomalous=holds(score > F.lit(limit)), top_signal=F.when(score > 0, top_signal)
     )
-    return sessions.select("session_id", "user_id", "batch_date", *verdict, *SIGNALS)
+    return scored.select("session_id", "user_id", "batch_date", score, *verdict, *SIGNALS)

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwake.concurrency import side_by_side
 from cartwake.functions.events import is_add
 from cartwake.functions.measures import named, total
 from cartwake.mining.baskets import session_baskets, top_partners
 from cartwake.models.report import write_quality
 from cartwake.operators.ordered import position, scan_in_order
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import salted_join, skew_join
 from cartwake.workspace import materialize, stored
 
 _PAIR = ["user_id", "product_id"]
@@ -28,23 +29,28 @@ def _best(candidates: DataFrame, top: int, score: Column) -> DataFrame:
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's ``share`` of all adds by distinct users, and its ``place`` by that."""
     products = materialize(owned.groupBy("product_id").agg((-F.count("*")).alias("rarity")))
-    placed = scan_in_order(
-        products.withColumn("shop", F.lit(0)), ["shop"], ["rarity", "product_id"], {"place": position()}
-    )
+    in_one_shop = products.withColumn("shop", F.lit(0))
+    placed = scan_in_order(in_one_shop, ["shop"], ["rarity", "product_id"], {"place": position()})
     share = F.col("rarity") / products.agg(F.sum("rarity")).scalar()
     return materialize(placed.select("product_id", "place", share.alias("share")))
 
 
-def _best_sellers(owned: DataFrame, popularity: DataFrame, top: int) -> DataFrame:
-    """For each user, enough of the most popular products that ``top`` of them are new to the user."""
+def _partners(adds: DataFrame, top: int) -> DataFrame:
+    """Each product's best partners, with the damped ``chance`` of sharing a session with each."""
+    together = F.col("together")
+    chance = together / (together / F.col("confidence") + _SHRINKAGE)
+    partners = top_partners(session_baskets(adds), _MIN_TOGETHER, top)
+    return materialize(partners.select("product_id", "other_id", chance.alias("chance")))
+
+
+def _best_sellers(users: DataFrame, popularity: DataFrame, top: int) -> DataFrame:
+    """For each user, so many of the most popular products that ``top`` of them must be new."""
     first, needed = F.col("first"), F.col("count") + top
-    places = (
-        owned.groupBy("user_id")
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW))))
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, needed))))
-    )
-    return skew_join(places, popularity, ["place"]).select(_PAIR)
+    last = F.least(first + _RANKS_PER_ROW - 1, needed)
+    firsts = F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW)))
+    ranges = users.withColumn("first", firsts)
+    places = ranges.withColumn("place", F.explode(F.sequence(first, last)))
+    return salted_join(places, popularity, ["place"], row_id="user_id").select(*_PAIR, "share")
 
 
 def score_candidates(adds: DataFrame, top: int) -> DataFrame:
@@ -54,26 +60,34 @@ def score_candidates(adds: DataFrame, top: int) -> DataFrame:
     product also has the candidate. ``share`` is the candidate's general popularity.
     """
     owned = materialize(adds.select(_PAIR).distinct())
-    popularity = _popularity(owned)
-    together = F.col("together")
-    weight = together / (together / F.col("confidence") + _SHRINKAGE)
-    partners = top_partners(session_baskets(adds), _MIN_TOGETHER, top)
-    suggested = skew_join(owned, materialize(partners), ["product_id"]).select(
-        "user_id", F.col("other_id").alias("product_id"), weight.alias("weight")
+    popularity, partners = side_by_side(
+        adds.sparkSession, lambda: _popularity(owned), lambda: _partners(adds, top)
+    )
+    users = owned.groupBy("user_id").count()
+    # Candidates far outnumber their sources, so those are given all that the score needs first.
+    shares = popularity.select(F.col("product_id").alias("other_id"), "share")
+    suggestions = skew_join(partners, shares, ["other_id"])
+    holdings = salted_join(owned, users, ["user_id"], row_id="product_id")
+    suggested = salted_join(
+        holdings, suggestions, ["product_id"], row_id="user_id", sample_from=owned
+    ).select(
+        "user_id",
+        "share",
+        *named(product_id=F.col("other_id"), affinity=F.col("chance") / F.col("count")),
     )
-    candidates = (
-        suggested.unionByName(_best_sellers(owned, popularity, top), allowMissingColumns=True)
+    return (
+        suggested.unionByName(_best_sellers(users, popularity, top), allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .groupBy(_PAIR)
-        .agg(*named(weight=total("weight"), times_owned=F.count("is_owned")))
-        .where(F.col("times_owned") == 0)
+        .agg(*named(affinity=total("affinity"), share=F.max("share"), owned=F.count("is_owned")))
+        .where(F.col("owned") == 0)
+        .drop("owned")
     )
-    described = skew_join(candidates, popularity, ["product_id"])
-    sized = skew_join(described, owned.groupBy("user_id").count(), ["user_id"])
-    return sized.select(*_PAIR, (F.col("weight") / F.col("count")).alias("affinity"), "share")
 
 
-def recommend(events: DataFrame, model_dir: str, top: int = 10, held_out_days: int = 7) -> DataFrame:
+def recommend(
+    events: DataFrame, model_dir: str, top: int = 10, held_out_days: int = 7
+) -> DataFrame:
     """Store each shopper's ``top`` recommendations, learned from all but the ``held_out_days``.
 
     The held-out days then tell how many shoppers went on to add a recommended product, and how many

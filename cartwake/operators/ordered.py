@@ -118,7 +118,9 @@ def scan_in_order(
                 for name, step in steps.items()
             }
         )
-        rows = _add_carried(inside, _carried(rows, hot, order, steps), hot, steps) if hot else inside
+        if hot:
+            inside = _add_carried(inside, _carried(rows, hot, order, steps), hot, steps)
+        rows = inside
     return rows.drop(_PIECE)
 
 

@@ -203,7 +203,7 @@ def salted_join(
 
     Adaptive execution goes by compressed bytes, and so overlooks a large group of rows that are
     nearly alike. This goes by rows. Only the ``lookup`` rows of hot keys are repeated, once for
-    each piece that their key needs.
+    each piece that their key needs. A ``lookup`` that Spark will broadcast needs none of this.
 
     Args:
         rows: The large side, which is sampled.
@@ -213,8 +213,8 @@ def salted_join(
         row_id: A column of ``rows`` that differs within a key, which picks a row's piece.
         sample_from: A cheaper table with the same hot keys, to sample in place of ``rows``.
     """
-    (hot,) = find_hot_groups(rows if sample_from is None else sample_from, keys)
-    if not hot:
+    sampled = rows if sample_from is None else sample_from
+    if _fits_in_one_task(lookup) or not (hot := find_hot_groups(sampled, keys)[0]):
         return skew_join(rows, lookup, keys, how)
     same_types = lookup.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
     return spread_join(rows, same_types, keys, hot.pieces_of_row(), row_id, how)

@@ -78,6 +78,9 @@ def totals_of(
 DAILY_CARTS = f"{abandoned_in()}, {kept_in()}, {totals_of()}"
 TREND_CARTS = f"{abandoned_in()}, {kept_in('flagged')}, {totals_of()}"
 OPEN_CARTS = f"{abandoned_in(key='user_id')}, {kept_in(key='user_id')}, {totals_of(key='user_id')}"
+DAILY_OFFERS = """
+SELECT *, round(worth * CASE price_bucket WHEN 'Bucket5' THEN 0.05 ELSE 0.10 END, 2) AS cost
+FROM totals WHERE price_bucket <> 'Not_Eligible'"""
 
 LAST_SUCCESSFUL_CHECKOUTS = f"WITH {abandoned_in()} SELECT * FROM checkouts"
 

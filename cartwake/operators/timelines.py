@@ -20,8 +20,9 @@ TIME_ORDER = ("event_ts", "event_seq")
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """One row per distinct event, with the ``event_seq`` of its first delivery."""
-    return events.groupBy(*EVENT_FIELDS).agg(F.min("event_seq").alias("event_seq"))
+    """One row per distinct event, with ``event_seq`` and ``batch_date`` of its first delivery."""
+    first = named(event_seq=F.min("event_seq"), batch_date=F.min_by("batch_date", "event_seq"))
+    return events.groupBy(*EVENT_FIELDS).agg(*first)
 
 
 def sessionize(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:

@@ -10,33 +10,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.plans.daily import BOTH, DayReport, publish_days
-from cartwake.schemas import COUNT, DAY, TEXT, struct_of
+from cartwake.plans.daily import PUBLISHED, DayReport, publish_days, report_table
+from cartwake.schemas import DAY_REPORTS
 from cartwake.sources.lake import Lake
 from cartwake.sources.published import read_days, write_days
 from cartwake.sources.raw import load_customers, raw_days
-from cartwake.workspace import local_table, scratch_folder
+from cartwake.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
-PUBLISHED = "published"
-FAILED = "failed"
-
 _LEDGER_FOLDER = "ledger"
-_LEDGER = struct_of(
-    batch_date=DAY,
-    run_status=TEXT,
-    files=COUNT,
-    readable_lines=COUNT,
-    unreadable_lines=COUNT,
-    segment_rows=COUNT,
-    enriched_rows=COUNT,
-)
 
 
 def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
     """The latest outcome of every day that a backfill has finished with."""
-    return read_days(spark, lake.path(_LEDGER_FOLDER), schema=_LEDGER)
+    return read_days(spark, lake.path(_LEDGER_FOLDER), schema=DAY_REPORTS)
 
 
 def pending_days(
@@ -71,7 +59,7 @@ def run_backfill(
             failed = []
             for wave in batched(days, days_per_wave):
                 reports = _publish_wave(spark, lake, wave, customers)
-                _record(spark, lake, reports)
+                write_days(report_table(spark, reports), lake.path(_LEDGER_FOLDER))
                 failed += [report.day for report in reports if report.failed]
             days = failed
     return days
@@ -88,18 +76,3 @@ def _publish_wave(
     if len(days) == 1:
         return [DayReport(days[0])]
     return [report for day in days for report in _publish_wave(spark, lake, [day], customers)]
-
-
-def _record(spark: SparkSession, lake: Lake, reports: Sequence[DayReport]) -> None:
-    entries = [
-        (
-            report.day,
-            FAILED if report.failed else PUBLISHED,
-            report.lines.files,
-            report.lines.readable_lines,
-            report.lines.unreadable_lines,
-            *[None if report.failed else report.published[output.folder].rows for output in BOTH],
-        )
-        for report in reports
-    ]
-    write_days(local_table(spark, entries, _LEDGER), lake.path(_LEDGER_FOLDER))

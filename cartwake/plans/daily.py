@@ -6,7 +6,7 @@ Running a day again replaces that day's output and nothing else.
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from datetime import date
 from functools import partial
 
@@ -28,10 +28,13 @@ from cartwake.sources.raw import (
     load_activity,
     load_customers,
 )
-from cartwake.workspace import scratch_folder
+from cartwake.workspace import local_table, scratch_folder
 
 log = logging.getLogger(__name__)
 
+PUBLISHED = "published"
+FAILED = "failed"
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -89,6 +92,17 @@ class DayReport:
         return not self.published
 
 
+def report_table(spark: SparkSession, reports: Iterable[DayReport]) -> DataFrame:
+    """One row per day with its status and counts. An output that was not published has none."""
+
+    def row_of(report: DayReport) -> tuple:
+        rows = {folder: partition.rows for folder, partition in report.published.items()}
+        status = FAILED if report.failed else PUBLISHED
+        return report.day, status, *astuple(report.lines), *[rows.get(o.folder) for o in BOTH]
+
+    return local_table(spark, list(map(row_of, reports)), schemas.DAY_REPORTS)
+
+
 def publish_days(
     spark: SparkSession,
     lake: Lake,

@@ -15,7 +15,7 @@ from cartwake.functions.offers import (
 from cartwake.operators import carts
 from cartwake.operators.carts import DAILY, DAILY_TREND, WHOLE_HISTORY, CartRules
 from cartwake.operators.dimensions import with_customer_records
-from cartwake.operators.skew import salted_join
+from cartwake.operators.skew import null_safe_join, salted_join
 from cartwake.schemas import EVENT_FIELDS, PROFILE_FIELDS
 
 _CONTACT = ("name", "user_email", "phone_number")
@@ -35,6 +35,12 @@ def with_offer(totals: DataFrame, limits: OfferLimits = STANDARD_LIMITS) -> Data
     )
 
 
+def daily_offers(events: DataFrame, limits: OfferLimits = STANDARD_LIMITS) -> DataFrame:
+    """The daily carts that earn an offer, with their exact totals and their bucket."""
+    bucketed = with_offer(carts.cart_totals(events), limits)
+    return bucketed.where(F.col("price_bucket") != NOT_ELIGIBLE)
+
+
 def promo_segments(
     events: DataFrame,
     customers: DataFrame,
@@ -96,8 +102,9 @@ def compare_rules(
         *proposed.cart_key, F.col("price_bucket").alias("current_bucket")
     )
     offers = with_offer(carts.cart_totals(events, proposed), limits)
-    compared = offers.join(today, proposed.cart_key, "left").fillna({"current_bucket": NOT_ELIGIBLE})
-    return as_doubles(compared, "total_cart_price")
+    # A null-safe join adds no filter to either side, so both read one and the same shuffle.
+    compared = null_safe_join(offers, today, proposed.cart_key, "left")
+    return as_doubles(compared.fillna({"current_bucket": NOT_ELIGIBLE}), "total_cart_price")
 
 
 def open_carts(events: DataFrame, limits: OfferLimits = STANDARD_LIMITS) -> DataFrame:

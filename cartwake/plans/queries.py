@@ -10,7 +10,7 @@ from cartwake import schemas
 from cartwake.operators import carts
 from cartwake.operators.carts import DAILY_TREND, CartRules, Valuation
 from cartwake.plans import backfill, dashboard, outputs
-from cartwake.plans.daily import PROMOTION, TREND, DailyOutput, run_daily_job
+from cartwake.plans.daily import FAILED, PROMOTION, TREND, DailyOutput, report_table, run_daily_job
 from cartwake.plans.merges import CustomerTable, EventTable
 from cartwake.sources import published, tables
 from cartwake.sources.archive import restore_lake
@@ -61,12 +61,21 @@ def trend_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.read_totals_csv(spark, export)
 
 
-def published_output_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the analytics table, and answer the dashboard's main query from its files."""
+def _publish_analytics(spark: SparkSession, data_dir: str, view: str) -> str:
     root = new_folder(spark, "analytics")
     published.write_days(enriched_activity(spark, data_dir), root)
-    published.create_view(spark, "cart_analytics", root, schema=schemas.ENRICHED)
-    return dashboard.region_days(spark, "cart_analytics")
+    published.create_view(spark, view, root, schema=schemas.ENRICHED)
+    return view
+
+
+def published_output_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the analytics table, and answer the dashboard's main query from its files."""
+    return dashboard.region_days(spark, _publish_analytics(spark, data_dir, "cart_analytics"))
+
+
+def published_output_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the analytics table, and show any ten rows of its files."""
+    return published.preview(spark, _publish_analytics(spark, data_dir, "cart_analytics_preview"))
 
 
 def _reprocess_archive(spark: SparkSession, data_dir: str, output: DailyOutput) -> DataFrame:
@@ -85,6 +94,13 @@ def trend_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reprocess_archive(spark, data_dir, TREND)
 
 
+def daily_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both outputs from one reading of the archived files, and count what went where."""
+    lake = restore_lake(spark, data_dir)
+    reports = run_daily_job(spark, lake, days=raw_days(spark, lake))
+    return report_table(spark, reports).where(F.col("files") > 0).drop("run_status")
+
+
 def daily_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the archived days in two runs, the second resuming where the first stopped.
 
@@ -95,7 +111,7 @@ def daily_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         backfill.run_backfill(spark, lake, last=days[(len(days) - 1) // 2], retries=0)
     backfill.run_backfill(spark, lake)
     return backfill.read_ledger(spark, lake).where(
-        (F.col("files") > 0) | (F.col("run_status") == backfill.FAILED)
+        (F.col("files") > 0) | (F.col("run_status") == FAILED)
     )
 
 

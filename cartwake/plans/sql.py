@@ -84,22 +84,27 @@ SELECT batch_date, region, count(*) AS event_rows, count(DISTINCT user_id) AS cu
        (sum(total_cart_price::DECIMAL(28, 2)) FILTER (nth = 1))::DOUBLE AS cart_value
 FROM numbered GROUP BY batch_date, region"""
 
-DAILY_BACKFILL_RESTART = f"""
+DAILY_RUN_COUNTS = f"""
 WITH {RAW_OUTPUTS},
 days AS (
-    SELECT batch_date, count(DISTINCT source_file) AS files, bool_and(readable) AS is_clean,
+    SELECT batch_date, count(DISTINCT source_file) AS files,
            count(*) FILTER (readable) AS readable_lines,
            count(*) FILTER (NOT readable) AS unreadable_lines
     FROM converted_lines GROUP BY batch_date
 ),
 segment_days AS (SELECT batch_date, count(*) AS stored FROM segments GROUP BY batch_date),
 enriched_days AS (SELECT batch_date, count(*) AS stored FROM enriched GROUP BY batch_date)
-SELECT batch_date, CASE WHEN is_clean THEN 'published' ELSE 'failed' END AS run_status,
-       files, readable_lines, unreadable_lines,
-       CASE WHEN is_clean THEN coalesce(segment_days.stored, 0) END AS segment_rows,
-       CASE WHEN is_clean THEN coalesce(enriched_days.stored, 0) END AS enriched_rows
+SELECT days.*, coalesce(segment_days.stored, 0) AS segment_rows,
+       coalesce(enriched_days.stored, 0) AS enriched_rows
 FROM days LEFT JOIN segment_days USING (batch_date) LEFT JOIN enriched_days USING (batch_date)"""
 
+DAILY_BACKFILL_RESTART = f"""
+SELECT batch_date, CASE WHEN unreadable_lines = 0 THEN 'published' ELSE 'failed' END AS run_status,
+       files, readable_lines, unreadable_lines,
+       CASE WHEN unreadable_lines = 0 THEN segment_rows END AS segment_rows,
+       CASE WHEN unreadable_lines = 0 THEN enriched_rows END AS enriched_rows
+FROM ({DAILY_RUN_COUNTS})"""
+
 CUSTOMER_MASTER_UPSERT = f"""
 SELECT user_id, {PROFILE_COLUMNS}, record_seq,
        min(landed_at) OVER person AS first_landed_at, max(landed_at) OVER person AS last_landed_at,

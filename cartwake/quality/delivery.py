@@ -1,12 +1,17 @@
-"""Whether what the sender uploaded arrived, whole and on time."""
+"""Whether what the sender uploaded arrived, whole, on time and only once."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.events import is_successful_checkout
 from cartwake.functions.measures import named, or_zero
+from cartwake.functions.offers import NOT_ELIGIBLE, discount
 from cartwake.functions.times import seconds_between
+from cartwake.operators.carts import CART_FIELDS, DAILY, shapes_carts
+from cartwake.operators.timelines import first_deliveries
+from cartwake.plans.outputs import daily_offers
 from cartwake.schemas import UPLOAD_SENT
+from cartwake.workspace import materialize
 
 
 def _sent(receipts: DataFrame) -> DataFrame:
@@ -70,3 +75,27 @@ def late_arrivals(events: DataFrame, receipts: DataFrame) -> DataFrame:
     )
     uploaded = per_file.join(uploads, "source_file", "left")
     return uploaded.groupBy("batch_date", "days_late").agg(*measures)
+
+
+def offers_changed_by_repeats(events: DataFrame) -> DataFrame:
+    """The daily offers that would differ if every redelivered event counted only once.
+
+    ``excess_discount`` is how much more the offer is worth with the repeats than without.
+    """
+
+    def offers(log: DataFrame, bucket: str, cost: str) -> DataFrame:
+        worth = discount(F.col("total_cart_price"), F.col("price_bucket"))
+        described = [F.col("price_bucket").alias(bucket), worth.alias(cost)]
+        return daily_offers(log).select(*DAILY.cart_key, *described)
+
+    distinct = first_deliveries(events.where(shapes_carts()))
+    distinct = materialize(distinct.select("event_seq", "batch_date", *CART_FIELDS))
+    buckets = ["price_bucket", "deduplicated_bucket"]
+    excess = or_zero("cost") - or_zero("true_cost")
+    return (
+        offers(events, "price_bucket", "cost")
+        .join(offers(distinct, "deduplicated_bucket", "true_cost"), DAILY.cart_key, "full")
+        .where(excess != 0)
+        .fillna(NOT_ELIGIBLE, buckets)
+        .select(*DAILY.cart_key, *buckets, excess.cast("double").alias("excess_discount"))
+    )

@@ -35,3 +35,8 @@ def batch_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's folder belongs to other days, and how long it took to arrive."""
     return delivery.late_arrivals(activity(spark, data_dir), receipts(spark, data_dir))
+
+
+def offers_changed_by_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that redelivered events inflate or hide, and by how much."""
+    return delivery.offers_changed_by_repeats(activity(spark, data_dir))

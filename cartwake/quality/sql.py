@@ -1,7 +1,17 @@
 """The data checks restated in DuckDB SQL, which the tests compare with Spark's results."""
 
 from cartwake import schemas
-from cartwake.operators.sql import EVENT_COLUMNS, IS_CART_EVENT, IS_PURCHASE, PROFILE_COLUMNS
+from cartwake.operators.sql import (
+    DAILY_CARTS,
+    DAILY_OFFERS,
+    EVENT_COLUMNS,
+    IS_CART_EVENT,
+    IS_PURCHASE,
+    PROFILE_COLUMNS,
+    abandoned_in,
+    kept_in,
+    totals_of,
+)
 
 VALIDATE_ACTIVITY = f"""
 WITH checked AS (
@@ -94,3 +104,15 @@ SELECT batch_date, (batch_date - event_ts::DATE)::INT AS days_late, count(*) AS
        count(*) FILTER ({IS_PURCHASE}) AS successful_checkouts,
        max(epoch_us(sent_at) - epoch_us(event_ts)) / 1e6 AS max_lag_seconds
 FROM cart_activity LEFT JOIN uploads USING (source_file) GROUP BY 1, 2"""
+
+OFFERS_CHANGED_BY_REDELIVERY = f"""
+WITH firsts AS (
+    SELECT * FROM cart_activity
+    QUALIFY row_number() OVER (PARTITION BY {EVENT_COLUMNS} ORDER BY event_seq) = 1
+),
+sent AS (WITH {DAILY_CARTS} {DAILY_OFFERS}),
+due AS (WITH {abandoned_in("firsts")}, {kept_in()}, {totals_of()} {DAILY_OFFERS})
+SELECT batch_date, user_id, coalesce(sent.price_bucket, 'Not_Eligible') AS price_bucket,
+       coalesce(due.price_bucket, 'Not_Eligible') AS deduplicated_bucket,
+       (coalesce(sent.cost, 0) - coalesce(due.cost, 0))::DOUBLE AS excess_discount
+FROM sent FULL JOIN due USING (batch_date, user_id) WHERE sent.cost IS DISTINCT FROM due.cost"""

@@ -5,7 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.events import is_checkout, is_failure, is_successful_add, is_timed, is_type
+from cartwake.functions.events import (
+    is_checkout,
+    is_failure,
+    is_out_of_stock,
+    is_successful_add,
+    is_timed,
+    is_type,
+)
 from cartwake.functions.measures import holds, named, one_if, total
 from cartwake.functions.times import slot_start, time_slot
 from cartwake.operators.carts import DAILY
@@ -22,7 +29,7 @@ _LOGIN_SPAN = timedelta(minutes=10)
 def failure_spikes(
     events: DataFrame, baseline_hours: int = 24, factor: int = 2, min_failures: int = 3
 ) -> DataFrame:
-    """Each hour's checkout failure rate, flagged if over ``factor`` times that of the hours before."""
+    """Each hour's checkout failure rate, flagged if over ``factor`` times the rate before it."""
     hours = (
         events.where(is_checkout() & is_timed())
         .groupBy(time_slot(F.col("event_ts"), _HOUR).alias("hour"))
@@ -49,14 +56,9 @@ def failure_spikes(
 def stockouts(events: DataFrame, max_gap: timedelta = timedelta(hours=24)) -> DataFrame:
     """Episodes of out-of-stock errors per product, the demand lost and when an add next worked."""
     on_product = events.where(is_timed() & F.col("product_id").isNotNull())
-    turned_away = on_product.where(
-        is_type("cart-add", "cart-update")
-        & is_failure()
-        & (F.col("failure_reason") == "out_of_stock")
-    )
     after_gap = F.col("event_ts") > F.col("previous_ts") + F.lit(max_gap)
     numbered = scan_in_order(
-        turned_away,
+        on_product.where(is_out_of_stock()),
         ["product_id"],
         TIME_ORDER,
         {"previous_ts": previous(F.col("event_ts"))},
@@ -80,9 +82,7 @@ def stockouts(events: DataFrame, max_gap: timedelta = timedelta(hours=24)) -> Da
     return restocked.select("product_id", *measures, F.col("match").alias("back_at"))
 
 
-def suspicious_days(
-    events: DataFrame, rapid_events: int = 20, burst_logins: int = 5
-) -> DataFrame:
+def suspicious_days(events: DataFrame, rapid_events: int = 20, burst_logins: int = 5) -> DataFrame:
     """User-days with ``rapid_events`` in a minute, or ``burst_logins`` failed logins in ten.
 
     The busiest span is found by a sweep: an event counts +1 at its time and -1 one span later, and

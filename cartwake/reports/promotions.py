@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.events import is_successful_checkout, last_day
 from cartwake.functions.measures import as_doubles, holds, named, total
-from cartwake.functions.offers import STANDARD_LIMITS, OfferLimits, discount_percent
+from cartwake.functions.offers import STANDARD_LIMITS, OfferLimits, discount, discount_percent
 from cartwake.functions.text import email_key
 from cartwake.functions.times import time_slot
 from cartwake.operators import carts
@@ -16,7 +16,7 @@ from cartwake.operators.carts import DAILY, WHOLE_HISTORY
 from cartwake.operators.dimensions import with_profile
 from cartwake.operators.ordered import position, remaining_sum, scan_in_order
 from cartwake.operators.skew import salted_join, skew_join
-from cartwake.plans.outputs import with_offer
+from cartwake.plans.outputs import daily_offers, with_offer
 from cartwake.workspace import materialize
 
 
@@ -24,14 +24,10 @@ def _percent() -> Column:
     return discount_percent(F.col("price_bucket"))
 
 
-def _offers(events: DataFrame, limits: OfferLimits) -> DataFrame:
-    return with_offer(carts.cart_totals(events), limits).where(_percent().isNotNull())
-
-
-def days_to_purchase() -> Column:
-    """Over one row per user and day: the days until the next later day with a purchase."""
+def days_to_purchase(*keys: str) -> Column:
+    """Over one row per day, user and further ``keys``: the days to the next with a purchase."""
     later_days = (
-        Window.partitionBy("user_id")
+        Window.partitionBy("user_id", *keys)
         .orderBy(F.desc("batch_date"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -42,7 +38,7 @@ def days_to_purchase() -> Column:
 def recovery_by_bucket(
     events: DataFrame, within_days: int = 7, limits: OfferLimits = STANDARD_LIMITS
 ) -> DataFrame:
-    """Per day and bucket, the carts followed by a purchase. Days too recent to tell are left out."""
+    """Per day and bucket, the carts followed by a purchase, for days old enough to tell."""
     recovered = F.col("wait_days") <= within_days
     return (
         with_offer(carts.valued_carts(events.where(carts.shapes_carts())), limits)
@@ -85,18 +81,15 @@ def discount_exposure(
     events: DataFrame, customers: DataFrame, limits: OfferLimits = STANDARD_LIMITS
 ) -> DataFrame:
     """What each day's offers to known customers would cost if all were redeemed, and so far."""
-    discount = F.round(F.col("total_cart_price") * _percent() * F.lit(Decimal("0.01")), 2)
+    value = F.col("total_cart_price")
+    cost = discount(value, F.col("price_bucket"))
     known_users = customers.select("user_id").distinct()
     so_far = Window.partitionBy("price_bucket").orderBy("batch_date")
     days = (
-        _offers(events, limits)
+        daily_offers(events, limits)
         .join(known_users, "user_id")
         .groupBy("batch_date", "price_bucket")
-        .agg(
-            *named(
-                offers=F.count("*"), cart_value=F.sum("total_cart_price"), discount=F.sum(discount)
-            )
-        )
+        .agg(*named(offers=F.count("*"), cart_value=F.sum(value), discount=F.sum(cost)))
         .withColumn("running_discount", F.sum("discount").over(so_far))
     )
     return as_doubles(days, "cart_value", "discount", "running_discount")
@@ -153,7 +146,7 @@ def cooldown_schedule(
     sent = F.aggregate("offers.batch_date", F.array().cast("array<date>"), send_if_due)
     day = F.col("batch_date")
     return (
-        _offers(events, limits)
+        daily_offers(events, limits)
         .groupBy("user_id")
         .agg(offers.alias("offers"))
         .withColumn("sent", sent)

@@ -5,7 +5,15 @@ Those that keep a table write it into the folder ``store``, by default into a ne
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.reports import abandonment, incidents, promotions, sessions, sketches
+from cartwake.reports import (
+    abandonment,
+    assortment,
+    incidents,
+    promotions,
+    sessions,
+    sketches,
+    tuning,
+)
 from cartwake.reports.customers import profile_history, value_profile, weekly_cohorts
 from cartwake.sources.tables import activity, customers, products
 from cartwake.workspace import stored
@@ -97,6 +105,37 @@ def carts_cleared_in_other_folder(spark: SparkSession, data_dir: str) -> DataFra
     return promotions.cleared_in_other_folder(activity(spark, data_dir))
 
 
+def bucket_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the offers would cost if the 5% bucket ended at another cart value."""
+    return tuning.sweep_bucket_limit(activity(spark, data_dir))
+
+
+def reminder_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reminders each delay would send, and how many to shoppers about to return."""
+    return tuning.sweep_reminder_delay(activity(spark, data_dir))
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether abandoners who get offers buy more often than the control group."""
+    events = activity(spark, data_dir)
+    return tuning.uplift(events, promotions.holdout_sample(events, customers(spark, data_dir)))
+
+
+def abandonment_by_category_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which categories and price bands added items are most often left behind."""
+    return assortment.by_category_and_price(activity(spark, data_dir))
+
+
+def abandoned_product_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products shoppers come back for within a week, and so need no discount."""
+    return assortment.product_recovery(activity(spark, data_dir))
+
+
+def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three products most often taken in place of each removed or sold-out one."""
+    return assortment.substitutes(activity(spark, data_dir))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's span, activity, errors and outcome."""
     return sessions.summary(activity(spark, data_dir))

@@ -49,7 +49,9 @@ def rolling_audiences(sketches: DataFrame, windows: Sequence[int] = (7, 28)) ->
     )
 
 
-def cart_value_quantiles(events: DataFrame, percents: Sequence[int] = (25, 50, 90, 99)) -> DataFrame:
+def cart_value_quantiles(
+    events: DataFrame, percents: Sequence[int] = (25, 50, 90, 99)
+) -> DataFrame:
     """Per day, the number of abandoned carts and percentiles of their value."""
     shares = [percent / 100 for percent in percents]
     value = F.col("total_cart_price").cast("double")

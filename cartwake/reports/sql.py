@@ -2,12 +2,14 @@
 
 from cartwake.operators.sql import (
     DAILY_CARTS,
+    DAILY_OFFERS,
     EVENT_COLUMNS,
     IS_CART_EVENT,
     IS_PURCHASE,
     OPEN_CARTS,
     PROFILE_COLUMNS,
     PROFILES,
+    abandoned_in,
     kept_in,
     totals_of,
 )
@@ -25,7 +27,8 @@ user_days AS (
     SELECT batch_date, user_id, has_cart, walked_away, abandoned_events IS NOT NULL AS is_left,
            coalesce(units, 0) AS units, coalesce(worth, 0) AS worth
     FROM (SELECT batch_date, user_id, count(*) FILTER ({IS_CART_EVENT}) > 0 AS has_cart,
-                 count(*) FILTER (activity_type = 'checkout' AND status = 'abandoned') AS walked_away
+                 count(*) FILTER (activity_type = 'checkout' AND status = 'abandoned')
+                     AS walked_away
           FROM cart_activity WHERE user_id IS NOT NULL GROUP BY ALL)
     LEFT JOIN abandoned_days USING (batch_date, user_id)
     LEFT JOIN totals USING (batch_date, user_id)
@@ -166,10 +169,7 @@ SELECT *, product(1 - recovered / at_risk) OVER (ORDER BY wait_days) AS still_op
 
 PROMOTION_DISCOUNT_EXPOSURE = f"""
 WITH {DAILY_CARTS},
-offers AS (
-    SELECT *, round(worth * CASE price_bucket WHEN 'Bucket5' THEN 0.05 ELSE 0.10 END, 2) AS cost
-    FROM totals SEMI JOIN customer_master USING (user_id) WHERE price_bucket <> 'Not_Eligible'
-)
+offers AS (SELECT * FROM ({DAILY_OFFERS}) SEMI JOIN customer_master USING (user_id))
 SELECT batch_date, price_bucket, count(*) AS offers, sum(worth)::DOUBLE AS cart_value,
        sum(cost)::DOUBLE AS discount,
        sum(sum(cost)) OVER (PARTITION BY price_bucket ORDER BY batch_date)::DOUBLE
@@ -387,3 +387,86 @@ SELECT *, (SELECT count(event_ts) FROM cart_activity e
            WHERE e.user_id = v.user_id AND (version_no = 1 OR event_ts >= valid_from)
              AND (valid_to IS NULL OR event_ts < valid_to)) AS event_count
 FROM versions v"""
+
+BUCKET_LIMIT_SWEEP = f"""
+WITH {DAILY_CARTS},
+tried AS (
+    SELECT *, unnest([50, 75, 100, 150, 200, 300, 500]) AS bucket_limit FROM ({DAILY_OFFERS})
+),
+priced AS (
+    SELECT *, round(worth * CASE WHEN worth > bucket_limit THEN 0.10 ELSE 0.05 END, 2) AS new_cost
+    FROM tried
+)
+SELECT bucket_limit, count(*) FILTER (worth <= bucket_limit) AS bucket5_offers,
+       count(*) FILTER (worth > bucket_limit) AS bucket10_offers, sum(new_cost)::DOUBLE AS discount,
+       (sum(new_cost) - sum(cost))::DOUBLE AS discount_change
+FROM priced GROUP BY bucket_limit"""
+
+REMINDER_DELAY_SWEEP = f"""
+WITH steps AS (
+    SELECT *, lead(event_ts) OVER (
+        PARTITION BY user_id ORDER BY event_ts, activity_type = 'checkout', event_seq) AS next_ts
+    FROM cart_activity
+    WHERE user_id IS NOT NULL AND event_ts IS NOT NULL AND ({IS_CART_EVENT} OR {IS_PURCHASE})
+),
+tried AS (
+    SELECT *, unnest([1, 5, 15, 30, 60, 240, 1440]) AS delay_minutes
+    FROM steps WHERE {IS_CART_EVENT}
+)
+SELECT delay_minutes, count(*) AS reminders,
+       count(*) FILTER (next_ts <= event_ts + to_minutes(delay_minutes + 60)) AS needless,
+       needless / reminders AS needless_share
+FROM tried WHERE next_ts IS NULL OR next_ts > event_ts + to_minutes(delay_minutes)
+GROUP BY delay_minutes"""
+
+_FLAGGED_ADDS = f"""
+{abandoned_in()},
+adds AS (
+    SELECT * FROM cart_events
+    WHERE activity_type = 'cart-add' AND status = 'success' AND user_id IS NOT NULL
+)"""
+
+ABANDONMENT_BY_CATEGORY_AND_PRICE = f"""
+WITH {_FLAGGED_ADDS}
+SELECT category,
+       list_max([low FOR low IN [0, 25, 50, 100, 250] IF low <= cart_price]) AS price_from,
+       count(*) AS adds, count(*) FILTER (is_left) AS abandoned_adds,
+       avg(is_left::INT) AS abandonment_rate,
+       coalesce(sum(quantity * cart_price) FILTER (is_left), 0)::DOUBLE AS abandoned_value
+FROM adds GROUP BY 1, 2"""
+
+ABANDONED_PRODUCT_RECOVERY = f"""
+WITH {_FLAGGED_ADDS},
+lines AS (SELECT DISTINCT batch_date, user_id, product_id, is_left FROM adds),
+waits AS (
+    SELECT a.product_id, min(b.batch_date - a.batch_date) AS wait
+    FROM lines a LEFT JOIN lines b
+      ON a.user_id = b.user_id AND a.product_id = b.product_id AND NOT b.is_left
+     AND b.batch_date - a.batch_date BETWEEN 1 AND 7
+    WHERE a.is_left AND a.product_id IS NOT NULL
+      AND a.batch_date + 7 <= (SELECT max(batch_date) FROM cart_activity)
+    GROUP BY a.batch_date, a.user_id, a.product_id
+)
+SELECT product_id, count(*) AS times_abandoned, count(wait) AS times_recovered,
+       count(wait) / count(*) AS recovery_rate, avg(wait) AS avg_wait_days
+FROM waits GROUP BY product_id"""
+
+PRODUCT_SUBSTITUTES = """
+WITH switches AS (
+    SELECT a.product_id, b.product_id AS substitute_id, a.status
+    FROM cart_activity a JOIN cart_activity b
+      ON a.session_id = b.session_id
+     AND b.event_ts BETWEEN a.event_ts AND a.event_ts + INTERVAL 10 MINUTE
+     AND (b.event_ts > a.event_ts OR b.event_seq > a.event_seq)
+    WHERE b.activity_type = 'cart-add' AND b.status = 'success' AND b.product_id IS NOT NULL
+      AND (a.activity_type = 'cart-remove' AND a.status = 'success'
+           OR a.activity_type IN ('cart-add', 'cart-update') AND a.status = 'failed'
+              AND a.failure_reason = 'out_of_stock')
+    QUALIFY row_number() OVER (PARTITION BY a.event_seq ORDER BY b.event_ts, b.event_seq) = 1
+)
+SELECT product_id, substitute_id, count(*) AS switches,
+       count(*) FILTER (status = 'failed') AS after_stockout,
+       row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, substitute_id)::INT
+           AS substitute_rank
+FROM switches WHERE product_id <> substitute_id
+GROUP BY product_id, substitute_id QUALIFY substitute_rank <= 3"""

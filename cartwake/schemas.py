@@ -99,6 +99,15 @@ SEGMENTS = struct_of(
     price_bucket=TEXT,
 )
 ENRICHED = struct_of(batch_date=DAY, **(CUSTOMER_FIELDS | EVENT_FIELDS), **_CART_TOTALS)
+DAY_REPORTS = struct_of(
+    batch_date=DAY,
+    run_status=TEXT,
+    files=COUNT,
+    readable_lines=COUNT,
+    unreadable_lines=COUNT,
+    segment_rows=COUNT,
+    enriched_rows=COUNT,
+)
 
 # The values that the storefront may send in its coded columns.
 CART_TYPES = ("cart-add", "cart-update", "cart-remove")

@@ -7,11 +7,12 @@ table, so a load instead adds one folder with the rows that it adds and the rows
     loads/7-<load id>   an empty marker, written last, that makes them count
 
 A stop at any moment leaves the previous state, and a load that comes again is recognized by its
-id. One job writes to a table at a time.
+id. One job writes to a table at a time. Another that opens it sees the loads made until then.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ _COMPACTS = "compacts="
 _CHANGE_COLUMNS = [StructField("change", IntegerType()), StructField("version", IntegerType())]
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """A stored table that is changed load by load.
 
@@ -72,7 +73,7 @@ class KeyedTable:
 
     def changes(self, load_id: str) -> DataFrame:
         """The rows that a load added (``change`` 1) and removed (``change`` -1)."""
-        versions = [version for version, name in self._loads() if name == load_id]
+        versions = [version for version, name in self._loads.items() if name == load_id]
         return self._scan(versions).select(*self.schema.names, "change")
 
     def append(self, load_id: str, rows: DataFrame) -> None:
@@ -115,16 +116,19 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The versions that compaction has made obsolete, for a retention job to expire."""
         live = self._live_versions()
-        return [self._folder(version) for version, _ in self._loads() if version not in live]
+        return [self._folder(version) for version in self._loads if version not in live]
 
-    def _loads(self) -> list[tuple[int, str]]:
+    @cached_property
+    def _loads(self) -> dict[int, str]:
+        """The load id of each version. Listed once, since a stream adds a marker per batch."""
         markers = Storage(self.spark, self.root).names(f"{self.root}/loads")
-        return sorted((int(version), name) for version, name in (m.split("-", 1) for m in markers))
+        numbered = (marker.split("-", 1) for marker in markers)
+        return dict(sorted((int(version), name) for version, name in numbered))
 
     def _live_versions(self) -> dict[int, int]:
         """The versions that make up the table, oldest first, and how many loads each holds."""
         live = {}
-        for version, name in self._loads():
+        for version, name in list(self._loads.items()):
             replaced = int(name.removeprefix(_COMPACTS)) if name.startswith(_COMPACTS) else 0
             live[version] = sum(live.popitem()[1] for _ in range(replaced)) or 1
         return live
@@ -149,7 +153,7 @@ class KeyedTable:
         return net.where(F.col("change") != 0)
 
     def _apply(self, load_id: str, changes: DataFrame) -> None:
-        if any(name == load_id for _, name in self._loads()):
+        if load_id in self._loads.values():
             return
         self._commit(load_id, changes)
         while True:
@@ -162,9 +166,14 @@ class KeyedTable:
         self._commit(f"{_COMPACTS}{len(newest)}", self._net(self._scan(newest)))
 
     def _commit(self, name: str, changes: DataFrame) -> None:
-        version = len(self._loads()) + 1
+        version = len(self._loads) + 1
+        storage = Storage(self.spark, self.root)
+        if storage.matches(f"{self.root}/loads/{version}-*"):
+            del self._loads
+            raise FileExistsError(f"{self.root} has changed since it was read; run the load again")
         if self.partition_by:
             changes = changes.hint("rebalance", *self.partition_by)
         writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self._folder(version))
-        Storage(self.spark, self.root).make_marker(f"{self.root}/loads/{version}-{name}")
+        storage.make_marker(f"{self.root}/loads/{version}-{name}")
+        self._loads[version] = name

@@ -35,6 +35,10 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any file or folder matches the glob ``pattern``."""
+        return bool(self._files.globStatus(self._path(pattern)))
+
     def names(self, folder: str) -> list[str]:
         """The visible entries directly inside ``folder``, sorted; none if it is missing."""
         return sorted(name for name, _ in self._entries(folder))

@@ -103,9 +103,8 @@ class RegionOrders(LiveTable):
         located = salted_join(batch, self._regions, ["user_id"], "left")
         self._orders.merge(load_id, located, _first_deliveries)
         sign = F.col("change")
-        moves = self._orders.changes(load_id).withColumns(
-            {"order_count": sign, "revenue": sign * F.col("revenue"), "units": sign * F.col("units")}
-        )
+        amounts = {name: sign * F.col(name) for name in ("revenue", "units")}
+        moves = self._orders.changes(load_id).withColumns({"order_count": sign, **amounts})
         self._sales.merge(load_id, moves, _add_up)
 
     def read(self) -> DataFrame:

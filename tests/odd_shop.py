@@ -58,7 +58,9 @@ def _customer(rng: random.Random) -> dict:
     fields = {
         "user_id": rng.choice([*_USERS[:-2], *["u0"] * 8, "hot", "hot", "idle"]),
         "name": "Test Person",
-        "user_email": rng.choice(["", "none", " A@Example.com", f"{rng.randrange(25)}@example.com"]),
+        "user_email": rng.choice(
+            ["", "none", " A@Example.com", f"{rng.randrange(25)}@example.com"]
+        ),
         "phone_number": rng.choice(["000-0000", "n/a", f"(555) 01{rng.randrange(30):02}"]),
         "address": rng.choice(["1 Test Road\nTestville", ""]),
         "device_type": rng.choice([*schemas.DEVICE_TYPES, "Fridge"]),
@@ -105,7 +107,8 @@ def _archived_lines(rng: random.Random, events: list[dict]) -> list[dict]:
     recent = [row for row in events if 6 <= (row["batch_date"] - _START.date()).days <= 10]
     lines = [(row["source_file"], json_line(row)) for row in recent]
     # Deliberately damaged lines and misplaced files.
-    damaged = ["", "  ", "[1]", "null", '{"user_id": "u', '{"quantity": "few"}', '{"timestamp": "?"}']
+    damaged = ["", "  ", "[1]", "null", '{"user_id": "u']
+    damaged += ['{"quantity": "few"}', '{"timestamp": "?"}']
     lines += [("raw/20260309/a.json", text) for text in damaged]
     lines += [(path, lines[0][1]) for path in ("raw/20260231/a.json", "raw/a.json", "b/a.json")]
     numbers = Counter()

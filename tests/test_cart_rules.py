@@ -144,7 +144,8 @@ def test_enriched_totals_mix_purchased_and_abandoned_events(events, customers):
 
 
 def test_flagged_enrichment_counts_only_what_was_abandoned(events, customers):
-    flagged = outputs.enriched_activity_flagged(events, customers).where("user_id IN ('u05', 'u08')")
+    flagged = outputs.enriched_activity_flagged(events, customers)
+    flagged = flagged.where("user_id IN ('u05', 'u08')")
     assert rows_of(flagged, "event_seq", "total_cart_price", "abandoned") == [
         (11, 0.0, False),
         (12, 0.0, False),

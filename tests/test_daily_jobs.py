@@ -1,4 +1,4 @@
-"""Publishing, rerunning, backfilling and refreshing days. Damaged lines are made up for the tests."""
+"""Publishing, backfilling and refreshing days. Damaged lines are made up for the tests."""
 
 from datetime import date
 

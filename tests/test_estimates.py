@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.operators.sql import DAILY_CARTS, PROFILES
-from cartwake.reports import promotions, queries, sketches
+from cartwake.reports import promotions, queries, sketches, tuning
+from cartwake.reports.sql import USER_DAYS
 from cartwake.schemas import CART_TYPES
 from cartwake.sources import tables
 from tests.compare import run_sql
-from tests.shop import DAY, NEXT_DAY, cart, events_of, read_table, rows_of
+from tests.shop import DAY, NEXT_DAY, cart, checkout, events_of, read_table, rows_of
 
 
 @pytest.fixture(params=["odd", "sf0.01"])
@@ -113,3 +114,38 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_layout(spark, data_root, re
     assert draw != rows_of(promotions.holdout_sample(events, customers, seed=1))
     request.getfixturevalue("as_if_large")
     assert draw == rows_of(promotions.holdout_sample(events.repartition(5), customers))
+
+
+def test_uplift_finds_a_planted_effect_and_no_other(spark):
+    def on_day(number):
+        return {"batch_date": DAY + timedelta(number)}
+
+    buyers = {("EU", False): 120, ("EU", True): 40, (None, False): 60, (None, True): 60}
+    members, events = [("late", "EU", True)], [cart(0, "late", **on_day(2)), cart(0, None)]
+    for (region, is_holdout), count in buyers.items():
+        for place in range(200):
+            user = str(len(members))
+            members.append((user, region, is_holdout))
+            events += [cart(None, user), cart(0, user, **on_day(1))]
+            events.append(checkout(None, user, **on_day(7 if place < count else 8)))
+    groups = spark.createDataFrame(members, "user_id string, region string, is_holdout boolean")
+    result = tuning.uplift(events_of(spark, events), groups).collect()
+    found = {(row.region, row.is_overall): row for row in result}
+    planted, none, overall = found["EU", False], found[None, False], found[None, True]
+    assert planted[2:7] == pytest.approx((200, 200, 0.6, 0.2, 0.4))
+    assert (planted.uplift_low, planted.uplift_high) == pytest.approx((0.313, 0.487), abs=0.001)
+    assert none.uplift_low < none.uplift == 0 < none.uplift_high
+    assert overall[2:7] == pytest.approx((400, 400, 0.45, 0.25, 0.2))
+
+
+def test_uplift_counts_each_known_abandoner_once(spark, odd_dir):
+    sql = f"""WITH {USER_DAYS},
+        firsts AS (SELECT user_id, min(batch_date) AS day FROM abandoned_days GROUP BY 1)
+        SELECT count(*), count(*) FILTER (EXISTS (
+            FROM purchases p WHERE p.user_id = f.user_id AND batch_date - day BETWEEN 1 AND 7))
+        FROM firsts f SEMI JOIN customer_master USING (user_id)
+        WHERE day + 7 <= (SELECT max(batch_date) FROM cart_activity)"""
+    found = queries.promotion_uplift(spark, odd_dir).where("is_overall").fillna(0).first()
+    buyers = found.offered_users * found.offered_rate + found.holdout_users * found.holdout_rate
+    expected = run_sql(sql, odd_dir)[1][0]
+    assert (found.offered_users + found.holdout_users, buyers) == pytest.approx(expected)

@@ -112,7 +112,9 @@ def test_ordered_scans_match_windows_and_are_balanced(skewed):
 )
 def test_as_of_join_matches_a_binary_search(spark, as_if_large, direction, search, offset):
     rng = random.Random(0)
-    rows = [(rng.choice(["hot", "hot", None, f"k{n % 9}"]), rng.randrange(40), n) for n in range(500)]
+    rows = [
+        (rng.choice(["hot", "hot", None, f"k{n % 9}"]), rng.randrange(40), n) for n in range(500)
+    ]
     left, right = rows[:440], rows[440:]
 
     def nearest(key, time):

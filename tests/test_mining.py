@@ -96,7 +96,8 @@ def test_frequent_paths_are_exact_when_sessions_are_shortened(spark, long_sessio
 def test_product_rank_is_within_its_tolerance_of_the_fixed_point(spark, odd_dir):
     rows = read_table(odd_dir, "cart_activity")
     loners = [("alone", "lonely"), ("x", "p1"), ("x", "dead end"), *zip("yyy", "aba", strict=True)]
-    rows += [cart(0, user, product=item, event_seq=-n) for n, (user, item) in enumerate(loners[::-1])]
+    for number, (user, item) in enumerate(reversed(loners)):
+        rows.append(cart(0, user, product=item, event_seq=-number))
     adds = [row for row in rows if is_successful(row, "cart-add") and row["product_id"] is not None]
     walks = [[row["product_id"] for row in session] for session in sessions_in(adds)]
     nodes = sorted({item for walk in walks for item in walk})
@@ -108,17 +109,31 @@ def test_product_rank_is_within_its_tolerance_of_the_fixed_point(spark, odd_dir)
     exact = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
 
     found = rows_of(journeys.product_flow_rank(events_of(spark, rows)))
-    assert [row[:3] for row in found] == list(zip(nodes, weights.sum(0), weights.sum(1), strict=True))
+    degrees = zip(nodes, weights.sum(0), weights.sum(1), strict=True)
+    assert [row[:3] for row in found] == list(degrees)
     assert [row[3] for row in found] == pytest.approx(exact, rel=1e-3)
     assert sum(row[3] for row in found) == pytest.approx(1)
 
 
+def test_a_hub_that_leads_mostly_to_dead_ends_is_ranked_in_pieces(spark, as_if_large):
+    leaves, returning = 300, 30
+    links = [(0, leaf, 1) for leaf in range(1, leaves + 1)]
+    links += [(leaf, 0, 1) for leaf in range(1, returning + 1)]
+    edges = spark.createDataFrame(links, "source int, target int, weight long")
+    hub = (1 + 0.85 * returning) / (1 - 0.85**2 * returning / leaves)
+    exact = np.array([hub, *[1 + 0.85 * hub / leaves] * leaves])
+    found = graphs.page_rank(edges, edges.selectExpr("source AS node"))
+    scores = [score for _, score in rows_of(found, "node", "score")]
+    assert scores == pytest.approx(exact / exact.sum(), rel=1e-3)
+
+
 def test_conversion_chances_solve_the_chain(spark, odd_dir, as_if_large):
     moves = defaultdict(Counter)
     for session in sessions_in(read_table(odd_dir, "cart_activity")):
         states = [(row["activity_type"], row["status"], row["failure_reason"]) for row in session]
         paid = [place for place, row in enumerate(session) if is_successful(row, "checkout")]
-        for state, following in pairwise([*states[: paid[0]], "won"] if paid else [*states, "lost"]):
+        journey = [*states[: paid[0]], "won"] if paid else [*states, "lost"]
+        for state, following in pairwise(journey):
             moves[state][following] += 1
     chance = defaultdict(float, won=1.0)
     for _ in range(400):
@@ -156,7 +171,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain, star, ring = names[:400], names[400:690], names[690:]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise([*ring, ring[0]])]
     found = graphs.connected_components(spark.createDataFrame(links, "a int, b int"))
-    assert rows_of(found) == sorted((node, min(part)) for part in (chain, star, ring) for node in part)
+    parts = chain, star, ring
+    assert rows_of(found) == sorted((node, min(part)) for part in parts for node in part)
 
 
 @pytest.mark.parametrize("block_size", [2, 64])
@@ -211,3 +227,22 @@ def test_fuzzy_matching_allows_one_typo_in_each_field_and_chains(spark):
     ]
     evidence = rows_of(found, "user_id", "name_similarity", "address_similarity", "same_contact")
     assert evidence[1:3] == [("a2", 1.0, 1.0, False), ("a3", 1 - 2 / 11, 1 - 1 / 27, False)]
+
+
+def test_a_typo_is_found_anywhere_in_a_long_address(spark):
+    rng = random.Random(0)
+    typos = {
+        "dropped": lambda text, at: text[:at] + text[at + 1 :],
+        "added": lambda text, at: text[: at + 1] + "0" + text[at + 1 :],
+        "changed": lambda text, at: text[:at] + "0" + text[at + 1 :],
+        "swapped": lambda text, at: text[: at - 1] + text[at] + text[at - 1] + text[at + 1 :],
+    }
+    records = []
+    for (kind, typo), place in product(typos.items(), [1, 255, 256, 257, 511]):
+        home = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=512))
+        for copy, address in enumerate([home, typo(home, place)]):
+            records.append(customer(f"{kind} {place} {copy}", name="Test Person", address=address))
+    found = identity.fuzzy_matches(customers_of(spark, records))
+    assert rows_of(found, "user_id", "person_id") == sorted(
+        (row["user_id"], row["user_id"][:-1] + "0") for row in records
+    )

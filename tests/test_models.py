@@ -80,7 +80,9 @@ def test_abandonment_features_know_only_earlier_days_and_the_first_cart_event(sp
             firsts.setdefault(row["user_id"], row)
     so_far = [row for row in rows if row["batch_date"] < day] + list(firsts.values())
     customers = tables.customers(spark, odd_dir)
-    full, cut = [outcomes.abandonment_examples(events_of(spark, r), customers) for r in (rows, so_far)]
+    full, cut = [
+        outcomes.abandonment_examples(events_of(spark, log), customers) for log in (rows, so_far)
+    ]
     assert features_of(full, day) == features_of(cut, day) != []
 
 
@@ -187,7 +189,8 @@ def test_the_forecast_beats_a_constant(spark, large_dir, tmp_path):
     days = sorted({day for _, day in counts})
     means = {region: np.mean([counts[region, day] for day in days[:-7]]) for region in REGIONS}
     found = rows_of(queries.abandonment_forecast(spark, large_dir, str(tmp_path)))
-    assert {row[:2]: row[2] for row in found} == {k: n for k, n in counts.items() if k[1] > days[-8]}
+    last_week = {key: carts for key, carts in counts.items() if key[1] > days[-8]}
+    assert {row[:2]: row[2] for row in found} == last_week
     error = sum(abs(actual - predicted) for _, _, actual, predicted in found)
     constant_error = sum(abs(actual - means[region]) for region, _, actual, _ in found)
     assert error <= 0.8 * constant_error
@@ -211,7 +214,8 @@ def test_the_forecast_does_not_see_the_week_it_predicts(spark, odd_dir, tmp_path
 
 def test_factor_ranking_tells_a_cause_from_its_companion(spark):
     # Errors quadruple the odds. Tablets see more errors, but have no effect of their own.
-    tens = {("Tablet", True): 60, ("Tablet", False): 30, ("Mobile", True): 20, ("Mobile", False): 190}
+    tens = {("Tablet", True): 60, ("Tablet", False): 30}
+    tens |= {("Mobile", True): 20, ("Mobile", False): 190}
     methods, events, records = ["paypal", None], [], []
     for (device, error), count in tens.items():
         for ten, place in product(range(count), range(10)):
@@ -253,6 +257,7 @@ def test_planted_outliers_score_highest_for_the_right_reasons(spark):
     found = anomalies.score_sessions(events_of(spark, events))
     ranked = sorted(found.collect(), key=lambda row: -row.anomaly_score)
     assert len(ranked) == 603
-    assert [(row.session_id, row.is_anomalous) for row in ranked[:2]] == [("bot", True), ("attack", True)]
+    highest = [(row.session_id, row.is_anomalous) for row in ranked[:2]]
+    assert highest == [("bot", True), ("attack", True)]
     assert ranked[1].top_signal == "failed_logins"
     assert sum(row.is_anomalous for row in ranked) <= 6

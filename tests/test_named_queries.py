@@ -1,5 +1,6 @@
 """Every named query against its SQL, and on a shop with no data at all."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -13,7 +14,12 @@ from tests.compare import assert_same_rows, run_sql
 from tests.shop import AS_IF_LARGE, write_tables
 
 QUERIES = named_queries()
-NEED_CUSTOMER_FILES = ("load_customer_files", "promotion_daily_job", "trend_daily_job")
+NEED_CUSTOMER_FILES = (
+    "load_customer_files",
+    "promotion_daily_job",
+    "trend_daily_job",
+    "daily_run_counts",
+)
 SQL = {
     name: getattr(module, name.upper())
     for package in PACKAGES
@@ -72,6 +78,12 @@ def test_matches_its_sql_on_odd_rows_with_hot_keys_split(on_odd_rows, name):
     on_odd_rows.assert_matches_sql(name)
 
 
+def test_the_preview_is_ten_of_the_published_rows(spark, odd_dir):
+    shown = Counter(map(tuple, QUERIES["published_output_preview"](spark, odd_dir).collect()))
+    assert shown.total() == 10
+    assert shown <= Counter(run_sql(SQL["enriched_activity"], odd_dir)[1])
+
+
 @pytest.mark.parametrize("name", NEED_CUSTOMER_FILES)
 def test_fails_clearly_without_customer_files(on_empty_tables, name):
     with pytest.raises(MissingCustomersError, match="prod"):

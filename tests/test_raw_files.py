@@ -115,13 +115,14 @@ def test_input_order_holds_across_files_parts_and_splits(spark, lake):
     archived = spark.createDataFrame(lines[::-1], schemas.ARCHIVED_LINES)
     archive.restore_activity_files(archived, lake, part_lines=128)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        events = raw.scan_activity(spark, lake).collect()
-    in_order = [(row.source_file, row.quantity) for row in sorted(events, key=lambda r: r.event_seq)]
+        events = sorted(raw.scan_activity(spark, lake).collect(), key=lambda row: row.event_seq)
+    in_order = [(row.source_file, row.quantity) for row in events]
     assert in_order == [(name, json.loads(text)["quantity"]) for name, _, _, text in lines]
 
 
 def test_restoring_stays_inside_the_lake_and_overwrites_nothing(spark, lake, tmp_path):
-    files = [("../outside.json", OPENING, "[]"), ("prod/a.json", OPENING, "[]")]
+    paths = ["../outside.json", "prod/../../../outside.json", "prod/..", "prod/a.json"]
+    files = [(path, OPENING, "[]") for path in paths]
     archived = spark.createDataFrame(files, schemas.ARCHIVED_FILES)
     archive.restore_customer_files(archived, lake)
     assert list(tmp_path.rglob("[!.]*.json")) == [Path(lake.path("prod/a.json"))]
@@ -130,7 +131,8 @@ def test_restoring_stays_inside_the_lake_and_overwrites_nothing(spark, lake, tmp
 
 
 def test_a_customer_file_stands_or_falls_whole(spark, lake):
-    put_file(lake, "prod/old/a.json", '﻿[\n{"user_id": "u", "phone_number": "007", "x": [1]}, {}]')
+    readable = '\ufeff[\n{"user_id": "u", "phone_number": "007", "x": [1]}, {}]'
+    put_file(lake, "prod/old/a.json", readable)
     put_file(lake, "prod/empty.json", "[]")
     put_file(lake, "prod/blank.json", " ")
     for number, text in enumerate(UNREADABLE_FILES):

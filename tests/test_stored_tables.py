@@ -1,7 +1,6 @@
 """Tables that change load by load, and the shared working folder."""
 
 import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -52,7 +51,8 @@ def test_only_differences_are_written(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.append("first", pairs(spark, {"same": 1, "changed": 1, "gone": 1}))
     table.replace("second", table.read(), pairs(spark, {"same": 1, "changed": 2}))
-    assert rows_of(table.changes("second")) == [("changed", 1, -1), ("changed", 2, 1), ("gone", 1, -1)]
+    written = rows_of(table.changes("second"))
+    assert written == [("changed", 1, -1), ("changed", 2, 1), ("gone", 1, -1)]
     assert rows_of(table.lookup(lambda rows: rows.where("value = 1"))) == [("same", 1)]
 
 
@@ -72,6 +72,16 @@ def test_a_load_counts_once_whether_it_is_cut_short_or_repeated(spark, tmp_path,
     assert rows_of(table.read()) == [(None, 11)]
 
 
+def test_a_writer_that_missed_a_load_overwrites_nothing(spark, tmp_path):
+    one, other = [KeyedTable(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2)]
+    one.merge("first", pairs(spark, {"a": 1}), add_up)
+    other.merge("second", pairs(spark, {"a": 10}), add_up)
+    with pytest.raises(FileExistsError, match="again"):
+        one.merge("third", pairs(spark, {"a": 100}), add_up)
+    one.merge("third", pairs(spark, {"a": 100}), add_up)
+    assert rows_of(one.read()) == [("a", 111)]
+
+
 def scrambled_loads(rows, position):
     """Three loads that ignore days, one of which is handed over again."""
     return [rows.where(F.pmod(F.hash(position), F.lit(3)) == part) for part in (2, 0, 2, 1)]

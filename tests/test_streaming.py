@@ -61,9 +61,10 @@ def test_any_order_and_stops_give_the_batch_result(
     thirds = [events.where(F.pmod(F.hash("event_seq"), F.lit(3)) == part) for part in range(3)]
     deliver(new_job(), thirds[0])
     for third, stop in [(thirds[1], stop_before_last_commit), (thirds[2], stop_after_last_commit)]:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Storage, "make_marker", stop)
-            deliver(new_job(), third)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                deliver(new_job(), third)
         catch_up(new_job())
     assert_matches_sql(new_job().read(), expected, odd_dir)
 
