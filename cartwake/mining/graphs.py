@@ -114,6 +114,8 @@ def _power_iteration(shares: DataFrame, ranks: DataFrame, tolerance: float) -> D
     )
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
+            # No partition has more ranks than shares, and hashing them saves sorting the shares.
+            ranks = ranks.hint("shuffle_hash")
             if hubs:
                 sent = spread_join(shares, ranks, ["id"], hubs.pieces_of_row(), "target_id")
             else:

@@ -14,7 +14,8 @@ Nothing is deduplicated. ``event_seq`` gives the input order and may be of any s
 
 from dataclasses import dataclass
 from enum import Enum
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +126,11 @@ def _takes_part(rules: CartRules) -> Column:
     return chosen if rules.include_failed else chosen & ~holds(is_failure())
 
 
+@cache
+def _is_on_line(rules: CartRules) -> Column:
+    return holds(_takes_part(rules)) & _has_user() & F.col("product_id").isNotNull()
+
+
 @cache
 def _reset_precedence() -> Column:
     """Sorts resets so that the one that sets the line comes first."""
@@ -132,12 +138,30 @@ def _reset_precedence() -> Column:
 
 
 @cache
-def _kept_sums(rules: CartRules) -> tuple[Column, Column]:
-    """Aggregates: the units and the exact value of a group's kept events."""
+def _latest_reset(on_line: str) -> Column:
+    """Aggregate: the reset that sets a line, among the rows with the boolean ``on_line``."""
+    return F.min(F.when(F.col(on_line) & is_reset() & is_timed(), _reset_precedence()))
+
+
+@cache
+def _is_same_event(reset: str) -> Column:
+    return holds(F.col("event_seq") == F.col(f"{reset}.event_seq"))
+
+
+@cache
+def _outlasts(reset: str) -> Column:
+    """Whether an event still counts after its line's ``reset``, a column that may be null."""
+    raises_line = holds(is_add() & (F.col("event_ts") > F.col(f"{reset}.event_ts")))
+    return F.isnull(reset) | _is_same_event(reset) | raises_line
+
+
+@cache
+def kept_sums(rules: CartRules, kept: str = "kept") -> tuple[Column, Column]:
+    """Aggregates over marked events: the units and the exact value of those that are ``kept``."""
     value = F.col("cart_price")
     if rules.valuation is Valuation.EXTENDED:
         value *= F.col("quantity")
-    return total("quantity", where=F.col("kept")), total(value, where=F.col("kept"))
+    return total("quantity", where=F.col(kept)), total(value, where=F.col(kept))
 
 
 @cache
@@ -181,27 +205,30 @@ def flag_cart_events(events: DataFrame, rules: CartRules = DAILY_TREND) -> DataF
     )
 
 
-def mark_events(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
+def mark_events(
+    events: DataFrame, rules: CartRules = DAILY, **alternatives: CartRules
+) -> DataFrame:
     """Apply both cart rules to every event, in one shuffle.
 
     Adds ``last_checkout_ts`` and the booleans ``abandoned``, ``kept`` and ``sets_line`` (the event
-    is the update or remove that its line is rebuilt from).
+    is the update or remove that its line is rebuilt from). Each of ``alternatives`` adds a boolean
+    of its name: whether the event would be kept under those rules, within the same scope.
     """
+    variants = {"kept": rules, **alternatives}
     cart = ["user_id", *rules.scope]
     line = [*cart, "product_id"]
     groups = SaltedGroups(events, cart, line, row_id="event_seq")
-    on_line = holds(_takes_part(rules)) & _has_user() & F.col("product_id").isNotNull()
-    per_cart = groups.attach(events, cart, **_cart_marks(rules)).withColumns(
-        {"abandoned": holds(is_cart_event()) & is_after_checkout(), "_on_line": on_line}
-    )
-    resets = F.when(F.col("_on_line") & is_reset() & is_timed(), _reset_precedence())
-    per_line = groups.attach(per_cart, line, _reset=F.min(resets))
-
-    sets_line = holds(F.col("event_seq") == F.col("_reset.event_seq"))
-    raises_line = holds(is_add() & (F.col("event_ts") > F.col("_reset.event_ts")))
-    kept = F.col("_on_line") & (F.col("_reset").isNull() | sets_line | raises_line)
-    return per_line.select(
-        *events.columns, "last_checkout_ts", "abandoned", *named(kept=kept, sets_line=sets_line)
+
+    marks = reduce(or_, map(_cart_marks, variants.values()))
+    on_line = {name: _is_on_line(variant) for name, variant in variants.items()}
+    per_cart = groups.attach(events, cart, **marks).withColumns(on_line)
+    resets = {f"_reset_{name}": _latest_reset(name) for name in variants}
+    return groups.attach(per_cart, line, **resets).select(
+        *events.columns,
+        "last_checkout_ts",
+        (holds(is_cart_event()) & is_after_checkout()).alias("abandoned"),
+        *[(F.col(name) & _outlasts(f"_reset_{name}")).alias(name) for name in variants],
+        _is_same_event("_reset_kept").alias("sets_line"),
     )
 
 
@@ -212,7 +239,7 @@ def kept_events(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
 
 def cart_lines(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     """One row per cart and product with kept events, also at quantity 0."""
-    units, value = _kept_sums(rules)
+    units, value = kept_sums(rules)
 
     def of_reset(column: Column) -> Column:
         return F.max(F.when(F.col("sets_line"), column))
@@ -233,7 +260,7 @@ def cart_lines(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
 
 def cart_totals(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     """``total_quantity`` and the exact ``total_cart_price`` of each cart with kept events."""
-    units, value = _kept_sums(rules)
+    units, value = kept_sums(rules)
     measures = named(total_quantity=units, total_cart_price=value)
     return kept_events(events, rules).groupBy(rules.cart_key).agg(*measures)
 
@@ -270,7 +297,7 @@ def valued_carts(events: DataFrame, rules: CartRules = DAILY, **measures: Column
     Adds ``has_lines``, ``total_quantity`` and ``total_cart_price``, which are 0 without kept
     events. Further ``measures`` may use the columns of :func:`mark_events`.
     """
-    units, value = _kept_sums(rules)
+    units, value = kept_sums(rules)
     columns = named(
         **_outcome_measures(),
         has_lines=F.bool_or("kept"),

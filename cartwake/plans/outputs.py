@@ -15,7 +15,7 @@ from cartwake.functions.offers import (
 from cartwake.operators import carts
 from cartwake.operators.carts import DAILY, DAILY_TREND, WHOLE_HISTORY, CartRules
 from cartwake.operators.dimensions import with_customer_records
-from cartwake.operators.skew import null_safe_join, salted_join
+from cartwake.operators.skew import salted_join
 from cartwake.schemas import EVENT_FIELDS, PROFILE_FIELDS
 
 _CONTACT = ("name", "user_email", "phone_number")
@@ -98,13 +98,17 @@ def compare_rules(
     events: DataFrame, proposed: CartRules, limits: OfferLimits = STANDARD_LIMITS
 ) -> DataFrame:
     """Each cart's offer under proposed rules and limits, beside today's ``current_bucket``."""
-    today = with_offer(carts.cart_totals(events, CartRules(scope=proposed.scope))).select(
-        *proposed.cart_key, F.col("price_bucket").alias("current_bucket")
+    units, value = carts.kept_sums(proposed)
+    measures = named(
+        has_lines=F.bool_or("kept"),
+        total_quantity=units,
+        total_cart_price=value,
+        current_bucket=price_bucket(*carts.kept_sums(DAILY, "kept_today")),
     )
-    offers = with_offer(carts.cart_totals(events, proposed), limits)
-    # A null-safe join adds no filter to either side, so both read one and the same shuffle.
-    compared = null_safe_join(offers, today, proposed.cart_key, "left")
-    return as_doubles(compared.fillna({"current_bucket": NOT_ELIGIBLE}), "total_cart_price")
+    marked = carts.mark_events(events.where(carts.shapes_carts()), proposed, kept_today=DAILY)
+    totals = marked.groupBy(proposed.cart_key).agg(*measures).where("has_lines")
+    offers = as_doubles(with_offer(totals, limits), "total_cart_price")
+    return offers.select(*proposed.cart_key, *_TOTALS, *_OFFER, "current_bucket")
 
 
 def open_carts(events: DataFrame, limits: OfferLimits = STANDARD_LIMITS) -> DataFrame:

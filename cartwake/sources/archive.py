@@ -3,15 +3,8 @@
 Only files that lie inside the lake's activity or customer folder are restored.
 """
 
-import posixpath
-import uuid
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import quote
+from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +12,10 @@ from cartwake.concurrency import side_by_side
 from cartwake.operators.skew import salted_join
 from cartwake.sources import tables
 from cartwake.sources.lake import CUSTOMERS, RAW, Lake
+from cartwake.sources.named_files import write_named_files
 from cartwake.sources.parsing import PART_SUFFIX
-from cartwake.sources.storage import Storage
 from cartwake.workspace import new_folder
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _is_file_in(folder: str) -> Column:
     """The archived path names a file below ``folder``, and no ``..`` leads out of it."""
@@ -43,7 +34,7 @@ def restore_activity_files(lines: DataFrame, lake: Lake, part_lines: int = 50_00
     placed = lines.where(_is_file_in(RAW)).select(
         F.concat("source_file", suffix).alias("path"), "line_no", F.col("line_text").alias("text")
     )
-    _write_files(placed, lake.path())
+    write_named_files(placed, lake.path())
 
 
 def restore_customer_files(files: DataFrame, lake: Lake) -> None:
@@ -51,42 +42,7 @@ def restore_customer_files(files: DataFrame, lake: Lake) -> None:
     contents = files.where(_is_file_in(CUSTOMERS) & F.isnotnull("file_text")).select(
         F.col("source_file").alias("path"), F.col("file_text").alias("text")
     )
-    _write_files(contents.withColumn("line_no", F.lit(1)), lake.customer_path())
-
-
-def _write_files(lines: DataFrame, root: str) -> None:
-    """Let the executors write one file per ``path`` to a hidden folder, then move it into view."""
-    storage = Storage(lines.sparkSession, root)
-    in_order = (
-        lines.repartition("path")
-        .sortWithinPartitions("path", "line_no")
-        .select("path", F.concat("text", F.lit("\n")).cast("binary").alias("line"))
-    )
-    with storage.temporary_folder(root) as scratch:
-        written = in_order.mapInArrow(_file_writer(storage.uri(scratch)), "path string")
-        written.write.format("noop").mode("append").save()
-        storage.move_contents(scratch, root)
-
-
-def _file_writer(folder_uri: str) -> Callable[[Batches], Batches]:
-    """A task that writes sorted lines to the files that they name, which Spark's writers cannot.
-
-    Each attempt writes under a name of its own first, so a retry cannot leave half a file.
-    """
-    arrow_uri = quote(folder_uri.replace("s3a://", "s3://", 1), safe="%/:@")
-
-    def write(batches: Batches) -> Batches:
-        files, folder = FileSystem.from_uri(arrow_uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for path, lines in groupby(rows, key=itemgetter(0)):
-            attempt, target = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{path}"
-            with files.open_output_stream(attempt, buffer_size=1 << 20) as file:
-                file.writelines(line for _, line in lines)
-            files.create_dir(posixpath.dirname(target))
-            files.move(attempt, target)
-        return iter([])
-
-    return write
+    write_named_files(contents.withColumn("line_no", F.lit(1)), lake.customer_path())
 
 
 def restore_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -105,7 +105,15 @@ def test_a_missing_day_is_empty_and_typed(spark, lake):
     assert {f.name: f.dataType for f in events.schema}.items() >= schemas.EVENT_FIELDS.items()
 
 
-def test_input_order_holds_across_files_parts_and_splits(spark, lake):
+@pytest.fixture(params=["local", "mounted"])
+def any_lake(request, spark, lake, tmp_path):
+    """A local lake, and one on a file system that only Hadoop can reach."""
+    name = tmp_path.name.replace("_", "-")
+    with settings(spark, {f"fs.viewfs.mounttable.{name}.link./data": tmp_path.as_uri()}):
+        yield lake if request.param == "local" else Lake(f"viewfs://{name}/data/lake")
+
+
+def test_input_order_holds_across_files_parts_and_splits(spark, any_lake):
     names = ["raw/20260601/a.json", "raw/20260601/a.json-2", "raw/20260601/b.json"]
     lines = [
         (name, number, OPENING, json.dumps({"quantity": 1000 * place + number}))
@@ -113,9 +121,9 @@ def test_input_order_holds_across_files_parts_and_splits(spark, lake):
         for number in range(1, 301)
     ]
     archived = spark.createDataFrame(lines[::-1], schemas.ARCHIVED_LINES)
-    archive.restore_activity_files(archived, lake, part_lines=128)
+    archive.restore_activity_files(archived, any_lake, part_lines=128)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        events = sorted(raw.scan_activity(spark, lake).collect(), key=lambda row: row.event_seq)
+        events = sorted(raw.scan_activity(spark, any_lake).collect(), key=lambda row: row.event_seq)
     in_order = [(row.source_file, row.quantity) for row in events]
     assert in_order == [(name, json.loads(text)["quantity"]) for name, _, _, text in lines]
 
