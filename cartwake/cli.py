@@ -6,17 +6,23 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake import schemas
 from cartwake.catalog import named_queries
+from cartwake.functions.offers import STANDARD_LIMITS, OfferLimits
+from cartwake.operators.carts import CartRules, Valuation
 from cartwake.plans import backfill
-from cartwake.plans.daily import BOTH, PROMOTION, TREND, run_daily_job
+from cartwake.plans.daily import BOTH, PROMOTION, TREND, DailyOutput, run_daily_job
+from cartwake.plans.merges import CustomerTable, EventTable
+from cartwake.plans.outputs import promo_segments
 from cartwake.session import get_session
-from cartwake.sources import landing, published, tables
+from cartwake.sources import archive, landing, published, tables
 from cartwake.sources.lake import Lake
 from cartwake.sources.raw import MissingCustomersError, UnreadableInputError
 from cartwake.streaming.carts import IdleCartAlerts, OpenCartLines
@@ -35,6 +41,10 @@ _LIVE_TABLES = {
     "failure-windows": FailureWindows,
     "region-orders": RegionOrders,
 }
+_MERGED_TABLES = {
+    "customers": (CustomerTable, schemas.CUSTOMERS),
+    "events": (EventTable, schemas.ACTIVITY),
+}
 
 
 def _lake(args: argparse.Namespace) -> Lake:
@@ -47,13 +57,23 @@ def _print_json(record: object) -> None:
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        rows.write.parquet(args.output)
+        rows.write.save(args.output, args.format, header=True)
     else:
         rows.show(args.rows, truncate=40)
 
 
-def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    for report in run_daily_job(spark, _lake(args), args.outputs, args.day, args.strict):
+def _promotion(spark: SparkSession, args: argparse.Namespace) -> None:
+    rules = CartRules(
+        include_failed=not args.ignore_failed,
+        valuation=Valuation.EXTENDED if args.times_quantity else Valuation.UNIT_PRICE,
+    )
+    limits = OfferLimits(max_bucket5_value=args.bucket_limit)
+    promotion = replace(PROMOTION, build=partial(promo_segments, rules=rules, limits=limits))
+    _publish([promotion, *args.also], spark, args)
+
+
+def _publish(outputs: list[DailyOutput], spark: SparkSession, args: argparse.Namespace) -> None:
+    for report in run_daily_job(spark, _lake(args), outputs, args.day, args.strict):
         _print_json(report)
 
 
@@ -89,6 +109,18 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_json(landing.land_activity(tables.activity(spark, args.data), _lake(args)))
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    archive.restore_lake(spark, args.data, _lake(args))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    kind, schema = _MERGED_TABLES[args.table]
+    table = kind(spark, args.into)
+    for load in args.load:
+        table.merge(spark.read.schema(schema).parquet(load))
+    _deliver(table.read(), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     for output in BOTH:
         root = _lake(args).path(output.folder)
@@ -120,15 +152,23 @@ def _parser() -> argparse.ArgumentParser:
         ("--lake", {"required": True, "help": "the folder with raw/ and the outputs"}),
         ("--customer-root", {"help": "the folder with prod/, if not the lake"}),
     )
-    days = _options(("--day", {**a_day, "action": "append", "help": "may be given several times"}))
+    day_help = "may be repeated; without it, jobs take today in UTC and SQL takes all days"
+    days = _options(("--day", {**a_day, "action": "append", "help": day_help}))
     strict = _options(("--strict", {"action": "store_true", "help": "fail a day with a bad line"}))
+    usual_limit = {"type": Decimal, "default": STANDARD_LIMITS.max_bucket5_value}
+    offer = _options(
+        ("--times-quantity", {"action": "store_true", "help": "value offers at price x quantity"}),
+        ("--ignore-failed", {"action": "store_true", "help": "leave failed events out of offers"}),
+        ("--bucket-limit", {**usual_limit, "help": "the highest value that gets the lower offer"}),
+    )
     data = _options(("--data", {"required": True, "help": "the folder of the Parquet tables"}))
     stream = _options(
         ("--state", {"required": True, "help": "the folder to keep state in and to resume from"}),
         ("--every", {"help": "such as '5 minutes'; without it, catch up and stop"}),
     )
     result = _options(
-        ("--output", {"help": "write the result to this new Parquet folder instead of showing it"}),
+        ("--output", {"help": "write the result to this new folder instead of showing it"}),
+        ("--format", {"choices": ["parquet", "csv", "json"], "default": "parquet"}),
         ("--rows", {"type": int, "default": 10, "help": "how many rows to show"}),
     )
 
@@ -141,13 +181,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for name, outputs, text in [
-        ("promotion", [PROMOTION], "publish discount segments, by default for today in UTC"),
-        ("trend", [TREND], "publish enriched events, by default for today in UTC"),
-        ("daily", BOTH, "publish both outputs from one reading of the raw files"),
-    ]:
-        add(name, _daily, text, lake, days, strict).set_defaults(outputs=outputs)
-
+    job = lake, days, strict
+    command = add("promotion", _promotion, "publish discount segments", *job, offer)
+    command.set_defaults(also=[])
+    add("trend", partial(_publish, [TREND]), "publish enriched events", *job)
+    command = add("daily", _promotion, "publish both from one reading of the files", *job, offer)
+    command.set_defaults(also=[TREND])
     command = add("backfill", _backfill, "publish all days that are not yet in the ledger", lake)
     command.add_argument("--first", default=date.min, **a_day)
     command.add_argument("--last", default=date.max, **a_day)
@@ -158,6 +197,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--events", required=True, help="the folder that Parquet events land in")
     command.add_argument("--customers", help="the customer table, for region-orders")
     add("land", _land, "deliver the event and customer tables to a lake as JSON", lake, data)
+    add("restore", _restore, "write the archived raw files back to a lake", lake, data)
+    command = add("merge", _merge, "upsert customers or deduplicate events, load by load", result)
+    command.add_argument("table", choices=_MERGED_TABLES)
+    command.add_argument("--load", action="append", default=[], help="Parquet rows to merge")
+    command.add_argument("--into", required=True, help="the table's folder")
     command = add("sql", _sql, "query the views promotional and analytics", lake, days, result)
     command.add_argument("statement", nargs="?", help="without one, preview the analytics rows")
     command = add("query", _query, "run a named query on the tables", data, result)

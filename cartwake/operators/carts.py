@@ -35,7 +35,7 @@ from cartwake.functions.events import (
 from cartwake.functions.measures import holds, named, total
 from cartwake.functions.times import latest_first
 from cartwake.operators.ordered import position, scan_in_order
-from cartwake.operators.skew import SaltedGroups, salted_join
+from cartwake.operators.skew import salted_join, with_group_aggregates
 from cartwake.schemas import CART_TYPES
 
 
@@ -104,6 +104,7 @@ def _has_user() -> Column:
     return F.col("user_id").isNotNull()
 
 
+@cache
 def _cart_marks(rules: CartRules) -> dict[str, Column]:
     """The aggregates of a whole cart against which each of its events is compared."""
     marks = {"last_checkout_ts": last_time(is_successful_checkout() & _has_user())}
@@ -138,9 +139,9 @@ def _reset_precedence() -> Column:
 
 
 @cache
-def _latest_reset(on_line: str) -> Column:
-    """Aggregate: the reset that sets a line, among the rows with the boolean ``on_line``."""
-    return F.min(F.when(F.col(on_line) & is_reset() & is_timed(), _reset_precedence()))
+def _latest_reset(rules: CartRules) -> Column:
+    """Aggregate over a line's rows with their cart's marks: the reset that sets the line."""
+    return F.min(F.when(is_reset() & is_timed() & _is_on_line(rules), _reset_precedence()))
 
 
 @cache
@@ -216,19 +217,18 @@ def mark_events(
     """
     variants = {"kept": rules, **alternatives}
     cart = ["user_id", *rules.scope]
-    line = [*cart, "product_id"]
-    groups = SaltedGroups(events, cart, line, row_id="event_seq")
-
     marks = reduce(or_, map(_cart_marks, variants.values()))
-    on_line = {name: _is_on_line(variant) for name, variant in variants.items()}
-    per_cart = groups.attach(events, cart, **marks).withColumns(on_line)
-    resets = {f"_reset_{name}": _latest_reset(name) for name in variants}
-    return groups.attach(per_cart, line, **resets).select(
+    resets = {f"_reset_{name}": _latest_reset(variant) for name, variant in variants.items()}
+    kept = {
+        name: _is_on_line(variant) & _outlasts(f"_reset_{name}")
+        for name, variant in variants.items()
+    }
+    levels = (cart, marks), ([*cart, "product_id"], resets)
+    return with_group_aggregates(events, *levels, row_id="event_seq").select(
         *events.columns,
         "last_checkout_ts",
         (holds(is_cart_event()) & is_after_checkout()).alias("abandoned"),
-        *[(F.col(name) & _outlasts(f"_reset_{name}")).alias(name) for name in variants],
-        _is_same_event("_reset_kept").alias("sets_line"),
+        *named(**kept, sets_line=_is_same_event("_reset_kept")),
     )
 
 
@@ -265,6 +265,7 @@ def cart_totals(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     return kept_events(events, rules).groupBy(rules.cart_key).agg(*measures)
 
 
+@cache
 def _outcome_measures() -> dict[str, Column]:
     last_cart_ts = last_time(is_cart_event())
     last_checkout_ts = last_time(is_successful_checkout())

@@ -2,17 +2,16 @@
 
 One automated account can produce a third of a shop's events. A plain ``groupBy`` copes, because
 it aggregates before it shuffles. A window does not: it sends the whole group to one task.
-:class:`SaltedGroups` replaces the window. :func:`salted_join` replaces the join on a stored table,
-and :func:`skew_join` on an intermediate result that would be costly to sample.
+:func:`with_group_aggregates` replaces the window. :func:`salted_join` replaces the join on a stored
+table, and :func:`skew_join` on an intermediate result that would be costly to sample.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from itertools import takewhile, zip_longest
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.measures import named
@@ -28,6 +27,8 @@ _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 _KEY_HASH = "_key_hash"
 
+Level = tuple[Sequence[str], Mapping[str, Column]]
+
 
 def max_pieces(spark: SparkSession) -> int:
     """The number of even pieces that a table is measured in. A larger group is hot."""
@@ -108,68 +109,64 @@ def _largest_groups(
     )
 
 
-class SaltedGroups:
-    """Gives every row the aggregates of its group, at several nested levels, in one shuffle.
+def with_group_aggregates(rows: DataFrame, *levels: Level, row_id: str) -> DataFrame:
+    """Give every row the aggregates of its group, at several nested levels, in one shuffle.
 
     Ordinary groups use a window. The rows of a hot group are salted over many tasks, and its
     aggregates come from a separate ``groupBy`` whose result, one row per hot group, is broadcast.
-    The salt follows the next level's key, so that an ordinary subgroup of a hot group (one product
-    of a busy account) still meets in one task.
 
     Args:
-        rows: The table to sample for hot groups.
-        levels: Lists of keys from coarse to fine, each extending the one before. Spark sorts
-            fastest if the first key is the one with the most values.
+        rows: The input, which is sampled for hot groups.
+        levels: Keys and their aggregates by name, from coarse to fine. Each level extends the keys
+            of the one before and may use its aggregates. Spark sorts fastest if the first key is
+            the one with the most values.
         row_id: A column that differs from row to row, which salts the finest level.
     """
-
-    def __init__(self, rows: DataFrame, *levels: Sequence[str], row_id: str):
-        self._hot = {hot.keys: hot for hot in find_hot_groups(rows, *levels)}
-        self._salt = F.lit(0)
-        pieces = max_pieces(rows.sparkSession)
-        for hot, finer in zip(self._hot.values(), [*levels[1:], [row_id]], strict=True):
-            if hot:
-                spread = F.pmod(F.xxhash64(*finer), F.lit(pieces))
-                self._salt = F.when(hot.contains_row(), spread).otherwise(self._salt)
-
-    def attach(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-        """Add ``aggregates`` over the groups of ``keys``, one of the levels, to each row.
-
-        The salt stays in the result as a helper column, so that the next level reuses the shuffle.
-        """
-        if any(self._hot.values()) and _SALT not in rows.columns:
-            rows = rows.withColumn(_SALT, self._salt)
-        window = self._window(keys)
-        local = rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
-        hot = self._hot[tuple(keys)]
-        if not hot:
-            return local
-
-        whole = F.struct(*named(**aggregates)).alias("_whole")
-        # A hot group lies in hot groups of the coarser levels. Saying so lets Spark filter before
-        # their windows, so that only hot rows take this second way.
-        enclosing = [at.contains_row() for at in self._hot.values() if len(at.keys) <= len(keys)]
-        hot_values = rows.where(reduce(and_, enclosing)).groupBy(*keys).agg(whole)
-        is_hot = F.col("_whole").isNotNull()
-        return (
-            null_safe_join(local, F.broadcast(hot_values), keys, "left")
-            .withColumns(
-                {
-                    name: F.when(is_hot, F.col("_whole")[name]).otherwise(F.col(name))
-                    for name in aggregates
-                }
-            )
-            .drop("_whole")
+    all_keys = [keys for keys, _ in levels]
+    hot_levels = list(takewhile(bool, find_hot_groups(rows, *all_keys)))
+    hot_rows, shuffle_keys = rows, all_keys[0]
+    if hot_levels:
+        spread_by = [*all_keys[1:], [row_id]]
+        rows = rows.withColumn(_SALT, _salt(hot_levels, spread_by, max_pieces(rows.sparkSession)))
+        shuffle_keys = [*shuffle_keys, _SALT]
+
+    for (keys, aggregates), hot in zip_longest(levels, hot_levels):
+        # All levels ask for the same order of rows, and so they are sorted once.
+        window = (
+            Window.partitionBy(*shuffle_keys, *keys[len(all_keys[0]) :])
+            .orderBy(*all_keys[-1][len(keys) :])
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
+        rows = rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
+        if hot:
+            hot_rows = hot_rows.where(hot.contains_row())
+            whole = hot_rows.groupBy(*keys).agg(F.struct(*named(**aggregates)).alias("_whole"))
+            rows, hot_rows = _override(rows, whole, keys), _override(hot_rows, whole, keys)
+    return rows.drop(_SALT)
+
 
-    def _window(self, keys: Sequence[str]) -> WindowSpec:
-        """A window over whole groups. All levels ask for the same row order, and so sort once."""
-        levels = list(self._hot)
-        coarsest, finest = levels[0], levels[-1]
-        salt = [_SALT] if any(self._hot.values()) else []
-        window = Window.partitionBy(*coarsest, *salt, *keys[len(coarsest) :])
-        whole_group = (Window.unboundedPreceding, Window.unboundedFollowing)
-        return window.orderBy(*finest[len(keys) :]).rowsBetween(*whole_group)
+def _salt(hot_levels: list[HotGroups], spread_by: list[Sequence[str]], pieces: int) -> Column:
+    """0 in an ordinary group. A hot group is spread by the keys of the next level.
+
+    An ordinary subgroup of a hot group (one product of a busy account) thus stays in one task.
+    """
+    salt, is_hot = F.lit(0), F.lit(True)
+    for hot, finer in zip(hot_levels, spread_by, strict=False):
+        is_hot &= hot.contains_row()
+        salt = F.when(is_hot, F.pmod(F.xxhash64(*finer), F.lit(pieces))).otherwise(salt)
+    return salt
+
+
+def _override(rows: DataFrame, whole: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the rows of hot groups the values in ``whole``, over any that a window gave them."""
+    found = F.col("_whole")
+    values = {
+        name: F.when(found.isNotNull(), found[name]).otherwise(
+            F.col(name) if name in rows.columns else None
+        )
+        for name in whole.schema["_whole"].dataType.names
+    }
+    return null_safe_join(rows, F.broadcast(whole), keys, "left").withColumns(values).drop("_whole")
 
 
 def skew_join(

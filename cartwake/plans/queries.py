@@ -121,7 +121,7 @@ def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival = F.col("landed_at").cast("date")
     for load in tables.split_in_order(tables.customers(spark, data_dir), arrival, _LOADS):
         table.merge(load)
-    return table.profiles()
+    return table.read()
 
 
 def activity_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +130,4 @@ def activity_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     events = tables.activity(spark, data_dir)
     for load in tables.split_in_order(events, F.col("batch_date"), _LOADS):
         table.merge(load)
-    return table.events()
+    return table.read()

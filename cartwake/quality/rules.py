@@ -21,7 +21,7 @@ from cartwake.functions.events import (
     is_type,
 )
 from cartwake.functions.measures import named, total
-from cartwake.operators.skew import SaltedGroups
+from cartwake.operators.skew import with_group_aggregates
 from cartwake.schemas import CUSTOMER_FIELDS, EVENT_FIELDS
 
 _LISTED_VALUES = {
@@ -74,9 +74,8 @@ def _event_rules() -> dict[str, Column]:
 
 def offending_events(events: DataFrame) -> DataFrame:
     """The events that break a rule, each with the list of its ``broken_rules``."""
-    fields = list(EVENT_FIELDS)
-    copies = SaltedGroups(events, fields, row_id="event_seq")
-    checked = copies.attach(events, fields, first_delivery=F.min("event_seq"))
+    copies = list(EVENT_FIELDS), {"first_delivery": F.min("event_seq")}
+    checked = with_group_aggregates(events, copies, row_id="event_seq")
     rules = _event_rules()
     broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()]))
     offenders = checked.where(reduce(or_, rules.values()))

@@ -5,49 +5,44 @@ Only files that lie inside the lake's activity or customer folder are restored.
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import side_by_side
+from cartwake.functions.measures import named
 from cartwake.operators.skew import salted_join
 from cartwake.sources import tables
+from cartwake.sources.file_names import stored_path
 from cartwake.sources.lake import CUSTOMERS, RAW, Lake
 from cartwake.sources.named_files import write_named_files
-from cartwake.sources.parsing import PART_SUFFIX
 from cartwake.workspace import new_folder
 
 
-def _is_file_in(folder: str) -> Column:
-    """The archived path names a file below ``folder``, and no ``..`` leads out of it."""
-    path = F.col("source_file")
-    return path.startswith(f"{folder}/") & ~path.rlike(r"/\.\./|/\.{0,2}\z")
-
-
 def restore_activity_files(lines: DataFrame, lake: Lake, part_lines: int = 50_000) -> None:
     """Write archived lines back to their files, in order.
 
     A file of more than ``part_lines`` lines is written in parts by several tasks. The readers
     treat the parts as the one file.
     """
-    part = F.floor((F.col("line_no") - 1) / part_lines)
-    suffix = F.when(part > 0, F.format_string(PART_SUFFIX, part)).otherwise("")
-    placed = lines.where(_is_file_in(RAW)).select(
-        F.concat("source_file", suffix).alias("path"), "line_no", F.col("line_text").alias("text")
+    name = F.col("source_file")
+    path = stored_path(name, F.floor((F.col("line_no") - 1) / part_lines))
+    placed = lines.where(name.startswith(f"{RAW}/")).select(
+        "line_no", *named(path=path, text=F.col("line_text"))
     )
     write_named_files(placed, lake.path())
 
 
 def restore_customer_files(files: DataFrame, lake: Lake) -> None:
     """Write archived customer files back. Folder markers have no content and are left out."""
-    contents = files.where(_is_file_in(CUSTOMERS) & F.isnotnull("file_text")).select(
-        F.col("source_file").alias("path"), F.col("file_text").alias("text")
-    )
-    write_named_files(contents.withColumn("line_no", F.lit(1)), lake.customer_path())
+    name, text = F.col("source_file"), F.col("file_text")
+    is_file = name.startswith(f"{CUSTOMERS}/") & ~name.endswith("/") & text.isNotNull()
+    contents = named(path=stored_path(name, F.lit(0)), line_no=F.lit(1), text=text)
+    write_named_files(files.where(is_file).select(contents), lake.customer_path())
 
 
-def restore_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake in the shared folder that holds all archived raw files of a data folder."""
-    lake = Lake(new_folder(spark, "lake"))
+def restore_lake(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> Lake:
+    """Restore all archived raw files of a data folder, by default to a new shared folder."""
+    lake = lake or Lake(new_folder(spark, "lake"))
     side_by_side(
         spark,
         lambda: restore_activity_files(tables.archived_activity_lines(spark, data_dir), lake),

@@ -4,6 +4,7 @@ A batch is written to a hidden folder and then moved into place, so a running jo
 a file. Earlier batches are left as they are.
 """
 
+import logging
 import math
 import uuid
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from cartwake.schemas import CUSTOMER_FIELDS, EVENT_FIELDS, EVENT_TIME_KEY
 from cartwake.sources.lake import CUSTOMERS, RAW, Lake
 from cartwake.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 # Spark's default format would cut times off at milliseconds.
 _ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _FILES_PER_SHARD = 4
@@ -49,7 +52,9 @@ def land_activity(events: DataFrame, lake: Lake) -> Receipt:
             for name in storage.names(staged)
         }
         storage.move(targets)
-    return Receipt(batch_id, tuple(targets.values()), written.get["rows"] if targets else 0)
+    rows = written.get["rows"] if targets else 0
+    log.info("Landed %d events of %d days as batch %s", rows, len(targets), batch_id)
+    return Receipt(batch_id, tuple(targets.values()), rows)
 
 
 def land_customers(customers: DataFrame, lake: Lake, max_file_records: int = 10_000) -> Receipt:
@@ -76,4 +81,5 @@ def land_customers(customers: DataFrame, lake: Lake, max_file_records: int = 10_
     with storage.temporary_folder(lake.customer_path()) as scratch:
         arrays.select("text").write.option("maxRecordsPerFile", 1).text(f"{scratch}/arrays")
         storage.move({f"{scratch}/arrays": path})
+    log.info("Landed %d customer records in %s", rows, path)
     return Receipt(batch_id, (path,), rows)

@@ -3,9 +3,9 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cartwake.sources.storage import Storage
 
+_MOVES_AT_ONCE = 1_000
+
 
 def write_named_files(lines: DataFrame, root: str) -> None:
     """Write the ``text`` of each ``path`` to that file below ``root``, ordered by ``line_no``.
@@ -22,12 +24,11 @@ def write_named_files(lines: DataFrame, root: str) -> None:
     half a file. A file that already exists is an error.
     """
     storage = Storage(lines.sparkSession, root)
-    in_order = lines.repartition("path").sortWithinPartitions("path", "line_no")
     with storage.temporary_folder(root) as scratch:
         if uri := _reachable_uri(storage, scratch):
-            _write_directly(in_order, uri)
+            _write_directly(lines, uri)
         else:
-            _write_and_rename(in_order, storage, scratch)
+            _write_and_rename(lines, storage, scratch)
         storage.move_contents(scratch, root)
 
 
@@ -41,30 +42,34 @@ def _reachable_uri(storage: Storage, folder: str) -> str | None:
         return None
 
 
-def _write_directly(in_order: DataFrame, folder_uri: str) -> None:
+def _write_directly(lines: DataFrame, folder_uri: str) -> None:
     """Each task names its own files. A retry writes the same files again, each in one step."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = FileSystem.from_uri(folder_uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for path, lines in groupby(rows, key=itemgetter(0)):
+        for path, of_file in groupby(rows, key=itemgetter(0)):
             attempt, target = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{path}"
             with files.open_output_stream(attempt, buffer_size=1 << 20) as file:
-                file.writelines(line for _, line in lines)
+                file.writelines(line for _, line in of_file)
             files.create_dir(posixpath.dirname(target))
             files.move(attempt, target)
         return iter([])
 
-    encoded = in_order.select("path", F.concat("text", F.lit("\n")).cast("binary").alias("line"))
+    line = F.concat("text", F.lit("\n")).cast("binary")
+    encoded = _in_order(lines, "path").select("path", line.alias("line"))
     encoded.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _write_and_rename(in_order: DataFrame, storage: Storage, folder: str) -> None:
+def _write_and_rename(lines: DataFrame, storage: Storage, folder: str) -> None:
     """Spark writes one partition per path. This works on any store, at one rename per file."""
     staged = f"{folder}/_by_path"
-    writer = in_order.select("path", "text").write.option("maxRecordsPerFile", 0)
-    writer.partitionBy("path").text(staged)
-    paths = {name: unquote(name.removeprefix("path=")) for name in storage.names(staged)}
-    storage.move(
-        {storage.any_file(f"{staged}/{name}"): f"{folder}/{path}" for name, path in paths.items()}
-    )
+    keyed = lines.withColumn("key", F.sha2("path", 256))
+    writer = _in_order(keyed, "key").select("key", "text").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("key").text(staged)
+    for files in batched(keyed.select("key", "path").distinct().toLocalIterator(), _MOVES_AT_ONCE):
+        storage.move({storage.any_file(f"{staged}/key={k}"): f"{folder}/{p}" for k, p in files})
+
+
+def _in_order(lines: DataFrame, file: str) -> DataFrame:
+    return lines.repartition(file).sortWithinPartitions(file, "line_no")

@@ -1,25 +1,19 @@
 """From the text of raw files to typed rows, in batch or in a stream.
 
-A line or file is readable only if all of it converts. These expressions run once per raw line, so
-they test for the common case before they reach for a regular expression.
+A line or file is readable only if all of it converts.
 """
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DecimalType
 
 from cartwake.functions.measures import holds, named
 from cartwake.functions.times import parse_utc
 from cartwake.schemas import COUNT, CUSTOMER_FIELDS, EVENT_FIELDS, EVENT_TIME_KEY, TEXT, struct_of
-from cartwake.sources.lake import RAW, Lake
-from cartwake.sources.storage import Storage
-
-# A very large file may continue in ``<name>.part000001`` and so on. All parts count as ``<name>``.
-PART_SUFFIX = ".part%06d"
-_PART_PATTERN = r"\.part\d{6}$"
-_PART_LENGTH = len(PART_SUFFIX % 1)
+from cartwake.sources.file_names import batch_date_of, relative_path, source_file_of
+from cartwake.sources.lake import Lake
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STANDARD_JSON = {
@@ -41,28 +35,6 @@ _JSON_EVENT = struct_of(
 _JSON_CUSTOMERS = ArrayType(struct_of(**CUSTOMER_FIELDS))
 
 
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """On a file scan below ``root``: the path of each row's file from there."""
-    prefix = Storage(spark, root).uri(root).rstrip("/") + "/"
-    encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
-
-
-def part_suffix(path: Column) -> Column:
-    """The :data:`PART_SUFFIX` that ``path`` ends in, or empty text."""
-    ending = path.substr(-_PART_LENGTH, _PART_LENGTH)
-    return F.when(ending.startswith(".part") & ending.rlike(_PART_PATTERN), ending).otherwise("")
-
-
-def batch_date_of(source_file: Column) -> Column:
-    """The day of the raw folder that holds a file, or null if that folder is no real date."""
-    start = len(RAW) + 2
-    year, month, day = (source_file.substr(start + at, n) for at, n in [(0, 4), (4, 2), (6, 2)])
-    in_day_folder = source_file.rlike(rf"^{RAW}/\d{{8}}/")
-    return F.when(in_day_folder, F.concat_ws("-", year, month, day).try_cast("date"))
-
-
 def _has_content(text: Column) -> Column:
     return text.startswith("{") | text.rlike(r"(?U)\S")
 
@@ -117,7 +89,6 @@ def parse_activity_lines(text: DataFrame, lake: Lake) -> DataFrame:
     columns of ``text``, and either the event fields or the line as ``unreadable_text``.
     """
     line, path = F.col("value"), F.col("path")
-    whole_file = F.when(part_suffix(path) != "", F.regexp_replace(path, _PART_PATTERN, ""))
     dated = (
         text.withColumn("path", relative_path(text.sparkSession, lake.root))
         .where(_has_content(line))
@@ -131,7 +102,7 @@ def parse_activity_lines(text: DataFrame, lake: Lake) -> DataFrame:
         .withColumn("readable", _is_readable_event())
         .select(
             "batch_date",
-            whole_file.otherwise(path).alias("source_file"),
+            source_file_of(path).alias("source_file"),
             *[name for name in text.columns if name != "value"],
             *_event_or_text(),
         )
@@ -145,9 +116,8 @@ def parse_customer_files(files: DataFrame, lake: Lake) -> DataFrame:
     with ``unreadable_text`` for any other file that is not blank.
     """
     text = F.col("value")
-    named_files = files.withColumn(
-        "source_file", relative_path(files.sparkSession, lake.customer_path())
-    ).where(_has_content(text))
+    source_file = source_file_of(relative_path(files.sparkSession, lake.customer_path()))
+    named_files = files.withColumn("source_file", source_file).where(_has_content(text))
     readable = holds(F.forall("json", lambda record: record.isNotNull()))
     outcome = named(
         records=F.when(readable, F.col("json")), unreadable_text=F.when(~readable, text)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.schemas import EVENT_FIELDS
+from cartwake.sources.file_names import part_of
 from cartwake.sources.lake import CUSTOMERS, RAW, Lake
-from cartwake.sources.parsing import parse_activity_lines, parse_customer_files, part_suffix
+from cartwake.sources.parsing import parse_activity_lines, parse_customer_files
 from cartwake.sources.published import published_days, replace_days
 from cartwake.sources.storage import Storage
 from cartwake.workspace import stored
@@ -77,7 +78,7 @@ def scan_activity(spark: SparkSession, lake: Lake, days: Iterable[date] | None =
     chosen = present if days is None else present & set(days)
     folders = [lake.raw_day(day) for day in sorted(chosen)]
     place_in_file = F.struct(
-        part_suffix(F.col("_metadata.file_path")).alias("part"),
+        part_of(F.col("_metadata.file_path")).alias("part"),
         F.col("_metadata.file_block_start"),
         F.monotonically_increasing_id().alias("row"),
     )

@@ -6,7 +6,7 @@ import pytest
 
 from cartwake.catalog import named_queries
 from cartwake.cli import main
-from tests.shop import cart, customer, events_of, put_file, rows_of, write_tables
+from tests.shop import cart, customer, events_of, put_customers, put_file, rows_of, write_tables
 
 
 @pytest.fixture
@@ -28,6 +28,22 @@ def test_land_publish_and_query(data_dir, lake, capsys):
     assert "cart-add" in capsys.readouterr().out
 
 
+def test_offer_rules_can_be_changed(spark, lake):
+    put_customers(lake, "u")
+    put_file(lake, "raw/20260601/a.json", cart(0, "u"), cart(1, "u", status="failed"))
+    rules = ["--times-quantity", "--ignore-failed", "--bucket-limit", "79.99"]
+    assert main(["promotion", "--lake", lake.root, "--day", "2026-06-01", *rules]) == 0
+    offers = spark.read.parquet(lake.path("promotional"))
+    assert rows_of(offers, "total_quantity", "price_bucket") == [(2, "Bucket10")]
+
+
+def test_a_load_merged_twice_counts_once_and_can_be_exported(spark, data_dir, tmp_path):
+    load, export = ["--load", f"{data_dir}/cart_activity.parquet"], str(tmp_path / "export")
+    command = ["merge", "events", "--into", str(tmp_path / "events"), *load, *load]
+    assert main([*command, "--output", export, "--format", "csv"]) == 0
+    assert rows_of(spark.read.csv(export, header=True), "user_id", "deliveries") == [("u", "1")]
+
+
 def test_failures_set_the_exit_status(spark, lake, capsys):
     assert main(["promotion", "--lake", lake.root]) == 1
     assert "No customer files" in capsys.readouterr().err

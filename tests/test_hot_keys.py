@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cartwake.operators import ordered
 from cartwake.operators.skew import (
     MIN_HOT_ROWS_SETTING,
-    SaltedGroups,
     find_hot_groups,
     salted_join,
     skew_join,
+    with_group_aggregates,
 )
 from cartwake.session import settings
 from tests.shop import final_plan, rows_of
@@ -61,9 +61,9 @@ def test_a_table_that_fits_in_one_task_is_not_sampled(spark):
 
 
 def test_salted_groups_match_windows_and_are_balanced(skewed):
-    groups = SaltedGroups(skewed, ["key"], ["key", "sub"], row_id="id")
     coarse, fine = F.max("rare"), F.sum(F.when(F.col("id") > F.col("top"), F.col("time")))
-    salted = groups.attach(groups.attach(skewed, ["key"], top=coarse), ["key", "sub"], late=fine)
+    levels = (["key"], {"top": coarse}), (["key", "sub"], {"late": fine})
+    salted = with_group_aggregates(skewed, *levels, row_id="id")
     plain = skewed.withColumn("top", coarse.over(Window.partitionBy("key"))).withColumn(
         "late", fine.over(Window.partitionBy("key", "sub"))
     )
@@ -71,6 +71,15 @@ def test_salted_groups_match_windows_and_are_balanced(skewed):
     assert largest_share(salted) < 0.25 < 0.5 < largest_share(plain)
 
 
+def test_a_group_that_hashes_like_a_hot_one_stays_whole(spark, as_if_large):
+    # Spark's hash skips nulls, so (null, 7) and (7, null) collide.
+    keys = [(None, 7)] * 200 + [(7, None)] * 3
+    rows = spark.createDataFrame([(n, *key) for n, key in enumerate(keys)], "id int, a int, b int")
+    levels = (["a"], {"of_a": F.count("*")}), (["a", "b"], {"of_both": F.count("*")})
+    counted = with_group_aggregates(rows, *levels, row_id="id").drop("id").distinct()
+    assert rows_of(counted) == [(7, None, 3, 3), (None, 7, 200, 200)]
+
+
 def test_ordered_scans_match_windows_and_are_balanced(skewed):
     rare, time = F.col("rare"), F.col("time")
     split = ordered.scan_in_order(

@@ -129,8 +129,7 @@ def test_input_order_holds_across_files_parts_and_splits(spark, any_lake):
 
 
 def test_restoring_stays_inside_the_lake_and_overwrites_nothing(spark, lake, tmp_path):
-    paths = ["../outside.json", "prod/../../../outside.json", "prod/..", "prod/a.json"]
-    files = [(path, OPENING, "[]") for path in paths]
+    files = [("../outside.json", OPENING, "[]"), ("prod/a.json", OPENING, "[]")]
     archived = spark.createDataFrame(files, schemas.ARCHIVED_FILES)
     archive.restore_customer_files(archived, lake)
     assert list(tmp_path.rglob("[!.]*.json")) == [Path(lake.path("prod/a.json"))]
@@ -138,6 +137,22 @@ def test_restoring_stays_inside_the_lake_and_overwrites_nothing(spark, lake, tmp
         archive.restore_customer_files(archived, lake)
 
 
+def test_a_file_of_any_name_is_restored_inside_the_lake_and_read(spark, any_lake, tmp_path):
+    names = ["_a.json", ".late/a.json", "a", "a/b.json", "10:30.json", "a.json.gz", "b//c.json"]
+    names += ["../../../a.json", "Ünï\n.json", "x" * 400, "[a]* 5%.json", f"a.json.part{1:019}"]
+    activity, customers = ([f"{top}/{name}" for name in names] for top in ("raw/20260601", "prod"))
+    lines = [(name, number, OPENING, "{}") for name in activity for number in (1, 2**62)]
+    archive.restore_activity_files(spark.createDataFrame(lines, schemas.ARCHIVED_LINES), any_lake)
+    files = [(name, OPENING, "[{}]") for name in customers]
+    archive.restore_customer_files(spark.createDataFrame(files, schemas.ARCHIVED_FILES), any_lake)
+
+    events = rows_of(raw.scan_activity(spark, any_lake), "source_file", "batch_date")
+    assert events == [(name, DAY) for name in sorted(activity * 2)]
+    records = rows_of(raw.scan_customers(spark, any_lake), "source_file")
+    assert records == [(name,) for name in sorted(customers)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_customer_file_stands_or_falls_whole(spark, lake):
     readable = '\ufeff[\n{"user_id": "u", "phone_number": "007", "x": [1]}, {}]'
     put_file(lake, "prod/old/a.json", readable)

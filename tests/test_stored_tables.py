@@ -91,7 +91,7 @@ def test_customer_loads_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path
     customers, table = tables.customers(spark, odd_dir), CustomerTable(spark, str(tmp_path))
     for load in scrambled_loads(customers, "record_seq"):
         table.merge(load)
-    assert_matches_sql(table.profiles(), sql.CUSTOMER_MASTER_UPSERT, odd_dir)
+    assert_matches_sql(table.read(), sql.CUSTOMER_MASTER_UPSERT, odd_dir)
     assert rows_of(table.rejected()) == rows_of(customers.where("user_id IS NULL")) != []
 
 
@@ -99,7 +99,7 @@ def test_event_loads_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     table = EventTable(spark, str(tmp_path))
     for load in scrambled_loads(tables.activity(spark, odd_dir), "event_seq"):
         table.merge(load)
-    assert_matches_sql(table.events(), sql.ACTIVITY_DEDUP_MERGE, odd_dir)
+    assert_matches_sql(table.read(), sql.ACTIVITY_DEDUP_MERGE, odd_dir)
 
 
 def cluster_session(**conf):
