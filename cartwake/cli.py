@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwake import schemas
 from cartwake.catalog import named_queries
 from cartwake.functions.offers import STANDARD_LIMITS, OfferLimits
+from cartwake.functions.times import ISO_MICROSECONDS
 from cartwake.operators.carts import CartRules, Valuation
 from cartwake.plans import backfill
 from cartwake.plans.daily import BOTH, PROMOTION, TREND, DailyOutput, run_daily_job
@@ -57,7 +58,7 @@ def _print_json(record: object) -> None:
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        rows.write.save(args.output, args.format, header=True)
+        rows.write.save(args.output, args.format, header=True, timestampNTZFormat=ISO_MICROSECONDS)
     else:
         rows.show(args.rows, truncate=40)
 

@@ -5,6 +5,9 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How times are written as text. Spark's default format would cut them off at milliseconds.
+ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # ISO 8601 in UTC. The time, its seconds and their fraction are each optional.
 _ISO_UTC = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]00:?00)?)?)?$"
 

@@ -1,4 +1,4 @@
-"""Reports on abandonment, promotions, sessions, incidents and customers.
+"""Reports on abandonment, products, promotions, sessions, incidents and customers.
 
 Windows here run only over rows that are already aggregated to one per day, hour or label, whose
 number does not grow with traffic. Anything ordered at event level goes through

@@ -7,7 +7,7 @@ table, so a load instead adds one folder with the rows that it adds and the rows
     loads/7-<load id>   an empty marker, written last, that makes them count
 
 A stop at any moment leaves the previous state, and a load that comes again is recognized by its
-id. One job writes to a table at a time. Another that opens it sees the loads made until then.
+id. One job writes to a table at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -48,7 +48,8 @@ class KeyedTable:
     fan_in: int = 16
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows, with those that another job has written in the meantime."""
+        self._catch_up()
         versions = list(self._live_versions())
         changes = self._scan(versions)
         rows = changes.where(F.col("change") > 0)
@@ -125,6 +126,13 @@ class KeyedTable:
         numbered = (marker.split("-", 1) for marker in markers)
         return dict(sorted((int(version), name) for version, name in numbered))
 
+    def _catch_up(self) -> bool:
+        """Forget the listed loads if there is a newer one, and tell whether there was."""
+        next_marker = f"{self.root}/loads/{len(self._loads) + 1}-*"
+        if is_behind := Storage(self.spark, self.root).matches(next_marker):
+            del self._loads
+        return is_behind
+
     def _live_versions(self) -> dict[int, int]:
         """The versions that make up the table, oldest first, and how many loads each holds."""
         live = {}
@@ -166,14 +174,12 @@ class KeyedTable:
         self._commit(f"{_COMPACTS}{len(newest)}", self._net(self._scan(newest)))
 
     def _commit(self, name: str, changes: DataFrame) -> None:
-        version = len(self._loads) + 1
-        storage = Storage(self.spark, self.root)
-        if storage.matches(f"{self.root}/loads/{version}-*"):
-            del self._loads
+        if self._catch_up():
             raise FileExistsError(f"{self.root} has changed since it was read; run the load again")
+        version = len(self._loads) + 1
         if self.partition_by:
             changes = changes.hint("rebalance", *self.partition_by)
         writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self._folder(version))
-        storage.make_marker(f"{self.root}/loads/{version}-{name}")
+        Storage(self.spark, self.root).make_marker(f"{self.root}/loads/{version}-{name}")
         self._loads[version] = name

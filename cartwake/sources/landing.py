@@ -12,14 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from cartwake.functions.times import ISO_MICROSECONDS
 from cartwake.schemas import CUSTOMER_FIELDS, EVENT_FIELDS, EVENT_TIME_KEY
 from cartwake.sources.lake import CUSTOMERS, RAW, Lake
 from cartwake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-# Spark's default format would cut times off at milliseconds.
-_ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _FILES_PER_SHARD = 4
 
 
@@ -41,12 +40,11 @@ def land_activity(events: DataFrame, lake: Lake) -> Receipt:
     lines = (
         events.select(folder_name.alias("day"), *EVENT_FIELDS)
         .withColumnRenamed("event_ts", EVENT_TIME_KEY)
-        .hint("rebalance", "day")
         .observe(written, F.count("*").alias("rows"))
     )
     with storage.temporary_folder(lake.path()) as scratch:
         staged = f"{scratch}/lines"
-        lines.write.partitionBy("day").option("timestampNTZFormat", _ISO_MICROSECONDS).json(staged)
+        lines.write.partitionBy("day").option("timestampNTZFormat", ISO_MICROSECONDS).json(staged)
         targets = {
             f"{staged}/{name}": lake.path(RAW, name.removeprefix("day="), f"cart_data_{batch_id}")
             for name in storage.names(staged)

@@ -12,6 +12,8 @@ from cartwake.sources.storage import Storage
 from cartwake.workspace import local_table
 
 _DAY_PREFIX = "batch_date="
+# Up to so many days, a file per task and day is large enough not to be worth a shuffle.
+_FEW_DAYS = 3
 
 # Standard quoting, with padding and line breaks inside a value left as they are.
 _LOSSLESS_CSV = {
@@ -35,14 +37,15 @@ def published_days(spark: SparkSession, root: str) -> list[date]:
     return sorted(date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names)
 
 
-def write_days(rows: DataFrame, root: str) -> None:
+def write_days(rows: DataFrame, root: str, regroup: bool = True) -> None:
     """Replace the partitions of the days that occur in ``rows``.
 
-    Rebalancing splits a large day over many tasks and keeps a small one from scattering into a
-    file per task.
+    To ``regroup`` costs a shuffle, in which a large day is still split over many tasks. Without it,
+    every task writes a file for each day that it has rows of.
     """
-    writer = rows.hint("rebalance", "batch_date").write.partitionBy("batch_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    rows = rows.hint("rebalance", "batch_date") if regroup else rows
+    writer = rows.write.partitionBy("batch_date").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(root)
 
 
 def replace_days(rows: DataFrame, root: str, days: Iterable[date]) -> None:
@@ -57,7 +60,7 @@ def replace_days(rows: DataFrame, root: str, days: Iterable[date]) -> None:
     storage = Storage(rows.sparkSession, root)
     folders = [day_folder(root, day) for day in days]
     earlier_files = {folder: storage.any_file(folder) for folder in folders}
-    write_days(rows.where(F.col("batch_date").isin(days)), root)
+    write_days(rows.where(F.col("batch_date").isin(days)), root, regroup=len(days) > _FEW_DAYS)
 
     # File names are unique to a write, so a day that still has an earlier file got no rows.
     nothing = local_table(rows.sparkSession, [], rows.drop("batch_date").schema)

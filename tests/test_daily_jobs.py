@@ -107,10 +107,10 @@ def test_views_choose_files_by_day_or_pattern(spark, shop):
 def test_a_stopped_backfill_resumes_with_its_unfinished_days(spark, shop, monkeypatch, dies_in):
     write_days = published.write_days
 
-    def write_or_die(rows, root):
+    def write_or_die(rows, root, **options):
         if root.endswith(dies_in) and DAY in published.published_days(spark, shop.path("ledger")):
             raise Stop
-        write_days(rows, root)
+        write_days(rows, root, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(published, "write_days", write_or_die)

@@ -72,14 +72,14 @@ def test_a_load_counts_once_whether_it_is_cut_short_or_repeated(spark, tmp_path,
     assert rows_of(table.read()) == [(None, 11)]
 
 
-def test_a_writer_that_missed_a_load_overwrites_nothing(spark, tmp_path):
+def test_a_job_that_missed_a_load_overwrites_nothing_and_catches_up(spark, tmp_path):
     one, other = [KeyedTable(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2)]
     one.merge("first", pairs(spark, {"a": 1}), add_up)
     other.merge("second", pairs(spark, {"a": 10}), add_up)
     with pytest.raises(FileExistsError, match="again"):
         one.merge("third", pairs(spark, {"a": 100}), add_up)
     one.merge("third", pairs(spark, {"a": 100}), add_up)
-    assert rows_of(one.read()) == [("a", 111)]
+    assert rows_of(one.read()) == rows_of(other.read()) == [("a", 111)]
 
 
 def scrambled_loads(rows, position):
