@@ -11,6 +11,7 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake import schemas
@@ -223,6 +224,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cartwake").setLevel(logging.INFO)
     try:
         return args.run(get_session(args.master), args) or 0
-    except (MissingCustomersError, UnreadableInputError) as error:
+    except (AnalysisException, MissingCustomersError, UnreadableInputError) as error:
         print(f"cartwake: {error}", file=sys.stderr)
         return 1

@@ -25,6 +25,12 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return or_zero(F.sum(value if where is None else F.when(where, value)))
 
 
+def set_fingerprint(member: str) -> Column:
+    """Aggregate: a 128-bit hash of a set, from one row per distinct ``member``, in any order."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low")]
+    return F.struct(*halves)
+
+
 def named(**columns: Column) -> list[Column]:
     """Each column under its keyword's name, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -113,6 +113,16 @@ def _with_variants(rows: DataFrame, spelling: str, variant: str) -> DataFrame:
     )
 
 
+def _shared_homes(spellings: DataFrame) -> DataFrame:
+    """A ``home`` for each ``place`` with several names, and for places that are a typo apart."""
+    addresses = spellings.groupBy("place", "address").count()
+    homes = _with_variants(addresses.drop("count"), "address", "home")
+    is_shared = (F.min("place") < F.max("place")).alias("is_shared")
+    shared = homes.groupBy("home").agg(is_shared).where("is_shared")
+    crowded = addresses.where(F.col("count") > 1).select("place", F.col("place").alias("home"))
+    return skew_join(homes, shared, ["home"], "left_semi").unionByName(crowded)
+
+
 def _typo_tolerant_keys(customers: DataFrame) -> DataFrame:
     """Keys that two accounts share if name and address are each at most one typo apart."""
     records = materialize(
@@ -121,17 +131,13 @@ def _typo_tolerant_keys(customers: DataFrame) -> DataFrame:
         .where((F.col("name") != "") & (F.length("address") >= _MIN_ADDRESS_LENGTH))
     )
     # One account stands in for all that are spelled alike, and only it is given variants.
+    place = F.xxhash64("address").alias("place")
     spellings = materialize(
-        records.groupBy("name", "address")
-        .agg(F.min("user_id").alias("user_id"))
-        .withColumn("spelling", F.xxhash64("name", "address"))
+        records.groupBy("name", "address", place).agg(F.min("user_id").alias("user_id"))
     )
     # Few addresses are shared, so names are varied only where the address already matches.
-    homes = _with_variants(spellings, "address", "home").select("spelling", "home")
-    is_shared = (F.min("spelling") < F.max("spelling")).alias("is_shared")
-    shared_homes = homes.groupBy("home").agg(is_shared).where("is_shared")
-    neighbors = skew_join(homes, shared_homes, ["home"], "left_semi").join(spellings, "spelling")
-    varied = _with_variants(materialize(neighbors.drop("address")), "name", "called")
+    neighbors = skew_join(spellings.drop("address"), _shared_homes(spellings), ["place"])
+    varied = _with_variants(materialize(neighbors), "name", "called")
     exact = records.withColumns({"home": F.xxhash64("address"), "called": F.xxhash64("name")})
     key = F.struct("home", "called").alias("key")
     return exact.select("user_id", key).union(varied.select("user_id", key))

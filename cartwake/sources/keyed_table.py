@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cartwake.operators.skew import null_safe_join
 from cartwake.sources.storage import Storage
+from cartwake.workspace import local_table
 
 # In place of a load id: this version stands for that many of the live versions before it.
 _COMPACTS = "compacts="
@@ -145,10 +146,11 @@ class KeyedTable:
         return f"{self.root}/version={version}"
 
     def _scan(self, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_CHANGE_COLUMNS]))
+        schema = StructType([*self.schema, *_CHANGE_COLUMNS])
         if not versions:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.root).parquet(*map(self._folder, versions))
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*map(self._folder, versions))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema)

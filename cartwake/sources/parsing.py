@@ -123,7 +123,7 @@ def parse_customer_files(files: DataFrame, lake: Lake) -> DataFrame:
         records=F.when(readable, F.col("json")), unreadable_text=F.when(~readable, text)
     )
     return (
-        _with_json(named_files, F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), _JSON_CUSTOMERS)
+        _with_json(named_files, F.regexp_replace(text, f"^{_BYTE_ORDER_MARK}", ""), _JSON_CUSTOMERS)
         .where(~holds(F.size("json") == 0))
         .select("source_file", *outcome)
         .select("source_file", F.inline_outer("records"), "unreadable_text")

@@ -82,10 +82,12 @@ def read_days(
     """
     present = set(published_days(spark, root))
     chosen = sorted(present if days is None else present & set(days))
+    if not chosen and schema is None:
+        raise FileNotFoundError(f"None of the chosen days is published in {root}")
+    if not chosen:
+        return local_table(spark, [], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    if chosen:
-        reader = reader.option("basePath", root)
-    rows = reader.parquet(*[day_folder(root, day) for day in chosen])
+    rows = reader.option("basePath", root).parquet(*[day_folder(root, day) for day in chosen])
     return rows.select("batch_date", *rows.drop("batch_date").columns)
 
 

@@ -1,5 +1,6 @@
 """The mining jobs against brute force. Names and addresses are made up for the tests."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -70,6 +71,16 @@ def test_a_basket_with_the_whole_catalog_is_not_paired_up(spark):
     ]
 
 
+def test_equal_baskets_are_combined_once_and_all_counted(spark):
+    # One by one, these baskets would give over half a billion sets.
+    copies = spark.range(20_000).selectExpr(
+        "string(id) AS basket", "explode(transform(sequence(10, 39), n -> string(n))) AS product_id"
+    )
+    found = baskets.frequent_itemsets(copies).selectExpr("size(products) AS size", "baskets")
+    counts = rows_of(found.groupBy("size", "baskets").count())
+    assert counts == [(size, 20_000, math.comb(30, size)) for size in (2, 3, 4)]
+
+
 @pytest.mark.parametrize("long_session", [4, 1000])
 def test_frequent_paths_are_exact_when_sessions_are_shortened(spark, long_session):
     rng = random.Random(0)
