@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cartwake.functions.measures import named, total
-from cartwake.operators.skew import find_hot_groups, skew_join, spread_join
+from cartwake.operators.skew import HotGroups, find_hot_groups, skew_join, spread_join
 from cartwake.schemas import TEXT, struct_of
 from cartwake.workspace import checkpoint, local_table, materialize
 
@@ -18,7 +18,8 @@ from cartwake.workspace import checkpoint, local_table, materialize
 WON = "won"
 LOST = "lost"
 
-_STEPS_PER_CHECKPOINT = 10
+# A multiple of the lengths of short cycles, in which scores settle most slowly.
+_STEPS_PER_CHECKPOINT = 12
 
 
 def _checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -95,11 +96,13 @@ def page_rank(
     # A loop without a share keeps a node that nothing points to in the iteration.
     shares = materialize(shares.union(degrees.select("id", "id", F.lit(0.0))))
     start = degrees.select("id", F.lit(1 / (1 - damping)).alias("score"))
-    scores = _power_iteration(shares, start, tolerance)
+    scores = _power_iteration(shares, start, damping, tolerance)
     return degrees.join(scores, "id").select(*ends.columns, "score")
 
 
-def _power_iteration(shares: DataFrame, ranks: DataFrame, tolerance: float) -> DataFrame:
+def _power_iteration(
+    shares: DataFrame, ranks: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
     """Solve ``score = 1 + inflow`` for every node, and scale the scores to a sum of 1.
 
     What dead ends spread over all nodes changes only that scale. A step thus needs no total from
@@ -108,28 +111,38 @@ def _power_iteration(shares: DataFrame, ranks: DataFrame, tolerance: float) -> D
     """
     (hubs,) = find_hot_groups(shares, ["id"])
     score = F.col("score")
-    stepped = named(
-        score=1 + F.sum(score * F.col("share")),
-        before=F.max(F.when(F.col("id") == F.col("target_id"), score)),
-    )
+    # The slowest errors fade by just this factor between checkpoints, so they can be taken out
+    # (power extrapolation; Haveliwala et al., 2003). That is sure to converge below a third.
+    fading = damping**_STEPS_PER_CHECKPOINT
+    extrapolated = (score - fading * F.col("start")) / (1 - fading) if fading < 1 / 3 else score
+    next_start = score
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            # No partition has more ranks than shares, and hashing them saves sorting the shares.
-            ranks = ranks.hint("shuffle_hash")
-            if hubs:
-                sent = spread_join(shares, ranks, ["id"], hubs.pieces_of_row(), "target_id")
-            else:
-                sent = shares.join(ranks, "id")
-            ranks = sent.groupBy("target_id").agg(*stepped).withColumnRenamed("target_id", "id")
-        ranks = materialize(ranks)
-        move = score - F.col("before")
-        measures = [F.count("*"), total(score), total(move), F.max(F.abs(move))]
-        count, mass, gain, largest_move = ranks.agg(*measures).first()
+        ranks = materialize(_pass_on(shares, ranks, hubs))
+        mass, largest_move = ranks.agg(total(score), F.max(F.abs(score - F.col("before")))).first()
         # Dividing by the sum can double the relative error.
-        if not count or largest_move <= tolerance / (2 + tolerance):
+        if not mass or largest_move <= tolerance / (2 + tolerance):
             return ranks.select("id", (score / mass).alias("score"))
-        # The total is the slowest thing to settle, so jump to the scale at which it stands still.
-        ranks = ranks.withColumn("score", 1 + (score - 1) * (count / (count - gain)))
+        ranks, next_start = ranks.withColumn("score", next_start), extrapolated
+
+
+def _pass_on(shares: DataFrame, ranks: DataFrame, hubs: HotGroups) -> DataFrame:
+    """Each node's ``score`` at the next checkpoint, at the step ``before`` and at the ``start``."""
+    score, is_loop = F.col("score"), F.col("id") == F.col("target_id")
+    stepped = named(
+        score=1 + F.sum(score * F.col("share")),
+        before=F.max(F.when(is_loop, score)),
+        start=F.max(F.when(is_loop, F.col("start"))),
+    )
+    ranks = ranks.withColumn("start", score)
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        # No partition has more ranks than shares, and hashing them saves sorting the shares.
+        ranks = ranks.hint("shuffle_hash")
+        if hubs:
+            sent = spread_join(shares, ranks, ["id"], hubs.pieces_of_row(), "target_id")
+        else:
+            sent = shares.join(ranks, "id")
+        ranks = sent.groupBy("target_id").agg(*stepped).withColumnRenamed("target_id", "id")
+    return ranks
 
 
 def chance_to_win(moves: DataFrame, max_direct_states: int = 500) -> DataFrame:
