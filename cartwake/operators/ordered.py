@@ -131,7 +131,7 @@ def _cut_points(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFr
     places = F.sort_array(F.collect_list("place"))
     cuts = (
         rows.where(hot.contains_row())
-        .sample(fraction, seed=0)
+        .sample(fraction=fraction, seed=0)
         .select(F.xxhash64(*hot.keys).alias("_group"), F.struct(*order).alias("place"))
         .limit(2 * stride * max_pieces(rows.sparkSession))
         .groupBy("_group")

@@ -99,7 +99,7 @@ def _largest_groups(
     whole_table = F.lit(0)
     groups_of_row = F.array(*[F.xxhash64(*keys) for keys in levels], whole_table)
     return (
-        rows.sample(fraction, seed=0)
+        rows.sample(fraction=fraction, seed=0)
         .select(F.posexplode(groups_of_row).alias("level", "key_hash"))
         .groupBy("level", "key_hash")
         .agg((F.count("*") / fraction).alias("size"))

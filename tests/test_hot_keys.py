@@ -55,6 +55,10 @@ def test_only_dominant_groups_are_hot(skewed):
     assert not by_row
 
 
+def test_the_same_table_gives_the_same_sample(skewed):
+    assert find_hot_groups(skewed, ["key"], ["sub"]) == find_hot_groups(skewed, ["key"], ["sub"])
+
+
 def test_a_table_that_fits_in_one_task_is_not_sampled(spark):
     fails_if_run = spark.range(10).withColumn("key", F.raise_error("sampled"))
     assert not any(find_hot_groups(fails_if_run, ["key"]))
