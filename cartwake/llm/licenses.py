@@ -52,7 +52,7 @@ class LicenseModel:
         templates: Mapping[str, Sequence[str]] = TEMPLATES,
         max_paragraphs: int = 3_000,
     ) -> "LicenseModel":
-        """Learn the templates against at most ``max_paragraphs`` of ``docs``, which may be empty."""
+        """Learn the templates against at most ``max_paragraphs`` of ``docs``, if it has any."""
         examples = materialize(_examples(docs, templates, max_paragraphs))
         is_held_out = F.pmod("draw", F.lit(4)) == 0
         training = examples.where(~is_held_out).coalesce(1).sortWithinPartitions("draw")
@@ -61,8 +61,9 @@ class LicenseModel:
             family="multinomial", regParam=1e-4, standardization=False, maxIter=30
         )
         fitted = regression.fit(vectorizer.transform(training))
-        weights = zip(vectorizer.vocabulary, fitted.coefficientMatrix.toArray().T.tolist(), strict=True)
-        model = cls(templates, dict(weights), fitted.interceptVector.toArray().tolist())
+        by_feature = fitted.coefficientMatrix.toArray().T.tolist()
+        weights = dict(zip(vectorizer.vocabulary, by_feature, strict=True))
+        model = cls(templates, weights, fitted.interceptVector.toArray().tolist())
         return model._calibrated(examples.where(is_held_out))
 
     def scan(
@@ -79,9 +80,12 @@ class LicenseModel:
         families = constant([UNKNOWN, *self.templates], "array<string>")
         wording = constant(_template_bigrams(self.templates), "map<string, array<array<string>>>")
 
-        def classify(paragraph: Column, number: Column) -> Column:
-            logits = self._logits(_known_grams(_words(paragraph), list(self.weights)))
-            return F.struct(*named(number=number, text=paragraph, logits=logits))
+        def describe(paragraph: Column, number: Column) -> Column:
+            grams = _known_grams(_words(paragraph), list(self.weights))
+            return F.struct(*named(number=number, text=paragraph, grams=grams))
+
+        def classify(paragraph: Column) -> Column:
+            return paragraph.withField("logits", self._logits(paragraph["grams"]))
 
         def notice(paragraph: Column) -> Column:
             logits = paragraph["logits"]
@@ -98,12 +102,25 @@ class LicenseModel:
 
         def summary(notices: Column) -> Column:
             confirmed = F.filter(notices, lambda found: found["confirmed"])["family"]
-            return F.struct(*named(licenses=F.sort_array(F.array_distinct(confirmed)), notices=notices))
+            licenses = F.sort_array(F.array_distinct(confirmed))
+            return F.struct(*named(licenses=licenses, notices=notices))
 
-        classified = F.transform(F.split(text_of(), paragraph_break), classify)
+        described = F.transform(F.split(text_of(), paragraph_break), describe)
+        in_doubt = F.filter(described, lambda one: self._largest_lead(one["grams"]) >= 0)
+        classified = F.transform(in_doubt, classify)
         licensed = F.filter(classified, lambda one: F.array_max(one["logits"]) > one["logits"][0])
         return with_fields(docs, let(F.transform(F.transform(licensed, notice), confirm), summary))
 
+    def _largest_lead(self, grams: Column) -> Column:
+        """A bound on any family's lead over ``unknown``, in one sum instead of one per class."""
+
+        def lead(logits: Sequence[float]) -> float:
+            return max(logits[1:]) - logits[0]
+
+        by_gram = {gram: lead(row) for gram, row in self.weights.items()}
+        leads = constant(by_gram, "map<string, double>")
+        return F.aggregate(grams, F.lit(lead(self.intercepts)), lambda so_far, g: so_far + leads[g])
+
     def _logits(self, grams: Column) -> Column:
         weights = constant(dict(self.weights), "map<string, array<double>>")
         return F.aggregate(
@@ -165,7 +182,7 @@ def _background(
     )
     paragraphs = docs.select(*named(seed=seed, paragraph=chosen))
     sample = bounded_sample(paragraphs, F.col("seed"), max_paragraphs)
-    sample = sample.select(F.xxhash64("seed").alias("seed"), _words(F.col("paragraph")).alias("words"))
+    sample = sample.select(named(seed=F.xxhash64("seed"), words=_words(F.col("paragraph"))))
     wording = [bigrams for family in _template_bigrams(templates).values() for bigrams in family]
     similarity = _similarity(F.col("words"), constant(wording, "array<array<string>>"))
     return materialize(sample).where(similarity < 0.5)
@@ -194,8 +211,16 @@ def _bigrams(words: Column) -> Column:
 
 def _known_grams(words: Column, vocabulary: Sequence[str]) -> Column:
     """The distinct unigrams and bigrams of ``words`` that are in the vocabulary."""
-    grams = let(words, lambda own: F.concat(own, _bigrams(own)))
-    return F.array_distinct(F.filter(grams, lambda gram: gram.isin(*vocabulary)))
+    known_words = {gram.split()[0] for gram in vocabulary}
+
+    def candidates(own: Column) -> Column:
+        def starting_at(word: Column, place: Column) -> Column:
+            both = F.array(word, F.concat_ws(" ", word, F.get(own, place + 1)))
+            return F.when(word.isin(known_words), both).otherwise(F.array())
+
+        return F.array_distinct(F.flatten(F.transform(own, starting_at)))
+
+    return F.filter(let(words, candidates), lambda gram: gram.isin(*vocabulary))
 
 
 def _softmax(logits: Column, own: Column) -> Column:
