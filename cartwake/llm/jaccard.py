@@ -108,7 +108,8 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     links = materialize(_links(matrix, join.min_percent))
     joined = connected_components(links.select("set_id", "center")).toDF("set_id", "component")
     per_set = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    placed = skew_join(rows.where(may_link), per_set.join(joined, "set_id", "left"), ["set_id"], "left")
+    per_set = per_set.join(joined, "set_id", "left")
+    placed = skew_join(rows.where(may_link), per_set, ["set_id"], "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "set_id")))
     firsts = placed.groupBy("component").agg(F.min("own").alias("first"))
 
@@ -208,7 +209,7 @@ def _group_cells(members: list[dict], percent: int) -> tuple:
 
 
 def _links(matrix: DataFrame, percent: int) -> DataFrame:
-    """Per meeting of two groups and linked set: its ``n_links`` there, and its star's ``center``."""
+    """Per meeting of two groups and linked set: its ``n_links`` and its star's ``center``."""
     probes = matrix.select(F.col("group_id").alias("a"), F.explode("probes").alias("shingle"))
     anchors = matrix.select(F.col("group_id").alias("b"), F.explode("anchors").alias("shingle"))
     meetings = probes.join(anchors, "shingle").where("a != b")
@@ -271,7 +272,8 @@ def _stars(queries: _Group, group: _Group, percent: int) -> Iterator[tuple]:
         member_centers = np.where(linked, centers[:, None], unreached).min(axis=0)
         centers, before = np.where(linked, member_centers, unreached).min(axis=1), centers
 
-    for side, counts, center in [(queries, query_links, centers), (group, member_links, member_centers)]:
+    sides = (queries, query_links, centers), (group, member_links, member_centers)
+    for side, counts, center in sides:
         for place in np.flatnonzero(counts):
             yield side.set_ids[place], queries.set_ids[center[place]], int(counts[place])
 

@@ -51,7 +51,8 @@ class LabelModel:
         posterior = sigmoid(3.0 * (fired @ (2 * stands_for - 1)) - 2)
         posterior[~fired.any(axis=1)] = 0.0
         for _ in range(_MAX_STEPS):
-            model = cls._maximize(fired, labeled + unlabeled * [1 - posterior, posterior], stands_for)
+            mass = labeled + unlabeled * [1 - posterior, posterior]
+            model = cls._maximize(fired, mass, stands_for)
             posterior, before = model.posterior(fired), posterior
             if np.allclose(posterior, before, rtol=0, atol=_TOLERANCE):
                 break

@@ -52,7 +52,8 @@ TEMPLATES = {
         "Licensed under the MIT License.",
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files, to deal in the Software without restriction.",
+        " software and associated documentation files, to deal in the Software without"
+        " restriction.",
         "SPDX-License-Identifier: MIT",
     ),
     "MPL": (

@@ -104,7 +104,9 @@ class Blocks:
                 for place, (packing, summarize) in enumerate(steps)
             ]
             batches = [
-                pa.record_batch([c for step, find in ready for c in step(texts, find)], arrow_schema)
+                pa.record_batch(
+                    [column for step, find in ready for column in step(texts, find)], arrow_schema
+                )
                 for texts in chunks(docs["text"].combine_chunks())
             ]
             result = pa.Table.from_batches(batches, arrow_schema)

@@ -1,4 +1,4 @@
-"""SimHash fingerprints of sliding windows, and a search for all that lie within a Hamming radius."""
+"""SimHash fingerprints of sliding windows, and a search for all within a Hamming radius."""
 
 from collections.abc import Iterator, Sequence
 from itertools import groupby
@@ -85,4 +85,4 @@ class HammingIndex:
 
 
 def _blocks(fingerprints: np.ndarray) -> list[np.ndarray]:
-    return [fingerprints.view(np.uint16)[block::_BLOCKS].astype(np.intp) for block in range(_BLOCKS)]
+    return [block.astype(np.intp) for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T]

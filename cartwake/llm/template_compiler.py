@@ -200,7 +200,7 @@ class _Folder:
                 operands = tuple(map(self._expression, operands))
                 if not all(isinstance(operand, Constant) for operand in operands):
                     return Apply(name, operands)
-                return Constant(_call(name, self.functions[name], [each.value for each in operands]))
+                return Constant(_call(name, self.functions[name], [one.value for one in operands]))
             case Choice(test, then, otherwise):
                 if isinstance(test := self._expression(test), Constant):
                     return self._expression(then if test.value else otherwise)

@@ -77,7 +77,7 @@ STANDARD_VOTERS: tuple[Voter, ...] = (
     ),
     Pattern("threat", r"(?i)\b(?:beat|hurt|kill|shoot|stab) you\b|\bkill yourself\b"),
     Pattern("dismissal", r"(?i)\b(?:drop dead|get lost|go to hell|nobody likes you|shut up)\b"),
-    Pattern("masked_word", r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[1!]d[i1]ot|st[*0]pid|m0r[o0]n)"),
+    Pattern("masked_word", r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|1d[i1]ot|st[*0]pid|m0r[o0]n)"),
     Pattern("shouting", r"[A-Z]{3}!{2}"),
     Pattern("citation", r"\bet al\.|\bdoi:|\[\d{1,3}\]", stands_for=CLEAN),
 )
@@ -124,7 +124,8 @@ class Ballot:
         words = Words.alphanumeric(texts)
         found, n_words = self._vocabulary.find(words), np.diff(words.offsets)
         votes = np.zeros(len(texts), np.int64)
-        for (bit, voter), member in zip(self._lexicons.items(), self._vocabulary.members, strict=True):
+        for bit, member in zip(self._lexicons, self._vocabulary.members, strict=True):
+            voter = self._lexicons[bit]
             hits = sum(terms.sums(member[terms.values]) for terms in found)
             votes[(hits >= voter.min_hits) & (hits >= voter.min_share * n_words)] |= 1 << bit
         for bit, voter in self._patterns.items():

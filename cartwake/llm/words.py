@@ -1,4 +1,4 @@
-"""Find and hash the words of a batch of texts. Different words share a 64-bit hash by chance only."""
+"""Find and hash the words of a batch of texts. Two words share a 64-bit hash by chance only."""
 
 import unicodedata
 from dataclasses import dataclass

@@ -23,8 +23,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -89,4 +90,5 @@ def test_the_query_matches_the_library_on_the_sample_corpus(spark, data_root, en
         return doc["doc_id"], len(ids), sha256(packed).hexdigest(), sha256(text).hexdigest()
 
     folder = str(data_root / "sf0.01")
-    assert rows_of(token_digests(spark, folder)) == sorted(map(wanted, read_table(folder, "documents")))
+    docs = read_table(folder, "documents")
+    assert rows_of(token_digests(spark, folder)) == sorted(map(wanted, docs))

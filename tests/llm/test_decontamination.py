@@ -45,7 +45,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 def test_a_quote_of_any_length_is_found_at_any_place(spark, search):
     items = [(length, prose(length, length)) for length in [*range(5, 70), 700]]
     cases = [(item, text, skip) for item, text in items for skip in range(9)]
-    texts = [f"{prose(900, skip)} {text.upper()}, {prose(901, skip % 3)}" for _, text, skip in cases]
+    texts = [f"{prose(900, n)} {text.upper()}, {prose(901, n % 3)}" for _, text, n in cases]
     found = with_benchmark_quotes(docs_of(spark, texts), table(spark, ITEMS, items), search)
     assert column(found, "quotes") == [[(item, 1.0, skip)] for item, _, skip in cases]
 

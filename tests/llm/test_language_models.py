@@ -73,7 +73,7 @@ def test_the_query_learns_outside_its_fold_and_scores_every_row(spark, tmp_path)
     def is_held_out(doc_id):
         return doc_id is not None and crc32(str(doc_id).encode()) % 5 == 1
 
-    rows = [*enumerate([*TRAINING, *ODD_TEXTS] * 2), (3, "same id"), (3, "same id"), (None, "no id")]
+    rows = [*enumerate([*TRAINING, *ODD_TEXTS] * 2), *[(3, "same id")] * 2, (None, "no id")]
     training = [text for doc_id, text in rows if not is_held_out(doc_id)]
     counts = Counter(token for text in training for token in tokens(text))
     mass = counts.total() + 0.5 * (len(counts) + 1)

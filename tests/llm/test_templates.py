@@ -37,13 +37,14 @@ def test_constants_and_dead_branches_are_folded_away():
 
 
 def test_generation_blocks_are_marked_in_code_points():
-    output = Template(in_loop("😀{% generation %}{{ m.content }}{% endgeneration %}")).render(MESSAGES)
+    template = Template(in_loop("😀{% generation %}{{ m.content }}{% endgeneration %}"))
+    output = template.render(MESSAGES)
     assert [output.text[start:end] for start, end in output.spans] == [" Hi ", "Héllo😀"]
 
 
 def test_parts_add_up_to_the_whole():
     template = Template("{% set s = '-' %}<" + in_loop("{{ loop.index ~ s ~ loop.last }}") + ">")
-    parts = [template.render([message], skipped, 2).text for skipped, message in enumerate(MESSAGES)]
+    parts = [template.render([one], skipped, 2).text for skipped, one in enumerate(MESSAGES)]
     assert "".join(parts) == template.render(MESSAGES).text == "<1-False2-True>"
     assert template.render([]).text == "<>"
 

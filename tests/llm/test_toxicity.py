@@ -47,7 +47,8 @@ def test_the_label_model_recovers_accuracies_and_a_copycat_without_labels():
 def test_without_labels_it_finds_texts_on_which_no_voter_fires(spark):
     texts = [prose(seed) for seed in range(300)]
     known = ["idiot", "moron", "stupid", "pathetic"]
-    texts += [sprinkled(sprinkled(prose(n), known, n), INVENTED_INSULTS, n) for n in range(300, 340)]
+    for seed in range(300, 340):
+        texts.append(sprinkled(sprinkled(prose(seed), known, seed), INVENTED_INSULTS, seed))
     model = train_toxicity_model(docs_of(spark, texts))
     unseen = docs_of(spark, [prose(900), sprinkled(prose(901), INVENTED_INSULTS, 0, count=12)])
     assert column(model.score(docs_of(spark, texts)), "predicted") == [0] * 300 + [1] * 40

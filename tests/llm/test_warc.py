@@ -13,15 +13,14 @@ from cartwake.llm.queries import archived_pages
 from cartwake.llm.warc_format import WarcError, decode_records, encode_record
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, table, write_corpus
-from tests.shop import rows_of
 
 PAGES = "page_id long, url string, html string"
 LARGE, SMALL = "é" * 500, "x" * 999
 LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 0\r\n\r\n" * 30
 FOREIGN = (
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: http://a.example/\r\nX-Note: one\r\n two\r\n"
-    b"Content-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: http://a.example/\r\n"
+    b"X-Note: one\r\n two\r\nContent-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n"
 )
 
 
@@ -46,7 +45,8 @@ def test_archives_shrink_and_every_payload_is_restored(spark, tmp_path):
 
     old, new = str(tmp_path / "old crawl"), str(tmp_path / "new")
     earlier = [(1, "http://a.example/1", LARGE), (2, "http://a.example/2", LARGE)]
-    later = [(3, "http://a.example/a b", LARGE), (4, None, "z" * (17 << 20)), *[(5, None, SMALL)] * 2]
+    later = [(3, "http://a.example/a b", LARGE), (4, None, "z" * (17 << 20))]
+    later += [(5, None, SMALL)] * 2
     warc.write_archives(warc.deduplicate(records(earlier, 1)), old)
     warc.write_archives(records(later, 2), old, records_per_file=1)
     warc.write_archives(warc.deduplicate(warc.read_archives(spark, old)), new)
@@ -56,7 +56,8 @@ def test_archives_shrink_and_every_payload_is_restored(spark, tmp_path):
     assert [row.refers_to for row in found] == [3, 3, None, None, None, None]
     assert len({row.record_id for row in found}) == 6
     original = found[2].record_id, "http://a.example/a%20b", "2026-06-02T00:00:00Z"
-    assert {(row.original_id, row.original_url, row.original_date) for row in found[:2]} == {original}
+    for revisit in found[:2]:
+        assert (revisit.original_id, revisit.original_url, revisit.original_date) == original
 
 
 def test_each_record_is_a_gzip_member_and_a_revisit_holds_no_payload(spark, tmp_path):
@@ -75,12 +76,14 @@ def test_each_record_is_a_gzip_member_and_a_revisit_holds_no_payload(spark, tmp_
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_reads_archives_of_other_writers(pack):
     (record,) = decode_records(pack(FOREIGN))
-    assert (record["url"], record["page_id"], record["payload"]) == ("http://a.example/", None, b"body")
+    assert (record["url"], record["page_id"]) == ("http://a.example/", None)
+    assert record["payload"] == b"body"
     assert record["payload_digest"] == sha1(b"body").hexdigest()
 
 
 def test_damage_is_reported():
     whole = encode_record(next(decode_records(FOREIGN)))
-    for damaged in [whole[:-6], whole[:10], gzip.compress(whole)[:-9], whole.replace(b"body", b"bOdy")]:
+    cut_off = [whole[:-6], whole[:10], gzip.compress(whole)[:-9]]
+    for damaged in [*cut_off, whole.replace(b"body", b"bOdy")]:
         with pytest.raises(WarcError):
             list(decode_records(damaged))
