@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.times import ISO_MICROSECONDS
+
 
 def holds(condition: Column) -> Column:
     """``condition`` with null read as false."""
@@ -31,6 +33,12 @@ def set_fingerprint(member: str) -> Column:
     return F.struct(*halves)
 
 
+def row_digest(*columns: str) -> Column:
+    """16 bytes that two rows share if they are equal in ``columns``, with nulls equal too."""
+    text = F.to_json(F.struct(*columns), {"timestampNTZFormat": ISO_MICROSECONDS})
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
+
+
 def named(**columns: Column) -> list[Column]:
     """Each column under its keyword's name, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -44,3 +44,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 def parse_utc(text: Column) -> Column:
     """The time that ISO 8601 text in UTC stands for, and null for any other text."""
     return F.when(text.rlike(_ISO_UTC), text.try_cast("timestamp_ntz"))
+
+
+def in_utc(instant: Column) -> Column:
+    """The zoneless UTC time of a timestamp that has a zone."""
+    since_epoch = F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch

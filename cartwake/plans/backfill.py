@@ -1,20 +1,28 @@
 """Publish a range of days in strict mode, with a ledger that lets a stopped run resume."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.plans.daily import PUBLISHED, DayReport, publish_days, report_table
+from cartwake.errors import JOB_ERRORS
+from cartwake.plans.daily import (
+    BOTH,
+    PUBLISHED,
+    DailyOutput,
+    DayReport,
+    PublishError,
+    publish_days,
+    report_table,
+)
 from cartwake.schemas import DAY_REPORTS
 from cartwake.sources.lake import Lake
 from cartwake.sources.published import read_days, write_days
-from cartwake.sources.raw import load_customers, raw_days
+from cartwake.sources.raw import ingest_customers, raw_days
 from cartwake.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -43,10 +51,11 @@ def run_backfill(
     last: date = date.max,
     days_per_wave: int = 7,
     retries: int = 1,
+    outputs: Sequence[DailyOutput] = BOTH,
 ) -> list[date]:
-    """Publish both daily outputs for the pending days, and return the days that failed.
+    """Publish ``outputs`` for the pending days, and return the days that failed.
 
-    Days run in waves, each one set of Spark jobs. A day enters the ledger only after both of its
+    Days run in waves, each one set of Spark jobs. A day enters the ledger only after all of its
     outputs are stored, so a stop loses one wave at most, which the next run repeats. Failed days
     hold up no others and are tried again at the end.
     """
@@ -54,11 +63,12 @@ def run_backfill(
     if not days:
         return []
     with scratch_folder(spark) as work_folder:
-        customers = load_customers(spark, lake, work_folder=work_folder)
+        master = ingest_customers(spark, lake, work_folder=work_folder)
+        publish = partial(publish_days, spark, lake, outputs=outputs, strict=True, customers=master)
         for _ in range(1 + retries):
             failed = []
             for wave in batched(days, days_per_wave):
-                reports = _publish_wave(spark, lake, wave, customers)
+                reports = _publish_wave(publish, wave)
                 write_days(report_table(spark, reports), lake.path(_LEDGER_FOLDER))
                 failed += [report.day for report in reports if report.failed]
             days = failed
@@ -66,13 +76,13 @@ def run_backfill(
 
 
 def _publish_wave(
-    spark: SparkSession, lake: Lake, days: Sequence[date], customers: DataFrame
+    publish: Callable[[Sequence[date]], list[DayReport]], days: Sequence[date]
 ) -> list[DayReport]:
     """Publish days together; if a Spark job fails, one by one, to find the day at fault."""
     try:
-        return publish_days(spark, lake, days, strict=True, customers=customers)
-    except (Py4JJavaError, PySparkException):
+        return publish(days)
+    except (PublishError, *JOB_ERRORS) as error:
         log.exception("Publishing %s failed", ", ".join(map(str, days)))
-    if len(days) == 1:
-        return [DayReport(days[0])]
-    return [report for day in days for report in _publish_wave(spark, lake, [day], customers)]
+        if len(days) == 1:
+            return error.reports if isinstance(error, PublishError) else [DayReport(days[0])]
+    return [report for day in days for report in _publish_wave(publish, [day])]

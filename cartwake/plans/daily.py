@@ -1,12 +1,14 @@
 """The daily jobs: from a lake's raw JSON files to its published Parquet.
 
 However many days are asked for, their files are parsed once and each output is one Spark job.
-Running a day again replaces that day's output and nothing else.
+Running a day again replaces that day's output and nothing else. All outputs are written aside
+first and then swapped in together, so a failure leaves all earlier ones as they were.
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import astuple, dataclass, field
+from dataclasses import astuple, dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -16,19 +18,22 @@ from pyspark.sql.types import StructType
 
 from cartwake import schemas
 from cartwake.concurrency import side_by_side
+from cartwake.errors import JOB_ERRORS
 from cartwake.functions.times import today_utc
 from cartwake.operators.carts import CART_FIELDS
 from cartwake.plans.outputs import enriched_activity, promo_segments
-from cartwake.sources.lake import ANALYTICS, PROMOTIONAL, Lake
-from cartwake.sources.published import day_folder, read_days, replace_days
+from cartwake.sources.lake import ANALYTICS, PROMOTIONAL, SUPERSEDED, Lake
+from cartwake.sources.published import day_folder, read_days, stage_days, swap_in
 from cartwake.sources.raw import (
-    ACTIVITY_QUARANTINE,
+    CustomerCounts,
+    CustomerLoad,
     LineCounts,
     UnreadableInputError,
+    ingest_customers,
     load_activity,
-    load_customers,
 )
-from cartwake.workspace import local_table, scratch_folder
+from cartwake.sources.storage import Storage
+from cartwake.workspace import local_table, scratch_folder, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -53,19 +58,6 @@ class DailyOutput:
     schema: StructType
     event_fields: tuple[str, ...]
 
-    def publish(
-        self, lake: Lake, days: Sequence[date], events: DataFrame, customers: DataFrame
-    ) -> dict[date, Partition]:
-        """Replace the table's ``days``, and count the rows that are then stored for each."""
-        if not days:
-            return {}
-        root = lake.path(self.folder)
-        replace_days(self.build(events, customers), root, days)
-        stored = self.read(events.sparkSession, lake, days).groupBy("batch_date").count()
-        rows = dict(stored.collect())
-        log.info("Published %d rows of %d days to %s", sum(rows.values()), len(days), root)
-        return {day: Partition(day_folder(root, day), rows.get(day, 0)) for day in days}
-
     def read(
         self, spark: SparkSession, lake: Lake, days: Iterable[date] | None = None
     ) -> DataFrame:
@@ -84,6 +76,7 @@ class DayReport:
 
     day: date
     lines: LineCounts = LineCounts()
+    customers: CustomerCounts = CustomerCounts()
     published: dict[str, Partition] = field(default_factory=dict)
 
     @property
@@ -92,6 +85,14 @@ class DayReport:
         return not self.published
 
 
+class PublishError(RuntimeError):
+    """Building or storing an output failed. ``reports`` has what had been read for each day."""
+
+    def __init__(self, reports: list[DayReport]):
+        super().__init__(f"Could not publish {', '.join(str(report.day) for report in reports)}")
+        self.reports = reports
+
+
 def report_table(spark: SparkSession, reports: Iterable[DayReport]) -> DataFrame:
     """One row per day with its status and counts. An output that was not published has none."""
 
@@ -109,10 +110,13 @@ def publish_days(
     days: Iterable[date],
     outputs: Sequence[DailyOutput] = BOTH,
     strict: bool = False,
-    customers: DataFrame | None = None,
+    customers: CustomerLoad | None = None,
 ) -> list[DayReport]:
     """Build and publish ``outputs`` for ``days``.
 
+    Without a single readable customer record every output would be empty. A day that has earlier
+    rows then keeps them and is reported as failed.
+
     Args:
         spark: The session.
         lake: Where to read and write. Unreadable input goes to its quarantine.
@@ -120,28 +124,65 @@ def publish_days(
         outputs: What to publish.
         strict: Report a day with an unreadable line as failed and keep its earlier output.
         customers: The customer records, if the caller has already loaded them.
+
+    Raises:
+        PublishError: If an output could not be built or stored. Then none has changed.
     """
     days = sorted(set(days))
     fields = {name for output in outputs for name in output.event_fields}
-    with scratch_folder(spark) as work_folder:
-        read_customers = partial(load_customers, spark, lake, work_folder=work_folder)
-        activity, records = side_by_side(
+    with scratch_folder(spark) as work_folder, temporary_steps(spark):
+        read_customers = partial(ingest_customers, spark, lake, work_folder=work_folder)
+        activity, master = side_by_side(
             spark,
             partial(load_activity, spark, lake, days, work_folder=work_folder, fields=fields),
             read_customers if customers is None else lambda: customers,
         )
-        good_days = [day for day in days if not (strict and day in activity.damaged_days)]
-        events = activity.events.where(F.col("batch_date").isin(good_days))
-        jobs = [partial(output.publish, lake, good_days, events, records) for output in outputs]
-        stored = dict(zip([o.folder for o in outputs], side_by_side(spark, *jobs), strict=True))
-    return [
-        DayReport(
-            day,
-            activity.counts.get(day, LineCounts()),
-            {folder: partitions[day] for folder, partitions in stored.items() if day in partitions},
-        )
+        reports = [DayReport(d, activity.counts.get(d, LineCounts()), master.counts) for d in days]
+        held_back = set(activity.damaged_days if strict else [])
+        if not master.counts.records:
+            held_back |= _days_with_rows(spark, lake, days, outputs)
+        good_days = [day for day in days if day not in held_back]
+        try:
+            stored = _replace_together(lake, good_days, outputs, activity.events, master.records)
+        except JOB_ERRORS as error:
+            raise PublishError(reports) from error
+    return [replace(report, published=stored.get(report.day, {})) for report in reports]
+
+
+def _days_with_rows(
+    spark: SparkSession, lake: Lake, days: Sequence[date], outputs: Sequence[DailyOutput]
+) -> set[date]:
+    tables = [output.read(spark, lake, days).select("batch_date").distinct() for output in outputs]
+    return {row.batch_date for table in tables for row in table.collect()}
+
+
+def _replace_together(
+    lake: Lake,
+    days: Sequence[date],
+    outputs: Sequence[DailyOutput],
+    events: DataFrame,
+    customers: DataFrame,
+) -> dict[date, dict[str, Partition]]:
+    if not days:
+        return {}
+    storage = Storage(events.sparkSession, lake.root)
+    events = events.where(F.col("batch_date").isin(*days))
+    with storage.temporary_folder(lake.path()) as staged:
+
+        def stage(output: DailyOutput) -> dict[date, int]:
+            return stage_days(output.build(events, customers), f"{staged}/{output.folder}", days)
+
+        counts = side_by_side(events.sparkSession, *[partial(stage, one) for one in outputs])
+        partitions = [day_folder(output.folder, day) for output in outputs for day in days]
+        swap_in(storage, partitions, staged, lake.path(), lake.path(SUPERSEDED, uuid.uuid4().hex))
+    log.info("Published %d outputs for %d days in %s", len(outputs), len(days), lake.root)
+    return {
+        day: {
+            output.folder: Partition(day_folder(lake.path(output.folder), day), rows[day])
+            for output, rows in zip(outputs, counts, strict=True)
+        }
         for day in days
-    ]
+    }
 
 
 def run_daily_job(
@@ -154,12 +195,10 @@ def run_daily_job(
     """The entry point for a scheduler: :func:`publish_days`, by default for today in UTC.
 
     Raises:
-        UnreadableInputError: If strict mode failed a day. The other days are published first.
+        UnreadableInputError: If bad input failed a day. The other days are published first.
         MissingCustomersError: If the lake has no customer file.
     """
     reports = publish_days(spark, lake, [today_utc()] if days is None else days, outputs, strict)
     if failed := [str(report.day) for report in reports if report.failed]:
-        raise UnreadableInputError(
-            f"Did not publish {', '.join(failed)}; see {lake.path(ACTIVITY_QUARANTINE)}"
-        )
+        raise UnreadableInputError(f"Did not publish {', '.join(failed)}; see the quarantine")
     return reports

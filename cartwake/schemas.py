@@ -53,6 +53,7 @@ EVENT_FIELDS = {
 
 # The JSON key under which raw files carry ``event_ts``.
 EVENT_TIME_KEY = "timestamp"
+EVENT_KEYS = {name: EVENT_TIME_KEY if name == "event_ts" else name for name in EVENT_FIELDS}
 
 # What the storefront reports about one customer.
 CUSTOMER_FIELDS = {
@@ -127,8 +128,9 @@ REGIONS = ("US", "EU", "APAC", "LATAM")
 MAX_QUANTITY = 5
 UNIT_PRICE_RANGE = (10, 500)
 
-# The status code on the receipt of an upload that went through.
+# The status codes on the receipt of an upload.
 UPLOAD_SENT = 200
+UPLOAD_FAILED = 500
 
 
 def activity_columns(*names: str) -> StructType:

@@ -8,6 +8,7 @@ RAW = "raw"
 CUSTOMERS = "prod"
 PROMOTIONAL = "promotional"
 ANALYTICS = "analytics"
+SUPERSEDED = "superseded"
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,9 @@ class Lake:
         analytics/batch_date=YYYY-MM-DD/     enriched events
         quarantine/                          input that could not be read
         ledger/                              the outcome of each backfilled day
+        receipts/                            what each upload sent
+        insights/                            the region, day and error reports
+        superseded/                          outputs that a rerun has replaced
 
     Attributes:
         root: The folder that holds all of the above.
@@ -39,6 +43,7 @@ class Lake:
         """A path below the root of the customer data."""
         return "/".join([(self.customer_root or self.root).rstrip("/"), *parts])
 
-    def raw_day(self, day: date) -> str:
-        """The folder of one processing day's activity files."""
-        return self.path(RAW, day.isoformat().replace("-", ""))
+
+def raw_folder(day: date) -> str:
+    """The folder of one processing day's activity files, from the root of a lake."""
+    return f"{RAW}/{day.isoformat().replace('-', '')}"

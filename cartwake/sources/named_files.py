@@ -3,11 +3,13 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import batched, groupby
+from contextlib import contextmanager
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +25,26 @@ def write_named_files(lines: DataFrame, root: str) -> None:
     The executors write to a hidden folder whose contents are then moved into view, so nobody sees
     half a file. A file that already exists is an error.
     """
+    with staged_files(lines, root):
+        pass
+
+
+@contextmanager
+def staged_files(lines: DataFrame, root: str) -> Iterator[None]:
+    """Like :func:`write_named_files`, but the files appear only once the block has succeeded."""
     storage = Storage(lines.sparkSession, root)
     with storage.temporary_folder(root) as scratch:
         if uri := _reachable_uri(storage, scratch):
             _write_directly(lines, uri)
         else:
             _write_and_rename(lines, storage, scratch)
+        yield
         storage.move_contents(scratch, root)
 
 
 def _reachable_uri(storage: Storage, folder: str) -> str | None:
     """The URI under which Arrow finds ``folder``, if it knows the store and may read it."""
-    uri = quote(storage.uri(folder).replace("s3a://", "s3://", 1), safe="%/:@")
+    uri = quote(storage.uri(folder), safe="%/:@")
     try:
         files, path = FileSystem.from_uri(uri)
         return uri if files.get_file_info(path).type == FileType.Directory else None
@@ -45,13 +55,19 @@ def _reachable_uri(storage: Storage, folder: str) -> str | None:
 def _write_directly(lines: DataFrame, folder_uri: str) -> None:
     """Each task names its own files. A retry writes the same files again, each in one step."""
 
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+        """Each file's lines in a batch as one buffer."""
+        runs = pc.run_end_encode(batch["path"])
+        by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        texts = pc.binary_join(by_file, pa.scalar(b"", batch["line"].type))
+        return zip(runs.values.to_pylist(), (text.as_buffer() for text in texts), strict=True)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = FileSystem.from_uri(folder_uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for path, of_file in groupby(rows, key=itemgetter(0)):
+        for path, of_file in groupby(chain.from_iterable(map(stretches, batches)), itemgetter(0)):
             attempt, target = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{path}"
             with files.open_output_stream(attempt, buffer_size=1 << 20) as file:
-                file.writelines(line for _, line in of_file)
+                file.writelines(text for _, text in of_file)
             files.create_dir(posixpath.dirname(target))
             files.move(attempt, target)
         return iter([])

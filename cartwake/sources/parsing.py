@@ -1,19 +1,27 @@
-"""From the text of raw files to typed rows, in batch or in a stream.
+"""From the text of raw files to typed rows.
 
 A line or file is readable only if all of it converts.
 """
 
+import secrets
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DecimalType
+from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 from cartwake.functions.measures import holds, named
 from cartwake.functions.times import parse_utc
-from cartwake.schemas import COUNT, CUSTOMER_FIELDS, EVENT_FIELDS, EVENT_TIME_KEY, TEXT, struct_of
-from cartwake.sources.file_names import batch_date_of, relative_path, source_file_of
-from cartwake.sources.lake import Lake
+from cartwake.schemas import (
+    COUNT,
+    CUSTOMER_FIELDS,
+    EVENT_FIELDS,
+    EVENT_KEYS,
+    MOMENT,
+    TEXT,
+    struct_of,
+)
+from cartwake.sources.file_names import batch_date_of
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STANDARD_JSON = {
@@ -21,21 +29,18 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+# No input can know this word, and so none can imitate the envelope in which it is parsed.
+_SEAL = f"s{secrets.token_hex(8)}"
 
-# Counts are read as decimals, because some JSON writers put 2.0 for 2.
-_COUNT_FIELDS = [name for name, kind in EVENT_FIELDS.items() if kind == COUNT]
-_JSON_EVENT = struct_of(
-    **{EVENT_TIME_KEY: TEXT},
-    **{
-        name: DecimalType(38, 18) if name in _COUNT_FIELDS else kind
-        for name, kind in EVENT_FIELDS.items()
-        if name != "event_ts"
-    },
-)
+# Everything is read as text first. Spark's own conversion would take "12,50" for 1250.
+_JSON_EVENT = struct_of(**dict.fromkeys(EVENT_KEYS.values(), TEXT))
 _JSON_CUSTOMERS = ArrayType(struct_of(**CUSTOMER_FIELDS))
+_CONVERTED = {name: kind for name, kind in EVENT_FIELDS.items() if kind != TEXT}
 
 
-def _has_content(text: Column) -> Column:
+def has_content(text: Column) -> Column:
+    """Whether ``text`` holds more than white space."""
     return text.startswith("{") | text.rlike(r"(?U)\S")
 
 
@@ -44,87 +49,100 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _with_json(rows: DataFrame, text: Column, kind: DataType) -> DataFrame:
+def with_json(rows: DataFrame, text: Column, kind: DataType) -> DataFrame:
     """Add ``json``: ``text`` as a ``kind``, or null unless all of it is exactly one such value.
 
-    ``from_json`` alone ignores whatever follows the first value and keeps the parts that it could
-    convert. Parsed inside an envelope, trailing text breaks the envelope and a failed conversion
-    sets its error field.
+    ``kind`` is a map of texts or a struct with ``user_id``, or an array of either. ``from_json``
+    alone ignores whatever follows the first value and keeps the parts that it could convert. So the
+    text is parsed as the first of two values in an array, of which the second must come out whole.
     """
+    is_array, seal = isinstance(kind, ArrayType), f'{{"user_id":"{_SEAL}"}}'
+    if is_array:
+        text, seal = F.regexp_replace(text, f"^{_BYTE_ORDER_MARK}", ""), f"[{seal}]"
     parsed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        struct_of(values=ArrayType(kind), closed=BooleanType(), error=TEXT),
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}")),
+        struct_of(**{_SEAL: ArrayType(kind)}, error=TEXT),
         _STANDARD_JSON,
     )
-    values = F.col("json.values")
-    intact = F.col("json.closed") & F.isnull("json.error") & (F.size(values) == 1)
+    values = F.col("json")[_SEAL]
+    second = F.get(F.get(values, 1), 0) if is_array else F.get(values, 1)
+    intact = F.isnull("json.error") & (second["user_id"] == _SEAL)
+    if is_array:
+        intact &= F.forall(F.get(values, 0), lambda record: record.isNotNull())
     enveloped = rows.withColumn("json", _evaluated_once(parsed))
     return enveloped.withColumn("json", F.when(intact, values[0]))
 
 
+def _converted(text: Column, kind: DataType) -> Column:
+    if kind == MOMENT:
+        return parse_utc(text)
+    if kind != COUNT:
+        return F.when(text.rlike(_NUMBER), text.try_cast(kind))
+    # Some JSON writers put 2.0 for 2.
+    exact = text.try_cast(DecimalType(38, 18))
+    whole = F.coalesce(text.try_cast(COUNT), F.when(exact % 1 == 0, exact.try_cast(COUNT)))
+    return F.when(text.rlike(_NUMBER), whole)
+
+
+def _text_of(name: str) -> Column:
+    return F.col("json")[EVENT_KEYS[name]]
+
+
+@cache
+def _conversions() -> dict[str, Column]:
+    return {name: _converted(_text_of(name), kind) for name, kind in _CONVERTED.items()}
+
+
 @cache
 def _is_readable_event() -> Column:
-    json = F.col("json")
-    readable = json.isNotNull() & (json[EVENT_TIME_KEY].isNull() | F.isnotnull("event_ts"))
-    for name in _COUNT_FIELDS:
-        readable &= F.col(name).eqNullSafe(json[name])
+    readable = F.col("json").isNotNull()
+    for name in _CONVERTED:
+        readable &= _text_of(name).isNull() | F.isnotnull(name)
     return readable
 
 
 @cache
 def _event_or_text() -> tuple[Column, ...]:
     readable = F.col("readable")
-    converted = ["event_ts", *_COUNT_FIELDS]
     fields = {
-        name: F.when(readable, F.col(name if name in converted else f"json.{name}"))
+        name: F.when(readable, F.col(name) if name in _CONVERTED else _text_of(name))
         for name in EVENT_FIELDS
     }
     return tuple(named(**fields, unreadable_text=F.when(~readable, F.col("value"))))
 
 
-def parse_activity_lines(text: DataFrame, lake: Lake) -> DataFrame:
-    """Parse a text scan of raw activity files.
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """The non-blank lines of ``source_file`` and ``value`` in day folders, with ``batch_date``."""
+    day = _evaluated_once(batch_date_of(F.col("source_file")))
+    dated = lines.where(has_content(F.col("value"))).select(day.alias("batch_date"), "*")
+    return dated.where(F.isnotnull("batch_date"))
+
 
-    Gives one row per non-blank line in a day folder: ``batch_date``, ``source_file``, the other
-    columns of ``text``, and either the event fields or the line as ``unreadable_text``.
+def parse_activity_lines(lines: DataFrame) -> DataFrame:
+    """Parse the lines of raw activity files, each a ``value`` with its ``source_file``.
+
+    Gives one row per non-blank line in a day folder: ``batch_date``, the other columns of
+    ``lines``, and either the event fields or the line as ``unreadable_text``.
     """
-    line, path = F.col("value"), F.col("path")
-    dated = (
-        text.withColumn("path", relative_path(text.sparkSession, lake.root))
-        .where(_has_content(line))
-        .withColumn("batch_date", _evaluated_once(batch_date_of(path)))
-        .where(F.isnotnull("batch_date"))
-    )
-    counts = {name: F.col(f"json.{name}").try_cast(COUNT) for name in _COUNT_FIELDS}
     return (
-        _with_json(dated, line, _JSON_EVENT)
-        .withColumns({"event_ts": parse_utc(F.col("json")[EVENT_TIME_KEY]), **counts})
+        with_json(dated_lines(lines), F.col("value"), _JSON_EVENT)
+        .withColumns(_conversions())
         .withColumn("readable", _is_readable_event())
-        .select(
-            "batch_date",
-            source_file_of(path).alias("source_file"),
-            *[name for name in text.columns if name != "value"],
-            *_event_or_text(),
-        )
+        .select("batch_date", *lines.drop("value").columns, *_event_or_text())
     )
 
 
-def parse_customer_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """Parse a whole-file text scan of customer files.
+def parse_customer_files(files: DataFrame) -> DataFrame:
+    """Parse whole customer files, each a ``value`` with its ``source_file``.
 
-    Gives ``source_file`` and the customer fields for each record of a readable file, and one row
-    with ``unreadable_text`` for any other file that is not blank.
+    Gives the other columns of ``files`` with the ``position`` and the customer fields of each
+    record of a readable file, and one row with ``unreadable_text`` for any other that is not blank.
     """
     text = F.col("value")
-    source_file = source_file_of(relative_path(files.sparkSession, lake.customer_path()))
-    named_files = files.withColumn("source_file", source_file).where(_has_content(text))
-    readable = holds(F.forall("json", lambda record: record.isNotNull()))
-    outcome = named(
-        records=F.when(readable, F.col("json")), unreadable_text=F.when(~readable, text)
-    )
+    unreadable = F.when(F.isnull("json"), text).alias("unreadable_text")
     return (
-        _with_json(named_files, F.regexp_replace(text, f"^{_BYTE_ORDER_MARK}", ""), _JSON_CUSTOMERS)
+        with_json(files.where(has_content(text)), text, _JSON_CUSTOMERS)
         .where(~holds(F.size("json") == 0))
-        .select("source_file", *outcome)
-        .select("source_file", F.inline_outer("records"), "unreadable_text")
+        .select("*", unreadable, F.posexplode_outer("json").alias("position", "record"))
+        .select(*files.drop("value").columns, "position", "record.*", "unreadable_text")
     )

@@ -1,9 +1,9 @@
 """Outputs stored by day as Parquet, their SQL views, and the CSV export of cart totals."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,6 +70,42 @@ def replace_days(rows: DataFrame, root: str, days: Iterable[date]) -> None:
             nothing.write.mode("overwrite").parquet(folder)
 
 
+def stage_days(rows: DataFrame, folder: str, days: Sequence[date]) -> dict[date, int]:
+    """Write a partition for each of ``days``, even if empty, to a new folder and count it."""
+    day, written = F.col("batch_date"), Observation()
+    rows = rows.where(day.isin(*days))
+    rows = rows.hint("rebalance", day) if len(days) > _FEW_DAYS else rows
+    tallies = [F.count_if(day == one).alias(str(one)) for one in days]
+    rows.observe(written, *tallies).write.partitionBy("batch_date").parquet(folder)
+
+    filled = published_days(rows.sparkSession, folder)
+    nothing = local_table(rows.sparkSession, [], rows.drop(day).schema)
+    for empty in set(days) - set(filled):
+        nothing.write.parquet(day_folder(folder, empty))
+    return {one: written.get[str(one)] if one in filled else 0 for one in days}
+
+
+def swap_in(storage: Storage, paths: Sequence[str], staged: str, root: str, retired: str) -> None:
+    """Move the folders at ``paths`` from below ``staged`` to below ``root``, all or none.
+
+    What they replace is kept below ``retired``. If a move fails, all earlier ones are undone.
+    """
+
+    def moves(chosen: Iterable[str], source: str, target: str) -> dict[str, str]:
+        return {f"{source}/{path}": f"{target}/{path}" for path in chosen}
+
+    def present(folder: str) -> set[str]:
+        return {path for path in paths if storage.exists(f"{folder}/{path}")}
+
+    try:
+        storage.move(moves(present(root), root, retired))
+        storage.move(moves(paths, staged, root))
+    except BaseException:
+        storage.move(moves(set(paths) - present(staged), root, staged))
+        storage.move(moves(present(retired), retired, root))
+        raise
+
+
 def read_days(
     spark: SparkSession,
     root: str,

@@ -1,30 +1,34 @@
 """Readers of the storefront's raw JSON files.
 
-Every non-blank line or file is either returned whole or set aside in the lake's quarantine. As
-everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are not read.
+Every non-blank line or file is either returned whole or set aside in the lake's quarantine,
+whatever the file is called. Only bookkeeping such as ``_SUCCESS`` and checksums is passed over.
 """
 
+import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.schemas import EVENT_FIELDS
-from cartwake.sources.file_names import part_of
-from cartwake.sources.lake import CUSTOMERS, RAW, Lake
+from cartwake.functions.measures import named
+from cartwake.functions.times import in_utc
+from cartwake.schemas import CUSTOMER_FIELDS, EVENT_FIELDS
+from cartwake.sources.file_names import part_of, source_file_of
+from cartwake.sources.lake import CUSTOMERS, RAW, Lake, raw_folder
 from cartwake.sources.parsing import parse_activity_lines, parse_customer_files
 from cartwake.sources.published import published_days, replace_days
-from cartwake.sources.storage import Storage
+from cartwake.sources.storage import Storage, is_hidden
+from cartwake.sources.text_files import scan_files, scan_folders
 from cartwake.workspace import stored
 
+log = logging.getLogger(__name__)
+
 ACTIVITY_QUARANTINE = "quarantine/activity"
 CUSTOMER_QUARANTINE = "quarantine/customers"
 
-LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-
 
 class UnreadableInputError(ValueError):
     """Strict mode met input that it could not read. The input is in the quarantine."""
@@ -56,6 +60,23 @@ class ActivityLoad:
         return sorted(day for day, counts in self.counts.items() if counts.unreadable_lines)
 
 
+@dataclass(frozen=True)
+class CustomerCounts:
+    """What the customer folder held."""
+
+    files: int = 0
+    unreadable_files: int = 0
+    records: int = 0
+
+
+@dataclass(frozen=True)
+class CustomerLoad:
+    """The records of the readable customer files, with ``record_seq``, and the folder's counts."""
+
+    records: DataFrame
+    counts: CustomerCounts
+
+
 def raw_days(spark: SparkSession, lake: Lake) -> list[date]:
     """The days that have a raw folder."""
     days = []
@@ -76,15 +97,19 @@ def scan_activity(spark: SparkSession, lake: Lake, days: Iterable[date] | None =
     """
     present = set(raw_days(spark, lake))
     chosen = present if days is None else present & set(days)
-    folders = [lake.raw_day(day) for day in sorted(chosen)]
-    place_in_file = F.struct(
-        part_of(F.col("_metadata.file_path")).alias("part"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    text = spark.read.options(**LINE_OPTIONS).text(folders).withColumn("event_seq", place_in_file)
-    lines = parse_activity_lines(text, lake)
-    return lines.withColumn("event_seq", F.struct("source_file", "event_seq.*"))
+    folders = [raw_folder(day) for day in sorted(chosen)]
+    return _parse_in_order(scan_folders(spark, lake.path(), folders, lineSep="\n"))
+
+
+def scan_activity_files(spark: SparkSession, lake: Lake, paths: Sequence[str]) -> DataFrame:
+    """Like :func:`scan_activity`, for the files at some ``paths`` below the lake's root."""
+    return _parse_in_order(scan_files(spark, lake.path(), paths, lineSep="\n"))
+
+
+def _parse_in_order(text: DataFrame) -> DataFrame:
+    order = F.struct("source_file", part_of(F.col("path")).alias("part"), "place.*")
+    lines = text.withColumn("source_file", source_file_of(F.col("path")))
+    return parse_activity_lines(lines.select("source_file", order.alias("event_seq"), "value"))
 
 
 def load_activity(
@@ -131,29 +156,56 @@ def scan_customers(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per record of a readable customer file, and one with ``unreadable_text`` per other.
 
     A JSON array cannot be split, so each file is read by one task and stands or falls as a whole.
+    ``record_seq`` sorts by when the file was written, then by its name and the place in it.
 
     Raises:
         MissingCustomersError: If there is no customer file at all.
     """
+    return _scan_customers(spark, lake, _customer_files(spark, lake))
+
+
+def _customer_files(spark: SparkSession, lake: Lake) -> list[str]:
     folder = lake.customer_path(CUSTOMERS)
-    if Storage(spark, folder).any_file(folder) is None:
-        raise MissingCustomersError(f"No customer files in {folder}")
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return parse_customer_files(files, lake)
+    if paths := [f"{CUSTOMERS}/{name}" for name in Storage(spark, folder).all_files(folder)]:
+        return paths
+    raise MissingCustomersError(f"No customer files in {folder}")
+
+
+def _scan_customers(spark: SparkSession, lake: Lake, paths: list[str]) -> DataFrame:
+    places = [CUSTOMERS, *filter(is_hidden, paths)]
+    files = scan_files(spark, lake.customer_path(), places, wholetext="true")
+    landed_at = in_utc(F.col("changed_at"))
+    described = named(source_file=source_file_of(F.col("path")), landed_at=landed_at)
+    order = F.struct("landed_at", "source_file", "position").alias("record_seq")
+    records = parse_customer_files(files.select(*described, "value"))
+    return records.select(order, "source_file", *CUSTOMER_FIELDS, "unreadable_text")
 
 
-def load_customers(
+def ingest_customers(
     spark: SparkSession, lake: Lake, strict: bool = False, work_folder: str | None = None
-) -> DataFrame:
-    """Parse all customer files once, quarantine the bad ones and return the others' records.
+) -> CustomerLoad:
+    """Parse all customer files once, count them and quarantine the bad ones.
 
-    The arguments are those of :func:`load_activity`.
+    The arguments are those of :func:`load_activity`. A folder without any record is warned of.
     """
-    records = stored(scan_customers(spark, lake), "customers", work_folder)
+    paths, seen = _customer_files(spark, lake), Observation()
     is_unreadable = F.col("unreadable_text").isNotNull()
-    unreadable = records.where(is_unreadable).select("source_file", "unreadable_text")
-    unreadable = stored(unreadable, CUSTOMER_QUARANTINE, lake.customer_path())
-    if strict and not unreadable.isEmpty():
-        quarantine = lake.customer_path(CUSTOMER_QUARANTINE)
+    tallies = named(unreadable_files=F.count_if(is_unreadable), records=F.count_if(~is_unreadable))
+    scanned = _scan_customers(spark, lake, paths).observe(seen, *tallies)
+    records = stored(scanned, "customers", work_folder)
+    counts = CustomerCounts(files=len(paths), **seen.get)
+
+    quarantine = lake.customer_path(CUSTOMER_QUARANTINE)
+    if counts.unreadable_files or Storage(spark, quarantine).exists(quarantine):
+        unreadable = records.where(is_unreadable).select("source_file", "unreadable_text")
+        stored(unreadable, CUSTOMER_QUARANTINE, lake.customer_path())
+    if strict and counts.unreadable_files:
         raise UnreadableInputError(f"Unreadable customer files; see {quarantine}")
-    return records.where(~is_unreadable).drop("unreadable_text")
+    if not counts.records:
+        log.warning("None of the %d customer files holds a readable record", counts.files)
+    return CustomerLoad(records.where(~is_unreadable).drop("unreadable_text"), counts)
+
+
+def load_customers(spark: SparkSession, lake: Lake, strict: bool = False) -> DataFrame:
+    """The file and the fields of each record that :func:`ingest_customers` finds."""
+    return ingest_customers(spark, lake, strict).records.drop("record_seq")

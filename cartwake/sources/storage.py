@@ -4,20 +4,37 @@ They go through Hadoop's file layer, so they work with the same paths and creden
 """
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# Spark's readers skip files and folders whose names start with one of these.
-_HIDDEN_PREFIXES = ("_", ".")
+# Spark's readers skip a name that starts with a dot, or with an underscore unless it looks like a
+# partition. They do enter a folder that is named like a Parquet summary.
+_HIDDEN = re.compile(r"(^|/)(\.|(?!_(common_)?metadata[^/]*/)_[^=/]*(/|\Z))")
+# The names under which Spark, Hadoop and this library keep their own records and unfinished work.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_scratch-[0-9a-f]{32}|\.spark-staging-.*|\..*\.crc"
+    r"|.*\._COPYING_"
+)
 # On an object store a move is a copy, so several run at a time.
 _PARALLEL_MOVES = 8
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers would pass over a file at this path below the folder they read."""
+    return bool(_HIDDEN.search(path))
+
+
+def literal_glob(path: str) -> str:
+    """The pattern that matches just ``path``, since Spark's readers take every path as one."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Storage:
     """The file system that holds ``location``."""
 
@@ -51,13 +68,22 @@ class Storage:
                 return found
         return None
 
+    def all_files(self, folder: str) -> Iterator[str]:
+        """The path from ``folder`` of every file in it, hidden or not, other than bookkeeping."""
+        for name, status in self._entries(folder, _BOOKKEEPING.fullmatch):
+            if status.isFile():
+                yield name
+            else:
+                yield from (f"{name}/{inner}" for inner in self.all_files(f"{folder}/{name}"))
+
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents unless they exist."""
         self._files.mkdirs(self._path(folder))
 
-    def make_marker(self, path: str) -> None:
-        """Create an empty file, and fail if it exists."""
-        self._files.create(self._path(path), False).close()
+    def make_marker(self, path: str, text: str = "") -> None:
+        """Create a small file, and fail if it exists."""
+        with closing(self._files.create(self._path(path), False)) as file:
+            file.write(text.encode())
 
     def move(self, targets: Mapping[str, str]) -> None:
         """Give each file or folder its target path, which must be free."""
@@ -80,11 +106,13 @@ class Storage:
         finally:
             self._files.delete(self._path(folder), True)
 
-    def _entries(self, folder: str) -> Iterator[tuple[str, JavaObject]]:
+    def _entries(
+        self, folder: str, skips: Callable[[str], object] = is_hidden
+    ) -> Iterator[tuple[str, JavaObject]]:
         location = self._path(folder)
         for status in self._files.listStatus(location) if self._files.exists(location) else []:
             name = status.getPath().getName()
-            if not name.startswith(_HIDDEN_PREFIXES):
+            if not skips(name):
                 yield name, status
 
     def _free_targets(self, source: str, target: str) -> Iterator[tuple[str, str]]:

@@ -1,34 +1,80 @@
 """Jobs that follow a lake's raw folder as files land in it."""
 
+import hashlib
+from collections.abc import Callable, Sequence
+from threading import Thread
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.measures import named, total
-from cartwake.plans.daily import publish_days
-from cartwake.schemas import DAY, EVENT_FIELDS, TEXT, struct_of
+from cartwake.plans.daily import BOTH, DailyOutput, run_daily_job
+from cartwake.schemas import EVENT_FIELDS
+from cartwake.sources.file_names import batch_date_of
 from cartwake.sources.lake import RAW, Lake
-from cartwake.sources.parsing import batch_date_of, parse_activity_lines, relative_path
-from cartwake.sources.raw import LINE_OPTIONS
-from cartwake.sources.storage import Storage
+from cartwake.sources.raw import scan_activity_files
+from cartwake.sources.storage import Storage, is_hidden
+from cartwake.sources.text_files import path_below
 from cartwake.streaming.job import start_stream
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_INGESTED = struct_of(
-    store=TEXT, batch_date=DAY, source_file=TEXT, **EVENT_FIELDS, unreadable_text=TEXT
-)
-
-
-def _watch_raw_folder(spark: SparkSession, lake: Lake) -> DataStreamReader:
-    Storage(spark, lake.root).make_folder(lake.path(RAW))
+_LISTING_OPTIONS = {
+    "recursiveFileLookup": "true",
     # By default Spark ignores a file that is a week older than the newest. Late files must count.
-    return spark.readStream.options(**LINE_OPTIONS, maxFileAge="36500d", path=lake.path(RAW))
+    "maxFileAge": "36500d",
+    # A larger backlog is worked off in several micro-batches.
+    "maxFilesPerTrigger": "100000",
+}
+_SECONDS_BETWEEN_SEARCHES = 60
+
+
+def _follow_raw_files(
+    spark: SparkSession,
+    lake: Lake,
+    state: str,
+    receive: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Hand the ``path`` and ``batch_date`` of each new file in a day folder to ``receive``.
+
+    Spark's listing misses hidden names. Each such file is announced in a note that Spark does see.
+    """
+    notes, raw = f"{state}/hidden-files", Storage(spark, lake.root)
+    raw.make_folder(lake.path(RAW))
+
+    def announce_hidden_files() -> None:
+        storage = Storage(spark, notes)
+        with storage.temporary_folder(notes) as drafts:
+            known = set(storage.names(notes))
+            for path in filter(is_hidden, raw.all_files(lake.path(RAW))):
+                if (name := hashlib.sha256(path.encode()).hexdigest()) not in known:
+                    storage.make_marker(f"{drafts}/{name}", f"{RAW}/{path}")
+            storage.move_contents(drafts, notes)
+
+    def keep_announcing() -> None:
+        while not query.awaitTermination(_SECONDS_BETWEEN_SEARCHES):
+            announce_hidden_files()
+
+    announce_hidden_files()
+    files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**_LISTING_OPTIONS)
+    listed = files.load(lake.path(RAW)).select(path_below(spark, lake.root).alias("path"))
+    paths = listed.union(files.load(notes).select(F.col("content").cast("string")))
+    dated = paths.withColumn("batch_date", batch_date_of(F.col("path"))).dropna()
+    query = start_stream(dated.writeStream.foreachBatch(receive), f"{state}/checkpoint", every)
+    if every:
+        Thread(target=keep_announcing, daemon=True).start()
+    return query
 
 
 def start_refresh(
-    spark: SparkSession, lake: Lake, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    lake: Lake,
+    state: str,
+    every: str | None = None,
+    outputs: Sequence[DailyOutput] = BOTH,
 ) -> StreamingQuery:
-    """Republish both daily outputs for each day that gains files, however late they land.
+    """Republish ``outputs`` for each day that gains files, however late they land.
 
     A late checkout withdraws an offer, so such a day is rebuilt from all of its files; other days
     are not touched. The stream itself reads file names only. Replaying a micro-batch after a stop
@@ -36,19 +82,17 @@ def start_refresh(
     """
 
     def republish(new_files: DataFrame, _batch_id: int) -> None:
-        if days := [row.batch_date for row in new_files.dropna().distinct().collect()]:
-            publish_days(spark, lake, days)
+        if days := [row.batch_date for row in new_files.select("batch_date").distinct().collect()]:
+            run_daily_job(spark, lake, outputs, days)
 
-    files = _watch_raw_folder(spark, lake).format("binaryFile").schema(_FILE_LISTING).load()
-    file_days = files.select(batch_date_of(relative_path(spark, lake.root)).alias("batch_date"))
-    return start_stream(file_days.writeStream.foreachBatch(republish), checkpoint, every)
+    return _follow_raw_files(spark, lake, state, republish, every)
 
 
 class RawIngest:
     """Appends each raw line exactly once, either to a typed event table or to a quarantine.
 
-    The two are partitions of one file sink, each by day. A line is parsed once, and both stores
-    advance in the same commit.
+    The two are partitions of one table, each by day. A micro-batch adds one folder to it, which
+    appears in one step, so both stores advance together.
     """
 
     def __init__(self, spark: SparkSession, lake: Lake, root: str):
@@ -58,16 +102,11 @@ class RawIngest:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the raw folder, resuming after the last file that was ingested."""
-        text = _watch_raw_folder(self._spark, self._lake).format("text").load()
-        store = F.when(F.col("unreadable_text").isNull(), "events").otherwise("quarantine")
-        lines = parse_activity_lines(text, self._lake).withColumn("store", store)
-        writer = lines.writeStream.format("parquet").partitionBy("store", "batch_date")
-        writer = writer.option("path", f"{self._root}/lines")
-        return start_stream(writer, f"{self._root}/checkpoint", every)
+        return _follow_raw_files(self._spark, self._lake, self._root, self._append, every)
 
     def events(self) -> DataFrame:
-        """The ingested events with their day and file."""
-        return self._store("events").select("batch_date", "source_file", *EVENT_FIELDS)
+        """The ingested events with their input order, day and file, as the reports take them."""
+        return self._store("events").select("event_seq", "batch_date", "source_file", *EVENT_FIELDS)
 
     def quarantine(self) -> DataFrame:
         """The unreadable lines with their day and file."""
@@ -86,6 +125,21 @@ class RawIngest:
         lines = self.events().unionByName(self.quarantine(), allowMissingColumns=True)
         return lines.groupBy("source_file", "batch_date").agg(*measures)
 
+    def _append(self, new_files: DataFrame, batch_id: int) -> None:
+        storage, target = Storage(self._spark, self._root), f"{self._root}/lines/batch={batch_id}"
+        paths = [row.path for row in new_files.collect()]
+        if paths and not storage.exists(target):
+            with storage.temporary_folder(self._root) as scratch:
+                staged = f"{scratch}/lines"
+                self._lines(paths).write.partitionBy("store", "batch_date").parquet(staged)
+                storage.move({staged: target})
+
+    def _lines(self, paths: Sequence[str]) -> DataFrame:
+        store = F.when(F.col("unreadable_text").isNull(), "events").otherwise("quarantine")
+        return scan_activity_files(self._spark, self._lake, paths).withColumn("store", store)
+
     def _store(self, name: str) -> DataFrame:
-        lines = self._spark.read.schema(_INGESTED).parquet(f"{self._root}/lines")
+        lines, folder = self._lines([]), f"{self._root}/lines"
+        if Storage(self._spark, folder).exists(folder):
+            lines = self._spark.read.schema(lines.schema).parquet(folder)
         return lines.where(F.col("store") == name)

@@ -8,7 +8,8 @@ from cartwake.functions.times import today_utc
 from cartwake.plans import backfill, daily
 from cartwake.plans.daily import PROMOTION, TREND, run_daily_job
 from cartwake.sources import published
-from cartwake.sources.raw import LineCounts, UnreadableInputError
+from cartwake.sources.raw import CustomerCounts, LineCounts, UnreadableInputError
+from cartwake.sources.storage import Storage
 from cartwake.streaming.files import RawIngest, start_refresh
 from tests.shop import (
     DAY,
@@ -105,16 +106,18 @@ def test_views_choose_files_by_day_or_pattern(spark, shop):
 
 @pytest.mark.parametrize("dies_in", ["analytics", "ledger"])
 def test_a_stopped_backfill_resumes_with_its_unfinished_days(spark, shop, monkeypatch, dies_in):
-    write_days = published.write_days
+    def or_die(write):
+        def write_or_die(rows, root, *more):
+            finished = published.published_days(spark, shop.path("ledger"))
+            if root.endswith(dies_in) and DAY in finished:
+                raise Stop
+            return write(rows, root, *more)
 
-    def write_or_die(rows, root, **options):
-        if root.endswith(dies_in) and DAY in published.published_days(spark, shop.path("ledger")):
-            raise Stop
-        write_days(rows, root, **options)
+        return write_or_die
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(published, "write_days", write_or_die)
-        patch.setattr(backfill, "write_days", write_or_die)
+        patch.setattr(daily, "stage_days", or_die(published.stage_days))
+        patch.setattr(backfill, "write_days", or_die(published.write_days))
         backfill.run_backfill(spark, shop, days_per_wave=1)
     finished = files_of(shop, DAY)
     assert backfill.pending_days(spark, shop) == [NEXT_DAY, THIRD_DAY]
@@ -153,7 +156,41 @@ def test_a_day_whose_spark_job_fails_holds_up_no_other(spark, shop):
     assert offers(spark, shop) == [(NEXT_DAY, "b")]
 
 
-def test_a_late_file_refreshes_only_its_day(spark, shop):
+@pytest.mark.parametrize("fails_while", ["writing", "swapping"])
+def test_a_failure_keeps_both_outputs_and_true_counts(spark, shop, monkeypatch, fails_while):
+    run_daily_job(spark, shop, days=[DAY])
+    earlier = files_in(shop.path("promotional")) | files_in(shop.path("analytics"))
+    put_file(shop, "raw/20260601/2.json", checkout(5, "a"), cart(6, "b"))
+    move = Storage._move_one
+
+    def stage_or_fail(rows, folder, days):
+        if fails_while == "writing" and folder.endswith("analytics"):
+            raise OSError("the disk is full")
+        return published.stage_days(rows, folder, days)
+
+    def move_or_fail(storage, source, target):
+        if "_scratch" in source and "analytics" in source:
+            raise OSError("the store is gone")
+        move(storage, source, target)
+
+    monkeypatch.setattr(daily, "stage_days", stage_or_fail)
+    monkeypatch.setattr(Storage, "_move_one", move_or_fail)
+    assert backfill.run_backfill(spark, shop, last=DAY, retries=0) == [DAY]
+    assert files_in(shop.path("promotional")) | files_in(shop.path("analytics")) == earlier
+    assert rows_of(backfill.read_ledger(spark, shop)) == [(DAY, "failed", 2, 4, 0, None, None)]
+
+
+def test_without_a_readable_customer_a_published_day_is_kept(spark, shop, caplog):
+    run_daily_job(spark, shop, [PROMOTION], [DAY])
+    put_file(shop, "prod/a.json", '[{"user_')
+    (report,) = daily.publish_days(spark, shop, [DAY], [PROMOTION])
+    assert report.failed and report.customers == CustomerCounts(files=1, unreadable_files=1)
+    assert "readable record" in caplog.text
+    assert offers(spark, shop) == [(DAY, "a")]
+
+
+@pytest.mark.parametrize("name", ["retry/2.json", "_retry/2.json"])
+def test_a_late_file_refreshes_only_its_day(spark, shop, name):
     def refresh():
         start_refresh(spark, shop, shop.path("state")).awaitTermination()
 
@@ -161,7 +198,7 @@ def test_a_late_file_refreshes_only_its_day(spark, shop):
     assert offers(spark, shop) == [(DAY, "a"), (NEXT_DAY, "b")]
     untouched = files_of(shop, NEXT_DAY)
 
-    put_file(shop, "raw/20260601/retry/2.json", checkout(5, "a"), age_days=400)
+    put_file(shop, f"raw/20260601/{name}", checkout(5, "a"), age_days=400)
     put_file(shop, "raw/stray.json", checkout(5, "b"))
     refresh()
     assert offers(spark, shop) == [(NEXT_DAY, "b")]
@@ -177,3 +214,13 @@ def test_ingest_stores_each_line_once(spark, shop):
         ingest.start().awaitTermination()
     assert ingest.events().count() == 5
     assert rows_of(ingest.quarantine()) == [(DAY, "raw/20260601/2.json", '{"cut')]
+
+
+def test_ingest_finds_files_with_hidden_names_once(spark, shop):
+    ingest = RawIngest(spark, shop, shop.path("state"))
+    names = ["raw/20260601/.c.json", "raw/20260601/_late.json", "raw/20260601/_retry/b.json"]
+    for name in names:
+        put_file(shop, name, checkout(5, "a"))
+        ingest.start().awaitTermination()
+    found = ingest.events().where("activity_type = 'checkout'")
+    assert rows_of(found, "source_file") == [(name,) for name in names]

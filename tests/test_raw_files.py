@@ -37,7 +37,13 @@ UNREADABLE_LINES = [
     "null",
     "7",
     '""',
+    '{"user_id":"u"}],"x":[1',
+    '{"user_id":"u"}],"closed":true} garbage',
+    '{"user_id":"u"},null],"x":[1',
     '{"quantity": "several"}',
+    '{"quantity": "1,5"}',
+    '{"cart_price": "12,50"}',
+    '{"cart_total_amount": ""}',
     '{"quantity": 1.5}',
     '{"quantity": 9223372036854775808}',
     '{"item_count": true}',
@@ -49,6 +55,7 @@ UNREADABLE_LINES = [
     '{"timestamp": "2026-06-01T10:00:00+02:00"}',
 ]
 UNREADABLE_FILES = ['[{"user_id": "u"}, {"us', '{"user_id": "u"}', "[{}, null]", "[{}, 1]", "[] []"]
+UNREADABLE_FILES += ['[{"user_id":"c"}]],"x":[1']
 
 
 def quarantined(spark, lake, folder):
@@ -113,6 +120,19 @@ def any_lake(request, spark, lake, tmp_path):
         yield lake if request.param == "local" else Lake(f"viewfs://{name}/data/lake")
 
 
+def test_files_with_hidden_names_are_read_and_bookkeeping_is_not(spark, any_lake, tmp_path):
+    on_disk = Lake(str(tmp_path / "lake")) if any_lake.root.startswith("viewfs") else any_lake
+    names = [".c.json", "_a=b.json", "_late [1].json", "_metadata", "_retry/b.json", "a.json"]
+    for name in [*names, "_SUCCESS", "_temporary/0/a.json", "b.json._COPYING_"]:
+        put_file(on_disk, f"raw/20260601/{name}", "{}", "{}")
+        put_file(on_disk, f"prod/{name}", "[{}]")
+    events = rows_of(raw.load_activity(spark, any_lake, strict=True).events, "source_file")
+    assert events == [(f"raw/20260601/{name}",) for name in sorted(names * 2)]
+    load = raw.ingest_customers(spark, any_lake, strict=True)
+    assert rows_of(load.records, "source_file") == [(f"prod/{name}",) for name in names]
+    assert load.counts == raw.CustomerCounts(files=6, records=6)
+
+
 def test_input_order_holds_across_files_parts_and_splits(spark, any_lake):
     names = ["raw/20260601/a.json", "raw/20260601/a.json-2", "raw/20260601/b.json"]
     lines = [
