@@ -35,7 +35,7 @@ from cartwake.functions.events import (
 from cartwake.functions.measures import holds, named, total
 from cartwake.functions.times import latest_first
 from cartwake.operators.ordered import position, scan_in_order
-from cartwake.operators.skew import salted_join, with_group_aggregates
+from cartwake.operators.skew import HotGroups, find_hot_groups, salted_join, with_group_aggregates
 from cartwake.schemas import CART_TYPES
 
 
@@ -206,25 +206,39 @@ def flag_cart_events(events: DataFrame, rules: CartRules = DAILY_TREND) -> DataF
     )
 
 
+def _levels(rules: CartRules) -> tuple[list[str], list[str]]:
+    cart = ["user_id", *rules.scope]
+    return cart, [*cart, "product_id"]
+
+
+def find_hot_carts(events: DataFrame, rules: CartRules = DAILY) -> list[HotGroups]:
+    """The hot carts and the hot lines, for a job that needs them in several steps."""
+    return find_hot_groups(events.where(_has_user()), *_levels(rules))
+
+
 def mark_events(
-    events: DataFrame, rules: CartRules = DAILY, **alternatives: CartRules
+    events: DataFrame,
+    rules: CartRules = DAILY,
+    hot: list[HotGroups] | None = None,
+    **alternatives: CartRules,
 ) -> DataFrame:
     """Apply both cart rules to every event, in one shuffle.
 
     Adds ``last_checkout_ts`` and the booleans ``abandoned``, ``kept`` and ``sets_line`` (the event
     is the update or remove that its line is rebuilt from). Each of ``alternatives`` adds a boolean
-    of its name: whether the event would be kept under those rules, within the same scope.
+    of its name: whether the event would be kept under those rules, within the same scope. Unless
+    ``hot`` comes from :func:`find_hot_carts`, the events are sampled here.
     """
     variants = {"kept": rules, **alternatives}
-    cart = ["user_id", *rules.scope]
     marks = reduce(or_, map(_cart_marks, variants.values()))
     resets = {f"_reset_{name}": _latest_reset(variant) for name, variant in variants.items()}
     kept = {
         name: _is_on_line(variant) & _outlasts(f"_reset_{name}")
         for name, variant in variants.items()
     }
-    levels = (cart, marks), ([*cart, "product_id"], resets)
-    return with_group_aggregates(events, *levels, row_id="event_seq").select(
+    levels = zip(_levels(rules), [marks, resets], strict=True)
+    reads = ["event_seq", "event_ts", "activity_type", "status", *rules.line_key]
+    return with_group_aggregates(events, *levels, row_id="event_seq", reads=reads, hot=hot).select(
         *events.columns,
         "last_checkout_ts",
         (holds(is_cart_event()) & is_after_checkout()).alias("abandoned"),
@@ -232,9 +246,11 @@ def mark_events(
     )
 
 
-def kept_events(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
+def kept_events(
+    events: DataFrame, rules: CartRules = DAILY, hot: list[HotGroups] | None = None
+) -> DataFrame:
     """The events that make up the carts, with the columns that :func:`mark_events` adds."""
-    return mark_events(events.where(shapes_carts()), rules).where("kept")
+    return mark_events(events.where(shapes_carts()), rules, hot).where("kept")
 
 
 def cart_lines(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
@@ -258,11 +274,13 @@ def cart_lines(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
     return kept_events(events, rules).groupBy(rules.line_key).agg(*measures)
 
 
-def cart_totals(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
+def cart_totals(
+    events: DataFrame, rules: CartRules = DAILY, hot: list[HotGroups] | None = None
+) -> DataFrame:
     """``total_quantity`` and the exact ``total_cart_price`` of each cart with kept events."""
     units, value = kept_sums(rules)
     measures = named(total_quantity=units, total_cart_price=value)
-    return kept_events(events, rules).groupBy(rules.cart_key).agg(*measures)
+    return kept_events(events, rules, hot).groupBy(rules.cart_key).agg(*measures)
 
 
 @cache

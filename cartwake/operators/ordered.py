@@ -8,6 +8,7 @@ window. Either way the rows are shuffled once.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.measures import or_zero
 from cartwake.operators.skew import HotGroups, find_hot_groups, max_pieces, null_safe_join
-from cartwake.workspace import checkpoint
+from cartwake.workspace import checkpoint, materialize
 
 _SAMPLED_PER_PIECE = 20
 _PIECE = "_piece"
@@ -95,6 +96,7 @@ def scan_in_order(
     order: Sequence[str],
     *passes: Mapping[str, Step],
     sample_from: DataFrame | None = None,
+    reads: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add window columns over the groups of ``keys``, each sorted ascending by ``order``.
 
@@ -105,25 +107,39 @@ def scan_in_order(
         passes: New columns by name. A pass may use the columns of the passes before it.
         sample_from: A cheaper table with about the same keys and order values, to look for hot
             groups in when ``rows`` is costly to compute twice.
+        reads: The columns that the steps use besides ``keys`` and ``order``. If given, these
+            columns of the hot rows are stored once, in place of a scan of the input per pass.
     """
     sample_from = rows if sample_from is None else sample_from
     (hot,) = find_hot_groups(sample_from, keys)
-    partition = [*keys, _PIECE] if hot else keys
-    if hot:
-        rows = _with_piece(rows, _cut_points(sample_from, hot, order), keys, order)
+    if not hot:
+        return reduce(lambda so_far, steps: _with_steps(so_far, keys, order, steps), passes, rows)
+
+    hot_rows = rows.where(hot.contains_row())
+    if reads is not None:
+        hot_rows = sample_from = materialize(hot_rows.select(*keys, *order, *reads))
+    cuts = _cut_points(sample_from, hot, order)
+    rows, hot_rows = (_with_piece(table, cuts, keys, order) for table in (rows, hot_rows))
     for steps in passes:
-        inside = rows.withColumns(
-            {
-                name: step.fold(step.value).over(step.frame(partition, order, step.includes_row))
-                for name, step in steps.items()
-            }
+        carried = _carried(hot_rows, hot, order, steps)
+        rows, hot_rows = (
+            _add_carried(_with_steps(table, [*keys, _PIECE], order, steps), carried, hot, steps)
+            for table in (rows, hot_rows)
         )
-        if hot:
-            inside = _add_carried(inside, _carried(rows, hot, order, steps), hot, steps)
-        rows = inside
     return rows.drop(_PIECE)
 
 
+def _with_steps(
+    rows: DataFrame, partition: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
+) -> DataFrame:
+    return rows.withColumns(
+        {
+            name: step.fold(step.value).over(step.frame(partition, order, step.includes_row))
+            for name, step in steps.items()
+        }
+    )
+
+
 def _cut_points(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
     """The sorted places at which each hot group is cut, from a sample of bounded size."""
     fraction = min(1.0, _SAMPLED_PER_PIECE / hot.piece_rows)
@@ -156,14 +172,12 @@ def _with_piece(
 
 
 def _carried(
-    rows: DataFrame, hot: HotGroups, order: Sequence[str], steps: Mapping[str, Step]
+    hot_rows: DataFrame, hot: HotGroups, order: Sequence[str], steps: Mapping[str, Step]
 ) -> DataFrame:
     """For each piece of a hot group, what every step brings along from the other pieces."""
     place = F.struct(*order)
-    summaries = (
-        rows.where(hot.contains_row())
-        .groupBy(*hot.keys, _PIECE)
-        .agg(*[step.summarize(step.value, place).alias(name) for name, step in steps.items()])
+    summaries = hot_rows.groupBy(*hot.keys, _PIECE).agg(
+        *[step.summarize(step.value, place).alias(name) for name, step in steps.items()]
     )
     carried = [
         step.fold(F.col(name)).over(step.frame(hot.keys, [_PIECE], includes_row=False)).alias(name)

@@ -15,10 +15,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.measures import named
+from cartwake.workspace import materialize
 
 # Groups with fewer rows than this setting are never split, whatever their share of the data.
 MIN_HOT_ROWS_SETTING = "spark.cartwake.skew.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
+# A table whose files have no more bytes than this setting is not sampled, as one task can hold it.
+MIN_SAMPLED_BYTES_SETTING = "spark.cartwake.skew.minSampledBytes"
+_DEFAULT_MIN_SAMPLED_BYTES = 10 << 20
 
 # How many rows of the smallest hot group the sample is expected to see.
 _SAMPLED_PER_HOT_GROUP = 50
@@ -65,11 +69,14 @@ class HotGroups:
         return F.coalesce(*cases, F.lit(1))
 
 
-def _fits_in_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's estimate, made from file sizes, is within its own limit for a broadcast."""
-    estimated_bytes = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which it makes from file sizes."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def find_hot_groups(rows: DataFrame, *levels: Sequence[str]) -> list[HotGroups]:
@@ -81,7 +88,9 @@ def find_hot_groups(rows: DataFrame, *levels: Sequence[str]) -> list[HotGroups]:
     spark = rows.sparkSession
     pieces = max_pieces(spark)
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    largest = [] if _fits_in_one_task(rows) else _largest_groups(rows, levels, min_rows, pieces)
+    min_bytes = int(spark.conf.get(MIN_SAMPLED_BYTES_SETTING, str(_DEFAULT_MIN_SAMPLED_BYTES)))
+    is_small = _estimated_bytes(rows) <= min_bytes
+    largest = [] if is_small else _largest_groups(rows, levels, min_rows, pieces)
     table_rows = largest[0].size if largest else 0
     piece_rows = max(min_rows, table_rows / pieces)
     hot = [group for group in largest if group.size > piece_rows]
@@ -109,7 +118,13 @@ def _largest_groups(
     )
 
 
-def with_group_aggregates(rows: DataFrame, *levels: Level, row_id: str) -> DataFrame:
+def with_group_aggregates(
+    rows: DataFrame,
+    *levels: Level,
+    row_id: str,
+    reads: Sequence[str] = ("*",),
+    hot: Sequence[HotGroups] | None = None,
+) -> DataFrame:
     """Give every row the aggregates of its group, at several nested levels, in one shuffle.
 
     Ordinary groups use a window. The rows of a hot group are salted over many tasks, and its
@@ -121,16 +136,21 @@ def with_group_aggregates(rows: DataFrame, *levels: Level, row_id: str) -> DataF
             of the one before and may use its aggregates. Spark sorts fastest if the first key is
             the one with the most values.
         row_id: A column that differs from row to row, which salts the finest level.
+        reads: The columns that the keys and aggregates use. If several levels have hot groups,
+            these columns of the hot rows are stored, so that the input is scanned twice at most.
+        hot: The hot groups of each level, if the caller has already sampled for them.
     """
     all_keys = [keys for keys, _ in levels]
-    hot_levels = list(takewhile(bool, find_hot_groups(rows, *all_keys)))
+    hot_levels = list(takewhile(bool, hot or find_hot_groups(rows, *all_keys)))
     hot_rows, shuffle_keys = rows, all_keys[0]
+    if len(hot_levels) > 1:
+        hot_rows = materialize(rows.where(hot_levels[0].contains_row()).select(*reads))
     if hot_levels:
         spread_by = [*all_keys[1:], [row_id]]
         rows = rows.withColumn(_SALT, _salt(hot_levels, spread_by, max_pieces(rows.sparkSession)))
         shuffle_keys = [*shuffle_keys, _SALT]
 
-    for (keys, aggregates), hot in zip_longest(levels, hot_levels):
+    for (keys, aggregates), groups in zip_longest(levels, hot_levels):
         # All levels ask for the same order of rows, and so they are sorted once.
         window = (
             Window.partitionBy(*shuffle_keys, *keys[len(all_keys[0]) :])
@@ -138,8 +158,8 @@ def with_group_aggregates(rows: DataFrame, *levels: Level, row_id: str) -> DataF
             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
         rows = rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
-        if hot:
-            hot_rows = hot_rows.where(hot.contains_row())
+        if groups:
+            hot_rows = hot_rows.where(groups.contains_row())
             whole = hot_rows.groupBy(*keys).agg(F.struct(*named(**aggregates)).alias("_whole"))
             rows, hot_rows = _override(rows, whole, keys), _override(hot_rows, whole, keys)
     return rows.drop(_SALT)
@@ -195,6 +215,7 @@ def salted_join(
     how: str = "inner",
     row_id: str = "event_seq",
     sample_from: DataFrame | None = None,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
@@ -209,9 +230,12 @@ def salted_join(
         how: The join type.
         row_id: A column of ``rows`` that differs within a key, which picks a row's piece.
         sample_from: A cheaper table with the same hot keys, to sample in place of ``rows``.
+        hot: The hot keys, if the caller has already sampled for them.
     """
-    sampled = rows if sample_from is None else sample_from
-    if _fits_in_one_task(lookup) or not (hot := find_hot_groups(sampled, keys)[0]):
+    is_broadcast = _will_be_broadcast(lookup)
+    if hot is None and not is_broadcast:
+        (hot,) = find_hot_groups(rows if sample_from is None else sample_from, keys)
+    if is_broadcast or not hot:
         return skew_join(rows, lookup, keys, how)
     same_types = lookup.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
     return spread_join(rows, same_types, keys, hot.pieces_of_row(), row_id, how)

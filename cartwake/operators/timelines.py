@@ -40,6 +40,7 @@ def sessionize(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
         TIME_ORDER,
         {"step_no": position(), "_follows_close": previous(closes_session)},
         {"session_no": running_sum(one_if(starts_session))},
+        reads=["activity_type", "status"],
     )
     unplaced = events.where(~has_place)
     return numbered.drop("_follows_close").unionByName(unplaced, allowMissingColumns=True)
@@ -58,6 +59,7 @@ def line_history(events: DataFrame, rules: CartRules = DAILY) -> DataFrame:
         TIME_ORDER,
         {"step_no": position(), "_added": running_sum(added_now)},
         {"_correction": previous(F.when(is_reset(), quantity - F.col("_added")))},
+        reads=["activity_type", "quantity"],
     )
     before = F.col("_added") - added_now + or_zero("_correction")
     after = F.when(is_reset(), quantity).otherwise(before + quantity)

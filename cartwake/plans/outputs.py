@@ -63,8 +63,10 @@ def enriched_activity(
     The totals repeat on each event, so take them once per cart before summing. Profiles are joined
     to the carts first, which leaves a single shuffle for the wide events.
     """
-    owners = with_customer_records(carts.cart_totals(events, rules), customers, *PROFILE_FIELDS)
-    enriched = salted_join(events, as_doubles(owners, "total_cart_price"), rules.cart_key)
+    hot = carts.find_hot_carts(events, rules)
+    totals = as_doubles(carts.cart_totals(events, rules, hot), "total_cart_price")
+    owners = with_customer_records(totals, customers, *PROFILE_FIELDS)
+    enriched = salted_join(events, owners, rules.cart_key, hot=hot[0])
     return enriched.select(*rules.cart_key, *PROFILE_FIELDS, *_EVENT_DETAILS, *_TOTALS)
 
 

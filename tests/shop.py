@@ -2,7 +2,9 @@
 
 import json
 import os
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from io import StringIO
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartwake import schemas
-from cartwake.operators.skew import MIN_HOT_ROWS_SETTING
+from cartwake.operators.skew import MIN_HOT_ROWS_SETTING, MIN_SAMPLED_BYTES_SETTING
 from cartwake.sources.lake import Lake
 
 DAY = date(2026, 6, 1)
@@ -23,7 +25,11 @@ NEXT_DAY = date(2026, 6, 2)
 OPENING = datetime(2026, 6, 1, 10)
 
 # Take the paths of a large input on a small one: split hot groups and broadcast no join.
-AS_IF_LARGE = {MIN_HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {
+    MIN_HOT_ROWS_SETTING: "3",
+    MIN_SAMPLED_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 TABLES = {
     "cart_activity": schemas.ACTIVITY,
@@ -145,3 +151,20 @@ def final_plan(table: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         table.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def jobs_counted(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that has the ids of a block's Spark jobs once the block has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+        jobs += context.statusTracker().getJobIdsForGroup(group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def on_day(number: int) -> dict[str, date]:
+    """The field that puts an event into the folder so many days after :data:`DAY`."""
+    return {"batch_date": DAY + timedelta(number)}

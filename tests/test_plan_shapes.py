@@ -1,16 +1,18 @@
 """The physical plans that the main jobs depend on at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from cartwake.catalog import package_queries
-from cartwake.operators import carts, timelines
+from cartwake.operators import carts, ordered, skew, timelines
 from cartwake.plans import queries
 from cartwake.reports.abandonment import activity_mix
 from cartwake.session import settings
 from cartwake.sources import tables
-from tests.shop import final_plan
+from cartwake.workspace import materialize
+from tests.shop import cart, final_plan, write_tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 LAZY_QUERIES = {
@@ -64,3 +66,31 @@ def test_wide_events_are_shuffled_once_for_enrichment(spark, odd_dir):
 def test_has_no_cross_join_and_no_python(spark, odd_dir, name):
     plan = final_plan(LAZY_QUERIES[name](spark, odd_dir))
     assert [node for node in FORBIDDEN if node in plan] == []
+
+
+@pytest.mark.parametrize(
+    ("name", "most_scans"),
+    [
+        ("promo_segments", 2),
+        ("abandonment_by_region", 2),
+        ("enriched_activity", 3),
+        ("sessionize_events", 3),
+    ],
+)
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_cost_one_sample_and_one_more_scan(spark, tmp_path, monkeypatch, name, most_scans):
+    events = [cart(minute, user) for minute in range(200) for user in ("bot", f"u{minute}")]
+    shop = write_tables(tmp_path, cart_activity=events)
+    samples, plans = Mock(wraps=skew._largest_groups), []
+
+    def store(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(skew, "_largest_groups", samples)
+    for module in (skew, ordered):
+        monkeypatch.setattr(module, "materialize", store)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans.append(final_plan(LAZY_QUERIES[name](spark, shop)))
+    assert (samples.call_count, len(plans)) == (1, 2)
+    assert "".join(plans).count("cart_activity.parquet") <= most_scans
