@@ -1,14 +1,20 @@
 """Incremental loads into the table of current customers and the table of distinct events.
 
-Both merges only take minima, maxima and sums, so the split and order of loads do not matter. A load
-is identified by its content, so handing over the same one again changes nothing.
+A delivery is a row with its input position and all its content. Each one is remembered by a digest,
+and counts are taken from those. Everything else is a minimum or a maximum. So the split and order
+of loads do not matter, and loads may overlap or come again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from cartwake.functions.measures import named
+from cartwake.functions.measures import named, row_digest
+from cartwake.operators.skew import skew_join
 from cartwake.schemas import (
+    ACTIVITY,
     COUNT,
     CUSTOMER_FIELDS,
     CUSTOMERS,
@@ -16,13 +22,17 @@ from cartwake.schemas import (
     EVENT_FIELDS,
     MOMENT,
     PROFILE_FIELDS,
+    TEXT,
     struct_of,
 )
 from cartwake.sources.keyed_table import KeyedTable
+from cartwake.workspace import scratch_folder, stored
 
+_DATE_CYCLE = 3_000
 _PROFILES = struct_of(
     **CUSTOMER_FIELDS,
     record_seq=COUNT,
+    landed_at=MOMENT,
     first_landed_at=MOMENT,
     last_landed_at=MOMENT,
     records=COUNT,
@@ -32,94 +42,115 @@ _EVENTS = struct_of(
     batch_date=DAY,
     **EVENT_FIELDS,
     deliveries=COUNT,
-    fingerprint=COUNT,
+    fingerprint=BinaryType(),
     event_date=DAY,
 )
 
 
-def _load_id(rows: DataFrame, position: str) -> str:
-    """A name that depends only on the set of input positions in a load."""
-    count, checksum = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(position)))).first()
-    return f"{count}x{checksum or 0}"
+def _load_id(deliveries: DataFrame) -> str:
+    """A name that depends only on the content of a load."""
+    checksum = F.sum(F.xxhash64("delivery").cast("decimal(38)"))
+    return "x".join(map(str, deliveries.agg(F.count("*"), checksum).first()))
+
+
+def _record(
+    seen: KeyedTable, load_id: str, deliveries: DataFrame, where: Column | None = None
+) -> DataFrame:
+    """Remember ``deliveries``, and ``count`` all so far of each customer or event among them."""
+    subject = seen.cluster_by
+    seen.merge(load_id, deliveries.select(seen.schema.names).distinct(), where=where)
+    near = seen.near(deliveries) if where is None else seen.near(deliveries) & where
+    touched = deliveries.select(subject).distinct()
+    known = seen.lookup(lambda old: skew_join(old.where(near), touched, [subject], "semi"))
+    return known.groupBy(subject).count()
 
 
 class CustomerTable:
     """One current profile per customer, stored below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._profiles = KeyedTable(spark, f"{root}/profiles", _PROFILES, ["user_id"])
-        self._rejected = KeyedTable(spark, f"{root}/rejected", CUSTOMERS, ["record_seq"])
+        by_user = {"cluster_by": "user_id"}
+        seen = struct_of(user_id=TEXT, delivery=BinaryType())
+        self._seen = KeyedTable(spark, f"{root}/deliveries", seen, ["delivery"], **by_user)
+        self._profiles = KeyedTable(spark, f"{root}/profiles", _PROFILES, ["user_id"], **by_user)
+        self._rejected = KeyedTable(spark, f"{root}/rejected", CUSTOMERS, CUSTOMERS.names)
 
     def merge(self, records: DataFrame) -> None:
-        """Insert new customers and update known ones. The highest ``record_seq`` wins whole."""
-        load_id = _load_id(records, "record_seq")
+        """Insert new customers and update known ones.
+
+        The record with the highest ``record_seq`` wins whole. If a number comes twice, the one that
+        landed later does.
+        """
+        deliveries = records.withColumn("delivery", row_digest(*CUSTOMERS.names))
+        load_id = _load_id(deliveries)
         has_user = F.col("user_id").isNotNull()
-        landed_at = F.col("landed_at")
-        incoming = records.where(has_user).withColumns(
-            {"first_landed_at": landed_at, "last_landed_at": landed_at, "records": F.lit(1)}
-        )
-        self._rejected.append(load_id, records.where(~has_user))
-        self._profiles.merge(load_id, incoming, _newest_profiles)
+        self._rejected.merge(load_id, records.where(~has_user).distinct())
+        counts = _record(self._seen, load_id, deliveries.where(has_user))
+        times = dict.fromkeys(["first_landed_at", "last_landed_at"], F.col("landed_at"))
+        incoming = records.where(has_user).withColumns(times)
+        self._profiles.merge(load_id, incoming, lambda met: _newest_profiles(met, counts))
 
     def read(self) -> DataFrame:
         """The current profiles, with when and how often each customer was delivered."""
-        return self._profiles.read()
+        return self._profiles.read().drop("landed_at")
 
     def rejected(self) -> DataFrame:
         """The records that came without a ``user_id``."""
         return self._rejected.read()
 
 
-def _newest_profiles(profiles: DataFrame) -> DataFrame:
+def _newest_profiles(profiles: DataFrame, counts: DataFrame) -> DataFrame:
     merged = profiles.groupBy("user_id").agg(
         *named(
-            newest=F.max_by(F.struct(*PROFILE_FIELDS, "record_seq"), "record_seq"),
+            newest=F.max(F.struct("record_seq", "landed_at", *PROFILE_FIELDS)),
             first_landed_at=F.min("first_landed_at"),
             last_landed_at=F.max("last_landed_at"),
-            records=F.sum("records"),
         )
     )
-    return merged.select("*", "newest.*")
+    return merged.join(counts.toDF("user_id", "records"), "user_id").select("*", "newest.*")
 
 
 class EventTable:
     """Every distinct event once, however often and on whichever days it was delivered.
 
     The table is partitioned by the date of the event itself, which all of its deliveries share. A
-    load therefore looks for repeats only in the few days that it has events of. A hash of the
-    fields finds them there, and the fields themselves decide whether two events are the same.
+    load therefore looks for repeats only in the few days that it has events of.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._events = KeyedTable(spark, root, _EVENTS, ["event_seq"], partition_by=["event_date"])
+        layout = {"partition_by": ["event_date"], "cluster_by": "fingerprint"}
+        seen = struct_of(fingerprint=BinaryType(), delivery=BinaryType(), event_date=DAY)
+        self._seen = KeyedTable(spark, f"{root}/deliveries", seen, ["delivery"], **layout)
+        self._events = KeyedTable(spark, f"{root}/events", _EVENTS, ["fingerprint"], **layout)
 
     def merge(self, events: DataFrame) -> None:
         """Add new events and count further deliveries of known ones."""
-        event_date = F.col("event_date")
         incoming = events.withColumns(
             {
-                "deliveries": F.lit(1),
-                "fingerprint": F.xxhash64(*EVENT_FIELDS),
+                "delivery": row_digest(*ACTIVITY.names),
+                "fingerprint": row_digest(*EVENT_FIELDS),
                 "event_date": F.col("event_ts").cast("date"),
             }
         )
-        dates = [row.event_date for row in incoming.select(event_date).distinct().collect()]
-        on_those_dates = event_date.isin([day for day in dates if day is not None])
-        if None in dates:
-            on_those_dates |= event_date.isNull()
-        load_id = _load_id(events, "event_seq")
-        self._events.merge(load_id, incoming, _first_deliveries, ["fingerprint"], on_those_dates)
+        with scratch_folder(events.sparkSession) as folder:
+            incoming = stored(incoming, "load", folder)
+            load_id, where = _load_id(incoming), _on_dates_of(incoming)
+            counts = _record(self._seen, load_id, incoming, where)
+            combine = partial(_first_deliveries, counts=counts)
+            self._events.merge(load_id, incoming, combine, where=where)
 
     def read(self) -> DataFrame:
         """Each event as first delivered, with its number of ``deliveries``."""
         return self._events.read().drop("fingerprint", "event_date")
 
 
-def _first_deliveries(events: DataFrame) -> DataFrame:
-    return events.groupBy("fingerprint", "event_date", *EVENT_FIELDS).agg(
-        *named(
-            event_seq=F.min("event_seq"),
-            batch_date=F.min_by("batch_date", "event_seq"),
-            deliveries=F.sum("deliveries"),
-        )
-    )
+def _on_dates_of(events: DataFrame) -> Column:
+    """Holds for the event dates of a load. They are listed by remainder, so the list is bounded."""
+    remainder = F.coalesce(F.pmod(F.unix_date("event_date"), F.lit(_DATE_CYCLE)), F.lit(-1))
+    return remainder.isin(events.agg(F.collect_set(remainder)).first()[0])
+
+
+def _first_deliveries(events: DataFrame, counts: DataFrame) -> DataFrame:
+    first = F.min(F.struct("event_seq", "batch_date", "event_date", *EVENT_FIELDS)).alias("first")
+    firsts = events.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
+    return firsts.join(counts.toDF("fingerprint", "deliveries"), "fingerprint")

@@ -24,7 +24,8 @@ from cartwake.workspace import local_table
 
 # In place of a load id: this version stands for that many of the live versions before it.
 _COMPACTS = "compacts="
-_CHANGE_COLUMNS = [StructField("change", IntegerType()), StructField("version", IntegerType())]
+_CHANGE_COLUMNS = [StructField(name, IntegerType()) for name in ("change", "bucket", "version")]
+_BUCKETS = 4096
 
 
 @dataclass
@@ -37,6 +38,8 @@ class KeyedTable:
         schema: The table's columns.
         key: The columns that identify a row. Nulls are equal.
         partition_by: Columns that each load's folder is partitioned by.
+        cluster_by: The column by which rows are looked up. Files are sorted by a hash bucket of it,
+            so that a small load reads only the pages of its own buckets.
         fan_in: So many loads are compacted into one version, so many of those into one, and so on.
             Readers open few versions, and a row is rewritten only a logarithmic number of times.
     """
@@ -46,6 +49,7 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    cluster_by: str | None = None
     fan_in: int = 16
 
     def read(self) -> DataFrame:
@@ -73,6 +77,16 @@ class KeyedTable:
         """
         return self._net(choose(self._scan(list(self._live_versions())))).drop("change")
 
+    def near(self, rows: DataFrame) -> Column:
+        """A condition for :meth:`lookup` that skips the buckets in which ``rows`` have nothing."""
+        if not self.cluster_by:
+            return F.lit(True)
+        buckets = rows.agg(F.collect_set(self._bucket())).first()[0]
+        # Spread over most of the buckets, a load would skip no page anyway.
+        if len(buckets) > _BUCKETS / 2:
+            return F.lit(True)
+        return F.expr(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+
     def changes(self, load_id: str) -> DataFrame:
         """The rows that a load added (``change`` 1) and removed (``change`` -1)."""
         versions = [version for version, name in self._loads.items() if name == load_id]
@@ -106,7 +120,7 @@ class KeyedTable:
         """
         on = on or self.key
         incoming = rows.select(*on).distinct()
-        in_reach = F.lit(True) if where is None else where
+        in_reach = self.near(rows) if where is None else self.near(rows) & where
         old = self.lookup(lambda known: null_safe_join(known.where(in_reach), incoming, on, "semi"))
         new = rows if combine is None else combine(old.union(self._typed(rows)))
         self._apply(load_id, self._signed(old, -1).union(self._signed(new, 1)))
@@ -152,6 +166,9 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*map(self._folder, versions))
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.cluster_by), F.lit(_BUCKETS))
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema)
 
@@ -181,6 +198,9 @@ class KeyedTable:
         version = len(self._loads) + 1
         if self.partition_by:
             changes = changes.hint("rebalance", *self.partition_by)
+        if self.cluster_by:
+            changes = changes.withColumn("bucket", self._bucket())
+            changes = changes.sortWithinPartitions(*self.partition_by, "bucket")
         writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self._folder(version))
         Storage(self.spark, self.root).make_marker(f"{self.root}/loads/{version}-{name}")

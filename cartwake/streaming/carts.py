@@ -43,16 +43,17 @@ class OpenCartLines(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._events = self._table("events", activity_columns(*self.columns), "event_seq")
+        state = activity_columns(*self.columns)
+        self._events = self._table("events", state, "event_seq", cluster_by="user_id")
         self._lines = self._table("lines", _LINES, *WHOLE_HISTORY.line_key)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(carts.shapes_carts())
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        users = batch.select("user_id").distinct()
+        users, near = batch.select("user_id").distinct(), self._events.near(batch)
         known = self._events.lookup(
-            lambda events: salted_join(events, users, ["user_id"], "semi", sample_from=batch)
+            lambda old: salted_join(old.where(near), users, ["user_id"], "semi", sample_from=batch)
         )
         before = self._stage("before", known)
         marked = carts.mark_events(before.unionByName(batch), WHOLE_HISTORY)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartwake.sources.keyed_table import KeyedTable
 from cartwake.sources.tables import split_in_order
+from cartwake.workspace import temporary_steps
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -71,8 +72,10 @@ class LiveTable(ABC):
             self.start(stream).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, schema: StructType, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+    def _table(
+        self, name: str, schema: StructType, *key: str, cluster_by: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, cluster_by=cluster_by)
 
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute a table of the current micro-batch once, so that its size is known too."""
@@ -82,4 +85,5 @@ class LiveTable(ABC):
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(self._stage("batch", batch), f"batch{batch_id}")
+        with temporary_steps(self.spark):
+            self.apply(self._stage("batch", batch), f"batch{batch_id}")

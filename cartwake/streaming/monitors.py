@@ -13,8 +13,6 @@ from cartwake.session import settings
 from cartwake.streaming.job import LiveTable, earliest
 from cartwake.workspace import stored
 
-_STATE_PARTITIONS = "4"
-
 _WINDOWS = struct_of(
     window_start=MOMENT, window_end=MOMENT, activity_type=TEXT, event_count=COUNT, failures=COUNT
 )
@@ -28,22 +26,36 @@ class FailureWindows(LiveTable):
 
     The counts are Spark's own streaming aggregation. Its state is one row per window and type,
     which is small enough to keep forever, so even a very late row is counted.
+
+    Args:
+        spark: The session.
+        root: The job's folder.
+        length: How long a window is.
+        slide: How often one starts.
+        state_partitions: The partitions of the state, each of which commits files in every
+            micro-batch. The stream keeps the number that it first starts with, by default the
+            session's shuffle partitions. Another number is set in the session while it starts.
     """
 
     columns = ("event_ts", "activity_type", "status")
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, root: str, length: str = "60 minutes", slide: str = "15 minutes"
+        self,
+        spark: SparkSession,
+        root: str,
+        length: str = "60 minutes",
+        slide: str = "15 minutes",
+        state_partitions: int | None = None,
     ):
         super().__init__(spark, root)
+        self._state_partitions = state_partitions
         self._window = F.window("event_ts", length, slide)
         self._counts = self._table("windows", _WINDOWS, "window_start", "activity_type")
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        # Each partition of the state commits files in every micro-batch, and the stream keeps the
-        # number that it first starts with. The state is far too small for a cluster's usual one.
-        with settings(events.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+        chosen = {"spark.sql.shuffle.partitions": str(self._state_partitions)}
+        with settings(events.sparkSession, chosen if self._state_partitions else {}):
             return super().start(events, every)
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -87,7 +99,7 @@ class RegionOrders(LiveTable):
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
         super().__init__(spark, root)
         self._regions = stored(latest_profiles(customers, "region"), "regions", root)
-        self._orders = self._table("orders", _ORDERS, "order_id")
+        self._orders = self._table("orders", _ORDERS, "order_id", cluster_by="order_id")
         self._sales = self._table("sales", _SALES, *_SALES_KEY)
 
     def prepare(self, events: DataFrame) -> DataFrame:

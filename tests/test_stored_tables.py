@@ -10,11 +10,12 @@ from cartwake import workspace
 from cartwake.plans import sql
 from cartwake.plans.merges import CustomerTable, EventTable
 from cartwake.schemas import COUNT, TEXT, struct_of
+from cartwake.session import settings
 from cartwake.sources import tables
 from cartwake.sources.keyed_table import KeyedTable
 from cartwake.sources.storage import Storage
 from tests.compare import assert_matches_sql
-from tests.shop import rows_of
+from tests.shop import at, cart, customer, customers_of, events_of, rows_of
 
 PAIRS = struct_of(key=TEXT, value=COUNT)
 
@@ -102,6 +103,33 @@ def test_event_loads_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     assert_matches_sql(table.read(), sql.ACTIVITY_DEDUP_MERGE, odd_dir)
 
 
+def test_a_different_load_with_the_same_numbers_is_not_skipped(spark, tmp_path):
+    table = CustomerTable(spark, str(tmp_path))
+    table.merge(customers_of(spark, [customer("a", region="US"), customer("b")]))
+    table.merge(customers_of(spark, [customer("a", region="EU", landed_at=at(1)), customer("c")]))
+    wanted = [("a", "EU", 2), ("b", None, 1), ("c", None, 1)]
+    assert rows_of(table.read(), "user_id", "region", "records") == wanted
+
+
+def test_a_day_merged_again_after_a_late_file_counts_nothing_twice(spark, tmp_path):
+    table, early = EventTable(spark, str(tmp_path)), [cart(0, "a"), cart(0, "b")]
+    table.merge(events_of(spark, early))
+    table.merge(events_of(spark, [*early, cart(0, "b"), cart(1e-6 / 60, "b")]))
+    assert rows_of(table.read(), "event_seq", "deliveries") == [(1, 1), (2, 2), (4, 1)]
+
+
+def test_a_load_of_one_key_reads_a_small_part_of_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], cluster_by="key")
+    many = spark.range(1_000_000, numPartitions=2).selectExpr("string(id) AS key", "id AS value")
+    table.append("first", many)
+    near = table.near(pairs(spark, {"77": 0}))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(lambda rows: rows.where(near))
+        assert ("77", 77) in found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def cluster_session(**conf):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=conf)
