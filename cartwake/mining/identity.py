@@ -1,8 +1,8 @@
 """Which accounts belong to one person, so that the person gets one offer.
 
-Both methods give each account a few keys and chain together the accounts that share one. An account
-is linked only to the first account of each key, so a switchboard number that millions share costs
-as many links as it has accounts, and no pairs are formed.
+Accounts that share a contact are each linked to the first of them, and accounts that are spelled
+alike are compared with their neighbors in sorted order. So a switchboard number or a name that
+millions share costs as many links as it has accounts, and no group is ever paired up.
 """
 
 import unicodedata
@@ -10,21 +10,31 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.measures import holds, named
+from cartwake.functions.measures import holds, named, row_digest
 from cartwake.functions.offers import discount
 from cartwake.functions.text import email_key, phone_key
 from cartwake.mining.graphs import connected_components
 from cartwake.operators.dimensions import latest_profiles
+from cartwake.operators.ordered import previous, scan_in_order
 from cartwake.operators.skew import skew_join
 from cartwake.plans.outputs import daily_offers
 from cartwake.workspace import materialize
 
-# Text shorter than this says too little to be matched at all, or to be matched despite a typo.
-_MIN_ADDRESS_LENGTH = 8
-_MIN_LENGTH_FOR_TYPO = 5
+# What people type in place of a name or an address, without case, spaces and signs.
+_PLACEHOLDERS = ("", "anonymous", "guest", "na", "noaddress", "none", "null", "tbd", "unknown")
+# Common postal abbreviations and the words that they stand for.
+_STREET_WORDS = {
+    "apt": "apartment",
+    "ave": "avenue",
+    "blvd": "boulevard",
+    "ct": "court",
+    "dr": "drive",
+    "ln": "lane",
+    "rd": "road",
+    "st": "street",
+}
 _STRETCH = 256
-# Texts that are more edits apart than this have nothing to do with each other.
-_UNRELATED_EDITS = 200
+_SORTED_CHARACTERS = 64
 
 # The accented letters of the Latin-1 and Latin Extended-A blocks, each with its base letter.
 _BASE_LETTERS = {
@@ -34,14 +44,18 @@ _BASE_LETTERS = {
 }
 
 
-def _chain_accounts(keys: DataFrame) -> DataFrame:
-    """From ``user_id`` and ``key``: ``cluster_id`` and ``cluster_size`` of each linked account."""
+def _shared_key_links(keys: DataFrame) -> DataFrame:
+    """From ``user_id`` and ``key``: a link from each account to the first with the same key."""
     shared = (
         keys.groupBy("key")
         .agg(*named(first_user=F.min("user_id"), last_user=F.max("user_id")))
         .where(F.col("first_user") != F.col("last_user"))
     )
-    links = skew_join(keys, shared, ["key"]).select("user_id", "first_user")
+    return skew_join(keys, shared, ["key"]).select("user_id", "first_user")
+
+
+def _chain_accounts(links: DataFrame) -> DataFrame:
+    """The ``cluster_id`` and ``cluster_size`` of each linked ``user_id``."""
     members = connected_components(links).toDF("user_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return skew_join(members, sizes, ["cluster_id"])
@@ -53,7 +67,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     contacts = F.array_compact(
         F.array(email_key(F.col("user_email")), phone_key(F.col("phone_number")))
     )
-    linked = _chain_accounts(records.select("user_id", F.explode(contacts).alias("key")))
+    keys = records.select("user_id", F.explode(contacts).alias("key"))
+    linked = _chain_accounts(_shared_key_links(keys))
     accounts = records.select("user_id").distinct().join(linked, "user_id", "left")
     return accounts.select(
         "user_id",
@@ -63,11 +78,20 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 
 
 def stacked_offers(events: DataFrame, customers: DataFrame) -> DataFrame:
-    """The days on which one cluster of accounts drew several offers.
+    """The days on which one person drew several offers through different accounts.
 
+    Accounts are one person's if they share an e-mail address, or a phone number together with the
+    name or the address. A number alone may be a switchboard's.
     ``surplus_discount`` is what they are worth beyond the largest, which one person would get.
     """
-    linked = identity_clusters(customers).where(F.col("cluster_size") > 1)
+
+    def phone_and(field: str) -> Column:
+        detail = F.nullif(F.lower(F.trim(field)), F.lit(""))
+        return F.concat(phone_key(F.col("phone_number")), F.lit(f" {field} "), detail)
+
+    contacts = F.array(email_key(F.col("user_email")), phone_and("name"), phone_and("address"))
+    keys = customers.select("user_id", F.explode(contacts).alias("key")).dropna()
+    linked = _chain_accounts(_shared_key_links(keys))
     cost = discount(F.col("total_cart_price"), F.col("price_bucket"))
     measures = named(
         offers=F.count("*"), surplus_discount=(F.sum(cost) - F.max(cost)).cast("double")
@@ -82,6 +106,13 @@ def _spelling(text: Column | str) -> Column:
     return F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")
 
 
+def _address_spelling(address: Column | str) -> Column:
+    """Its :func:`_spelling` with abbreviations written out."""
+    for short, word in _STREET_WORDS.items():
+        address = F.regexp_replace(address, rf"(?iU)\b{short}\b", word)
+    return _spelling(address)
+
+
 def _with_variants(rows: DataFrame, spelling: str, variant: str) -> DataFrame:
     """Replace a spelling by hashes of itself and of each way to leave out one character.
 
@@ -100,12 +131,11 @@ def _with_variants(rows: DataFrame, spelling: str, variant: str) -> DataFrame:
     ).withColumns(
         {
             "stretch": F.substr(text, start, F.lit(_STRETCH + 1)),
-            "may_vary": F.length(text) >= _MIN_LENGTH_FOR_TYPO,
             "around_whole": surroundings(_STRETCH),
             "around_shortened": surroundings(_STRETCH + 1),
         }
     )
-    gaps = F.sequence(F.lit(0), F.when(F.col("may_vary"), F.length(stretch)).otherwise(0))
+    gaps = F.sequence(F.lit(0), F.length(stretch))
     whole = F.xxhash64("around_whole", F.left(stretch, F.lit(_STRETCH)))
     shortened = F.xxhash64("around_shortened", F.overlay(stretch, F.lit(""), gap, 1))
     return stretches.withColumn("gap", F.explode(gaps)).select(
@@ -123,50 +153,94 @@ def _shared_homes(spellings: DataFrame) -> DataFrame:
     return skew_join(homes, shared, ["home"], "left_semi").unionByName(crowded)
 
 
-def _typo_tolerant_keys(customers: DataFrame) -> DataFrame:
-    """Keys that two accounts share if name and address are each at most one typo apart."""
-    records = materialize(
-        customers.select("user_id", *named(name=_spelling("name"), address=_spelling("address")))
-        .dropna()
-        .where((F.col("name") != "") & (F.length("address") >= _MIN_ADDRESS_LENGTH))
+def _neighbors(entries: DataFrame, order: str) -> DataFrame:
+    """Each spelling paired with the two before it in ``order`` among those of its ``key``."""
+    scanned = scan_in_order(
+        entries.select("key", order, "spelling_id"),
+        ["key"],
+        [order, "spelling_id"],
+        {"one_back": previous(F.col("spelling_id"))},
+        {"two_back": previous(F.col("one_back"))},
     )
-    # One account stands in for all that are spelled alike, and only it is given variants.
-    place = F.xxhash64("address").alias("place")
-    spellings = materialize(
-        records.groupBy("name", "address", place).agg(F.min("user_id").alias("user_id"))
+    other = F.explode(F.array("one_back", "two_back")).alias("other_id")
+    return scanned.select("spelling_id", other).where("spelling_id != other_id")
+
+
+def _candidates(spellings: DataFrame) -> DataFrame:
+    """Pairs of spellings whose names are at most a typo apart, and whose addresses look alike.
+
+    Addresses do so if they are at most a typo apart too, or sort side by side from either end.
+    """
+    at_home = skew_join(spellings.drop("address"), _shared_homes(spellings), ["place"])
+    at_home = _with_variants(materialize(at_home), "name", "called")
+    ends = named(
+        front=F.left("address", F.lit(_SORTED_CHARACTERS)),
+        back=F.left(F.reverse("address"), F.lit(_SORTED_CHARACTERS)),
+    )
+    namesakes = _with_variants(spellings.select("spelling_id", "name", *ends), "name", "key")
+    return (
+        _neighbors(at_home.withColumn("key", F.xxhash64("home", "called")), "place")
+        .union(_neighbors(namesakes, "front"))
+        .union(_neighbors(namesakes, "back"))
+        .distinct()
     )
-    # Few addresses are shared, so names are varied only where the address already matches.
-    neighbors = skew_join(spellings.drop("address"), _shared_homes(spellings), ["place"])
-    varied = _with_variants(materialize(neighbors), "name", "called")
-    exact = records.withColumns({"home": F.xxhash64("address"), "called": F.xxhash64("name")})
-    key = F.struct("home", "called").alias("key")
-    return exact.select("user_id", key).union(varied.select("user_id", key))
 
 
-def _similarity(field: str) -> Column:
-    own, first = _spelling(field), _spelling(F.col("first")[field])
-    longer = F.greatest(F.length(own), F.length(first))
-    edits = F.levenshtein(own, first, _UNRELATED_EDITS)
-    return F.when(edits < 0, 0.0).otherwise(1 - F.try_divide(edits, longer))
+def _similarity(own: Column, other: Column) -> Column:
+    """1 less the edits between two spellings, as a share of the longer one."""
+    edits = F.when(own == other, 0).otherwise(F.levenshtein(own, other))
+    return 1 - F.try_divide(edits, F.greatest(F.length(own), F.length(other)))
+
+
+def _same_numbers(own: Column, other: Column) -> Column:
+    """Whether the digits of two addresses differ by no more than a typo or their order."""
+    own, other = (F.regexp_replace(address, r"\D", "") for address in (own, other))
+    reordered = F.sort_array(F.split(own, "")) == F.sort_array(F.split(other, ""))
+    return (F.levenshtein(own, other, 1) >= 0) | reordered
+
+
+def _fuzzy_links(customers: DataFrame, min_name: float, min_address: float) -> DataFrame:
+    name, address = F.col("name"), F.col("address")
+    spelled = named(name=_spelling(name), address=_address_spelling(address))
+    records = materialize(customers.select("user_id", *spelled)).dropna()
+    records = records.where(~name.isin(*_PLACEHOLDERS) & ~address.isin(*_PLACEHOLDERS))
+    records = records.withColumn("key", row_digest("name", "address"))
+    # One account stands in for all that are spelled alike, and only it is compared.
+    described = named(spelling_id=F.col("key"), place=F.xxhash64(address))
+    alike = records.groupBy(name, address, *described)
+    spellings = materialize(alike.agg(F.min("user_id").alias("user_id")))
+
+    others = spellings.select(named(other_id=F.col("spelling_id"), other=F.struct("*")))
+    pairs = skew_join(_candidates(spellings), spellings, ["spelling_id"])
+    matches = skew_join(pairs, others, ["other_id"]).where(
+        _same_numbers(address, F.col("other.address"))
+        & (_similarity(name, F.col("other.name")) >= min_name)
+        & (_similarity(address, F.col("other.address")) >= min_address)
+    )
+    return _shared_key_links(records).union(matches.select("user_id", "other.user_id"))
 
 
-def fuzzy_matches(customers: DataFrame) -> DataFrame:
-    """The accounts that match another in name and address, allowing one typo in each.
+def fuzzy_matches(
+    customers: DataFrame, min_name_similarity: float = 0.7, min_address_similarity: float = 0.8
+) -> DataFrame:
+    """The accounts that match another in name and address, despite typos and abbreviations.
 
-    Old records count too, and matches chain, so typos may add up along the way. Each matched
-    account comes with its ``person_id`` (the person's smallest ``user_id``) and with evidence for a
-    manual check: how its current profile compares with that first account's.
+    Every record takes part unless a field is a placeholder. Two match if both fields reach their
+    similarity and the numbers in the addresses agree. Old records count too, and matches chain, so
+    typos may add up along the way. Each matched account comes with its ``person_id`` (the person's
+    smallest ``user_id``) and with evidence for a manual check: how its current profile compares
+    with that first account's.
     """
-    keys = _typo_tolerant_keys(customers)
+    links = _fuzzy_links(customers, min_name_similarity, min_address_similarity)
     fields = ["name", "address", "user_email", "phone_number"]
     profiles = latest_profiles(customers, *fields)
     firsts = profiles.select(F.col("user_id").alias("cluster_id"), F.struct(*fields).alias("first"))
-    matched = skew_join(_chain_accounts(keys).join(profiles, "user_id"), firsts, ["cluster_id"])
+    matched = skew_join(_chain_accounts(links).join(profiles, "user_id"), firsts, ["cluster_id"])
     same_email = email_key(F.col("user_email")) == email_key(F.col("first.user_email"))
     same_phone = phone_key(F.col("phone_number")) == phone_key(F.col("first.phone_number"))
     evidence = named(
-        name_similarity=_similarity("name"),
-        address_similarity=_similarity("address"),
+        name_similarity=_similarity(*map(_spelling, ["name", "first.name"])),
+        address_similarity=_similarity(*map(_address_spelling, ["address", "first.address"])),
         same_contact=holds(same_email | same_phone),
     )
     person = named(person_id=F.col("cluster_id"), person_accounts=F.col("cluster_size"))

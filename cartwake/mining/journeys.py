@@ -14,7 +14,8 @@ from cartwake.functions.events import (
     is_timed,
 )
 from cartwake.functions.measures import holds, named, one_if, total
-from cartwake.mining.graphs import LOST, WON, chance_to_win, page_rank
+from cartwake.mining.chains import LOST, WON, chance_to_win
+from cartwake.mining.graphs import page_rank
 from cartwake.operators.ordered import as_of_join, following, running_sum, scan_in_order
 from cartwake.operators.skew import salted_join, skew_join
 from cartwake.operators.timelines import TIME_ORDER

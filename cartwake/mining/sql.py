@@ -72,16 +72,20 @@ SELECT path, path_length, count(*) AS sessions, count(*) / (FROM lost) AS suppor
 FROM (FROM paths2 UNION ALL FROM paths3 UNION ALL FROM paths4)
 GROUP BY path, path_length HAVING 100 * count(*) >= (FROM lost)"""
 
-CUSTOMER_IDENTITY_CLUSTERS = """
+
+def _clusters(phone_contacts: str) -> str:
+    """Accounts chained by e-mail address and by a list of contacts made from the phone's digits."""
+    return f"""
 WITH RECURSIVE records AS (
-    SELECT user_id, lower(trim(user_email, ' ')) AS email,
+    SELECT user_id, name, address, lower(trim(user_email, ' ')) AS email,
            regexp_replace(phone_number, '[^0-9]', '', 'g') AS digits
     FROM customer_master WHERE user_id IS NOT NULL
 ),
 contacts AS MATERIALIZED (
     SELECT user_id, email AS contact FROM records WHERE contains(email, '@')
     UNION
-    SELECT user_id, digits FROM records WHERE length(digits) >= 7 AND trim(digits, '0') <> ''
+    SELECT user_id, unnest({phone_contacts})
+    FROM records WHERE length(digits) >= 7 AND trim(digits, '0') <> ''
 ),
 reached AS (
     SELECT user_id, user_id AS other_id FROM records
@@ -93,9 +97,16 @@ SELECT user_id, min(other_id) AS cluster_id,
        count(*) OVER (PARTITION BY min(other_id)) AS cluster_size
 FROM reached GROUP BY user_id"""
 
+
+CUSTOMER_IDENTITY_CLUSTERS = _clusters("[digits]")
+
+_PHONE_WITH_DETAIL = """[
+    digits || ' name ' || nullif(lower(trim(name, ' ')), ''),
+    digits || ' address ' || nullif(lower(trim(address, ' ')), '')]"""
+
 OFFERS_TO_LINKED_ACCOUNTS = f"""
 WITH {DAILY_CARTS}
 SELECT batch_date, cluster_id, count(*) AS offers,
        (sum(cost) - max(cost))::DOUBLE AS surplus_discount
-FROM ({DAILY_OFFERS}) JOIN ({CUSTOMER_IDENTITY_CLUSTERS}) USING (user_id)
+FROM ({DAILY_OFFERS}) JOIN ({_clusters(_PHONE_WITH_DETAIL)}) USING (user_id)
 GROUP BY batch_date, cluster_id HAVING count(*) > 1"""

@@ -9,9 +9,20 @@ from itertools import combinations, pairwise, permutations, product
 import numpy as np
 import pytest
 
-from cartwake.mining import baskets, graphs, identity, journeys, lookalikes
+from cartwake.mining import baskets, chains, graphs, identity, journeys, lookalikes
+from cartwake.schemas import TEXT, struct_of
 from cartwake.sources import tables
-from tests.shop import at, cart, customer, customers_of, events_of, read_table, rows_of
+from cartwake.workspace import local_table
+from tests.shop import (
+    at,
+    cart,
+    customer,
+    customers_of,
+    events_of,
+    jobs_counted,
+    read_table,
+    rows_of,
+)
 
 
 def sessions_in(events):
@@ -71,6 +82,23 @@ def test_a_basket_with_the_whole_catalog_is_not_paired_up(spark):
     ]
 
 
+@pytest.mark.parametrize(("large", "products", "size"), [(200, 800, 400), (1100, 900, 12)])
+def test_top_partners_are_exact_with_hundreds_of_large_baskets(spark, large, products, size):
+    held = np.random.default_rng(0).random((large, products)).argsort(axis=1) < size
+    together = held.T.astype(float) @ held
+    np.fill_diagonal(together, 0)
+    expected = [
+        (f"p{item:03}", rank, f"p{other:03}", counts[other])
+        for item, counts in enumerate(together)
+        for rank, other in enumerate(np.argsort(-counts, kind="stable")[:3], 1)
+        if counts[other] >= 3
+    ]
+    rows = [(str(basket), f"p{item:03}") for basket, item in zip(*held.nonzero(), strict=True)]
+    items = local_table(spark, rows, struct_of(basket=TEXT, product_id=TEXT))
+    found = baskets.top_partners(items, top=3, large_basket=6)
+    assert rows_of(found, "product_id", "pair_rank", "other_id", "together") == expected != []
+
+
 def test_equal_baskets_are_combined_once_and_all_counted(spark):
     # One by one, these baskets would give over half a billion sets.
     copies = spark.range(20_000).selectExpr(
@@ -158,25 +186,39 @@ def test_conversion_chances_solve_the_chain(spark, odd_dir, as_if_large):
     }
 
 
-@pytest.mark.parametrize("max_direct_states", [0, 500])
-def test_both_chain_solvers_give_hopeless_states_exactly_zero(spark, max_direct_states):
+@pytest.mark.parametrize("hubs", [0, 1, 256])
+def test_hopeless_states_get_exactly_zero_in_any_order_of_elimination(spark, hubs):
     moves = [
         ("start", "loop", 0.5),
         ("start", "hopeless", 0.5),
         ("loop", "loop", 0.96),
-        ("loop", graphs.WON, 0.03),
-        ("loop", graphs.LOST, 0.0099),
+        ("loop", chains.WON, 0.03),
+        ("loop", chains.LOST, 0.0099),
         ("loop", "start", 0.0001),
         ("hopeless", "hopeless", 0.9),
-        ("hopeless", graphs.LOST, 0.1),
+        ("hopeless", chains.LOST, 0.1),
     ]
     chain = spark.createDataFrame(moves, "state string, next_state string, chance double")
-    found = dict(graphs.chance_to_win(chain, max_direct_states).collect())
+    found = dict(chains.chance_to_win(chain, hubs).collect())
     from_loop = 0.03 / (0.04 - 0.00005)
     assert found == pytest.approx({"start": from_loop / 2, "loop": from_loop, "hopeless": 0}, 1e-9)
     assert found["hopeless"] == 0
 
 
+def test_a_large_chain_with_a_nearly_endless_cycle_takes_few_jobs(spark):
+    moves = [("ping", "pong", 1 - 1e-5), ("ping", chains.WON, 1e-5)]
+    moves += [("pong", "ping", 1 - 3e-5), ("pong", "hub", 3e-5), ("hub", chains.LOST, 0.4)]
+    moves += [("hub", f"error {n}", 0.001) for n in range(600)]
+    moves += [(f"error {n}", "hub" if n % 2 else chains.LOST, 1.0) for n in range(600)]
+    chain = spark.createDataFrame(moves, "state string, next_state string, chance double")
+    with jobs_counted(spark) as jobs:
+        found = dict(chains.chance_to_win(chain).collect())
+    from_ping = 1e-5 / (1 - (1 - 1e-5) * (1 - 3e-5))
+    assert [found.pop("ping"), found.pop("pong")] == pytest.approx([from_ping, from_ping * 0.99997])
+    assert list(found.values()) == [0] * 601
+    assert len(jobs) < 60
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     names = random.Random(0).sample(range(1000), 700)
     chain, star, ring = names[:400], names[400:690], names[690:]
@@ -240,6 +282,23 @@ def test_fuzzy_matching_allows_one_typo_in_each_field_and_chains(spark):
     assert evidence[1:3] == [("a2", 1.0, 1.0, False), ("a3", 1 - 2 / 11, 1 - 1 / 27, False)]
 
 
+def test_short_fields_abbreviations_and_several_typos_match_too(spark):
+    pairs = [
+        (("Maria Lopez", "1 Elm St"), ("Maria Lopez", "1 Elm St")),
+        (("Li Na", "5 Oak Rd"), ("Li Ma", "5 Oak Rd")),
+        (("Sam Test", "77 Station Street"), ("Sam Test", "77 Station St")),
+        (("Kim Sample", "Orchard Avenue"), ("Kim Sample", "Orchrd Avenu")),
+    ]
+    records = [
+        customer(f"{number}{copy}", name=name, address=address)
+        for number, pair in enumerate(pairs)
+        for copy, (name, address) in zip("ab", pair, strict=True)
+    ]
+    records.append(customer("other house", name="Sam Test", address="305 Station Street"))
+    found = rows_of(identity.fuzzy_matches(customers_of(spark, records)), "user_id", "person_id")
+    assert found == [(f"{number}{copy}", f"{number}a") for number in range(4) for copy in "ab"]
+
+
 def test_a_typo_is_found_anywhere_in_a_long_address(spark):
     rng = random.Random(0)
     typos = {
