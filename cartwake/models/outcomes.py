@@ -178,8 +178,9 @@ def score(rows: DataFrame, model_dir: str) -> DataFrame:
 
 def _backtest(examples: Examples, earlier: Column, later: Column, model_dir: str) -> DataFrame:
     """Train on the ``earlier`` examples, score the ``later`` ones and report how well that went."""
-    if examples.rows.where(earlier).isEmpty():
-        # A log too short to learn from leaves even odds.
+    training_examples = examples.rows.where(earlier).count()
+    if not training_examples:
+        # A log too short to learn from leaves even odds and no model, as the report then shows.
         scored = examples.rows.where(later).withColumn("probability", F.lit(0.5))
     else:
         train(examples, earlier, model_dir)
@@ -193,7 +194,7 @@ def _backtest(examples: Examples, earlier: Column, later: Column, model_dir: str
         mean_probability=F.avg("probability"),
         brier_score=F.avg((F.col("probability") - F.col("label")) ** 2),
     )
-    quality = outcomes.agg(*figures).first().asDict()
+    quality = outcomes.agg(*figures).first().asDict() | {"training_examples": training_examples}
     if quality["examples"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
         quality["roc_auc"] = evaluator.evaluate(outcomes)

@@ -51,7 +51,7 @@ def abandonment_forecast(
     )
 
 
-def abandonment_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandonment_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much errors, cart value, device, region and payment method each add to abandonment."""
     return factors.rank_factors(activity(spark, data_dir), customers(spark, data_dir))
 

@@ -20,9 +20,10 @@ from cartwake.functions.events import (
     is_successful_checkout,
     is_type,
 )
-from cartwake.functions.measures import named, total
+from cartwake.functions.measures import named, row_digest, total
 from cartwake.operators.skew import with_group_aggregates
 from cartwake.schemas import CUSTOMER_FIELDS, EVENT_FIELDS
+from cartwake.workspace import materialize
 
 _LISTED_VALUES = {
     "login_method": schemas.LOGIN_METHODS,
@@ -73,9 +74,15 @@ def _event_rules() -> dict[str, Column]:
 
 
 def offending_events(events: DataFrame) -> DataFrame:
-    """The events that break a rule, each with the list of its ``broken_rules``."""
-    copies = list(EVENT_FIELDS), {"first_delivery": F.min("event_seq")}
-    checked = with_group_aggregates(events, copies, row_id="event_seq")
+    """The events that break a rule, each with the list of its ``broken_rules``.
+
+    Repeats are found on a digest of the fields, so whole events are never sorted by content.
+    """
+    digests = events.select("event_seq", row_digest(*EVENT_FIELDS).alias("digest"))
+    copies = ["digest"], {"first_delivery": F.min("event_seq")}
+    repeats = with_group_aggregates(digests, copies, row_id="event_seq").drop("digest")
+    repeats = materialize(repeats.where("event_seq > first_delivery"))
+    checked = events.join(repeats, "event_seq", "left")
     rules = _event_rules()
     broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()]))
     offenders = checked.where(reduce(or_, rules.values()))

@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.events import is_after_checkout, is_failure, is_timed, last_day
+from cartwake.functions.events import (
+    is_abandoned_checkout,
+    is_after_checkout,
+    is_failure,
+    is_timed,
+    last_day,
+)
 from cartwake.functions.measures import as_doubles, holds, named, total
 from cartwake.operators import carts
 from cartwake.operators.carts import DAILY
 from cartwake.operators.dimensions import with_profile
 from cartwake.operators.skew import skew_join
+from cartwake.workspace import materialize
 
 _HOURS_PER_DAY = 24
 
@@ -23,10 +30,16 @@ def _losses() -> dict[str, Column]:
     }
 
 
+def _carts_with_losses(events: DataFrame) -> DataFrame:
+    """:func:`carts.valued_carts` of just the events that bear on a loss."""
+    walked_away = is_abandoned_checkout() & F.col("user_id").isNotNull()
+    return carts.valued_carts(events.where(carts.shapes_carts() | walked_away))
+
+
 def by_region(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Abandoned carts, units, value and checkouts of known customers, per region and ranked."""
     losses = _losses()
-    per_user = carts.valued_carts(events).groupBy("user_id").agg(*named(**losses))
+    per_user = _carts_with_losses(events).groupBy("user_id").agg(*named(**losses))
     regions = (
         with_profile(per_user, customers, "region", how="inner")
         .groupBy("region")
@@ -38,11 +51,9 @@ def by_region(events: DataFrame, customers: DataFrame) -> DataFrame:
 
 def daily_trend(events: DataFrame) -> DataFrame:
     """Abandonment per processing day, with its rate, a seven-day average and the peak."""
-    days = (
-        carts.valued_carts(events)
-        .groupBy("batch_date")
-        .agg(*named(carts=F.count_if("has_cart"), **_losses()))
-    )
+    measures = named(carts=F.count_if("has_cart"), **_losses())
+    busy_days = _carts_with_losses(events).groupBy("batch_date").agg(*measures)
+    days = events.select("batch_date").distinct().join(busy_days, "batch_date", "left").fillna(0)
     abandoned = F.col("abandoned_carts")
     past_week = Window.orderBy(F.unix_date("batch_date")).rangeBetween(-6, 0)
     return as_doubles(days, "abandoned_value").withColumns(
@@ -79,7 +90,7 @@ def activity_mix(events: DataFrame) -> DataFrame:
     """Each event type's share of the traffic, and each status's share within its type."""
     counts = events.groupBy("activity_type", "status").agg(F.count("*").alias("event_count"))
     of_type = F.sum("event_count").over(Window.partitionBy("activity_type"))
-    of_all = F.sum("event_count").over(Window.partitionBy())
+    of_all = counts.agg(F.sum("event_count")).scalar()
     return counts.withColumns(
         {"type_share": of_type / of_all, "status_rate": F.col("event_count") / of_type}
     )
@@ -157,12 +168,11 @@ def by_last_error(events: DataFrame) -> DataFrame:
         activity_type=F.when(had_error, F.col("error.activity_type")),
         failure_reason=F.when(had_error, F.col("error.failure_reason")),
     )
-    share = F.col("carts") / F.sum("carts").over(Window.partitionBy())
-    return (
-        abandoned.groupBy(causes)
-        .agg(*named(carts=F.count("*"), lost_value=total("total_cart_price").cast("double")))
-        .withColumn("cart_share", share)
-        .select("had_error", "activity_type", "failure_reason", "carts", "cart_share", "lost_value")
+    measures = named(carts=F.count("*"), lost_value=total("total_cart_price").cast("double"))
+    by_cause = materialize(abandoned.groupBy(causes).agg(*measures))
+    share = F.col("carts") / by_cause.agg(F.sum("carts")).scalar()
+    return by_cause.withColumn("cart_share", share).select(
+        "had_error", "activity_type", "failure_reason", "carts", "cart_share", "lost_value"
     )
 
 

@@ -19,6 +19,7 @@ from cartwake.operators.carts import DAILY, Basis, CartRules
 from cartwake.operators.ordered import following, scan_in_order
 from cartwake.operators.timelines import TIME_ORDER
 from cartwake.reports.promotions import days_to_purchase
+from cartwake.reports.sessions import purchased_lines
 
 # The unit prices, in dollars, at which the price bands begin.
 _PRICE_BANDS = (0, 25, 50, 100, 250)
@@ -47,10 +48,14 @@ def by_category_and_price(events: DataFrame) -> DataFrame:
 
 
 def product_recovery(events: DataFrame, within_days: int = 7) -> DataFrame:
-    """Per product, how often a shopper who left it behind added and paid for it ``within_days``.
+    """Per product, how often a shopper who left it in the cart paid for it ``within_days``.
 
-    A shopper counts once per day. Days too recent to tell are left out.
+    It is paid for if some of it still lies in the cart at a purchase on a later day, whether it was
+    added again or not. A shopper counts once per day. Days too recent to tell are left out.
     """
+    left = carts.cart_lines(events.where(is_success())).where("final_quantity > 0")
+    left = left.select(*DAILY.line_key, F.lit(True).alias("abandoned"))
+    bought = purchased_lines(events).withColumn("abandoned", F.lit(False))
     outcomes = named(is_abandoned=F.bool_or("abandoned"), has_purchase=~F.bool_and("abandoned"))
     wait = F.when(F.col("wait_days") <= within_days, F.col("wait_days"))
     measures = named(
@@ -60,8 +65,7 @@ def product_recovery(events: DataFrame, within_days: int = 7) -> DataFrame:
         avg_wait_days=F.avg(wait),
     )
     return (
-        _flagged_adds(events)
-        .where(F.col("product_id").isNotNull())
+        left.unionByName(bought)
         .groupBy(DAILY.line_key)
         .agg(*outcomes)
         .withColumn("wait_days", days_to_purchase("product_id"))

@@ -96,9 +96,15 @@ def discount_exposure(
 
 
 def send_list(
-    events: DataFrame, customers: DataFrame, limits: OfferLimits = STANDARD_LIMITS
+    events: DataFrame,
+    customers: DataFrame,
+    limits: OfferLimits = STANDARD_LIMITS,
+    holdout: DataFrame | None = None,
 ) -> DataFrame:
-    """One offer per e-mail address: the best latest cart of its accounts not bought since."""
+    """One offer per e-mail address: the best latest cart of its accounts not bought since.
+
+    ``holdout`` is a :func:`holdout_sample`, whose control group gets no offer.
+    """
 
     def of_latest_cart(name: str) -> Column:
         return F.max_by(name, F.when(F.col("has_lines"), F.col("batch_date"))).alias(name)
@@ -113,6 +119,8 @@ def send_list(
     )
     bought_since = holds(F.col("last_purchase") > F.col("batch_date"))
     offers = with_offer(latest, limits).where(_percent().isNotNull() & ~bought_since)
+    if holdout is not None:
+        offers = offers.join(holdout.where("is_holdout"), "user_id", "anti")
     value = F.col("total_cart_price")
     offer = F.struct(
         "user_id",

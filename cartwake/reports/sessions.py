@@ -25,6 +25,7 @@ from cartwake.operators.ordered import following, scan_in_order
 from cartwake.operators.timelines import TIME_ORDER, first_deliveries
 from cartwake.workspace import materialize
 
+_STATED = ("event_seq", "user_id", "order_id", "item_count", "cart_total_amount")
 _ONE_CART_PER_ORDER = CartRules(
     scope=("checkout_seq",), basis=Basis.ALL, valuation=Valuation.EXTENDED
 )
@@ -117,10 +118,9 @@ def checkout_retries(events: DataFrame, within: timedelta = timedelta(minutes=30
     return attempts.where(is_failure()).groupBy("payment_method", "failure_reason").agg(*measures)
 
 
-def reconcile_checkouts(events: DataFrame) -> DataFrame:
-    """Each purchase beside the cart that its user's successful events since the last one built."""
+def _order_timeline(events: DataFrame) -> DataFrame:
+    """Each successful event once, with the ``checkout_seq`` of its user's next purchase."""
     successes = events.where(carts.shapes_carts() & is_success() & is_timed())
-    stated = ["event_seq", "user_id", "order_id", "item_count", "cart_total_amount"]
     # A cart event at the very time of a checkout belongs to it, so it must sort first.
     timeline = scan_in_order(
         first_deliveries(successes).withColumn("pays", is_checkout()),
@@ -130,10 +130,25 @@ def reconcile_checkouts(events: DataFrame) -> DataFrame:
         sample_from=successes.withColumn("pays", is_checkout()),
     )
     cart_fields = ["event_ts", "activity_type", "status", "product_id", "quantity", "cart_price"]
-    timeline = materialize(timeline.select("checkout_seq", *stated, *cart_fields))
+    return materialize(timeline.select("checkout_seq", "batch_date", *_STATED, *cart_fields))
+
+
+def _paid_for(timeline: DataFrame) -> DataFrame:
+    return timeline.where(is_cart_event() & F.col("checkout_seq").isNotNull())
+
 
-    bought = timeline.where(is_cart_event() & F.col("checkout_seq").isNotNull())
-    rebuilt = carts.cart_totals(bought, _ONE_CART_PER_ORDER).withColumnRenamed(
+def purchased_lines(events: DataFrame) -> DataFrame:
+    """The products that lay in the cart at each purchase, on the purchase's ``batch_date``."""
+    timeline = _order_timeline(events)
+    lines = carts.cart_lines(_paid_for(timeline), _ONE_CART_PER_ORDER).where("final_quantity > 0")
+    days = timeline.where(is_checkout()).selectExpr("event_seq AS checkout_seq", "batch_date")
+    return lines.join(days, "checkout_seq").select("batch_date", "user_id", "product_id")
+
+
+def reconcile_checkouts(events: DataFrame) -> DataFrame:
+    """Each purchase beside the cart that its user's successful events since the last one built."""
+    timeline = _order_timeline(events)
+    rebuilt = carts.cart_totals(_paid_for(timeline), _ONE_CART_PER_ORDER).withColumnRenamed(
         "checkout_seq", "event_seq"
     )
     units, amount = or_zero("total_quantity"), or_zero("total_cart_price")
@@ -145,4 +160,4 @@ def reconcile_checkouts(events: DataFrame) -> DataFrame:
         is_match=holds((gap == 0) & (F.col("item_count") == units)),
     )
     purchases = timeline.where(is_checkout())
-    return purchases.join(rebuilt, ["event_seq", "user_id"], "left").select(*stated, *comparison)
+    return purchases.join(rebuilt, ["event_seq", "user_id"], "left").select(*_STATED, *comparison)

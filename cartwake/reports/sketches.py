@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.events import is_cart_event
 from cartwake.functions.measures import named
 from cartwake.operators import carts
+from cartwake.operators.skew import max_pieces, skew_join
 from cartwake.workspace import materialize
 
 # 2**14 slots give both kinds of sketch a standard error below 1%.
@@ -94,23 +95,24 @@ def category_overlap(events: DataFrame) -> DataFrame:
     """For each pair of categories, the users who abandoned items in either and in both.
 
     Each audience becomes one theta sketch, so pairs are formed between categories and never
-    between users.
+    between users. Only the names are paired, each by many tasks, and the sketches follow them.
     """
-    user = F.xxhash64("user_id")
     audiences = materialize(
         carts.abandoned_events(events)
         .dropna(subset=["user_id", "category"])
         .groupBy("category")
-        .agg(F.theta_sketch_agg(user, _LOG_SKETCH_SLOTS).alias("users"))
-        .withColumn("place", F.row_number().over(Window.orderBy("category")))
-    )
-    first = audiences.toDF("category_a", "users_a", "place")
-    second = (
-        audiences.toDF("category_b", "users_b", "place")
-        .where(F.col("place") > 1)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
+        .agg(F.theta_sketch_agg(F.xxhash64("user_id"), _LOG_SKETCH_SLOTS).alias("users"))
     )
+    pieces = max_pieces(events.sparkSession)
+    first, second = (audiences.select(F.col("category").alias(f"category_{s}")) for s in "ab")
+    dealt = first.withColumn("piece", F.pmod(F.hash("category_a"), F.lit(pieces)))
+    repeated = second.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    pairs = dealt.repartition(pieces, "piece").join(repeated.hint("shuffle_hash"), "piece")
+    pairs = pairs.where("category_a < category_b")
+    for side in "ab":
+        sketches = audiences.toDF(f"category_{side}", f"users_{side}")
+        pairs = skew_join(pairs, sketches, [f"category_{side}"])
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _LOG_SKETCH_SLOTS))
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     sizes = named(either_users=either, both_users=F.least(both, either))
-    return first.join(second, "place").select("category_a", "category_b", *sizes)
+    return pairs.select("category_a", "category_b", *sizes)

@@ -274,15 +274,18 @@ SELECT payment_method, failure_reason, count(*) AS failures,
        avg(micros) FILTER (is_retried) / 1e6 AS avg_retry_seconds
 FROM attempts WHERE status = 'failed' GROUP BY ALL"""
 
-CHECKOUT_CART_RECONCILIATION = f"""
-WITH {_FIRST_DELIVERIES},
+_BOUGHT = f"""
+{_FIRST_DELIVERIES},
 orders AS (SELECT * FROM first_deliveries WHERE {IS_PURCHASE}),
 bought AS (
     SELECT e.*, checkout_seq
     FROM (SELECT * FROM first_deliveries WHERE {IS_CART_EVENT} AND status = 'success') e
     ASOF JOIN (SELECT user_id, event_ts, min(event_seq) AS checkout_seq FROM orders GROUP BY ALL) o
       ON e.user_id = o.user_id AND e.event_ts <= o.event_ts
-),
+)"""
+
+CHECKOUT_CART_RECONCILIATION = f"""
+WITH {_BOUGHT},
 {kept_in("bought", key="checkout_seq")},
 {totals_of(key="checkout_seq", price="quantity * cart_price")}
 SELECT event_seq, user_id, order_id, item_count, cart_total_amount,
@@ -436,15 +439,23 @@ SELECT category,
 FROM adds GROUP BY 1, 2"""
 
 ABANDONED_PRODUCT_RECOVERY = f"""
-WITH {_FLAGGED_ADDS},
-lines AS (SELECT DISTINCT batch_date, user_id, product_id, is_left FROM adds),
+WITH successes AS (SELECT * FROM cart_activity WHERE status = 'success'),
+{abandoned_in("successes")}, {kept_in()},
+{_BOUGHT}, {kept_in("bought", key="checkout_seq", name="paid")},
+left_behind AS (
+    SELECT batch_date, user_id, product_id FROM kept GROUP BY ALL HAVING sum(quantity) > 0
+),
+sold AS (
+    SELECT orders.batch_date, paid.user_id, paid.product_id, checkout_seq
+    FROM paid JOIN orders ON checkout_seq = orders.event_seq
+    GROUP BY ALL HAVING sum(paid.quantity) > 0
+),
 waits AS (
     SELECT a.product_id, min(b.batch_date - a.batch_date) AS wait
-    FROM lines a LEFT JOIN lines b
-      ON a.user_id = b.user_id AND a.product_id = b.product_id AND NOT b.is_left
+    FROM left_behind a LEFT JOIN sold b
+      ON a.user_id = b.user_id AND a.product_id = b.product_id
      AND b.batch_date - a.batch_date BETWEEN 1 AND 7
-    WHERE a.is_left AND a.product_id IS NOT NULL
-      AND a.batch_date + 7 <= (SELECT max(batch_date) FROM cart_activity)
+    WHERE a.batch_date + 7 <= {_LAST_DAY}
     GROUP BY a.batch_date, a.user_id, a.product_id
 )
 SELECT product_id, count(*) AS times_abandoned, count(wait) AS times_recovered,

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.events import is_cart_event, is_checkout, is_timed, last_day
 from cartwake.functions.measures import holds, named, total
-from cartwake.functions.offers import BUCKET_5, BUCKET_10, discount
+from cartwake.functions.offers import BUCKET_5, BUCKET_10, NOT_ELIGIBLE, discount
 from cartwake.functions.times import seconds_between
 from cartwake.operators import carts
 from cartwake.operators.ordered import following, scan_in_order
-from cartwake.plans.outputs import daily_offers
+from cartwake.plans.outputs import daily_offers, with_offer
 from cartwake.reports.promotions import days_to_purchase
 
 _Z_95 = 1.96
@@ -72,19 +72,21 @@ def sweep_reminder_delay(
 def uplift(events: DataFrame, members: DataFrame, within_days: int = 7) -> DataFrame:
     """How much more often shoppers buy with offers than the control group, by region and overall.
 
-    Each shopper counts once, by whether a purchase came ``within_days`` of their first abandoned
-    cart. Shoppers whose cart is too recent to tell are left out. ``uplift`` is the difference of
-    the two purchase rates and comes with its 95% interval.
+    Each shopper counts once, by whether a purchase came ``within_days`` of their first cart that
+    earned an offer, which the control group did not get. Shoppers with no such cart, or one too
+    recent to tell, are left out. ``uplift`` is the difference of the two purchase rates and comes
+    with its 95% interval.
 
     Args:
         events: The activity log.
         members: One row per shopper with ``user_id``, ``region`` and ``is_holdout``.
         within_days: How long an offer has to take effect.
     """
+    earns_offer = F.col("price_bucket") != NOT_ELIGIBLE
     first_carts = (
-        carts.user_days(events.where(carts.shapes_carts()))
+        with_offer(carts.valued_carts(events.where(carts.shapes_carts())))
         .withColumn("bought", holds(days_to_purchase() <= within_days))
-        .where(F.col("is_abandoned") & (F.datediff(last_day(events), "batch_date") >= within_days))
+        .where(earns_offer & (F.datediff(last_day(events), "batch_date") >= within_days))
         .groupBy("user_id")
         .agg(F.min_by("bought", "batch_date").cast("double").alias("bought"))
     )

@@ -138,9 +138,10 @@ def test_uplift_finds_a_planted_effect_and_no_other(spark):
     assert overall[2:7] == pytest.approx((400, 400, 0.45, 0.25, 0.2))
 
 
-def test_uplift_counts_each_known_abandoner_once(spark, odd_dir):
+def test_uplift_counts_each_known_shopper_with_an_offer_once(spark, odd_dir):
     sql = f"""WITH {USER_DAYS},
-        firsts AS (SELECT user_id, min(batch_date) AS day FROM abandoned_days GROUP BY 1)
+        firsts AS (SELECT user_id, min(batch_date) AS day FROM totals
+                   WHERE price_bucket <> 'Not_Eligible' GROUP BY 1)
         SELECT count(*), count(*) FILTER (EXISTS (
             FROM purchases p WHERE p.user_id = f.user_id AND batch_date - day BETWEEN 1 AND 7))
         FROM firsts f SEMI JOIN customer_master USING (user_id)
