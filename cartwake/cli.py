@@ -21,10 +21,12 @@ from cartwake.functions.times import ISO_MICROSECONDS
 from cartwake.operators.carts import CartRules, Valuation
 from cartwake.plans import backfill
 from cartwake.plans.daily import BOTH, PROMOTION, TREND, DailyOutput, run_daily_job
+from cartwake.plans.insights import run_insights
 from cartwake.plans.merges import CustomerTable, EventTable
 from cartwake.plans.outputs import promo_segments
+from cartwake.quality.files import audit_files
 from cartwake.session import get_session
-from cartwake.sources import archive, landing, published, tables
+from cartwake.sources import archive, landing, published, tables, uploads
 from cartwake.sources.lake import Lake
 from cartwake.sources.raw import MissingCustomersError, UnreadableInputError
 from cartwake.streaming.carts import IdleCartAlerts, OpenCartLines
@@ -64,14 +66,17 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=40)
 
 
-def _promotion(spark: SparkSession, args: argparse.Namespace) -> None:
+def _offers(args: argparse.Namespace) -> DailyOutput:
     rules = CartRules(
         include_failed=not args.ignore_failed,
         valuation=Valuation.EXTENDED if args.times_quantity else Valuation.UNIT_PRICE,
     )
     limits = OfferLimits(max_bucket5_value=args.bucket_limit)
-    promotion = replace(PROMOTION, build=partial(promo_segments, rules=rules, limits=limits))
-    _publish([promotion, *args.also], spark, args)
+    return replace(PROMOTION, build=partial(promo_segments, rules=rules, limits=limits))
+
+
+def _promotion(spark: SparkSession, args: argparse.Namespace) -> None:
+    _publish([_offers(args), *args.also], spark, args)
 
 
 def _publish(outputs: list[DailyOutput], spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,13 +85,15 @@ def _publish(outputs: list[DailyOutput], spark: SparkSession, args: argparse.Nam
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
-    failed = backfill.run_backfill(spark, _lake(args), args.first, args.last)
+    outputs = _offers(args), TREND
+    failed = backfill.run_backfill(spark, _lake(args), args.first, args.last, outputs=outputs)
     print(json.dumps({"failed_days": failed}, default=str))
     return 1 if failed else 0
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    start_refresh(spark, _lake(args), args.state, args.every).awaitTermination()
+    outputs = _offers(args), TREND
+    start_refresh(spark, _lake(args), args.state, args.every, outputs).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +118,25 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_json(landing.land_activity(tables.activity(spark, args.data), _lake(args)))
 
 
+def _upload(spark: SparkSession, args: argparse.Namespace) -> int:
+    events, customers = tables.activity(spark, args.data), tables.customers(spark, args.data)
+    receipts = uploads.upload_batches(events, customers, _lake(args))
+    checked = uploads.check_receipts(receipts, _lake(args))
+    _deliver(checked, args)
+    faulty = checked.where(f"is_contradicted OR status_code != {schemas.UPLOAD_SENT}")
+    return 0 if faulty.isEmpty() else 1
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    audit = audit_files(spark, _lake(args))
+    print(json.dumps(audit.totals))
+    return 0 if audit.has_customers else 1
+
+
+def _insights(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(run_insights(spark, _lake(args), args.state), args)
+
+
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     archive.restore_lake(spark, args.data, _lake(args))
 
@@ -137,8 +163,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
     keeps_tables = "store" in inspect.signature(query).parameters
     options = {"store": args.store} if keeps_tables else {}
-    with temporary_steps(spark):
-        _deliver(query(spark, args.data, **options), args)
+    _deliver(query(spark, args.data, **options), args)
 
 
 def _options(*arguments: tuple[str, dict]) -> argparse.ArgumentParser:
@@ -189,16 +214,20 @@ def _parser() -> argparse.ArgumentParser:
     add("trend", partial(_publish, [TREND]), "publish enriched events", *job)
     command = add("daily", _promotion, "publish both from one reading of the files", *job, offer)
     command.set_defaults(also=[TREND])
-    command = add("backfill", _backfill, "publish all days that are not yet in the ledger", lake)
+    command = add("backfill", _backfill, "publish all days that the ledger lacks", lake, offer)
     command.add_argument("--first", default=date.min, **a_day)
     command.add_argument("--last", default=date.max, **a_day)
-    add("refresh", _refresh, "republish every day that gains raw files", lake, stream)
+    add("refresh", _refresh, "republish every day that gains raw files", lake, stream, offer)
     add("ingest", _ingest, "append new raw lines to a typed event table", lake, stream)
     command = add("live", _live, "keep a table up to date from a stream of events", stream, result)
     command.add_argument("table", choices=_LIVE_TABLES)
     command.add_argument("--events", required=True, help="the folder that Parquet events land in")
     command.add_argument("--customers", help="the customer table, for region-orders")
     add("land", _land, "deliver the event and customer tables to a lake as JSON", lake, data)
+    add("upload", _upload, "deliver them in small batches with receipts", lake, data, result)
+    add("audit", _audit, "account for every raw file; fails if no customer is readable", lake)
+    command = add("insights", _insights, "report by region, day and error", lake, result)
+    command.add_argument("--state", help="the folder of the ingested tables, as for 'ingest'")
     add("restore", _restore, "write the archived raw files back to a lake", lake, data)
     command = add("merge", _merge, "upsert customers or deduplicate events, load by load", result)
     command.add_argument("table", choices=_MERGED_TABLES)
@@ -222,8 +251,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartwake").setLevel(logging.INFO)
+    spark = get_session(args.master)
     try:
-        return args.run(get_session(args.master), args) or 0
+        with temporary_steps(spark):
+            return args.run(spark, args) or 0
     except (AnalysisException, MissingCustomersError, UnreadableInputError) as error:
         print(f"cartwake: {error}", file=sys.stderr)
         return 1

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cartwake import schemas
 from cartwake.operators import carts
 from cartwake.operators.carts import DAILY_TREND, CartRules, Valuation
-from cartwake.plans import backfill, dashboard, outputs
+from cartwake.plans import backfill, dashboard, insights, outputs
+from cartwake.plans.codes import CodeLedger
 from cartwake.plans.daily import FAILED, PROMOTION, TREND, DailyOutput, report_table, run_daily_job
 from cartwake.plans.merges import CustomerTable, EventTable
 from cartwake.sources import published, tables
@@ -131,3 +132,19 @@ def activity_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in tables.split_in_order(events, F.col("batch_date"), _LOADS):
         table.merge(load)
     return table.read()
+
+
+def lake_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the archived raw files, and store the reports by region, day and error."""
+    arrivals = tables.archived_customer_files(spark, data_dir)
+    return insights.run_insights(spark, restore_lake(spark, data_dir), arrivals=arrivals)
+
+
+def promotion_code_ledger(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Issue a code for every offer and settle it against later orders, in two runs of days."""
+    ledger = CodeLedger(spark, store or new_folder(spark, "codes"))
+    for days in tables.split_in_order(tables.activity(spark, data_dir), F.col("batch_date"), 2):
+        ledger.update(days, tables.customers(spark, data_dir))
+    return ledger.read()

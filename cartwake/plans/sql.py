@@ -4,6 +4,7 @@ from cartwake.operators.sql import (
     DAILY_CARTS,
     EVENT_COLUMNS,
     EVENT_DETAILS,
+    IS_PURCHASE,
     OPEN_CARTS,
     PROFILE_COLUMNS,
     TREND_CARTS,
@@ -11,6 +12,7 @@ from cartwake.operators.sql import (
     kept_in,
     totals_of,
 )
+from cartwake.reports.sql import ABANDONMENT_BY_REGION, ABANDONMENT_DAILY_TREND, TOP_FAILURE_REASONS
 from cartwake.sources.sql import RAW_CUSTOMERS, RAW_EVENTS
 
 _TOTALS = "units AS total_quantity, worth::DOUBLE AS total_cart_price"
@@ -118,3 +120,44 @@ SELECT event_seq, batch_date, {EVENT_COLUMNS}, count(*) OVER copies AS deliverie
 FROM cart_activity
 WINDOW copies AS (PARTITION BY {EVENT_COLUMNS})
 QUALIFY event_seq = min(event_seq) OVER copies"""
+
+LAKE_INSIGHTS_JOB = f"""
+WITH {RAW_EVENTS}, {RAW_CUSTOMERS},
+cart_activity AS (FROM raw_events), customer_master AS (FROM raw_customers)
+SELECT report, region, batch_date, activity_type, failure_reason, carts, abandoned_carts,
+       abandoned_units, abandoned_value, abandoned_checkouts, abandonment_rate, avg_7d, is_peak,
+       region_rank, failure_rank, failures, users, on_abandoned_carts
+FROM (
+    SELECT 'region' AS report, * FROM ({ABANDONMENT_BY_REGION})
+    UNION ALL BY NAME SELECT 'day' AS report, * FROM ({ABANDONMENT_DAILY_TREND})
+    UNION ALL BY NAME SELECT 'error' AS report, * FROM ({TOP_FAILURE_REASONS})
+)"""
+
+# The ledger without its codes, which are random.
+SETTLED_OFFERS = f"""
+WITH {DAILY_CARTS},
+offers AS (
+    SELECT batch_date, user_id, if(price_bucket = 'Bucket5', 5, 10) AS discount_percent,
+           lead(batch_date) OVER (PARTITION BY user_id ORDER BY batch_date) AS next_date
+    FROM totals SEMI JOIN customer_master USING (user_id) WHERE price_bucket <> 'Not_Eligible'
+),
+orders AS (
+    SELECT *, (SELECT max(batch_date) FROM offers
+               WHERE offers.user_id = e.user_id AND e.batch_date - offers.batch_date BETWEEN 1 AND 7
+              ) AS offer_date
+    FROM (FROM cart_activity WHERE {IS_PURCHASE}
+          QUALIFY row_number() OVER (PARTITION BY {EVENT_COLUMNS} ORDER BY event_seq) = 1) e
+),
+redeeming AS (
+    SELECT offer_date AS batch_date, user_id, event_seq AS order_seq,
+           greatest(cart_total_amount, 0) AS amount
+    FROM orders QUALIFY row_number() OVER (
+        PARTITION BY user_id, offer_date ORDER BY orders.batch_date, event_ts, event_seq) = 1
+)
+SELECT batch_date, user_id, discount_percent,
+       CASE WHEN order_seq IS NOT NULL THEN 'redeemed'
+            WHEN next_date - batch_date < 7 THEN 'replaced'
+            WHEN batch_date + 7 <= (SELECT max(batch_date) FROM cart_activity) THEN 'expired'
+            ELSE 'open' END AS code_status,
+       order_seq, round(amount * discount_percent * 0.01, 2)::DOUBLE AS discount
+FROM offers LEFT JOIN redeeming USING (batch_date, user_id)"""

@@ -4,9 +4,18 @@ Offenders are written into the folder ``store``, by default into a new shared fo
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwake.quality import delivery, rules
-from cartwake.sources.tables import activity, customers, products, receipts
+from cartwake.quality import delivery, files, rules
+from cartwake.sources.archive import restore_lake
+from cartwake.sources.tables import (
+    activity,
+    archived_activity_lines,
+    archived_customer_files,
+    customers,
+    products,
+    receipts,
+)
 from cartwake.workspace import stored
 
 
@@ -40,3 +49,20 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def offers_changed_by_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that redelivered events inflate or hide, and by how much."""
     return delivery.offers_changed_by_repeats(activity(spark, data_dir))
+
+
+def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archived files, and tell of each whether it loads, is rejected or lies astray."""
+    lines = archived_activity_lines(spark, data_dir)
+    masters = archived_customer_files(spark, data_dir)
+    inventory = lines.select(F.lit(files.ACTIVITY_DATASET).alias("dataset"), "source_file").union(
+        masters.select(F.lit(files.CUSTOMER_DATASET), "source_file")
+    )
+    return files.audit_files(spark, restore_lake(spark, data_dir), inventory).files
+
+
+def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys and types of value the archived raw JSON carries on each day."""
+    lines = archived_activity_lines(spark, data_dir).withColumnRenamed("line_text", "value")
+    masters = archived_customer_files(spark, data_dir).withColumnRenamed("file_text", "value")
+    return files.schema_drift(lines, masters.withColumn("batch_date", F.to_date("landed_at")))

@@ -12,6 +12,7 @@ from cartwake.operators.sql import (
     kept_in,
     totals_of,
 )
+from cartwake.sources.sql import RAW_CUSTOMERS, RAW_EVENTS
 
 VALIDATE_ACTIVITY = f"""
 WITH checked AS (
@@ -116,3 +117,50 @@ SELECT batch_date, user_id, coalesce(sent.price_bucket, 'Not_Eligible') AS price
        coalesce(due.price_bucket, 'Not_Eligible') AS deduplicated_bucket,
        (coalesce(sent.cost, 0) - coalesce(due.cost, 0))::DOUBLE AS excess_discount
 FROM sent FULL JOIN due USING (batch_date, user_id) WHERE sent.cost IS DISTINCT FROM due.cost"""
+
+LAKE_FILE_AUDIT = rf"""
+WITH {RAW_EVENTS}, {RAW_CUSTOMERS},
+files AS (
+    SELECT 'activity' AS dataset, source_file,
+           try_strptime(regexp_extract(source_file, '^raw/([0-9]{{8}})/', 1), '%Y%m%d')::DATE
+               AS day,
+           day IS NULL AS is_stray,
+           count(*) FILTER (readable) AS loaded_rows, count(*) FILTER (NOT readable) AS rejected
+    FROM (SELECT DISTINCT source_file FROM raw_activity_lines)
+    LEFT JOIN converted_lines USING (source_file) GROUP BY source_file
+    UNION ALL
+    SELECT 'customers', source_file, NULL, source_file NOT LIKE 'prod/%', count(record_seq),
+           (count(record_seq) = 0 AND source_file IN (
+               SELECT source_file FROM raw_files WHERE regexp_matches(file_text, '\S')))::BIGINT
+    FROM raw_customer_files LEFT JOIN raw_customers USING (source_file) GROUP BY source_file
+)
+SELECT dataset, source_file, day AS batch_date,
+       CASE WHEN source_file LIKE '%/' THEN 'marker' WHEN is_stray THEN 'stray'
+            WHEN loaded_rows + rejected = 0 THEN 'empty' WHEN loaded_rows = 0 THEN 'unreadable'
+            WHEN rejected > 0 THEN 'partial' ELSE 'loaded' END AS outcome,
+       loaded_rows, rejected
+FROM files"""
+
+RAW_SCHEMA_DRIFT = f"""
+WITH {RAW_EVENTS}, {RAW_CUSTOMERS},
+records AS (
+    SELECT 'activity' AS dataset, batch_date, doc::JSON AS doc FROM raw_lines
+    WHERE batch_date IS NOT NULL AND json_type(doc) = 'OBJECT'
+    UNION ALL
+    SELECT 'customers', landed_at::DATE, unnest(json_extract(doc, '$[*]'))
+    FROM raw_files SEMI JOIN raw_customers USING (source_file)
+),
+fields AS (
+    SELECT dataset, batch_date, count(*) OVER (PARTITION BY dataset, batch_date) AS of_day,
+           unnest(json_keys(doc)) AS field_name, unnest(json_type(doc, '$.*')) AS kind
+    FROM records
+)
+SELECT dataset, batch_date, field_name,
+       CASE WHEN kind = 'VARCHAR' THEN 'string'
+            WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(kind) END AS json_type,
+       count(*) AS records, count(*) / max(of_day) AS share,
+       if(dataset = 'activity', field_name IN {tuple(schemas.EVENT_KEYS.values())},
+          field_name IN {tuple(schemas.CUSTOMER_FIELDS)}) AS is_known,
+       min(batch_date) OVER (PARTITION BY dataset, field_name, json_type) AS first_seen
+FROM fields GROUP BY dataset, batch_date, field_name, json_type"""

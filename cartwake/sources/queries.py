@@ -6,7 +6,7 @@ Each works in a new lake in the shared folder and returns what reading its files
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.schemas import CUSTOMER_FIELDS, EVENT_FIELDS
-from cartwake.sources import archive, landing, raw, tables
+from cartwake.sources import archive, landing, raw, tables, uploads
 from cartwake.sources.lake import Lake
 from cartwake.workspace import new_folder
 
@@ -38,3 +38,13 @@ def land_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.land_customers(tables.customers(spark, data_dir), lake)
     records = raw.load_customers(spark, lake, strict=True)
     return records.select(*CUSTOMER_FIELDS)
+
+
+def batch_upload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload all events and customers in batches, and set each receipt beside what has landed."""
+    lake = Lake(new_folder(spark, "lake"))
+    events, customers = tables.activity(spark, data_dir), tables.customers(spark, data_dir)
+    checked = uploads.check_receipts(uploads.upload_batches(events, customers, lake), lake)
+    sent = ["cart_log_path", "customer_master_path", "active_log_count", "master_count"]
+    landed = ["landed_events", "landed_customers", "first_event_ts", "last_event_ts"]
+    return checked.select("batch_date", "batch_no", "batch_id", "status_code", *sent, *landed)

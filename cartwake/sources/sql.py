@@ -44,20 +44,51 @@ raw_events AS (
 
 RAW_CUSTOMERS = f"""
 raw_files AS MATERIALIZED (
-    SELECT source_file, CASE WHEN json_valid(file_text) THEN file_text ELSE 'null' END AS doc
+    SELECT *, CASE WHEN json_valid(file_text) THEN file_text ELSE 'null' END AS doc
     FROM raw_customer_files WHERE source_file LIKE 'prod/%' AND source_file NOT LIKE '%/'
 ),
 raw_customers AS (
-    SELECT source_file, {_texts_of("record", list(CUSTOMER_FIELDS))}
-    FROM (SELECT source_file, unnest(json_extract(doc, '$[*]')) AS record
+    SELECT source_file, {_texts_of("record", list(CUSTOMER_FIELDS))},
+           row_number() OVER (ORDER BY landed_at, source_file, place) AS record_seq
+    FROM (SELECT source_file, landed_at, unnest(json_extract(doc, '$[*]')) AS record,
+                 unnest(range(json_array_length(doc)::BIGINT)) AS place
           FROM raw_files WHERE json_type(doc) = 'ARRAY')
     QUALIFY bool_and(coalesce(json_type(record) = 'OBJECT', false)) OVER (PARTITION BY source_file)
 )"""
 
 LOAD_ACTIVITY_FILES = f"WITH {RAW_EVENTS} SELECT * EXCLUDE (event_seq) FROM raw_events"
 
-LOAD_CUSTOMER_FILES = f"WITH {RAW_CUSTOMERS} SELECT * FROM raw_customers"
+LOAD_CUSTOMER_FILES = f"WITH {RAW_CUSTOMERS} SELECT * EXCLUDE (record_seq) FROM raw_customers"
 
 LAND_ACTIVITY_BATCHES = f"SELECT batch_date, {EVENT_COLUMNS} FROM cart_activity"
 
 LAND_CUSTOMER_BATCHES = f"SELECT user_id, {PROFILE_COLUMNS} FROM customer_master"
+
+BATCH_UPLOAD_JOB = """
+WITH logs AS (
+    SELECT batch_date, batch_no, count(*) AS n_events, min(event_ts) AS first_event_ts,
+           max(event_ts) AS last_event_ts
+    FROM (SELECT *, (row_number() OVER (PARTITION BY batch_date ORDER BY event_seq) + 999) // 1000
+              AS batch_no FROM cart_activity)
+    GROUP BY ALL
+),
+masters AS (
+    SELECT batch_date, batch_no, count(*) AS n_customers
+    FROM (SELECT landed_at::DATE AS batch_date,
+                 (row_number() OVER (PARTITION BY landed_at::DATE ORDER BY record_seq) + 99) // 100
+              AS batch_no FROM customer_master)
+    GROUP BY ALL
+),
+batches AS (
+    SELECT *, printf('%08x', row_number() OVER (ORDER BY batch_date, batch_no)) AS batch_id
+    FROM logs FULL JOIN masters USING (batch_date, batch_no)
+)
+SELECT batch_date, batch_no, batch_id, 200 AS status_code,
+       if(n_events > 0, strftime(batch_date, 'raw/%Y%m%d/cart_data_') || batch_id || '.json', NULL)
+           AS cart_log_path,
+       if(n_customers > 0, 'prod/customer_master_' || batch_id || '.json', NULL)
+           AS customer_master_path,
+       coalesce(n_events, 0) AS active_log_count, coalesce(n_customers, 0) AS master_count,
+       active_log_count AS landed_events, master_count AS landed_customers,
+       first_event_ts, last_event_ts
+FROM batches"""

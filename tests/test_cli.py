@@ -28,15 +28,31 @@ def test_land_publish_and_query(data_dir, lake, capsys):
     assert "cart-add" in capsys.readouterr().out
 
 
-def test_offer_rules_can_be_changed(spark, lake):
+@pytest.mark.parametrize("command", ["promotion", "backfill", "refresh"])
+def test_offer_rules_can_be_changed(spark, lake, command):
+    needs = {"promotion": ["--day", "2026-06-01"], "refresh": ["--state", lake.path("state")]}
     put_customers(lake, "u")
     put_file(lake, "raw/20260601/a.json", cart(0, "u"), cart(1, "u", status="failed"))
     rules = ["--times-quantity", "--ignore-failed", "--bucket-limit", "79.99"]
-    assert main(["promotion", "--lake", lake.root, "--day", "2026-06-01", *rules]) == 0
+    assert main([command, "--lake", lake.root, *needs.get(command, []), *rules]) == 0
     offers = spark.read.parquet(lake.path("promotional"))
     assert rows_of(offers, "total_quantity", "price_bucket") == [(2, "Bucket10")]
 
 
+def test_upload_audit_ingest_and_report_on_one_lake(spark, data_dir, lake, tmp_path, capsys):
+    place, state = ["--lake", lake.root], ["--state", str(tmp_path / "state")]
+    assert main(["upload", "--data", data_dir, *place]) == 0
+    assert main(["ingest", *place, *state]) == 0
+    assert main(["land", "--data", data_dir, *place]) == 0
+    capsys.readouterr()
+    assert main(["audit", *place]) == 0
+    totals = json.loads(capsys.readouterr().out)
+    assert list(totals.values()) == [{"files": 2, "loaded_rows": 2, "rejected": 0}] * 2
+    assert main(["insights", *place, *state, "--output", str(tmp_path / "out")]) == 0
+    reports = rows_of(spark.read.parquet(str(tmp_path / "out")), "report", "abandoned_value")
+    assert reports == [("day", 300.0), ("region", 300.0)]
+
+
 def test_a_load_merged_twice_counts_once_and_can_be_exported(spark, data_dir, tmp_path):
     load, export = ["--load", f"{data_dir}/cart_activity.parquet"], str(tmp_path / "export")
     command = ["merge", "events", "--into", str(tmp_path / "events"), *load, *load]
