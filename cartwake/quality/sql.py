@@ -131,7 +131,8 @@ files AS (
     UNION ALL
     SELECT 'customers', source_file, NULL, source_file NOT LIKE 'prod/%', count(record_seq),
            (count(record_seq) = 0 AND source_file IN (
-               SELECT source_file FROM raw_files WHERE regexp_matches(file_text, '\S')))::BIGINT
+               SELECT source_file FROM raw_files
+               WHERE regexp_matches(file_text, '\S') AND json(doc) <> '[]'))::BIGINT
     FROM raw_customer_files LEFT JOIN raw_customers USING (source_file) GROUP BY source_file
 )
 SELECT dataset, source_file, day AS batch_date,

@@ -1,6 +1,7 @@
 """Jobs that follow a lake's raw folder as files land in it."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from threading import Thread
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwake.errors import JOB_ERRORS
 from cartwake.functions.measures import named, total
 from cartwake.plans.daily import BOTH, DailyOutput, run_daily_job
 from cartwake.schemas import EVENT_FIELDS
@@ -18,6 +20,8 @@ from cartwake.sources.storage import Storage, is_hidden
 from cartwake.sources.text_files import path_below
 from cartwake.streaming.job import start_stream
 
+log = logging.getLogger(__name__)
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -54,7 +58,10 @@ def _follow_raw_files(
 
     def keep_announcing() -> None:
         while not query.awaitTermination(_SECONDS_BETWEEN_SEARCHES):
-            announce_hidden_files()
+            try:
+                announce_hidden_files()
+            except JOB_ERRORS:
+                log.exception("Could not search %s for hidden files; will try again", lake.root)
 
     announce_hidden_files()
     files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**_LISTING_OPTIONS)
