@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+_COPIES_AT_ONCE = 10_000
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -38,3 +38,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = rows.withColumn(name, struct)
     fields = {field: F.col(name)[field] for field in rows.schema[name].dataType.names}
     return rows.drop(*fields).withColumns(fields).drop(name)
+
+
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many ``times``, with its ``copy`` number from 0. No array grows with that."""
+    last, first = times - 1, F.col("first_copy")
+    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))
+    numbers = F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))
+    return rows.withColumn("first_copy", F.explode(firsts)).withColumn("copy", F.explode(numbers))

@@ -1,24 +1,36 @@
 """Keep the documents that pass simple counts and look more like trusted text than like the rest.
 
 The second test is the log-likelihood ratio of two bags of hashed n-grams, one counted on trusted
-documents and one on the raw corpus (Xie et al., 2023). All of it runs as Spark SQL expressions.
+documents and one on the raw corpus (Xie et al., 2023).
+
+All of it runs as Spark SQL. Work per word is written as generators and aggregates, which Spark
+compiles, and not as lambdas, which it interprets. A text's rows are summed up before any shuffle.
 """
 
 import math
+import re
+import string
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.measures import named
-from cartwake.llm.columns import WORD, constant, let, text_of, with_fields, with_next
+from cartwake.functions.measures import named, or_zero, total
+from cartwake.llm.columns import constant, repeated, text_of
 from cartwake.workspace import materialize
 
-# Runs of letters and digits, and runs of other signs. Junk often shows in the signs alone.
-_TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
+# Runs of ASCII signs, and runs of all else but white space. Junk often shows in the signs alone.
+_SIGNS = re.escape(string.punctuation)
+_TOKEN = f"[^{string.whitespace}{_SIGNS}]+|[{_SIGNS}]+"
 _SYMBOL = "[#*$%&|<>]"
+_LINE_WITH_WORD = r"(?<![^\n])[ \t\x0B\f\r]*+[^\n]++"
 _WINDOW_WORDS = 3
 
+# Rows that are equal in these are measured together.
+_ROW = ["doc_id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -54,9 +66,9 @@ class LikelihoodRatio:
         """
 
         def counts(docs: DataFrame, name: str) -> DataFrame:
-            grams = docs.select(F.explode(_gram_hashes(text_of())).alias("gram"))
-            bucket = F.pmod("gram", F.lit(buckets)).alias("bucket")
-            return grams.groupBy(bucket).agg(F.count("*").alias(name))
+            grams = _grams(docs.select(text_of().alias("text")), buckets)
+            used = grams.select(F.explode(F.array("unigram", "bigram")).alias("bucket")).dropna()
+            return used.groupBy("bucket").agg(F.count("*").alias(name))
 
         both = materialize(counts(trusted, "trusted").join(counts(raw, "raw"), "bucket", "full"))
         all_trusted, all_raw = both.agg(F.sum("trusted"), F.sum("raw")).first()
@@ -67,74 +79,93 @@ class LikelihoodRatio:
             found = dict(both.fillna(0).select("bucket", F.round(log_ratio, 6)).collect())
         return cls(tuple(found.get(bucket, 0.0) for bucket in range(buckets)))
 
-    def of(self, text: Column) -> Column:
-        """The mean log ratio over the n-grams of a text, and 0 if it has none."""
-        table, size = constant(list(self.log_ratios), "array<double>"), F.lit(len(self.log_ratios))
-
-        def mean(grams: Column) -> Column:
-            summed = F.aggregate(grams, F.lit(0.0), lambda so_far, g: so_far + table[F.pmod(g, size)])
-            return summed / F.greatest(F.size(grams), F.lit(1))
-
-        return let(_gram_hashes(text), mean)
+    def of(self, bucket: Column) -> Column:
+        """The log ratio of a bucket."""
+        return constant(list(self.log_ratios), "array<double>")[bucket]
 
 
-def with_quality_verdict(
+def judge_quality(
     docs: DataFrame, ratio: LikelihoodRatio, limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """Add the columns of :func:`text_counts`, ``log_ratio``, ``base_failed`` and ``kept``.
-
-    ``base_failed`` means too short or too repetitive, which a null or empty text is. Each row is
-    judged by its own text, without a shuffle, so repeated rows and null ids need no care.
-    """
-    measured = with_fields(docs, text_counts(text_of())).withColumn("log_ratio", ratio.of(text_of()))
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
-    likely = F.col("log_ratio") >= limits.min_log_ratio
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & likely})
+    """The counts and the verdict of each row. Words lie between ASCII white space; case matters.
 
+    Returns ``doc_id``; ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the
+    characters among ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier
+    line; ``n_repeat_words``, the words in any three-word window that occurs more than once;
+    ``base_failed`` if the text is too short or too repetitive; ``kept``; and ``log_ratio``, the
+    mean over the text's n-grams.
 
-def text_counts(text: Column) -> Column:
-    """A struct of counts, in which words lie between ASCII white space and case matters.
-
-    ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters among
-    ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier line; and
-    ``n_repeat_words``, the words in any three-word window that occurs more than once.
+    A null or empty text has all figures 0 and fails. A repeated row is returned as often as it
+    came, a null id is an id like any other, and further columns are ignored.
     """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def counts(words: Column) -> Column:
-        values = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-            "n_repeat_words": _repeated_words(words),
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_of().alias("text"))
+    parts = _text_counts(texts).unionByName(_log_ratios(texts, ratio), allowMissingColumns=True)
+    figures = [total(name).alias(name) for name in parts.drop(*_ROW).columns]
+    measured = repeated(parts.groupBy(_ROW).agg(*figures), F.col("copies"))
+
+    words, repeats = F.col("n_words"), F.col("n_repeat_words")
+    failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
+    verdict = named(base_failed=failed, kept=~failed & (F.col("log_ratio") >= limits.min_log_ratio))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return measured.select("doc_id", *counts, *verdict, "log_ratio")
+
+
+def _after(values: str, skipped: int) -> Column:
+    return F.slice(values, 1 + skipped, F.size(values))
+
+
+def _grams(texts: DataFrame, buckets: int) -> DataFrame:
+    """A row per token, with the bucket of its ``unigram`` and of the ``bigram`` that it starts."""
+    tokenized = texts.withColumn("token", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+    pairs = F.inline(F.arrays_zip("token", _after("token", 1))).alias("token", "next")
+    unigram = F.pmod(F.hash("token"), F.lit(buckets))
+    bigram = F.pmod(F.hash("token", "next"), F.lit(buckets))
+    return tokenized.select(*texts.drop("text").columns, pairs).withColumns(
+        {"unigram": unigram, "bigram": F.when(F.isnotnull("next"), bigram)}
+    )
+
+
+def _log_ratios(texts: DataFrame, ratio: LikelihoodRatio) -> DataFrame:
+    evidence = ratio.of(F.col("unigram")) + or_zero(ratio.of(F.col("bigram")))
+    mean = F.sum(evidence) / (F.count("unigram") + F.count("bigram"))
+    grams = _grams(texts, len(ratio.log_ratios))
+    return grams.groupBy(_ROW).agg(F.round(mean, 9).alias("log_ratio"))
+
+
+def _text_counts(texts: DataFrame) -> DataFrame:
+    """Sorting a text's windows puts equal ones side by side. Their words are marked in bit sets."""
+    spaced = F.regexp_replace("text", r"[\t-\r]", " ")
+    split = texts.withColumns(
+        {
+            "words": F.array_remove(F.split(spaced, " "), ""),
+            "lines": F.regexp_extract_all("text", F.lit(_LINE_WITH_WORD), 0),
         }
-        return F.struct(*named(**{name: value.cast("long") for name, value in values.items()}))
-
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
-
-
-def _repeated_words(words: Column) -> Column:
-    """Sorting the windows by a 64-bit hash puts equal ones side by side, in any length of text."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-
-    def window(word: Column, start: Column) -> Column:
-        others = [words[start + step] for step in range(1, _WINDOW_WORDS)]
-        return F.struct(F.xxhash64(word, *others).alias("hash"), start.alias("start"))
-
-    def covered(windows: Column) -> Column:
-        def is_repeated(own: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
-            return (own["hash"] == before) | (own["hash"] == after)
-
-        starts = F.filter(windows, is_repeated)["start"]
-        places = F.transform(starts, lambda start: F.array(*[start + n for n in range(_WINDOW_WORDS)]))
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    return let(F.sort_array(F.transform(firsts, window)), covered)
-
-
-def _gram_hashes(text: Column) -> Column:
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token))
-    return let(tokens, lambda own: F.concat(own, with_next(own, lambda a, b: F.hash(a, b))))
+    )
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+    }
+    steps, start = range(_WINDOW_WORDS), str(_WINDOW_WORDS)
+    starts = F.sequence(F.lit(0), F.size("words"))
+    windows = F.arrays_zip(*[_after("words", step) for step in steps], starts)
+    neighbors = F.arrays_zip("windows", _after("windows", 1))
+    pairs = split.select(*_ROW, *named(**counts, windows=F.sort_array(windows))).select(
+        *_ROW, *counts, F.inline(neighbors).alias("own", "next")
+    )
+
+    # The windows that run past the end hold nulls, and so are equal to none.
+    own, following = F.col("own"), F.col("next")
+    is_repeat = reduce(and_, [own[str(step)] == following[str(step)] for step in steps])
+    covered = F.array(*[window[start] + step for window in (own, following) for step in steps])
+    is_last = own[start] == F.col("n_words")
+    marked = pairs.where(is_repeat | is_last).withColumn(
+        "place", F.explode_outer(F.when(is_repeat, covered))
+    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place") % 64)
+    bit_sets = marked.groupBy(*_ROW, *counts, F.shiftright("place", 6)).agg(
+        *named(bits=F.bit_or(bit), copies=F.count_if(F.isnull("place")))
+    )
+    once = [F.when(F.col("copies") > 0, F.col(name)).alias(name) for name in counts]
+    return bit_sets.select(*_ROW, *once, F.bit_count("bits").alias("n_repeat_words"), "copies")

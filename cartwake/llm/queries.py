@@ -19,14 +19,14 @@ from cartwake.llm.licenses import LicenseModel
 from cartwake.llm.lookups import Blocks
 from cartwake.llm.ppm import PpmModel
 from cartwake.llm.quality_classifier import train_quality_classifier
-from cartwake.llm.quality_rules import LikelihoodRatio, with_quality_verdict
+from cartwake.llm.quality_rules import LikelihoodRatio, judge_quality
 from cartwake.llm.toxicity import train_toxicity_model
 from cartwake.llm.unigram import UnigramModel
 from cartwake.workspace import materialize, new_folder
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id does not."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. Null does not."""
     return holds(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold)
 
 
@@ -98,9 +98,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
     good = tables.labels(spark, data_dir, "quality").where("label = 1")
     ratio = LikelihoodRatio.fit(trusted=docs.join(good, "doc_id", "left_semi"), raw=docs)
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdict = ["base_failed", "kept", "log_ratio"]
-    return with_quality_verdict(docs, ratio).select("doc_id", *counts, *verdict)
+    return judge_quality(docs, ratio)
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from cartwake.functions.measures import named
 from cartwake.llm.batches import map_rows
-from cartwake.llm.columns import text_of
+from cartwake.llm.columns import repeated, text_of
 from cartwake.llm.warc_format import RESPONSE, REVISIT, WarcError, decode_records, encode_record
 from cartwake.operators.skew import skew_join
 from cartwake.schemas import TEXT, struct_of
@@ -37,8 +37,9 @@ RECORD = struct_of(
 )
 
 _HEADER = [name for name in RECORD.names if name != "payload"]
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-_COPIES_AT_ONCE = 10_000
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def responses_of(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
@@ -61,7 +62,8 @@ def responses_of(pages: DataFrame, captured_at: datetime | None = None) -> DataF
             "http_head": F.format_string(_HTTP_HEAD, size).cast("binary"),
         }
     )
-    return records.withColumn("record_id", _urn("page_id", "url", "date", "payload_digest")).to(RECORD)
+    record_id = _urn("page_id", "url", "date", "payload_digest")
+    return records.withColumn("record_id", record_id).to(RECORD)
 
 
 def deduplicate(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
@@ -78,7 +80,7 @@ def deduplicate(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
     headers = materialize(keyed.groupBy("key", *_HEADER).count())
     large = headers.where(F.col("payload_bytes") >= min_bytes)
     originals = _originals(large, "key", "record_id", "url", "date")
-    planned = _numbered_copies(skew_join(headers, originals, ["payload_digest"], "left"))
+    planned = repeated(skew_join(headers, originals, ["payload_digest"], "left"), F.col("count"))
 
     is_original = (original["key"] == F.col("key")) & (F.col("copy") == 0)
     refers = original.isNotNull() & ~is_original
@@ -132,11 +134,13 @@ def write_archives(
             yield (member[:-1],)
 
     lines = map_rows(records.select(RECORD.names), members, struct_of(member=BinaryType()))
-    writer = lines.select(F.col("member").cast("string")).write
+    writer = lines.select(F.col("member").cast("string")).write.options(
+        lineSep="\0", compression="none", maxRecordsPerFile=records_per_file
+    )
     storage = Storage(records.sparkSession, folder)
     with storage.temporary_folder(folder) as scratch:
         parts = f"{scratch}/parts"
-        writer.options(lineSep="\0", compression="none", maxRecordsPerFile=records_per_file).text(parts)
+        writer.text(parts)
         stems = [name.removesuffix(".txt") for name in storage.names(parts)]
         storage.move({f"{parts}/{stem}.txt": f"{folder}/{stem}.warc.gz" for stem in stems})
 
@@ -158,7 +162,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
             except WarcError as error:
                 raise WarcError(f"{file['path']}: {error}") from error
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return map_rows(files.select("path", "content"), records, schema)
 
 
@@ -168,14 +172,6 @@ def _originals(records: DataFrame, *fields: str) -> DataFrame:
     return responses.agg(F.max(F.struct("page_id", *fields)).alias("original"))
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Each row ``count`` times, with its ``copy`` number from 0. No array grows with the count."""
-    last, first = F.col("count") - 1, F.col("first_copy")
-    rows = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
-    numbers = F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))
-    return rows.withColumn("copy", F.explode(numbers))
-
-
 def _urn(*columns: str) -> Column:
     """A name-based UUID as a record id, so that a retried task gives the same one."""
     digits, groups = F.md5(F.to_json(F.struct(*columns))), "(.{8})(.{4}).(.{3}).(.{3})(.{12})"

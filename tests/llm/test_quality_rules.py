@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.llm import sql, tables
-from cartwake.llm.quality_rules import LikelihoodRatio, with_quality_verdict
+from cartwake.llm.quality_rules import LikelihoodRatio, judge_quality
 from cartwake.llm.queries import quality_verdicts
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, column, docs_of, prose, write_corpus
@@ -16,9 +16,10 @@ NO_EVIDENCE = LikelihoodRatio((0.0,))
 
 
 def test_counts_by_hand(spark):
-    docs = docs_of(spark, ["a b c é|\n \n \nx a b c d\nx a b c d"]).withColumn("n_words", F.lit("old"))
+    docs = docs_of(spark, ["a b c é|\n \n \nx a b c d\nx a b c d"])
+    docs = docs.withColumn("n_words", F.lit("old"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    assert rows_of(with_quality_verdict(docs, NO_EVIDENCE), *counts) == [(14, 15, 1, 1, 13)]
+    assert rows_of(judge_quality(docs, NO_EVIDENCE), *counts) == [(14, 15, 1, 1, 13)]
 
 
 def test_a_value_exactly_on_a_limit_passes(spark):
@@ -26,22 +27,23 @@ def test_a_value_exactly_on_a_limit_passes(spark):
         return " ".join([*map(str, range(distinct)), *["again"] * repeated])
 
     docs = docs_of(spark, [text(50, 0), text(49, 0), text(30, 30), text(30, 31)])
-    assert column(with_quality_verdict(docs, NO_EVIDENCE), "kept") == [True, False, True, False]
+    assert column(judge_quality(docs, NO_EVIDENCE), "kept") == [True, False, True, False]
 
 
 def test_the_ratio_by_hand(spark):
-    # The raw corpus has twice the n-grams, so each of its six is expected 1/2 times in trusted text.
+    # The raw corpus has twice the n-grams, so each is expected 1/2 times in trusted text.
     raw = docs_of(spark, ["a b", "c !!", None])
     ratio = LikelihoodRatio.fit(docs_of(spark, ["a b"]), raw, smoothing=1)
     wanted = [math.log(2 / 1.5), math.log(1 / 1.5), 0]
-    assert column(with_quality_verdict(raw, ratio), "log_ratio") == pytest.approx(wanted, abs=1e-6)
+    assert column(judge_quality(raw, ratio), "log_ratio") == pytest.approx(wanted, abs=1e-6)
     assert set(LikelihoodRatio.fit(docs_of(spark, []), raw).log_ratios) == {0}
 
 
 def test_odd_rows_match_the_sql(spark, tmp_path):
     texts = [*ODD_TEXTS, "a\r\na\r\na", "a b a b a", "z " * 100_000, prose(1, 100_000)]
     documents = [*enumerate(texts), (3, "one"), (None, prose(2))]
-    folder = write_corpus(tmp_path, documents=documents, labels=[(3, 1, 0), (3, 1, 0), (4, None, 0)])
+    labels = [(3, 1, 0), (3, 1, 0), (4, None, 0)]
+    folder = write_corpus(tmp_path, documents=documents, labels=labels)
     verdicts = quality_verdicts(spark, folder)
     assert_matches_sql(verdicts.drop("kept", "log_ratio"), sql.TEXT_COUNTS, folder)
 
@@ -50,7 +52,8 @@ def test_keeps_the_good_documents_of_the_sample_corpus_in_the_jvm(spark, data_ro
     folder = str(data_root / "sf0.01")
     docs, labels = tables.documents(spark, folder), tables.labels(spark, folder, "quality")
     trusted = docs.join(labels.where("label = 1 AND doc_id % 2 = 0"), "doc_id")
-    verdicts = with_quality_verdict(docs, LikelihoodRatio.fit(trusted, docs))
-    assert not any(node in final_plan(verdicts) for node in ("Python", "Arrow", "Exchange"))
+    verdicts = judge_quality(docs, LikelihoodRatio.fit(trusted, docs))
+    assert not any(node in final_plan(verdicts) for node in ("Python", "Arrow", "lambda"))
     held_out = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
-    assert {(row.label, row.kept) for row in held_out if not row.base_failed} == {(0, False), (1, True)}
+    outcomes = {(row.label, row.kept) for row in held_out if not row.base_failed}
+    assert outcomes == {(0, False), (1, True)}
