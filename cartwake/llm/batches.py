@@ -36,10 +36,14 @@ def map_cells(
     result_type: str,
     max_size: int = CHUNK_BYTES,
 ) -> Column:
-    """Apply a function of a batch to a column of texts or lists."""
+    """Apply a function of a batch to a column of texts or lists.
 
-    def in_chunks(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(batch, max_size)])
+    Results stream out chunk by chunk. Nested calls run in one Python worker.
+    """
+
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, chunks(batch, max_size))
 
     # Marked so that the optimizer never copies the costly call into a filter or a second column.
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(cells)

@@ -87,7 +87,12 @@ class ByteBpe:
 
 def with_token_ids(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Add the ``token_ids`` of each row's text, without a shuffle. A null text has none."""
-    return docs.withColumn("token_ids", map_texts(tokenizer.encode, "array<int>", _BATCH_BYTES))
+    return docs.withColumn("token_ids", encoded(tokenizer))
+
+
+def encoded(tokenizer: ByteBpe) -> Column:
+    """The token ids of ``text``."""
+    return map_texts(tokenizer.encode, "array<int>", _BATCH_BYTES)
 
 
 def decoded(token_ids: Column, tokenizer: ByteBpe) -> Column:

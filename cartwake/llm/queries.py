@@ -3,7 +3,7 @@
 The trained ones leave out a fold of the documents, marked ``held_out``, to measure them on.
 """
 
-import hashlib
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.measures import holds, named, or_zero
 from cartwake.llm import tables, warc
 from cartwake.llm.batches import map_cells
-from cartwake.llm.bpe import decoded, with_token_ids
+from cartwake.llm.bpe import encoded
 from cartwake.llm.decontamination import with_benchmark_quotes
 from cartwake.llm.jaccard import near_duplicate_components
 from cartwake.llm.licenses import LicenseModel
@@ -48,18 +48,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
+    tokenizer = tables.tokenizer()
 
     def digests(lists: pa.Array) -> pa.Array:
         packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])
-
-    tokenizer, ids = tables.tokenizer(), F.col("token_ids")
-    return with_token_ids(tables.documents(spark, data_dir), tokenizer).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        map_cells(ids, digests, "string").alias("ids_sha256"),
-        F.sha2(decoded(ids, tokenizer), 256).alias("decoded_sha256"),
-    )
+        columns = {
+            "n_tokens": lists.value_lengths().cast(pa.int64()),
+            "ids_sha256": [sha256(ids).hexdigest() for ids in packed],
+            "decoded_sha256": [sha256(t).hexdigest() for t in tokenizer.decode(lists).to_pylist()],
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    result_type = "struct<n_tokens long, ids_sha256 string, decoded_sha256 string>"
+    result = map_cells(encoded(tokenizer), digests, result_type).alias("result")
+    return tables.documents(spark, data_dir).select("doc_id", result).select("doc_id", "result.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
