@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartwake.operators import ordered
 from cartwake.operators.skew import (
     MIN_HOT_ROWS_SETTING,
+    MIN_SAMPLED_BYTES_SETTING,
     find_hot_groups,
     salted_join,
     skew_join,
@@ -28,6 +29,7 @@ def skewed(spark):
     row = F.col("id")
     large = {
         MIN_HOT_ROWS_SETTING: "1000",
+        MIN_SAMPLED_BYTES_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
