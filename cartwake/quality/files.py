@@ -62,6 +62,7 @@ def audit_files(spark: SparkSession, lake: Lake, inventory: DataFrame | None = N
     rows = local_table(spark, listed, _FILE)
     rows = rows.withColumn("source_file", source_file_of(F.col("source_file")))
     rows = rows if inventory is None else rows.union(inventory.select(_FILE.names))
+    rows = rows.withColumn("readable", F.lit(None).cast("boolean"))
     for dataset, scan in [(ACTIVITY_DATASET, scan_activity), (CUSTOMER_DATASET, scan_customers)]:
         if dataset in dict(listed):
             read = named(dataset=F.lit(dataset), readable=F.isnull("unreadable_text"))
