@@ -21,12 +21,17 @@ def mean_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.avg("label").alias("label"))
 
 
-def labeled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The ``text`` and ``label`` of at most ``max_rows`` documents, one text for each id.
+def labeled_sample(docs: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``label`` of the rows of at most ``max_ids`` labeled documents.
 
-    Only the chosen ids are broadcast, and only their texts are shuffled.
+    The chosen ids are broadcast, so the corpus is not shuffled.
     """
     present = mean_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = bounded_sample(present, F.xxhash64("doc_id"), max_rows)
-    texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
+    chosen = bounded_sample(present, F.xxhash64("doc_id"), max_ids)
+    return docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
+
+
+def labeled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """The ``text`` and ``label`` of at most ``max_rows`` documents, one text for each id."""
+    texts = labeled_sample(docs, labels, max_rows)
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label")
