@@ -40,6 +40,7 @@ def by_region(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Abandoned carts, units, value and checkouts of known customers, per region and ranked."""
     losses = _losses()
     per_user = _carts_with_losses(events).groupBy("user_id").agg(*named(**losses))
+    per_user = events.select("user_id").distinct().join(per_user, "user_id", "left").fillna(0)
     regions = (
         with_profile(per_user, customers, "region", how="inner")
         .groupBy("region")

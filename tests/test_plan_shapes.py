@@ -72,7 +72,8 @@ def test_has_no_cross_join_and_no_python(spark, odd_dir, name):
     ("name", "most_scans"),
     [
         ("promo_segments", 2),
-        ("abandonment_by_region", 2),
+        # One more scan, of the user ids alone, finds the regions without any cart.
+        ("abandonment_by_region", 3),
         ("enriched_activity", 3),
         ("sessionize_events", 3),
     ],

@@ -2,8 +2,18 @@
 
 from cartwake.mining.identity import stacked_offers
 from cartwake.quality.delivery import offers_changed_by_repeats
-from cartwake.reports import assortment, promotions, tuning
-from tests.shop import DAY, cart, checkout, customer, customers_of, events_of, on_day, rows_of
+from cartwake.reports import abandonment, assortment, promotions, tuning
+from tests.shop import (
+    DAY,
+    cart,
+    checkout,
+    customer,
+    customers_of,
+    event,
+    events_of,
+    on_day,
+    rows_of,
+)
 
 MEMBERS = "user_id string, region string, is_holdout boolean"
 
@@ -101,3 +111,10 @@ def test_redelivery_inflates_one_offer_and_creates_another(spark):
         (DAY, "a", "Bucket10", "Bucket5", 9.0),
         (DAY, "b", "Bucket5", "Not_Eligible", 4.0),
     ]
+
+
+def test_a_region_whose_shoppers_only_log_in_is_reported_with_zeros(spark):
+    events = events_of(spark, [cart(0, "a"), event(0, "b", "login")])
+    records = customers_of(spark, [customer("a", region="EU"), customer("b", region="US")])
+    found = rows_of(abandonment.by_region(events, records))
+    assert found == [("EU", 1, 2, 40.0, 0, 1), ("US", 0, 0, 0.0, 0, 2)]
