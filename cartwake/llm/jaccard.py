@@ -10,10 +10,13 @@
    only for the sets whose bound reaches the threshold.
 5. Links are counted and contracted to stars where they are found. No pairs are ever emitted.
 
+Counting every link takes a meeting of every two groups of a large family. Components need less:
+sets that a first, linear pass has connected form a *clan*, whose groups need not meet each other.
+
 Shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -41,7 +44,7 @@ _SHINGLES_AT_ONCE = 4096
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _MATRIX = """
-    group_id long, probes array<long>, anchors array<long>,
+    group_id long, family long, clan long, probes array<long>, anchors array<long>,
     set_ids array<binary>, sizes array<long>, copies array<long>, shingles binary, bits binary
 """
 _LINKS = "set_id binary, center binary, n_links long"
@@ -77,15 +80,18 @@ def near_duplicate_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()
     too, but names a component only if all its ids are null. Other columns are ignored.
     """
     component_id = F.col("first.doc_id").alias("component_id")
-    return _components(docs, join).select("doc_id", "n_shingles", component_id, "n_links")
+    found = _components(docs, join, _all_links)
+    return found.select("doc_id", "n_shingles", component_id, "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The row with the smallest id of each component, with all its columns.
 
     A hash of the text breaks a tie. Of rows equal in id and text, even an empty one, one stays.
+    Links are not counted, so the work on a large family of near copies grows only with its size.
     """
-    firsts = _components(docs, join).select(F.col("first").alias("identity")).distinct()
+    found = _components(docs, join, _spanning_links)
+    firsts = found.select(F.col("first").alias("identity")).distinct()
     rows = docs.select(named(identity=_identity(F.xxhash64("text")), row=F.struct("*")))
     return rows.dropDuplicates(["identity"]).join(firsts, "identity", "left_semi").select("row.*")
 
@@ -96,16 +102,17 @@ def _identity(text_hash: Column) -> Column:
     return F.struct(no_id.alias("no_id"), "doc_id", text_hash.alias("text_hash"))
 
 
-def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each row with its ``n_links``, and the identity of the ``first`` row of its component."""
+def _components(
+    docs: DataFrame, join: JaccardJoin, find_links: Callable[[DataFrame, JaccardJoin], DataFrame]
+) -> DataFrame:
+    """Each row with the ``n_links`` found, and the identity of its component's ``first`` row."""
     # This step has by far the largest shuffles, and nothing reads them once it is stored.
     with settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
         sets = materialize(_shared_shingles(docs, join))
     rows = sets.select("doc_id", "n_shingles", "set_id", _identity(F.col("text_hash")).alias("own"))
     may_link = F.col("set_id").isNotNull()
 
-    matrix = materialize(_matrix(sets.where(may_link), join))
-    links = materialize(_links(matrix, join.min_percent))
+    links = find_links(sets.where(may_link).withColumn("clan", F.lit(None).cast("long")), join)
     joined = connected_components(links.select("set_id", "center")).toDF("set_id", "component")
     per_set = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     per_set = per_set.join(joined, "set_id", "left")
@@ -168,22 +175,56 @@ def _family(shared: Ragged, steps: np.ndarray, needed: np.ndarray) -> np.ndarray
     return shared.where(typical).reduce(np.minimum).view(np.int64)
 
 
-def _matrix(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """One row per group. A family that is too large for one is dealt out over several."""
+def _all_links(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Stars that count each link once, other than the links within a clan."""
+    matrix = _matrix(sets, _large_families(sets, join), join)
+    return _links(matrix, _meetings(matrix), join.min_percent)
+
+
+def _spanning_links(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Stars that connect all that links connect. Their counts tell only that a set has a link.
+
+    First each group of a large family meets one head group of it, and the heads meet each other.
+    What that connects is a clan, if it fills a group. Then all other links are searched for.
+    """
+    large = _large_families(sets, join)
+    if large.isEmpty():
+        return _all_links(sets, join)
+    matrix = _matrix(skew_join(sets, large, ["family"], "left_semi"), large, join)
+    heads = matrix.groupBy("family").agg(F.min("group_id").alias("a"))
+    with_head = skew_join(matrix.select("family", F.col("group_id").alias("b")), heads, ["family"])
+    among_heads = _meetings(matrix.join(heads.select("a").toDF("group_id"), "group_id", "semi"))
+    meetings = with_head.select("a", "b").where("a != b").union(among_heads)
+    early = _links(matrix, meetings, join.min_percent)
+
+    joined = connected_components(early.select("set_id", "center")).toDF("set_id", "component")
+    filled = joined.groupBy("component").count().where(F.col("count") > join.group_size)
+    clans = skew_join(joined, filled, ["component"]).withColumn("clan", F.xxhash64("component"))
+    sets = skew_join(sets.drop("clan"), materialize(clans["set_id", "clan"]), ["set_id"], "left")
+    return early.union(_all_links(sets.withColumn("family", F.xxhash64("family", "clan")), join))
+
+
+def _large_families(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``family`` that is too large for one group, with the ``groups`` that it needs."""
     load = F.greatest(F.lit(1 / join.group_size), F.col("n_shingles") / _GROUP_SHINGLES)
     sizes = sets.select("family", "set_id", "n_shingles").distinct()
-    large = sizes.groupBy("family").agg(F.ceil(F.sum(load)).alias("groups")).where("groups > 1")
-    distinct = sets.groupBy("set_id", "family", "n_shingles", "shared").count()
+    needs = sizes.groupBy("family").agg(F.ceil(F.sum(load)).alias("groups"))
+    return materialize(needs.where("groups > 1"))
+
+
+def _matrix(sets: DataFrame, large: DataFrame, join: JaccardJoin) -> DataFrame:
+    """One row per group. Each of the ``large`` families is dealt out over several."""
+    distinct = sets.groupBy("set_id", "family", "clan", "n_shingles", "shared").count()
     piece = F.pmod(F.xxhash64("set_id"), F.coalesce("groups", F.lit(1)))
-    members = skew_join(distinct, materialize(large), ["family"], "left")
+    members = skew_join(distinct, large, ["family"], "left")
     members = members.withColumn("group_id", F.xxhash64("family", piece))
 
     def build(rows: Iterator[dict]) -> Iterator[tuple]:
-        for group_id, group in groupby(rows, itemgetter("group_id")):
-            yield group_id, *_group_cells(list(group), join.min_percent)
+        for names, group in groupby(rows, itemgetter("group_id", "family", "clan")):
+            yield *names, *_group_cells(list(group), join.min_percent)
 
     in_groups = members.repartition("group_id").sortWithinPartitions("group_id", "set_id")
-    return map_rows(in_groups, build, StructType.fromDDL(_MATRIX))
+    return materialize(map_rows(in_groups, build, StructType.fromDDL(_MATRIX)))
 
 
 def _group_cells(members: list[dict], percent: int) -> tuple:
@@ -208,24 +249,37 @@ def _group_cells(members: list[dict], percent: int) -> tuple:
     return probes, anchors, set_ids, sizes, copies, union.tobytes(), bits.tobytes()
 
 
-def _links(matrix: DataFrame, percent: int) -> DataFrame:
-    """Per meeting of two groups and linked set: its ``n_links`` and its star's ``center``."""
-    probes = matrix.select(F.col("group_id").alias("a"), F.explode("probes").alias("shingle"))
-    anchors = matrix.select(F.col("group_id").alias("b"), F.explode("anchors").alias("shingle"))
-    meetings = probes.join(anchors, "shingle").where("a != b")
-    meetings = meetings.select(named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct()
+def _meetings(matrix: DataFrame) -> DataFrame:
+    """The groups ``a`` and ``b`` that share a rare shingle and are not of one clan."""
+    probes = matrix.select("group_id", "clan", F.explode("probes")).toDF("a", "own", "shingle")
+    anchors = matrix.select("group_id", "clan", F.explode("anchors")).toDF("b", "clan", "shingle")
+    in_clan = F.isnotnull("clan")
+    with_loners = probes.join(anchors.where(~in_clan), "shingle").where("a != b")
+    # A probe finds a clan before its groups, so those of its own clan are never paired up.
+    clans = probes.join(anchors.where(in_clan).drop("b").distinct(), "shingle")
+    with_clans = clans.where(~F.equal_null("own", "clan")).join(anchors, ["shingle", "clan"])
+    met = with_loners.unionByName(with_clans)
+    return met.select(named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct()
+
+
+def _links(matrix: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+    """Per meeting and linked set: its ``n_links`` and its star's ``center``.
+
+    A group outside the clans also meets itself.
+    """
     cells = F.struct("set_ids", "sizes", "copies", "shingles", "bits")
     for key, side in [("a", "queries"), ("b", "group")]:
         stored = matrix.select(F.col("group_id").alias(key), cells.alias(side))
         meetings = skew_join(meetings, stored, [key])
-    meetings = meetings.select("queries", "group").union(matrix.select(cells, F.lit(None)))
+    with_itself = matrix.where(F.isnull("clan")).select(cells, F.lit(None))
+    meetings = meetings.select("queries", "group").union(with_itself)
 
     def compare(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
             queries = _Group(**row["queries"])
             yield from _stars(queries, _Group(**row["group"]) if row["group"] else queries, percent)
 
-    return map_rows(meetings, compare, StructType.fromDDL(_LINKS))
+    return materialize(map_rows(meetings, compare, StructType.fromDDL(_LINKS)))
 
 
 class _Group:

@@ -1,11 +1,12 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartwake.llm import sql, tables
+from cartwake.llm import jaccard, sql, tables
 from cartwake.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_components
 from cartwake.llm.queries import near_duplicates
 from tests.compare import assert_matches_sql
@@ -37,6 +38,29 @@ def test_no_link_is_lost_however_the_work_is_cut(spark, tmp_path, join):
     assert_matches_sql(found, sql.NEAR_DUPLICATES, folder)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_skipping_the_links_within_clans_splits_no_component(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=list(enumerate(tangled_texts())))
+    kept = drop_near_duplicates(tables.documents(spark, folder), JaccardJoin(group_size=3))
+    firsts = f"SELECT DISTINCT component_id AS doc_id FROM ({sql.NEAR_DUPLICATES})"
+    assert_matches_sql(kept.select("doc_id"), firsts, folder)
+
+
+def test_the_groups_of_a_large_family_do_not_all_meet(spark, monkeypatch):
+    find_links, sizes = jaccard._links, []
+
+    def counting(matrix, meetings, percent):
+        sizes.append((matrix.count(), meetings.count()))
+        return find_links(matrix, meetings, percent)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    texts = [edited(numbered(0, 200), *places) for places in combinations(range(0, 200, 3), 2)]
+    kept = drop_near_duplicates(docs_of(spark, texts), JaccardJoin(group_size=16))
+    assert rows_of(kept, "doc_id") == [(0,)]
+    groups, meetings = zip(*sizes, strict=True)
+    assert max(groups) > 130 and sum(meetings) < 5 * max(groups)
+
+
 def test_matches_all_pairs_on_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.001")
     assert_matches_sql(near_duplicates(spark, folder), sql.NEAR_DUPLICATES, folder)
