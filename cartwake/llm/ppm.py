@@ -1,34 +1,33 @@
-"""Score texts by prediction by partial matching (Cleary and Witten, 1984).
-
-Each byte is predicted from the longest context before it that the training texts contain. If the
-byte never followed that context, an escape is coded and the next shorter context is tried, without
-the bytes that the longer one has already ruled out. After the empty context, all bytes that remain
-are equally likely.
+"""Score texts by partial matching against the contexts of a training corpus.
 
 The trie of contexts is pretrained and never leaves the cluster. It is cut into subtrees by the last
 bytes of the context, so that a whole chain of escapes lies in one task. Only the levels above the
 cut are shared, and the alphabet bounds both them and every subtree.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.lookups import Blocks, Finder, Lookup, count_keys
-from cartwake.llm.ragged import Ragged, offsets_of, ranges, tally
+from cartwake.llm.ppm_coding import (
+    CODE_LENGTH,
+    Escape,
+    Visits,
+    byte_grams,
+    check_model,
+    code_lengths,
+    last_bytes,
+    log_chances,
+)
+from cartwake.llm.ragged import Ragged, offsets_of, tally
 from cartwake.operators.skew import max_pieces
 from cartwake.workspace import materialize
 
-MAX_ORDER = 5
-
-# UTF-8 never uses this byte. It ends each text, and fills the context before the first byte.
-_END = b"\xff"
 _GRAMS_PER_TASK = 250_000
 
 
@@ -39,7 +38,7 @@ class PpmModel:
     Attributes:
         counts: The leaves of the trie. Each ``key`` holds ``order`` bytes of context and the byte
             that followed, ``count`` times. Store this table to use the model again.
-        order: The longest context in bytes, from 1 to :data:`MAX_ORDER`.
+        order: The longest context in bytes, from 1 to 5.
         escape: How the chance of an unseen byte is estimated. Method ``C`` counts one escape for
             each distinct byte of a context. ``D`` splits that byte's first count with the escape.
         fold_case: Whether A-Z are read as a-z.
@@ -47,7 +46,7 @@ class PpmModel:
 
     counts: DataFrame
     order: int = 4
-    escape: Literal["C", "D"] = "D"
+    escape: Escape = "D"
     fold_case: bool = True
 
     @classmethod
@@ -55,13 +54,12 @@ class PpmModel:
         cls,
         docs: DataFrame,
         order: int = 4,
-        escape: Literal["C", "D"] = "D",
+        escape: Escape = "D",
         fold_case: bool = True,
     ) -> "PpmModel":
         """Count every context of every row, repeated or not. Without rows, all bytes are alike."""
-        if not 1 <= order <= MAX_ORDER or escape not in ("C", "D"):
-            raise ValueError(f"Need an order from 1 to {MAX_ORDER} and escape method C or D")
-        counts = count_keys(docs, lambda texts: _grams(texts, order, fold_case).values)
+        check_model(order, escape)
+        counts = count_keys(docs, lambda texts: byte_grams(texts, order, fold_case).values)
         return cls(materialize(counts), order, escape, fold_case)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -76,53 +74,39 @@ class PpmModel:
         order, fold_case = self.order, self.fold_case
 
         def summarize(texts: pa.Array, log_chance: Finder) -> list[np.ndarray]:
-            grams = _grams(texts, order, fold_case)
-            score = grams.sums(log_chance(grams.values))
-            return [score, -score * math.log2(10) / grams.lengths]
+            grams = byte_grams(texts, order, fold_case)
+            return code_lengths(grams, log_chance(grams.values))
 
         return Lookup(
-            keys_of=lambda texts: _grams(texts, order, fold_case).values,
+            keys_of=lambda texts: byte_grams(texts, order, fold_case).values,
             key_bits=8 * (order + 1),
             table=self._log_chances,
             value_type=np.float64,
             summarize=summarize,
-            columns="score double, bits_per_byte double",
+            columns=CODE_LENGTH,
         )
 
     def _log_chances(self, asked: DataFrame) -> DataFrame:
         """The log10 chance of the last byte of each ``key``, given the bytes before it."""
         order, escape, key = self.order, self.escape, F.col("key")
         cut = max(1, order - 2)
-        top = self.counts.groupBy(key.bitwiseAND(_last_bytes(cut))).sum("count").toArrow()
+        top = self.counts.groupBy(key.bitwiseAND(last_bytes(cut))).sum("count").toArrow()
         crown = _levels(*(column.to_numpy() for column in top.columns), range(cut), [])
 
         def code(rows: pa.Table) -> pa.Table:
             grams, counts = rows["key"].to_numpy(), rows["count"].to_numpy()
             wanted = counts == 0
             trie = _levels(grams[~wanted], counts[~wanted], range(cut, order + 1), crown)
-            return pa.table({"key": grams[wanted], "value": _code(grams[wanted], trie, escape)})
+            values = log_chances(_visits(grams[wanted], trie), escape)
+            return pa.table({"key": grams[wanted], "value": values})
 
         tasks = self.counts.count() // _GRAMS_PER_TASK + max_pieces(asked.sparkSession)
-        subtree = F.shiftright(key, 8).bitwiseAND(_last_bytes(cut))
+        subtree = F.shiftright(key, 8).bitwiseAND(last_bytes(cut))
         rows = self.counts.union(asked.select("key", F.lit(0)))
         rows = rows.withColumn("task", F.pmod(F.xxhash64(subtree), F.lit(tasks)))
         return rows.groupBy("task").applyInArrow(code, "key long, value double")
 
 
-def _last_bytes(count: int) -> int:
-    return (1 << 8 * count) - 1
-
-
-def _grams(texts: pa.Array, order: int, fold_case: bool) -> Ragged:
-    """Each byte of each text and its end, as the lowest byte of a number below its context."""
-    texts = (pc.ascii_lower(texts) if fold_case else texts).cast(pa.binary())
-    padded = Ragged.from_binary(pc.binary_join_element_wise(_END * 7, texts, _END, b""))
-    octets = np.ndarray(len(padded.values) - 7, ">i8", padded.values, strides=1)
-    lengths = padded.lengths - 7
-    grams = (octets & _last_bytes(order + 1))[ranges(padded.offsets[:-1], lengths)]
-    return Ragged(grams, offsets_of(lengths))
-
-
 def _find(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The entries of ``columns`` beside each wanted key among the sorted ``keys``, or else 0."""
     places = np.searchsorted(keys, wanted)
@@ -157,10 +141,10 @@ def _levels(
     """Extend the levels ``above`` down to the given leaves."""
     trie = list(above)
     for depth in depths:
-        grams, counts = tally(leaves & _last_bytes(depth + 1), leaf_counts)
+        grams, counts = tally(leaves & last_bytes(depth + 1), leaf_counts)
         in_parent = counts
         if trie:
-            (in_parent,) = _find(trie[-1].grams, grams & _last_bytes(depth), trie[-1].counts)
+            (in_parent,) = _find(trie[-1].grams, grams & last_bytes(depth), trie[-1].counts)
         contexts, symbols = tally(grams >> 8)
         by_context = Ragged(grams, offsets_of(symbols))
         totals, excluded = by_context.sums(counts), by_context.sums(in_parent)
@@ -168,25 +152,11 @@ def _levels(
     return trie
 
 
-def _code(grams: np.ndarray, trie: list[_Level], escape: str) -> np.ndarray:
-    """The log10 chance of each gram's last byte, with all escapes on the way to it."""
-    log_chance, unseen = np.zeros(len(grams)), np.ones(len(grams), bool)
-    ruled_out_count = ruled_out_symbols = np.zeros(len(grams), np.int64)
+def _visits(grams: np.ndarray, trie: list[_Level]) -> Iterator[Visits]:
+    """What the trie knows of each gram, from its longest context to the empty one."""
     for depth, level in reversed(list(enumerate(trie))):
-        gram = grams & _last_bytes(depth + 1)
-        (count,) = _find(level.grams, gram, level.counts)
-        total, symbols, excluded = _find(
-            level.contexts, gram >> 8, level.totals, level.symbols, level.excluded
+        gram = grams & last_bytes(depth + 1)
+        yield Visits(
+            *_find(level.grams, gram, level.counts),
+            *_find(level.contexts, gram >> 8, level.totals, level.symbols, level.excluded),
         )
-        total, choices = total - ruled_out_count, symbols - ruled_out_symbols
-        if escape == "C":
-            weight, total = np.where(count > 0, count, choices), total + choices
-        else:
-            weight = np.where(count > 0, count - 0.5, choices / 2)
-        # A context that offers no new byte is left at no cost.
-        coded = unseen & (choices > 0)
-        log_chance[coded] += np.log10(weight[coded] / total[coded])
-        unseen &= count == 0
-        ruled_out_count, ruled_out_symbols = excluded, symbols
-    log_chance[unseen] -= np.log10(256 - ruled_out_symbols[unseen])
-    return log_chance

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.lookups import Blocks
 from cartwake.llm.ppm import PpmModel
+from cartwake.llm.ppm_adaptive import with_adaptive_code_length
 from cartwake.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_TEXTS, column, docs_of, prose, write_corpus
+from tests.shop import final_plan
 
 END = 255
 TRAINING = [*(prose(seed, 60) for seed in range(8)), "abracadabra", "abracadabra", None]
@@ -22,26 +24,40 @@ def steps(text, order):
     return [(tuple(padded[at - order : at]), padded[at]) for at in range(order, len(padded))]
 
 
+def learn(followers, context, byte):
+    for cut in range(len(context) + 1):
+        followers[context[cut:]][byte] += 1
+
+
+def chance(followers, context, byte, escape):
+    so_far, ruled_out = 1.0, set()
+    for cut in range(len(context) + 1):
+        counts = {b: n for b, n in followers[context[cut:]].items() if b not in ruled_out}
+        discount = 0.5 if escape == "D" else 0
+        total = sum(counts.values()) + (len(counts) if escape == "C" else 0)
+        if byte in counts:
+            return so_far * (counts[byte] - discount) / total
+        so_far *= len(counts) * (1 - discount) / total if counts else 1
+        ruled_out |= counts.keys()
+    return so_far / (256 - len(ruled_out))
+
+
 def plain_ppm(training, text, order, escape):
     followers = defaultdict(Counter)
     for known in training:
-        for context, byte in steps(known, order):
-            for cut in range(order + 1):
-                followers[context[cut:]][byte] += 1
+        for step in steps(known, order):
+            learn(followers, *step)
+    return sum(math.log10(chance(followers, *step, escape)) for step in steps(text, order))
 
-    def chance(context, byte):
-        so_far, ruled_out = 1.0, set()
-        for cut in range(order + 1):
-            counts = {b: n for b, n in followers[context[cut:]].items() if b not in ruled_out}
-            discount = 0.5 if escape == "D" else 0
-            total = sum(counts.values()) + (len(counts) if escape == "C" else 0)
-            if byte in counts:
-                return so_far * (counts[byte] - discount) / total
-            so_far *= len(counts) * (1 - discount) / total if counts else 1
-            ruled_out |= counts.keys()
-        return so_far / (256 - len(ruled_out))
 
-    return sum(math.log10(chance(*step)) for step in steps(text, order))
+def plain_adaptive_ppm(text, order, escape, restart_bytes):
+    score = 0.0
+    for place, step in enumerate(steps(text, order)):
+        if place % restart_bytes == 0:
+            followers = defaultdict(Counter)
+        score += math.log10(chance(followers, *step, escape))
+        learn(followers, *step)
+    return score
 
 
 @pytest.mark.parametrize(("order", "escape"), [(1, "C"), (4, "D"), (5, "C")])
@@ -66,6 +82,27 @@ def test_without_training_rows_every_byte_takes_eight_bits(spark):
     assert column(scores, "bits_per_byte") == pytest.approx([8, 8])
 
 
+@pytest.mark.parametrize(
+    ("order", "escape", "restart_bytes"), [(1, "C", 7), (4, "D", 1 << 20), (5, "C", 30_000)]
+)
+def test_adaptive_scores_match_a_trie_that_grows_byte_by_byte(spark, order, escape, restart_bytes):
+    texts = [*TRAINING, prose(99, 15_000), *ODD_TEXTS, "".join(map(chr, range(3000)))]
+    docs = docs_of(spark, texts).coalesce(1)
+    scores = with_adaptive_code_length(docs, order, escape, restart_bytes=restart_bytes)
+    wanted = [plain_adaptive_ppm(text, order, escape, restart_bytes) for text in texts]
+    assert column(scores, "score") == pytest.approx(wanted, rel=1e-10)
+
+
+def test_a_worked_example_of_adaptive_coding(spark):
+    # The first "a" is one of 256 bytes, and the second 1 of 1 + 1 escape in the empty context.
+    # The end escapes from "a" with 1/2, finds nothing new in the empty context, and is one of 255.
+    docs = docs_of(spark, ["aa", None]).withColumn("score", F.lit("extra"))
+    scores = with_adaptive_code_length(docs, order=1, escape="C")
+    assert [10**-score for score in column(scores, "score")] == pytest.approx([256 * 4 * 255, 256])
+    assert "Exchange" not in final_plan(scores)
+    assert with_adaptive_code_length(docs_of(spark, [])).collect() == []
+
+
 def test_the_query_learns_outside_its_fold_and_scores_every_row(spark, tmp_path):
     def tokens(text):
         return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), END]
