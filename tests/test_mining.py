@@ -59,7 +59,7 @@ def test_top_partners_are_exact_with_any_number_of_large_baskets(spark, large, l
     assert rows_of(found, "product_id", "pair_rank", "other_id", "together") == expected != []
 
 
-@pytest.mark.parametrize(("large", "large_size"), [(3, 30), (6, 22)])
+@pytest.mark.parametrize(("large", "large_size"), [(3, 30), (6, 22), (70, 12)])
 def test_itemsets_are_exact_with_large_baskets(spark, large, large_size):
     contents, items = random_baskets(spark, large, large_size)
     counts = Counter(s for held in contents for size in (2, 3, 4) for s in combinations(held, size))
@@ -99,6 +99,21 @@ def test_top_partners_are_exact_with_hundreds_of_large_baskets(spark, large, pro
     assert rows_of(found, "product_id", "pair_rank", "other_id", "together") == expected != []
 
 
+def test_itemsets_do_not_pair_up_the_products_of_hundreds_of_large_baskets(spark):
+    # Each basket has over 4,000 frequent products, which would make 1.6 billion pairs. Two
+    # of them share only the four large baskets, and three bundled ones share all.
+    shelves = spark.range(200_000).selectExpr(
+        """explode(array_append(
+            transform(sequence(0, 3), n -> string(4 * (id % 50) + n)), concat('own', id)
+        )) AS basket""",
+        "string(id) AS product_id",
+    )
+    bundle = spark.range(200).selectExpr("string(id)", "explode(array('a', 'b', 'c'))")
+    found = baskets.frequent_itemsets(shelves.union(bundle))
+    wanted = [(list(products), 200) for products in ("ab", "abc", "ac", "bc")]
+    assert rows_of(found, "products", "baskets") == wanted
+
+
 def test_equal_baskets_are_combined_once_and_all_counted(spark):
     # One by one, these baskets would give over half a billion sets.
     copies = spark.range(20_000).selectExpr(
