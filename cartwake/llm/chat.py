@@ -15,8 +15,9 @@ from cartwake.functions.measures import named
 from cartwake.llm.batches import map_rows
 from cartwake.llm.columns import text_of
 from cartwake.llm.template_compiler import Template
+from cartwake.llm.template_syntax import TemplateError
 from cartwake.operators.ordered import position, running_sum, scan_in_order
-from cartwake.operators.skew import with_group_aggregates
+from cartwake.operators.skew import null_safe_join, with_group_aggregates
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -36,6 +37,7 @@ CHATML = r"""
 
 _CHATML_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _BYTES_PER_TURN = 64
+_TURN_ORDER = ["unnumbered", "turn", "role", "content"]
 
 
 class Escaper:
@@ -99,7 +101,8 @@ def format_conversations(
     add up to the whole in the order of ``first_turn``, which counts the turns before each.
 
     A null role or text is empty, and null ids form one conversation. Rows go by turn with nulls
-    last, and on a tie by role and text. A repeated row is rendered again.
+    last, and on a tie by role and text. A repeated row is rendered again. If the template refuses a
+    conversation, the job fails with an error that names it.
     """
     rows = turns.select(
         "conv_id",
@@ -115,7 +118,7 @@ def format_conversations(
     numbered = scan_in_order(
         counted,
         ["conv_id"],
-        ["unnumbered", "turn", "role", "content"],
+        _TURN_ORDER,
         {"place": position(), "bytes_so_far": running_sum(size)},
         sample_from=rows,
     )
@@ -124,16 +127,29 @@ def format_conversations(
         (F.min("place") - 1).alias("first_turn"),
         F.sort_array(F.collect_list(F.struct("place", "role", "content"))).alias("messages"),
     )
+    if template.needs_ends:
+        parts = null_safe_join(parts, _ends(rows), ["conv_id"])
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
-            output = template.render(row["messages"], row["first_turn"], row["n_turns"])
-            yield row["conv_id"], row["first_turn"], output.text, output.spans
+            conv_id, skipped = row["conv_id"], row["first_turn"]
+            try:
+                output = template.render(row["messages"], skipped, row["n_turns"], row.get("ends"))
+            except TemplateError as error:
+                raise TemplateError(f"Conversation {conv_id}: {error}") from error
+            yield conv_id, skipped, output.text, output.spans
 
     columns = "first_turn long, text string, loss_spans array<struct<start long, end long>>"
     return map_rows(parts, render, _after_id(turns, columns))
 
 
+def _ends(rows: DataFrame) -> DataFrame:
+    """The first and the last message of each conversation."""
+    both = F.array(F.min(F.struct(*_TURN_ORDER)), F.max(F.struct(*_TURN_ORDER)))
+    ends = F.transform(both, lambda turn: turn.dropFields("unnumbered", "turn"))
+    return rows.groupBy("conv_id").agg(ends.alias("ends"))
+
+
 def audit_chatml(formatted: DataFrame) -> DataFrame:
     """Read ChatML back and digest it, to show that no turn was lost, forged or wrongly masked.
 

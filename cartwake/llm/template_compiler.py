@@ -2,13 +2,14 @@
 
 No source text is ever evaluated. A template sees only strings, numbers, lists and the fields of a
 message, and can call only the functions listed here or given to the compiler. It has exactly one
-loop, so its time is linear, and a long conversation can be rendered a part at a time.
+loop, so its time is linear, and a long conversation can be rendered a part at a time. For the same
+reason, only the first and the last message can be picked by index.
 """
 
 import json
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import quote
 
 from cartwake.llm.template_syntax import (
@@ -31,6 +32,24 @@ from cartwake.llm.template_syntax import (
 Functions = Mapping[str, Callable]
 
 
+@dataclass(frozen=True)
+class _Messages:
+    """The messages at some ``places`` of a conversation. Just its two ``ends`` are at hand."""
+
+    places: range
+    ends: Mapping[int, dict]
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def __getitem__(self, key: int | slice) -> "dict | _Messages":
+        if isinstance(key, slice):
+            return _Messages(self.places[key], self.ends)
+        if self.places[key] not in self.ends:
+            raise TemplateError("Only the first and the last message can be picked by index")
+        return self.ends[self.places[key]]
+
+
 def _text(value: object) -> str:
     return "" if value is None else str(value)
 
@@ -39,11 +58,19 @@ def _item(container: object, key: object) -> object:
     """A field or an element, or None. Python's attributes are out of reach."""
     if isinstance(container, dict):
         return container.get(key)
-    if isinstance(container, str | tuple) and isinstance(key, int):
+    if isinstance(container, str | tuple | _Messages) and isinstance(key, int):
         return container[key] if -len(container) <= key < len(container) else None
     return None
 
 
+def _slice(container: object, start: int | None, stop: int | None) -> object:
+    return container[start:stop] if isinstance(container, str | tuple | _Messages) else None
+
+
+def _refuse(reason: object) -> None:
+    raise TemplateError(_text(reason))
+
+
 BUILT_INS: Functions = {
     "==": operator.eq,
     "!=": operator.ne,
@@ -59,11 +86,18 @@ BUILT_INS: Functions = {
     "%": lambda number, divisor: operator.index(number) % divisor,
     "~": lambda left, right: _text(left) + _text(right),
     "[]": _item,
+    "[:]": _slice,
     "[,]": lambda *items: items,
+    "is defined": lambda value: value is not None,
+    "is none": lambda value: value is None,
+    "is string": lambda value: isinstance(value, str),
     "capitalize": lambda value: _text(value).capitalize(),
     "default": lambda value, fallback: fallback if value is None else value,
     "length": len,
     "lower": lambda value: _text(value).lower(),
+    "raise_exception": _refuse,
+    "startswith": lambda value, start: _text(value).startswith(start),
+    "strip": lambda value, characters=None: _text(value).strip(characters),
     "tojson": lambda value: json.dumps(value, ensure_ascii=False),
     "trim": lambda value: _text(value).strip(),
     "upper": lambda value: _text(value).upper(),
@@ -95,6 +129,7 @@ class Template:
 
     Inside the loop, its variable has ``role`` and ``content``, and ``loop`` has ``index``,
     ``index0``, ``first``, ``last`` and ``length``. What the loop sets lasts for one message.
+    ``raise_exception(reason)`` refuses a conversation with a :class:`TemplateError`.
 
     Args:
         source: The template's text.
@@ -110,35 +145,50 @@ class Template:
     ):
         functions = {**BUILT_INS, **(filters or {})}
         known = {name: Constant(value) for name, value in (constants or {}).items()}
-        self.tree = _Folder(functions, known).body(parse(source))
+        self.tree = _Folder(functions, known | {"messages": Name("messages")}).body(parse(source))
         loops = [place for place, node in enumerate(self.tree) if isinstance(node, EachMessage)]
         if len(loops) != 1:
             raise TemplateError("A template needs exactly one loop over messages, at its top level")
         loop, generator = self.tree[loops[0]], _Generator(functions)
-        self._message_name = loop.name
+        self._message_name, self._chosen = loop.name, generator.expression(loop.over)
         self._opening = generator.body(self.tree[: loops[0]])
         self._message = generator.body(loop.body)
         self._closing = generator.body(self.tree[loops[0] + 1 :])
+        only_loops = loop.over == Name("messages") and generator.names_read.count("messages") == 1
+        self.needs_ends = not only_loops
 
     def render(
-        self, messages: Sequence[dict], skipped: int = 0, length: int | None = None
+        self,
+        messages: Sequence[dict],
+        skipped: int = 0,
+        length: int | None = None,
+        ends: Sequence[dict] | None = None,
     ) -> Rendering:
         """Render the messages that follow the first ``skipped`` in a conversation of ``length``.
 
-        The renderings of consecutive parts add up to that of the whole.
+        The renderings of consecutive parts add up to that of the whole. If the template
+        ``needs_ends``, a part must come with the conversation's first and last message as ``ends``.
         """
         length = len(messages) if length is None else length
-        output, scope = Rendering(), {}
+        at_hand = dict(zip([0, length - 1], ends or [*messages[:1], *messages[-1:]], strict=False))
+        output, scope = Rendering(), {"messages": _Messages(range(length), at_hand)}
         self._opening(scope, Rendering() if skipped else output)
-        for index, message in enumerate(messages, skipped + 1):
-            loop = {"index": index, "index0": index - 1, "length": length}
-            loop |= {"first": index == 1, "last": index == length}
-            self._message(scope | {self._message_name: message, "loop": loop}, output)
+        if not isinstance(chosen := self._chosen(scope), _Messages):
+            raise TemplateError("The loop must run over the messages or a slice of them")
+        for place, message in enumerate(messages, skipped):
+            if place in chosen.places:
+                loop = _loop_state(place - chosen.places.start + 1, len(chosen.places))
+                self._message(scope | {self._message_name: message, "loop": loop}, output)
         if skipped + len(messages) == length:
             self._closing(scope, output)
         return output
 
 
+def _loop_state(index: int, length: int) -> dict:
+    counts = {"index": index, "index0": index - 1, "length": length}
+    return counts | {"first": index == 1, "last": index == length}
+
+
 def _call(name: str, function: Callable, values: list) -> object:
     try:
         return function(*values)
@@ -183,8 +233,9 @@ class _Folder:
                     if one.known.get(name) is not other.known.get(name):
                         self.known[name] = Name(name)
                 return (folded,)
-            case EachMessage(name, body):
-                return (EachMessage(name, self._nested(name, "loop").body(body)),)
+            case EachMessage(name, body, over):
+                inner = self._nested(name, "loop").body(body)
+                return (EachMessage(name, inner, self._expression(over)),)
             case Generation(body):
                 return (Generation(self.body(body)),)
 
@@ -194,11 +245,14 @@ class _Folder:
                 if name not in self.known:
                     raise TemplateError(f"Unknown name {name!r}")
                 return self.known[name]
+            case Apply("is defined", (Name(name),)) if name not in self.known:
+                return Constant(False)
             case Apply(name, operands):
                 if name not in self.functions:
                     raise TemplateError(f"Unknown filter {name!r}")
                 operands = tuple(map(self._expression, operands))
-                if not all(isinstance(operand, Constant) for operand in operands):
+                is_constant = all(isinstance(operand, Constant) for operand in operands)
+                if not is_constant or self.functions[name] is _refuse:
                     return Apply(name, operands)
                 return Constant(_call(name, self.functions[name], [one.value for one in operands]))
             case Choice(test, then, otherwise):
@@ -217,6 +271,7 @@ class _Generator:
 
     functions: Functions
     in_generation: bool = False
+    names_read: list[str] = field(default_factory=list)
 
     def body(self, body: Body) -> Callable[[dict, Rendering], None]:
         steps = [self._statement(node) for node in body]
@@ -232,16 +287,16 @@ class _Generator:
             case Print(Constant(text)):
                 return lambda scope, output: output.write(text)
             case Print(value):
-                evaluate = self._expression(value)
+                evaluate = self.expression(value)
                 return lambda scope, output: output.write(_text(evaluate(scope)))
             case Assign(name, value):
-                evaluate = self._expression(value)
+                evaluate = self.expression(value)
                 return lambda scope, output: scope.update({name: evaluate(scope)})
             case If(test, then, otherwise):
-                holds, one, other = self._expression(test), self.body(then), self.body(otherwise)
+                holds, one, other = self.expression(test), self.body(then), self.body(otherwise)
                 return lambda scope, output: (one if holds(scope) else other)(scope, output)
             case Generation(body) if not self.in_generation:
-                inner = _Generator(self.functions, in_generation=True).body(body)
+                inner = replace(self, in_generation=True).body(body)
 
                 def mark(scope: dict, output: Rendering) -> None:
                     start = output.length
@@ -251,15 +306,16 @@ class _Generator:
                 return mark
         raise TemplateError("Neither the loop nor a generation block may be nested")
 
-    def _expression(self, node: Expression) -> Callable[[dict], object]:
+    def expression(self, node: Expression) -> Callable[[dict], object]:
         match node:
             case Constant(value):
                 return lambda scope: value
             case Name(name):
+                self.names_read.append(name)
                 return lambda scope: scope.get(name)
             case Apply(name, operands):
-                function, parts = self.functions[name], list(map(self._expression, operands))
+                function, parts = self.functions[name], list(map(self.expression, operands))
                 return lambda scope: _call(name, function, [part(scope) for part in parts])
             case Choice(test, then, otherwise):
-                holds, one, other = map(self._expression, (test, then, otherwise))
+                holds, one, other = map(self.expression, (test, then, otherwise))
                 return lambda scope: one(scope) if holds(scope) else other(scope)

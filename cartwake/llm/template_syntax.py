@@ -5,8 +5,9 @@ space on that side. The statements are ``if`` with ``elif`` and ``else``, ``set`
 messages``, and ``generation``, which marks what a model is trained to produce.
 
 An expression has strings, integers, ``true``, ``false``, ``none``, lists, names, ``a.b``, ``a[b]``,
-``a | filter(arguments)``, ``%``, ``+ -``, ``~``, comparisons, ``in``, ``not``, ``and``, ``or`` and
-``a if test else b``, from the tightest binding to the loosest.
+``a[b:c]``, ``a | f(b)``, ``a is [not] test``, ``%``, ``+ -``, ``~``, comparisons, ``in``, ``not``,
+``and``, ``or`` and ``a if test else b``, from the tightest binding to the loosest. ``f(a, b)`` and
+``a.f(b)`` are other spellings of the filter ``f``, and never reach a Python method.
 """
 
 import re
@@ -69,8 +70,11 @@ class If:
 
 @dataclass(frozen=True)
 class EachMessage:
+    """The loop, ``over`` all messages or a slice of them."""
+
     name: str
     body: "Body"
+    over: Expression = Name("messages")
 
 
 @dataclass(frozen=True)
@@ -141,8 +145,9 @@ def _statement(tag: "_Tag", pieces: Iterator["Print | _Tag"]) -> Statement:
             return Assign(name, tag.last_expression())
         case "for":
             name = tag.name()
-            tag.expect("in", "messages", "")
-            return EachMessage(name, _closed_body(pieces, "endfor"))
+            tag.expect("in")
+            over = tag.last_expression()
+            return EachMessage(name, _closed_body(pieces, "endfor"), over)
         case "generation":
             tag.expect("")
             return Generation(_closed_body(pieces, "endgeneration"))
@@ -218,16 +223,28 @@ class _Tag:
 
     def _suffixed(self) -> Expression:
         value = self._atom()
-        while sign := self.accept(".", "[", "|"):
-            if sign == ".":
-                value = Apply("[]", (value, Constant(self.name())))
-            elif sign == "[":
-                value = Apply("[]", (value, self._enclosed("]")))
-            else:
-                name = self.name()
-                value = Apply(name, (value, *(self._items(")") if self.accept("(") else ())))
+        while sign := self.accept(".", "[", "|", "is"):
+            value = self._subscript(value) if sign == "[" else self._named_suffix(sign, value)
         return value
 
+    def _subscript(self, value: Expression) -> Expression:
+        start = Constant(None) if self.peek() == ":" else self._expression()
+        if self.accept(":"):
+            stop = Constant(None) if self.accept("]") else self._enclosed("]")
+            return Apply("[:]", (value, start, stop))
+        self.expect("]")
+        return Apply("[]", (value, start))
+
+    def _named_suffix(self, sign: str, value: Expression) -> Expression:
+        if sign == "is":
+            is_negated = self.accept("not")
+            test = Apply(f"is {self.name()}", (value,))
+            return Apply("not", (test,)) if is_negated else test
+        name = self.name()
+        if self.accept("("):
+            return Apply(name, (value, *self._items(")")))
+        return Apply(name, (value,)) if sign == "|" else Apply("[]", (value, Constant(name)))
+
     def _atom(self) -> Expression:
         if self.accept("("):
             return self._enclosed(")")
@@ -241,6 +258,8 @@ class _Tag:
         if self.peek().isdecimal():
             return Constant(int(self.take()))
         name = self.name()
+        if self.accept("("):
+            return Apply(name, self._items(")"))
         return Constant(_KEYWORDS[name.lower()]) if name.lower() in _KEYWORDS else Name(name)
 
     def _enclosed(self, closer: str) -> Expression:

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwake.llm.chat import Escaper, audit_chatml, chatml_template, format_conversations
+from cartwake.llm.template_compiler import Template
 from tests.llm.corpus import ODD_TEXTS, table
 from tests.shop import final_plan, rows_of
 
@@ -70,6 +71,24 @@ def test_a_huge_conversation_is_rendered_in_parts_that_add_up(spark):
     assert "".join(text for _, _, text, _ in parts) == template.render(messages).text
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_every_part_knows_how_its_conversation_starts_and_ends(spark):
+    source = """
+        {%- if messages[0]['role'] == 'system' -%}
+            {%- set rules = messages[0]['content'] -%}{%- set dialog = messages[1:] -%}
+        {%- else -%}
+            {%- set dialog = messages -%}
+        {%- endif -%}
+        {{ messages[-1].content }}:
+        {%- for message in dialog %}{{ rules ~ loop.index0 ~ message.content }}{% endfor -%}
+    """
+    rows = [(None, 0, "system", "!"), *[(None, n + 1, "user", "abc"[n]) for n in range(3)]]
+    turns = table(spark, TURNS, [*rows, (1, 0, "user", "x")])
+    parts = format_conversations(turns, Template(source), part_bytes=1)
+    texts = [part.text for part in parts.orderBy("conv_id", "first_turn").collect()]
+    assert texts == ["c:", "!0a", "!1b", "!2c", "x:0x"]
+
+
 def test_no_turns_give_no_rows(spark):
     formatted = format_conversations(table(spark, TURNS, []), chatml_template())
     assert audit_chatml(formatted).collect() == []

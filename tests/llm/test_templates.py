@@ -23,6 +23,9 @@ def in_loop(body: str) -> str:
         ("{{ m.name | default('?') }}{{ m.role[-1] }}{{ m.role[99] }}", "?r?t"),
         ("  {#- note -#}  {{- \"}}\\n\" -}}  ", "}}\n}}\n"),
         ("{% set x = 1 %}{% if loop.last %}{% set x = 2 %}{% endif %}{{ x + 1 - 3 }}", "-10"),
+        ("{{ m.content.strip()[:2] }}{{ m.role[-2:] }}{{ upper(m.role[1:2]) }}", "HierSHéntS"),
+        ("{{ 't' if tools is defined }}{{ 'n' if m.name is not defined }}", "nn"),
+        ("{{ messages[-1].role[0] }}{{ messages | length }}{{ messages[2] }}", "a2a2"),
         ("{{ m.__class__ }}{{ m.role.upper }}{{ loop['__init__'] }}", ""),
     ],
 )
@@ -49,6 +52,27 @@ def test_parts_add_up_to_the_whole():
     assert template.render([]).text == "<>"
 
 
+def test_a_loop_over_a_slice_counts_within_it():
+    template = Template("{% for m in messages[1:-1] %}{{ loop.index ~ loop.last }}{% endfor %}")
+    assert template.render(MESSAGES * 2).text == "1False2True"
+    assert template.render([]).text == ""
+
+
+@pytest.mark.parametrize(
+    ("source", "reason"),
+    [
+        (in_loop("{{ raise_exception('too long') if loop.index > 2 }}"), "too long"),
+        (in_loop("{{ messages[1].role }}"), "first and the last"),
+        ("{% for m in messages if not messages[2:] else 'ab' %}{% endfor %}", "must run over"),
+    ],
+)
+def test_refuses_only_the_conversations_that_it_cannot_render(source, reason):
+    template = Template(source)
+    template.render(MESSAGES)
+    with pytest.raises(TemplateError, match=reason):
+        template.render(MESSAGES * 2)
+
+
 @pytest.mark.parametrize(
     "source",
     [
@@ -57,6 +81,8 @@ def test_parts_add_up_to_the_whole():
         in_loop(in_loop("")),
         in_loop("{{ open }}"),
         in_loop("{{ m | eval }}"),
+        in_loop("{{ eval('1') }}"),
+        in_loop("{{ m is callable }}"),
         in_loop("{{ m.role.format(m) }}"),
         in_loop("{{ 'a' * 99 }}"),
         in_loop("{{ '%99s' % 1 }}"),
