@@ -3,13 +3,17 @@
 Spark's file sources have no ``MERGE``. Rewriting a table for each load would cost as much as the
 table, so a load instead adds one folder with the rows that it adds and the rows that it removes::
 
-    version=7/          the changes of one load, with ``change`` 1 or -1
-    loads/7-<load id>   an empty marker, written last, that makes them count
+    version=7/            the changes of one load, with ``change`` 1 or -1
+    log/7                 the load's id, and the versions that make up the table after it
+    loads/<load id>/v7    an empty marker, written last, that makes both count
 
 A stop at any moment leaves the previous state, and a load that comes again is recognized by its
-id. One job writes to a table at a time.
+id. Neither folder of records is ever listed, so a stream can add to them for years. One job writes
+to a table at a time.
 """
 
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,8 +26,8 @@ from cartwake.operators.skew import null_safe_join
 from cartwake.sources.storage import Storage
 from cartwake.workspace import local_table
 
-# In place of a load id: this version stands for that many of the live versions before it.
-_COMPACTS = "compacts="
+# In place of a load id, for a version that stands for some of those before it.
+_COMPACTION = "=compaction"
 _CHANGE_COLUMNS = [StructField(name, IntegerType()) for name in ("change", "bucket", "version")]
 _BUCKETS = 4096
 
@@ -55,7 +59,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows, with those that another job has written in the meantime."""
         self._catch_up()
-        versions = list(self._live_versions())
+        versions = list(self._live)
         changes = self._scan(versions)
         rows = changes.where(F.col("change") > 0)
         if len(versions) > 1:
@@ -68,14 +72,14 @@ class KeyedTable:
 
     def appended(self) -> DataFrame:
         """The rows of a table from which none is ever removed, as a plain scan."""
-        return self._scan(list(self._live_versions())).select(self.schema.names)
+        return self._scan(list(self._live)).select(self.schema.names)
 
     def lookup(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows that ``choose`` keeps, with filters or joins that repeat no row.
 
         It runs on the scan, before removals are matched up, so only chosen rows are shuffled.
         """
-        return self._net(choose(self._scan(list(self._live_versions())))).drop("change")
+        return self._net(choose(self._scan(list(self._live)))).drop("change")
 
     def near(self, rows: DataFrame) -> Column:
         """A condition for :meth:`lookup` that skips the buckets in which ``rows`` have nothing."""
@@ -89,8 +93,7 @@ class KeyedTable:
 
     def changes(self, load_id: str) -> DataFrame:
         """The rows that a load added (``change`` 1) and removed (``change`` -1)."""
-        versions = [version for version, name in self._loads.items() if name == load_id]
-        return self._scan(versions).select(*self.schema.names, "change")
+        return self._scan(self._versions_of(load_id)).select(*self.schema.names, "change")
 
     def append(self, load_id: str, rows: DataFrame) -> None:
         """Add rows whose keys are new."""
@@ -127,34 +130,53 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write all current rows as one version, which is then a plain Parquet table."""
-        self._compact(list(self._live_versions()))
+        self._compact(list(self._live))
 
     def superseded_folders(self) -> list[str]:
         """The versions that compaction has made obsolete, for a retention job to expire."""
-        live = self._live_versions()
-        return [self._folder(version) for version in self._loads if version not in live]
+        return [self._folder(old) for old in range(1, self._next_version) if old not in self._live]
 
     @cached_property
-    def _loads(self) -> dict[int, str]:
-        """The load id of each version. Listed once, since a stream adds a marker per batch."""
-        markers = Storage(self.spark, self.root).names(f"{self.root}/loads")
-        numbered = (marker.split("-", 1) for marker in markers)
-        return dict(sorted((int(version), name) for version, name in numbered))
+    def _storage(self) -> Storage:
+        return Storage(self.spark, self.root)
+
+    @cached_property
+    def _live(self) -> dict[int, int]:
+        """The versions that make up the table, oldest first, and how many loads each holds."""
+
+        def is_unused(version: int) -> bool:
+            return not self._storage.exists(f"{self.root}/log/{version}")
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=is_unused)
+        live = self._live_after(newest) or self._live_after(newest - 1)
+        if not live and self._storage.any_file(f"{self.root}/loads"):
+            raise FileNotFoundError(f"{self.root} has loads, but no log of them")
+        return live
+
+    @property
+    def _next_version(self) -> int:
+        return max(self._live, default=0) + 1
+
+    def _live_after(self, version: int) -> dict[int, int]:
+        """What the log says of ``version``, or nothing if no load has finished it."""
+        load_id, _, live = self._storage.read_note(f"{self.root}/log/{version}").rpartition("\n")
+        is_finished = load_id and self._storage.exists(self._marker(load_id, version))
+        return dict(json.loads(live)) if is_finished else {}
+
+    def _versions_of(self, load_id: str) -> list[int]:
+        return [int(name[1:]) for name in self._storage.names(f"{self.root}/loads/{load_id}")]
 
     def _catch_up(self) -> bool:
-        """Forget the listed loads if there is a newer one, and tell whether there was."""
-        next_marker = f"{self.root}/loads/{len(self._loads) + 1}-*"
-        if is_behind := Storage(self.spark, self.root).matches(next_marker):
-            del self._loads
+        """Forget the live versions if there is a newer one, and tell whether there was."""
+        if is_behind := bool(self._live_after(self._next_version)):
+            del self._live
         return is_behind
 
-    def _live_versions(self) -> dict[int, int]:
-        """The versions that make up the table, oldest first, and how many loads each holds."""
-        live = {}
-        for version, name in list(self._loads.items()):
-            replaced = int(name.removeprefix(_COMPACTS)) if name.startswith(_COMPACTS) else 0
-            live[version] = sum(live.popitem()[1] for _ in range(replaced)) or 1
-        return live
+    def _marker(self, load_id: str, version: int) -> str:
+        return f"{self.root}/loads/{load_id}/v{version}"
 
     def _folder(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -180,22 +202,25 @@ class KeyedTable:
         return net.where(F.col("change") != 0)
 
     def _apply(self, load_id: str, changes: DataFrame) -> None:
-        if load_id in self._loads.values():
+        if self._versions_of(load_id):
+            self._catch_up()
             return
         self._commit(load_id, changes)
         while True:
-            newest = dict(list(self._live_versions().items())[-self.fan_in :])
+            newest = dict(list(self._live.items())[-self.fan_in :])
             if len(newest) < self.fan_in or len(set(newest.values())) > 1:
                 return
             self._compact(list(newest))
 
     def _compact(self, newest: list[int]) -> None:
-        self._commit(f"{_COMPACTS}{len(newest)}", self._net(self._scan(newest)))
+        self._commit(_COMPACTION, self._net(self._scan(newest)), replaces=newest)
 
-    def _commit(self, name: str, changes: DataFrame) -> None:
+    def _commit(self, load_id: str, changes: DataFrame, replaces: Sequence[int] = ()) -> None:
         if self._catch_up():
             raise FileExistsError(f"{self.root} has changed since it was read; run the load again")
-        version = len(self._loads) + 1
+        version = self._next_version
+        live = {old: loads for old, loads in self._live.items() if old not in replaces}
+        live[version] = sum(self._live[old] for old in replaces) or 1
         if self.partition_by:
             changes = changes.hint("rebalance", *self.partition_by)
         if self.cluster_by:
@@ -203,5 +228,7 @@ class KeyedTable:
             changes = changes.sortWithinPartitions(*self.partition_by, "bucket")
         writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self._folder(version))
-        Storage(self.spark, self.root).make_marker(f"{self.root}/loads/{version}-{name}")
-        self._loads[version] = name
+        note = f"{load_id}\n{json.dumps(list(live.items()))}"
+        self._storage.write_note(f"{self.root}/log/{version}", note)
+        self._storage.make_marker(self._marker(load_id, version))
+        self._live = live

@@ -40,6 +40,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(location).getFileSystem(settings)
 
@@ -52,10 +53,6 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any file or folder matches the glob ``pattern``."""
-        return bool(self._files.globStatus(self._path(pattern)))
-
     def names(self, folder: str) -> list[str]:
         """The visible entries directly inside ``folder``, sorted; none if it is missing."""
         return sorted(name for name, _ in self._entries(folder))
@@ -85,6 +82,18 @@ class Storage:
         with closing(self._files.create(self._path(path), False)) as file:
             file.write(text.encode())
 
+    def write_note(self, path: str, text: str) -> None:
+        """Write a small file, in place of any that is there."""
+        with closing(self._files.create(self._path(path), True)) as file:
+            file.write(text.encode())
+
+    def read_note(self, path: str) -> str:
+        """The text of a small file, which is empty if the file is missing."""
+        if not self.exists(path):
+            return ""
+        with closing(self._files.open(self._path(path))) as file:
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(file, "UTF-8")
+
     def move(self, targets: Mapping[str, str]) -> None:
         """Give each file or folder its target path, which must be free."""
         for parent in set(map(posixpath.dirname, targets.values())):

@@ -83,6 +83,32 @@ def test_a_job_that_missed_a_load_overwrites_nothing_and_catches_up(spark, tmp_p
     assert rows_of(one.read()) == rows_of(other.read()) == [("a", 111)]
 
 
+def test_a_new_job_skips_an_unfinished_load_and_lists_no_history(spark, tmp_path, monkeypatch):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
+
+    def listing(storage, folder):
+        listed.add(folder)
+        return names(storage, folder)
+
+    listed, names = set(), Storage.names
+    monkeypatch.setattr(Storage, "names", listing)
+    # Made up for the test: log entries that were cut off, or that never got their marker.
+    for version, unfinished in [(1, ""), (2, "lost\n[[1,"), (4, "lost\n[[3, 2], [4, 1]]")]:
+        Storage(spark, str(tmp_path)).write_note(f"{tmp_path}/log/{version}", unfinished)
+        for _ in range(2):
+            opened().append(f"load{version}", pairs(spark, {str(version): version}))
+    assert rows_of(opened().read(), "value") == [(1,), (2,), (4,)]
+    assert opened().superseded_folders() == [f"{tmp_path}/version={old}" for old in (1, 2)]
+    assert listed == {f"{tmp_path}/loads/load{version}" for version in (1, 2, 4)}
+
+
+def test_a_table_without_its_log_is_not_taken_for_an_empty_one(spark, tmp_path):
+    Storage(spark, str(tmp_path)).make_marker(f"{tmp_path}/loads/first/v1")
+    with pytest.raises(FileNotFoundError, match="no log"):
+        KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).append("second", pairs(spark, {"a": 1}))
+
+
 def scrambled_loads(rows, position):
     """Three loads that ignore days, one of which is handed over again."""
     return [rows.where(F.pmod(F.hash(position), F.lit(3)) == part) for part in (2, 0, 2, 1)]
