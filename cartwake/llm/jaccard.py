@@ -88,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """The row with the smallest id of each component, with all its columns.
 
     A hash of the text breaks a tie. Of rows equal in id and text, even an empty one, one stays.
-    Links are not counted, so the work on a large family of near copies grows only with its size.
+    Links are not counted, so a large family of close copies needs no comparison of all with all.
     """
     found = _components(docs, join, _spanning_links)
     firsts = found.select(F.col("first").alias("identity")).distinct()
