@@ -1,10 +1,11 @@
 """Which accounts belong to one person, so that the person gets one offer.
 
-Accounts that share a contact are each linked to the first of them, and accounts that are spelled
-alike are compared with their neighbors in sorted order. So a switchboard number or a name that
-millions share costs as many links as it has accounts, and no group is ever paired up.
+Accounts that share a contact or a spelling are each linked to the first of them, so a switchboard
+number that millions share costs as many links as it has accounts. Different spellings are compared
+if they pass filters that no match can fail: first the addresses, then the names at similar ones.
 """
 
+import math
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,7 @@ from cartwake.functions.offers import discount
 from cartwake.functions.text import email_key, phone_key
 from cartwake.mining.graphs import connected_components
 from cartwake.operators.dimensions import latest_profiles
-from cartwake.operators.ordered import previous, scan_in_order
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import skew_join, spread_join
 from cartwake.plans.outputs import daily_offers
 from cartwake.workspace import materialize
 
@@ -33,8 +33,9 @@ _STREET_WORDS = {
     "rd": "road",
     "st": "street",
 }
-_STRETCH = 256
-_SORTED_CHARACTERS = 64
+# These two decide how work is keyed and spread. No result depends on them.
+_KEY_DIGITS = 12
+_SEGMENTS_PER_PIECE = 256
 
 # The accented letters of the Latin-1 and Latin Extended-A blocks, each with its base letter.
 _BASE_LETTERS = {
@@ -113,90 +114,108 @@ def _address_spelling(address: Column | str) -> Column:
     return _spelling(address)
 
 
-def _with_variants(rows: DataFrame, spelling: str, variant: str) -> DataFrame:
-    """Replace a spelling by hashes of itself and of each way to leave out one character.
+def _similarity(own: Column, other: Column) -> Column:
+    """1 less the edits between two spellings, as a share of the longer one."""
+    edits = F.when(own == other, 0).otherwise(F.levenshtein(own, other))
+    return 1 - F.try_divide(edits, F.greatest(F.length(own), F.length(other)))
 
-    Two spellings share a variant if one character was dropped, added or changed, or two neighbors
-    were swapped. A long text is varied stretch by stretch, with all that lies before and after the
-    stretch hashed once, so that it is not copied for every character.
-    """
-    text, start, gap, stretch = map(F.col, [spelling, "start", "gap", "stretch"])
-
-    def surroundings(width: int) -> Column:
-        return F.xxhash64(F.left(text, start - 1), F.substr(text, start + width))
-
-    # A stretch takes in the next one's first character, so that no swap falls between the two.
-    stretches = rows.withColumn(
-        "start", F.explode(F.sequence(F.lit(1), F.length(text), F.lit(_STRETCH)))
-    ).withColumns(
-        {
-            "stretch": F.substr(text, start, F.lit(_STRETCH + 1)),
-            "around_whole": surroundings(_STRETCH),
-            "around_shortened": surroundings(_STRETCH + 1),
-        }
-    )
-    gaps = F.sequence(F.lit(0), F.length(stretch))
-    whole = F.xxhash64("around_whole", F.left(stretch, F.lit(_STRETCH)))
-    shortened = F.xxhash64("around_shortened", F.overlay(stretch, F.lit(""), gap, 1))
-    return stretches.withColumn("gap", F.explode(gaps)).select(
-        *rows.drop(spelling).columns, F.when(gap == 0, whole).otherwise(shortened).alias(variant)
-    )
 
+def _digits(address: Column | str) -> Column:
+    return F.regexp_replace(address, r"\D", "")
 
-def _shared_homes(spellings: DataFrame) -> DataFrame:
-    """A ``home`` for each ``place`` with several names, and for places that are a typo apart."""
-    addresses = spellings.groupBy("place", "address").count()
-    homes = _with_variants(addresses.drop("count"), "address", "home")
-    is_shared = (F.min("place") < F.max("place")).alias("is_shared")
-    shared = homes.groupBy("home").agg(is_shared).where("is_shared")
-    crowded = addresses.where(F.col("count") > 1).select("place", F.col("place").alias("home"))
-    return skew_join(homes, shared, ["home"], "left_semi").unionByName(crowded)
-
-
-def _neighbors(entries: DataFrame, order: str) -> DataFrame:
-    """Each spelling paired with the two before it in ``order`` among those of its ``key``."""
-    scanned = scan_in_order(
-        entries.select("key", order, "spelling_id"),
-        ["key"],
-        [order, "spelling_id"],
-        {"one_back": previous(F.col("spelling_id"))},
-        {"two_back": previous(F.col("one_back"))},
-    )
-    other = F.explode(F.array("one_back", "two_back")).alias("other_id")
-    return scanned.select("spelling_id", other).where("spelling_id != other_id")
+
+def _same_numbers(own: Column, other: Column) -> Column:
+    """Whether the digits of two addresses differ by no more than a typo or their order."""
+    own, other = _digits(own), _digits(other)
+    reordered = F.sort_array(F.split(own, "")) == F.sort_array(F.split(other, ""))
+    return (F.levenshtein(own, other, 1) >= 0) | reordered
 
 
-def _candidates(spellings: DataFrame) -> DataFrame:
-    """Pairs of spellings whose names are at most a typo apart, and whose addresses look alike.
+def _number_keys(digits: Column) -> Column:
+    """Hashes of which two addresses with the :func:`_same_numbers` share at least one.
 
-    Addresses do so if they are at most a typo apart too, or sort side by side from either end.
+    If two texts are an edit apart, their beginnings are equal once each loses a character at most.
     """
-    at_home = skew_join(spellings.drop("address"), _shared_homes(spellings), ["place"])
-    at_home = _with_variants(materialize(at_home), "name", "called")
-    ends = named(
-        front=F.left("address", F.lit(_SORTED_CHARACTERS)),
-        back=F.left(F.reverse("address"), F.lit(_SORTED_CHARACTERS)),
+    front = F.left(digits, F.lit(_KEY_DIGITS))
+    shortened = [F.overlay(front, F.lit(""), gap + 1, 1) for gap in range(_KEY_DIGITS)]
+    unordered = F.sort_array(F.split(digits, ""))
+    return F.array_distinct(F.array(*map(F.xxhash64, [front, *shortened, unordered])))
+
+
+def _keyed(parts: DataFrame, *columns: str) -> DataFrame:
+    letters = F.slice("letters", F.col("before") + 1, F.col("width"))
+    after = F.size("letters") - F.col("before") - F.col("width")
+    described = named(key=F.xxhash64("block", letters), after=after)
+    return materialize(parts.select("id", "before", *described, *columns))
+
+
+def _segments(texts: DataFrame, edit_share: float) -> DataFrame:
+    """Each text cut evenly into one segment more than it may have ``edits``."""
+    length, number = F.size("letters").cast("long"), F.col("number")
+    start, end = (F.floor(n * length / (F.col("edits") + 1)) for n in (number, number + 1))
+    numbered = (
+        texts.withColumn("letters", F.split("text", ""))
+        .withColumn("edits", F.floor(length * edit_share))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), "edits")))
     )
-    namesakes = _with_variants(spellings.select("spelling_id", "name", *ends), "name", "key")
-    return (
-        _neighbors(at_home.withColumn("key", F.xxhash64("home", "called")), "place")
-        .union(_neighbors(namesakes, "front"))
-        .union(_neighbors(namesakes, "back"))
-        .distinct()
+    return _keyed(numbered.withColumns({"before": start, "width": end - start}), "number", "edits")
+
+
+def _stretches(texts: DataFrame, edit_share: float) -> DataFrame:
+    """Every part of each text that is as wide as a segment of a text at least as long can be."""
+    length = F.size("letters")
+    narrowest = F.floor(length / (length * edit_share + 1))
+    widest = F.least(length, F.lit(math.ceil(1 / edit_share)))
+    return _keyed(
+        texts.withColumn("letters", F.split("text", ""))
+        .withColumn("width", F.explode(F.sequence(narrowest, widest)))
+        .withColumn("before", F.explode(F.sequence(F.lit(0), length - F.col("width"))))
     )
 
 
-def _similarity(own: Column, other: Column) -> Column:
-    """1 less the edits between two spellings, as a share of the longer one."""
-    edits = F.when(own == other, 0).otherwise(F.levenshtein(own, other))
-    return 1 - F.try_divide(edits, F.greatest(F.length(own), F.length(other)))
+def _similar_texts(
+    texts: DataFrame, seeking: DataFrame, filed: DataFrame, min_similarity: float
+) -> DataFrame:
+    """All similar pairs that meet in a block: ``id``, ``text``, ``other_id`` and ``other_text``.
 
+    All inputs have ``id`` and ``text``. ``seeking`` adds each ``block`` in which a text looks for
+    others that are no longer than it, and ``filed`` each in which it is found.
 
-def _same_numbers(own: Column, other: Column) -> Column:
-    """Whether the digits of two addresses differ by no more than a typo or their order."""
-    own, other = (F.regexp_replace(address, r"\D", "") for address in (own, other))
-    reordered = F.sort_array(F.split(own, "")) == F.sort_array(F.split(other, ""))
-    return (F.levenshtein(own, other, 1) >= 0) | reordered
+    If a text is cut into one segment more than it has edits, some segment stays whole, with no more
+    edits on either side than there are segments (Pass-Join; Li et al., 2011). So no pair is missed.
+    A segment that many texts have is spread over many tasks.
+    """
+    # The margin keeps a pair that lies exactly on the threshold from being lost to rounding.
+    edit_share = min(max(1 - min_similarity, 0), 1) + 1e-9
+    other = {name: f"other_{name}" for name in ("id", "text", "before", "after")}
+    segments = _segments(seeking, edit_share)
+    stretches = _stretches(filed, edit_share).withColumnsRenamed(other)
+    needed = F.ceil(F.count("*") / _SEGMENTS_PER_PIECE).alias("pieces")
+    common = materialize(segments.groupBy("key").agg(needed).where("pieces > 1"))
+    sides = [skew_join(side, common, ["key"], "left") for side in (segments, stretches)]
+    met = spread_join(*sides, ["key"], F.coalesce("pieces", F.lit(1)), "id")
+
+    left, right = (F.col(side) - F.col(other[side]) for side in ("before", "after"))
+    in_reach = (F.abs(left) <= F.col("number")) & (F.abs(right) <= F.col("edits") - F.col("number"))
+    pairs = met.where(in_reach & (left + right >= 0) & (F.col("id") != F.col("other_id")))
+    pairs = skew_join(pairs.select("id", "other_id").distinct(), texts, ["id"])
+    pairs = skew_join(pairs, texts.withColumnsRenamed(other), ["other_id"])
+    return pairs.where(_similarity(F.col("text"), F.col("other_text")) >= min_similarity)
+
+
+def _similar_places(spellings: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``place`` with every ``block``: itself and the places whose addresses match its own."""
+    places = materialize(spellings.select("place", "address").distinct().toDF("id", "text"))
+    numbered = places.withColumn("digits", _digits("text")).select(
+        "id", "text", F.explode(_number_keys(F.col("digits"))).alias("block")
+    )
+    shared = numbered.groupBy("block").count().where("count > 1")
+    numbered = materialize(skew_join(numbered, shared, ["block"], "left_semi"))
+    pairs = _similar_texts(places, numbered, numbered, min_similarity)
+    pairs = pairs.where(_same_numbers(F.col("text"), F.col("other_text")))
+    pairs = materialize(pairs.select("id", "other_id"))
+    both_ways = pairs.union(pairs.select("other_id", "id")).distinct()
+    return both_ways.union(places.select("id", "id")).toDF("place", "block")
 
 
 def _fuzzy_links(customers: DataFrame, min_name: float, min_address: float) -> DataFrame:
@@ -206,18 +225,19 @@ def _fuzzy_links(customers: DataFrame, min_name: float, min_address: float) -> D
     records = records.where(~name.isin(*_PLACEHOLDERS) & ~address.isin(*_PLACEHOLDERS))
     records = records.withColumn("key", row_digest("name", "address"))
     # One account stands in for all that are spelled alike, and only it is compared.
-    described = named(spelling_id=F.col("key"), place=F.xxhash64(address))
-    alike = records.groupBy(name, address, *described)
+    described = named(id=F.col("key"), text=name, place=row_digest("address"))
+    alike = records.groupBy(address, *described)
     spellings = materialize(alike.agg(F.min("user_id").alias("user_id")))
 
-    others = spellings.select(named(other_id=F.col("spelling_id"), other=F.struct("*")))
-    pairs = skew_join(_candidates(spellings), spellings, ["spelling_id"])
-    matches = skew_join(pairs, others, ["other_id"]).where(
-        _same_numbers(address, F.col("other.address"))
-        & (_similarity(name, F.col("other.name")) >= min_name)
-        & (_similarity(address, F.col("other.address")) >= min_address)
-    )
-    return _shared_key_links(records).union(matches.select("user_id", "other.user_id"))
+    seeking = skew_join(spellings, _similar_places(spellings, min_address), ["place"])
+    shared = seeking.groupBy("block").count().where("count > 1")
+    seeking = materialize(skew_join(seeking.drop("address"), shared, ["block"], "left_semi"))
+    at_home = seeking.where("block = place")
+    matches = _similar_texts(spellings.select("id", "text"), seeking, at_home, min_name)
+    accounts = spellings.select("id", "user_id")
+    matches = skew_join(matches, accounts, ["id"])
+    matches = skew_join(matches, accounts.toDF("other_id", "other_user"), ["other_id"])
+    return _shared_key_links(records).union(matches.select("user_id", "other_user"))
 
 
 def fuzzy_matches(

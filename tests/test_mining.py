@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache
 from itertools import combinations, pairwise, permutations, product
 
 import numpy as np
@@ -331,3 +332,56 @@ def test_a_typo_is_found_anywhere_in_a_long_address(spark):
     assert rows_of(found, "user_id", "person_id") == sorted(
         (row["user_id"], row["user_id"][:-1] + "0") for row in records
     )
+
+
+def test_namesakes_and_several_typos_in_a_name_hide_no_match(spark):
+    people = {
+        "a1": ("Maria Lopez", "12 Orchard Avenue"),
+        "a2": ("Maria Lopez", "13 Orchard Avenu"),
+        "namesake1": ("Maria Lopez", "12 Pine Street"),
+        "namesake2": ("Maria Lopez", "130 Elm Street"),
+        "b1": ("Jonathan Sample", "7 Example Road"),
+        "b2": ("Jonatan Sampel", "7 Example Road"),
+    }
+    records = [customer(user, name=name, address=place) for user, (name, place) in people.items()]
+    found = rows_of(identity.fuzzy_matches(customers_of(spark, records)), "user_id", "person_id")
+    assert found == [("a1", "a1"), ("a2", "a1"), ("b1", "b1"), ("b2", "b1")]
+
+
+@cache
+def edits_between(own, other):
+    row = range(len(other) + 1)
+    for done, letter in enumerate(own, 1):
+        above, row = row, [done]
+        for place, wanted in enumerate(other):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != wanted)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("limits", [(0.7, 0.8), (0.0, 0.55), (1.0, 0.9)])
+def test_fuzzy_links_are_those_of_comparing_all_pairs(spark, as_if_large, monkeypatch, limits):
+    monkeypatch.setattr(identity, "_SEGMENTS_PER_PIECE", 16, raising=False)
+    rng = random.Random(0)
+
+    def mistyped(text):
+        for _ in range(rng.randrange(min(5, len(text)))):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice(["", *"xy1𠮷"]) + text[place + rng.randrange(2) :]
+        return text
+
+    def is_match(own, other):
+        a, b = ("".join(filter(str.isdigit, address)) for _, address in (own, other))
+        return (edits_between(a, b) <= 1 or sorted(a) == sorted(b)) and all(
+            1 - edits_between(x, y) / max(len(x), len(y)) >= limit
+            for x, y, limit in zip(own, other, limits, strict=True)
+        )
+
+    names = ["marialopez"] * 4 + ["q", "lima", "alexandrasampleton"]
+    homes = ["12orchardavenue", "21orchardavenue", "12pinestreet", "oldmill", "5oak", "z"]
+    homes.append("box314159265358979testville")
+    people = sorted({tuple(mistyped(rng.choice(of)) for of in (names, homes)) for _ in range(500)})
+    users = {f"u{number:03}": person for number, person in enumerate(people)}
+    records = [customer(user, name=name, address=place) for user, (name, place) in users.items()]
+    links = identity._fuzzy_links(customers_of(spark, records), *limits).collect()
+    wanted = {(a, b) for a, b in combinations(users, 2) if is_match(users[a], users[b])}
+    assert wanted and {tuple(sorted(link)) for link in links} == wanted
