@@ -2,18 +2,19 @@
 
 Every document is cut into overlapping windows about as long as each item, and the SimHash of each
 window is looked up among those of the items. A hit says where the item would lie in the document.
-There the two are compared exactly, by the weighted Jaccard similarity of their shingles.
+An edit or a cut can move a fingerprint too far, so each item's rarest shingles are looked up too.
+Around a hit, passages are compared with the item exactly, by the weighted Jaccard similarity of
+their shingles. A passage starts and ends with a shingle of the item, so its surroundings do not
+count against it.
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout do not matter.
-A quote with the item's words is always found, and an edited one if a window of it stays within the
-Hamming radius.
+A quote that reaches the similarity is always found, whether it is whole, shortened or edited.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.measures import named, total
 from cartwake.llm.batches import map_texts
-from cartwake.llm.ragged import Ragged, offsets_of
+from cartwake.llm.ragged import Ragged, offsets_of, ranges
 from cartwake.llm.simhash import HammingIndex, Shape, sliding_simhash
 from cartwake.llm.words import Words, ngrams
 from cartwake.workspace import materialize
 
 _SCAN_BYTES = 1 << 18
+_SIEVE_MASK = (1 << 18) - 1
+# Keeps a quote that lies exactly on the threshold from being lost to rounding.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class QuoteSearch:
 
     Attributes:
         shingle_words: The words in a shingle. An item with fewer has none and is never quoted.
-        min_similarity: The least share, by weight, of the shingles of item and window that both
+        min_similarity: The least share, by weight, of the shingles of item and passage that both
             have. A shingle weighs less the more items have it, as stock phrases prove little.
         radius: The most bits, of 64, in which the fingerprints of a candidate differ.
         index_words: About how many words of the benchmark are sent to the executors at once. A
@@ -129,17 +133,25 @@ class _ItemIndex:
             owners = own.owners[starts]
             index = HammingIndex(fingerprints, search.radius)
             self._windows[shape] = index, np.array(members)[owners], starts - own.offsets[owners]
+        anchors = sorted(anchor for item in range(len(words)) for anchor in self._anchors_of(item))
+        self._anchors = np.array(anchors, np.int64).reshape(-1, 2).T.copy()
+        self._sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        self._sieve[self._anchors[0] & _SIEVE_MASK] = True
 
     def quotes(self, texts: pa.Array) -> pa.Array:
         """The verified quotes in each text."""
         words = Words.alphanumeric(texts).hashes()
         shingles, best = self._shingles_of(words), {}
-        for text, item, start in sorted(set(self._candidates(words))):
+        hits, checked_to = {*self._candidates(words), *self._anchor_hits(shingles)}, {}
+        for text, item, place in sorted(hits):
             known = best.get((text, item), (0.0,))[0]
-            if known < 1:
-                similarity, start = self._verify(shingles[text], self._shingles[item], start)
+            if known < 1 and place >= checked_to.get((text, item), 0):
+                own = set(self._shingles[item].tolist())
+                first, end = self._reach(shingles[text], own, place)
+                checked_to[text, item] = end
+                similarity, start = self._verify(shingles[text][first:end].tolist(), own)
                 if similarity > known and similarity >= self._search.min_similarity:
-                    best[text, item] = similarity, start
+                    best[text, item] = similarity, first + start
         quoting, quoted = np.array(list(best), np.int64).reshape(-1, 2).T
         similarities, starts = np.array(list(best.values()), float).reshape(-1, 2).T
         fields = [self._ids.take(quoted), similarities, starts.astype(np.int64)]
@@ -147,40 +159,80 @@ class _ItemIndex:
         return Ragged(quotes, np.searchsorted(quoting, np.arange(len(texts) + 1))).to_lists()
 
     def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
-        """A text, an item, and the word of the text at which the item would start."""
+        """A text, an item, and the word of the text nearest to where the item would start."""
         for shape, starts, fingerprints in sliding_simhash(words, list(self._windows)):
             index, items, item_starts = self._windows[shape]
             window, entry = index.search(fingerprints)
             texts = np.searchsorted(words.offsets, starts[window], "right") - 1
-            aligned = starts[window] - words.offsets[texts] - item_starts[entry]
+            aligned = np.maximum(starts[window] - words.offsets[texts] - item_starts[entry], 0)
             yield from zip(texts.tolist(), items[entry].tolist(), aligned.tolist(), strict=True)
 
     def _shingles_of(self, words: Ragged) -> Ragged:
         shingles = ngrams(words, self._search.shingle_words)
         return Ragged(shingles.values.view(np.int64), shingles.offsets)
 
-    def _verify(self, text: np.ndarray, item: np.ndarray, start: int) -> tuple[float, int]:
-        """The similarity and start of the item-sized window that best lines up near ``start``.
-
-        A fingerprint ignores the order of words, so a hit may be a few words off.
+    def _weight(self, shingles: set[int]) -> float:
+        return math.fsum(self._weights.get(shingle, 1.0) for shingle in shingles)
+
+    def _anchors_of(self, item: int) -> Iterator[tuple[int, int]]:
+        """The item's rarest shingles, so many that the rest are too light to make a quote."""
+        own = set(self._shingles[item].tolist())
+        spare = (1 - self._search.min_similarity + _MARGIN) * self._weight(own)
+        for shingle in sorted(own, key=lambda shingle: -self._weights.get(shingle, 1.0)):
+            if spare < 0:
+                return
+            yield shingle, item
+            spare -= self._weights.get(shingle, 1.0)
+
+    def _anchor_hits(self, shingles: Ragged) -> Iterator[tuple[int, int, int]]:
+        """A text, an item, and a word of the text at which one of the item's anchors starts."""
+        anchors, items = self._anchors
+        places = np.flatnonzero(self._sieve[shingles.values & _SIEVE_MASK])
+        firsts = np.searchsorted(anchors, shingles.values[places])
+        counts = np.searchsorted(anchors, shingles.values[places], "right") - firsts
+        places, items = np.repeat(places, counts), items[ranges(firsts, counts)]
+        texts = np.searchsorted(shingles.offsets, places, "right") - 1
+        places -= shingles.offsets[texts]
+        return zip(texts.tolist(), items.tolist(), places.tolist(), strict=True)
+
+    def _reach(self, text: np.ndarray, item: set[int], place: int) -> tuple[int, int]:
+        """The part of a text around ``place``, between gaps too heavy for any quote to span."""
+        least, whole = self._search.min_similarity - _MARGIN, self._weight(item)
+
+        def last_match(places: range, last: int) -> int:
+            gap, weight = set(), whole
+            for at in places:
+                if (shingle := int(text[at])) in item:
+                    gap, weight, last = set(), whole, at
+                elif shingle not in gap:
+                    gap.add(shingle)
+                    weight += self._weights.get(shingle, 1.0)
+                    if whole < least * weight:
+                        break
+            return last
+
+        place = min(place, len(text))
+        first = last_match(range(place - 1, -1, -1), place)
+        return first, last_match(range(place, len(text)), place - 1) + 1
+
+    def _verify(self, text: list[int], item: set[int]) -> tuple[float, int]:
+        """The similarity and start of the passage most like the item, if any can be a quote.
+
+        One more shingle of the item never lowers the similarity, so only whole runs of them count.
         """
-
-        def window(first: int) -> list[int]:
-            return text[max(first, 0) : max(first + len(item), 0)].tolist()
-
-        place_in_item = {shingle: place for place, shingle in enumerate(item.tolist())}
-        implied = Counter(
-            place - place_in_item[shingle]
-            for place, shingle in enumerate(window(start), max(start, 0))
-            if shingle in place_in_item
-        )
-        starts = sorted({start, *dict(implied.most_common(1))})
-        scored = [(self._similarity(set(window(s)), set(place_in_item)), max(s, 0)) for s in starts]
-        return max(scored, key=itemgetter(0))
-
-    def _similarity(self, window: set[int], item: set[int]) -> float:
-        shared, either = (
-            math.fsum(self._weights.get(shingle, 1.0) for shingle in shingles)
-            for shingles in (window & item, window | item)
-        )
-        return shared / either
+        marks = [False, *(shingle in item for shingle in text), False]
+        runs = np.flatnonzero(np.diff(marks)).reshape(-1, 2).tolist()
+        whole, at_most = self._weight(item), self._weight(item.intersection(text))
+        best = 0.0, 0
+        for number, (start, _) in enumerate(runs):
+            shared, either, taken = set(), set(item), start
+            for following in range(number, len(runs)):
+                first, end = runs[following]
+                either.update(text[taken:first])
+                weight, taken = self._weight(either), end
+                if at_most / weight < self._search.min_similarity or at_most / weight <= best[0]:
+                    break
+                shared.update(text[first:end])
+                if (similarity := self._weight(shared) / weight) > best[0]:
+                    best = similarity, start
+        return best

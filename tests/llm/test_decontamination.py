@@ -1,6 +1,8 @@
 """Window fingerprints, the Hamming search, and finding quotes of a benchmark."""
 
 import math
+import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -63,6 +65,34 @@ def test_nearly_all_edited_quotes_are_found_and_shuffled_words_are_not(spark):
         assert quote.similarity == pytest.approx((shingles - 5) / (shingles + 5))
 
 
+def test_the_text_around_a_shortened_quote_does_not_count_against_it(spark):
+    item = prose(1, 40)
+    cases = [(skip, " ".join(item.split()[cut:][:34])) for skip in range(9) for cut in range(7)]
+    docs = docs_of(spark, [f"{'x ' * skip}{quote} x {prose(901, 30)}" for skip, quote in cases])
+    found = with_benchmark_quotes(docs, table(spark, ITEMS, [(1, item)]))
+    assert column(found, "quotes") == [[(1, 30 / 36, skip)] for skip, _ in cases]
+
+
+def test_edited_quotes_score_as_when_comparing_every_passage(spark):
+    def shingles(words):
+        return [tuple(words[place : place + 5]) for place in range(len(words) - 4)]
+
+    draw, items, texts, wanted = random.Random(0), [prose(n, 15 + n) for n in range(70)], [], []
+    for number, item in [*enumerate(items)] * 6:
+        words = item.split()[draw.randrange(4) :]
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randrange(3)] = ["changed"] * draw.randrange(3)
+        words = [*prose(900, draw.randrange(9)).split(), *words, *prose(901, 9).split()]
+        own, text = set(shingles(item.split())), shingles(words)
+        passages = (set(text[a:b]) for a, b in combinations(range(len(text) + 1), 2))
+        best = max(len(own & passage) / len(own | passage) for passage in passages)
+        texts.append(" ".join(words))
+        wanted.append([(number, best)] if best >= 0.8 else [])
+    found = with_benchmark_quotes(docs_of(spark, texts), table(spark, ITEMS, enumerate(items)))
+    assert [[quote[:2] for quote in own] for own in column(found, "quotes")] == wanted
+
+
 def test_a_phrase_that_many_items_have_weighs_less(spark):
     stock = "which of the following is true"
     items = [(n, f"{stock} {prose(n, 40)}") for n in range(3)]
