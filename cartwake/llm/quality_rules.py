@@ -10,6 +10,7 @@ compiles, and not as lambdas, which it interprets. A text's rows are summed up b
 import math
 import re
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -57,12 +58,17 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 14, smoothing: float = 10.0
+        cls,
+        trusted: DataFrame | Iterable[DataFrame],
+        raw: DataFrame,
+        buckets: int = 1 << 14,
+        smoothing: float = 10.0,
     ) -> "LikelihoodRatio":
         """Count every n-gram of both corpora. A task shuffles one row per bucket at most.
 
         Each bucket gets ``smoothing`` more trusted counts, and raw counts in proportion, so that a
         bucket with little evidence has a ratio near 1. If a corpus is empty, all have exactly 1.
+        ``trusted`` may come in one or more blocks, which are counted one after the other.
         """
 
         def counts(docs: DataFrame, name: str) -> DataFrame:
@@ -70,7 +76,13 @@ class LikelihoodRatio:
             used = grams.select(F.explode(F.array("unigram", "bigram")).alias("bucket")).dropna()
             return used.groupBy("bucket").agg(F.count("*").alias(name))
 
-        both = materialize(counts(trusted, "trusted").join(counts(raw, "raw"), "bucket", "full"))
+        def added(so_far: DataFrame, more: DataFrame) -> DataFrame:
+            by_bucket = materialize(so_far).union(more).groupBy("bucket")
+            return by_bucket.agg(F.sum("trusted").alias("trusted"))
+
+        blocks = [trusted] if isinstance(trusted, DataFrame) else trusted
+        summed = reduce(added, (counts(block, "trusted") for block in blocks))
+        both = materialize(summed.join(counts(raw, "raw"), "bucket", "full"))
         all_trusted, all_raw = both.agg(F.sum("trusted"), F.sum("raw")).first()
         found = {}
         if all_trusted and all_raw:

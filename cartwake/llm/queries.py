@@ -20,7 +20,7 @@ from cartwake.llm.lookups import Blocks
 from cartwake.llm.ppm import PpmModel
 from cartwake.llm.quality_classifier import train_quality_classifier
 from cartwake.llm.quality_rules import LikelihoodRatio, judge_quality
-from cartwake.llm.samples import labeled_sample
+from cartwake.llm.samples import labeled_blocks
 from cartwake.llm.toxicity import train_toxicity_model
 from cartwake.llm.unigram import UnigramModel
 from cartwake.workspace import materialize, new_folder
@@ -96,14 +96,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 200_000) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, block_ids: int = 200_000) -> DataFrame:
     """Each document's counts and whether it is kept.
 
-    Up to ``max_trusted`` of the documents that are labeled as good stand for trusted text.
+    All documents that are labeled as good stand for trusted text. They are counted about
+    ``block_ids`` at a time, which has no effect on the result.
     """
     docs = tables.documents(spark, data_dir)
     good = tables.labels(spark, data_dir, "quality").where("label = 1")
-    ratio = LikelihoodRatio.fit(trusted=labeled_sample(docs, good, max_trusted), raw=docs)
+    ratio = LikelihoodRatio.fit(trusted=labeled_blocks(docs, good, block_ids), raw=docs)
     return judge_quality(docs, ratio)
 
 

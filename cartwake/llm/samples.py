@@ -1,9 +1,13 @@
-"""Repeatable samples of bounded size, on which classifiers are fitted."""
+"""Repeatable samples and blocks of bounded size, on which classifiers are fitted."""
+
+import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.columns import text_of
+from cartwake.workspace import materialize
 
 
 def bounded_sample(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
@@ -35,3 +39,15 @@ def labeled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFram
     """The ``text`` and ``label`` of at most ``max_rows`` documents, one text for each id."""
     texts = labeled_sample(docs, labels, max_rows)
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label")
+
+
+def labeled_blocks(docs: DataFrame, labels: DataFrame, block_ids: int) -> Iterator[DataFrame]:
+    """The rows of all labeled documents, in one or more blocks of about ``block_ids`` ids at most.
+
+    Each block scans the corpus with its ids broadcast, so the corpus is not shuffled.
+    """
+    ids = materialize(mean_labels(labels).select("doc_id"))
+    blocks = max(math.ceil(ids.count() / block_ids), 1)
+    for block in range(blocks):
+        own = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == block)
+        yield docs.join(F.broadcast(own), "doc_id", "left_semi")

@@ -39,6 +39,15 @@ def test_the_ratio_by_hand(spark):
     assert set(LikelihoodRatio.fit(docs_of(spark, []), raw).log_ratios) == {0}
 
 
+def test_every_trusted_document_counts_however_small_the_blocks(spark, tmp_path):
+    documents = [(n, prose(n)) for n in range(12)]
+    labels = [(n, int(n < 8), 0) for n in [*range(10), 0]] + [(None, 1, 0), (99, 1, 0)]
+    folder = write_corpus(tmp_path, documents=documents, labels=labels)
+    docs = tables.documents(spark, folder)
+    wanted = judge_quality(docs, LikelihoodRatio.fit(docs.where("doc_id < 8"), docs))
+    assert rows_of(quality_verdicts(spark, folder, 3)) == rows_of(wanted)
+
+
 def test_odd_rows_match_the_sql(spark, tmp_path):
     texts = [*ODD_TEXTS, "a\r\na\r\na", "a b a b a", "z " * 100_000, prose(1, 100_000)]
     documents = [*enumerate(texts), (3, "one"), (None, prose(2))]
