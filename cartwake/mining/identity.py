@@ -33,9 +33,16 @@ _STREET_WORDS = {
     "rd": "road",
     "st": "street",
 }
-# These two decide how work is keyed and spread. No result depends on them.
+# These decide how work is keyed and spread. No result depends on them.
 _KEY_DIGITS = 12
 _SEGMENTS_PER_PIECE = 256
+_MAX_UNCUT_BLOCK = 4096
+_MAX_CARRIED_LETTERS = 128
+_SIGNATURE = ("bits0", "bits1")
+
+# What a text brings along to meet others, and what that is called on the other's side.
+_OUTLINE = ("id", "length", "short_text", *_SIGNATURE)
+_OTHER = {name: f"other_{name}" for name in (*_OUTLINE, "text", "before", "after")}
 
 # The accented letters of the Latin-1 and Latin Extended-A blocks, each with its base letter.
 _BASE_LETTERS = {
@@ -142,11 +149,55 @@ def _number_keys(digits: Column) -> Column:
     return F.array_distinct(F.array(*map(F.xxhash64, [front, *shortened, unordered])))
 
 
+def _with_outline(texts: DataFrame) -> DataFrame:
+    """Add the length, the text if it is short, and a bit for each pair of adjacent letters."""
+
+    def signature(word: int) -> Column:
+        def with_bit(bits: Column, slot: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+            return F.when(F.shiftright(slot, 6) == word, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate("slots", F.lit(0).cast("long"), with_bit)
+
+    letters, length = F.split("text", ""), F.length("text")
+    slots = F.zip_with(
+        letters,
+        F.slice(letters, 2, length),
+        lambda letter, after: F.pmod(F.hash(letter, after), F.lit(64 * len(_SIGNATURE))),
+    )
+    words = {name: signature(word) for word, name in enumerate(_SIGNATURE)}
+    outline = {"length": length, "short_text": F.when(length <= _MAX_CARRIED_LETTERS, texts.text)}
+    return texts.withColumn("slots", slots).withColumns(outline | words).drop("slots")
+
+
+def _may_be_similar(min_similarity: float, edit_share: float) -> Column:
+    """Holds for every similar pair of outlines, longer one first. For short texts it is exact.
+
+    An edit spoils two pairs of adjacent letters at most, and so clears at most two bits.
+    """
+
+    def bits_missing(own: str, other: str) -> Column:
+        return sum(
+            F.bit_count(F.col(own + word).bitwiseAND(F.bitwise_not(other + word)))
+            for word in _SIGNATURE
+        )
+
+    excess, edits = F.col("length") - F.col("other_length"), F.floor(F.col("length") * edit_share)
+    similarity = _similarity(F.col("short_text"), F.col("other_short_text"))
+    return (
+        excess.between(0, edits)
+        & (bits_missing("", "other_") <= 2 * edits)
+        & (bits_missing("other_", "") <= 2 * edits)
+        & ((excess > 0) | (F.col("id") < F.col("other_id")))
+        & F.coalesce(similarity >= min_similarity, F.lit(True))
+    )
+
+
 def _keyed(parts: DataFrame, *columns: str) -> DataFrame:
     letters = F.slice("letters", F.col("before") + 1, F.col("width"))
     after = F.size("letters") - F.col("before") - F.col("width")
     described = named(key=F.xxhash64("block", letters), after=after)
-    return materialize(parts.select("id", "before", *described, *columns))
+    return materialize(parts.select(*_OUTLINE, "before", *described, *columns))
 
 
 def _segments(texts: DataFrame, edit_share: float) -> DataFrame:
@@ -173,44 +224,62 @@ def _stretches(texts: DataFrame, edit_share: float) -> DataFrame:
     )
 
 
-def _similar_texts(
-    texts: DataFrame, seeking: DataFrame, filed: DataFrame, min_similarity: float
-) -> DataFrame:
-    """All similar pairs that meet in a block: ``id``, ``text``, ``other_id`` and ``other_text``.
-
-    All inputs have ``id`` and ``text``. ``seeking`` adds each ``block`` in which a text looks for
-    others that are no longer than it, and ``filed`` each in which it is found.
+def _meet_by_segment(seeking: DataFrame, filed: DataFrame, edit_share: float) -> DataFrame:
+    """The pairs in a block of which the ``filed`` text has a segment of the ``seeking`` one.
 
     If a text is cut into one segment more than it has edits, some segment stays whole, with no more
     edits on either side than there are segments (Pass-Join; Li et al., 2011). So no pair is missed.
     A segment that many texts have is spread over many tasks.
     """
-    # The margin keeps a pair that lies exactly on the threshold from being lost to rounding.
-    edit_share = min(max(1 - min_similarity, 0), 1) + 1e-9
-    other = {name: f"other_{name}" for name in ("id", "text", "before", "after")}
     segments = _segments(seeking, edit_share)
-    stretches = _stretches(filed, edit_share).withColumnsRenamed(other)
+    stretches = _stretches(filed, edit_share).withColumnsRenamed(_OTHER)
     needed = F.ceil(F.count("*") / _SEGMENTS_PER_PIECE).alias("pieces")
     common = materialize(segments.groupBy("key").agg(needed).where("pieces > 1"))
     sides = [skew_join(side, common, ["key"], "left") for side in (segments, stretches)]
     met = spread_join(*sides, ["key"], F.coalesce("pieces", F.lit(1)), "id")
+    left, right = (F.abs(F.col(side) - F.col(_OTHER[side])) for side in ("before", "after"))
+    return met.where((left <= F.col("number")) & (right <= F.col("edits") - F.col("number")))
 
-    left, right = (F.col(side) - F.col(other[side]) for side in ("before", "after"))
-    in_reach = (F.abs(left) <= F.col("number")) & (F.abs(right) <= F.col("edits") - F.col("number"))
-    pairs = met.where(in_reach & (left + right >= 0) & (F.col("id") != F.col("other_id")))
-    pairs = skew_join(pairs.select("id", "other_id").distinct(), texts, ["id"])
-    pairs = skew_join(pairs, texts.withColumnsRenamed(other), ["other_id"])
+
+def _similar_texts(
+    texts: DataFrame, seeking: DataFrame, filed: DataFrame, min_similarity: float
+) -> DataFrame:
+    """All similar pairs that meet in a block: ``id``, ``text``, ``other_id`` and ``other_text``.
+
+    ``texts`` has ``id`` and ``text``. ``seeking`` has a text's outline with each ``block`` in which
+    it looks for others that are no longer than it, and ``filed`` with those in which it is found.
+
+    The texts of an ordinary block all meet, which costs less than moving their segments. Only a
+    crowded block is cut further. Pairs are tested where they meet, before any of them is shuffled.
+    """
+    # The margin keeps a pair that lies exactly on the threshold from being lost to rounding.
+    edit_share = min(max(1 - min_similarity, 0), 1) + 1e-9
+    is_candidate = _may_be_similar(min_similarity, edit_share)
+    crowded = materialize(seeking.groupBy("block").count().where(F.col("count") > _MAX_UNCUT_BLOCK))
+    own, others = (
+        side.select("block", *_OUTLINE).join(F.broadcast(crowded), "block", "anti").hint("merge")
+        for side in (seeking, filed)
+    )
+    met = own.join(others.withColumnsRenamed(_OTHER), "block")
+    pairs = met.where(is_candidate).select("id", "other_id")
+    if not crowded.isEmpty():
+        sides = [side.join(F.broadcast(crowded), "block", "semi") for side in (seeking, filed)]
+        met = _meet_by_segment(*sides, edit_share)
+        pairs = pairs.union(met.where(is_candidate).select("id", "other_id"))
+
+    texts = texts.select("id", "text")
+    pairs = skew_join(pairs.distinct(), texts, ["id"])
+    pairs = skew_join(pairs, texts.withColumnsRenamed(_OTHER), ["other_id"])
     return pairs.where(_similarity(F.col("text"), F.col("other_text")) >= min_similarity)
 
 
 def _similar_places(spellings: DataFrame, min_similarity: float) -> DataFrame:
     """Each ``place`` with every ``block``: itself and the places whose addresses match its own."""
-    places = materialize(spellings.select("place", "address").distinct().toDF("id", "text"))
+    places = spellings.select("place", "address").distinct().toDF("id", "text")
+    places = materialize(_with_outline(places))
     numbered = places.withColumn("digits", _digits("text")).select(
-        "id", "text", F.explode(_number_keys(F.col("digits"))).alias("block")
+        *places.columns, F.explode(_number_keys(F.col("digits"))).alias("block")
     )
-    shared = numbered.groupBy("block").count().where("count > 1")
-    numbered = materialize(skew_join(numbered, shared, ["block"], "left_semi"))
     pairs = _similar_texts(places, numbered, numbered, min_similarity)
     pairs = pairs.where(_same_numbers(F.col("text"), F.col("other_text")))
     pairs = materialize(pairs.select("id", "other_id"))
@@ -231,9 +300,10 @@ def _fuzzy_links(customers: DataFrame, min_name: float, min_address: float) -> D
 
     seeking = skew_join(spellings, _similar_places(spellings, min_address), ["place"])
     shared = seeking.groupBy("block").count().where("count > 1")
-    seeking = materialize(skew_join(seeking.drop("address"), shared, ["block"], "left_semi"))
+    seeking = skew_join(seeking.drop("address", "user_id"), shared, ["block"], "left_semi")
+    seeking = materialize(_with_outline(seeking))
     at_home = seeking.where("block = place")
-    matches = _similar_texts(spellings.select("id", "text"), seeking, at_home, min_name)
+    matches = _similar_texts(spellings, seeking, at_home, min_name)
     accounts = spellings.select("id", "user_id")
     matches = skew_join(matches, accounts, ["id"])
     matches = skew_join(matches, accounts.toDF("other_id", "other_user"), ["other_id"])

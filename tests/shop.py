@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -165,6 +166,20 @@ def jobs_counted(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@contextmanager
+def work_measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Has, once a block has ended, the ``bytes`` and ``rows`` that it shuffled, and its stages."""
+    work, context = SimpleNamespace(), spark.sparkContext
+    with jobs_counted(spark) as jobs:
+        yield work
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    kept = [stage for stage in ids if context.statusTracker().getStageInfo(stage)]
+    work.stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in kept]
+    work.bytes = sum(stage.shuffleWriteBytes() for stage in work.stages)
+    work.rows = sum(stage.shuffleWriteRecords() for stage in work.stages)
+
+
 def on_day(number: int) -> dict[str, date]:
     """The field that puts an event into the folder so many days after :data:`DAY`."""
     return {"batch_date": DAY + timedelta(number)}

@@ -23,6 +23,7 @@ from tests.shop import (
     jobs_counted,
     read_table,
     rows_of,
+    work_measured,
 )
 
 
@@ -385,3 +386,29 @@ def test_fuzzy_links_are_those_of_comparing_all_pairs(spark, as_if_large, monkey
     links = identity._fuzzy_links(customers_of(spark, records), *limits).collect()
     wanted = {(a, b) for a, b in combinations(users, 2) if is_match(users[a], users[b])}
     assert wanted and {tuple(sorted(link)) for link in links} == wanted
+
+
+@pytest.mark.parametrize(
+    ("limits", "uncut"), [((0.7, 0.8), 20), ((0.0, 0.55), 1), ((1.0, 0.9), 1)]
+)
+def test_crowded_blocks_and_long_texts_lose_no_link(spark, as_if_large, monkeypatch, limits, uncut):
+    monkeypatch.setattr(identity, "_MAX_UNCUT_BLOCK", uncut)
+    monkeypatch.setattr(identity, "_MAX_CARRIED_LETTERS", 14)
+    test_fuzzy_links_are_those_of_comparing_all_pairs(spark, as_if_large, monkeypatch, limits)
+
+
+def test_addresses_that_only_share_digits_and_a_word_are_not_shuffled_in_pairs(spark):
+    rng = random.Random(0)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+
+    homes = [f"{''.join(rng.sample('123', 3))} {word()} Boulevard {word()}" for _ in range(1000)]
+    records = [
+        customer(f"u{number}", name="Test Person", address=home)
+        for number, home in enumerate([*homes, homes[0] + "x"])
+    ]
+    with work_measured(spark) as work:
+        found = rows_of(identity.fuzzy_matches(customers_of(spark, records)), "user_id")
+    assert found == [("u0",), ("u1000",)]
+    assert 0 < work.rows < 40 * len(records)
