@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from cartwake.functions.measures import named, row_digest
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import sift, skew_join
 from cartwake.schemas import (
     ACTIVITY,
     COUNT,
@@ -54,15 +54,26 @@ def _load_id(deliveries: DataFrame) -> str:
 
 
 def _record(
-    seen: KeyedTable, load_id: str, deliveries: DataFrame, where: Column | None = None
+    seen: KeyedTable,
+    load_id: str,
+    deliveries: DataFrame,
+    where: Column | None = None,
+    fresh: DataFrame | None = None,
 ) -> DataFrame:
-    """Remember ``deliveries``, and ``count`` all so far of each customer or event among them."""
+    """Remember ``deliveries``, and ``count`` all so far of each customer or event among them.
+
+    ``fresh`` deliveries, each the only one of its subject, are remembered too and need no count.
+    """
     subject = seen.cluster_by
-    seen.merge(load_id, deliveries.select(seen.schema.names).distinct(), where=where)
+    seen.merge(load_id, deliveries.select(seen.schema.names).distinct(), where=where, fresh=fresh)
     near = seen.near(deliveries) if where is None else seen.near(deliveries) & where
     touched = deliveries.select(subject).distinct()
-    known = seen.lookup(lambda old: skew_join(old.where(near), touched, [subject], "semi"))
-    return known.groupBy(subject).count()
+
+    def of_touched(old: DataFrame) -> DataFrame:
+        likely, _ = sift(old.where(near), touched, [subject])
+        return skew_join(likely, touched, [subject], "semi")
+
+    return seen.lookup(of_touched).groupBy(subject).count()
 
 
 class CustomerTable:
@@ -114,7 +125,8 @@ class EventTable:
     """Every distinct event once, however often and on whichever days it was delivered.
 
     The table is partitioned by the date of the event itself, which all of its deliveries share. A
-    load therefore looks for repeats only in the few days that it has events of.
+    load therefore looks for repeats only in the few days that it has events of. It does so by
+    fingerprint, and events that come for the first and only time are stored without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -135,14 +147,26 @@ class EventTable:
         with scratch_folder(events.sparkSession) as folder:
             incoming = stored(incoming, "load", folder)
             load_id, where = _load_id(incoming), _on_dates_of(incoming)
-            counts = _record(self._seen, load_id, incoming, where)
+            repeated = stored(self._repeated(incoming, where), "repeated", folder)
+            repeats, fresh = sift(incoming, repeated, ["fingerprint"])
+            repeats = stored(repeats, "repeats", folder)
+            counts = _record(self._seen, load_id, repeats, where, fresh)
             combine = partial(_first_deliveries, counts=counts)
-            self._events.merge(load_id, incoming, combine, where=where)
+            fresh = fresh.withColumn("deliveries", F.lit(1))
+            self._events.merge(load_id, repeats, combine, where=where, fresh=fresh)
 
     def read(self) -> DataFrame:
         """Each event as first delivered, with its number of ``deliveries``."""
         return self._events.read().drop("fingerprint", "event_date")
 
+    def _repeated(self, incoming: DataFrame, where: Column) -> DataFrame:
+        """Each ``fingerprint`` of a load that it has twice, or that was seen before."""
+        known = self._seen.mentions(self._seen.near(incoming) & where)
+        arrivals = incoming.select("fingerprint", F.lit(True).alias("in_load"))
+        arrivals = arrivals.union(known.select("fingerprint", F.lit(False)))
+        repeats = (F.bool_or("in_load") & (F.count("*") > 1)).alias("repeats")
+        return arrivals.groupBy("fingerprint").agg(repeats).where("repeats").select("fingerprint")
+
 
 def _on_dates_of(events: DataFrame) -> Column:
     """Holds for the event dates of a load. They are listed by remainder, so the list is bounded."""

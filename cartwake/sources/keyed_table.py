@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cartwake.operators.skew import null_safe_join
+from cartwake.operators.skew import null_safe_join, sift
 from cartwake.sources.storage import Storage
 from cartwake.workspace import local_table
 
@@ -63,17 +63,24 @@ class KeyedTable:
         changes = self._scan(versions)
         rows = changes.where(F.col("change") > 0)
         if len(versions) > 1:
-            removed = changes.where(F.col("change") < 0).select(
+            removed = changes.where(F.col("change") < 0)
+            rows, untouched = sift(rows, removed, self.key)
+            removed = removed.select(
                 F.struct(*self.key).alias("removed_key"), F.col("version").alias("removed_in")
             )
             same_row = F.struct(*self.key) == F.col("removed_key")
             rows = rows.join(removed, same_row & (F.col("version") < F.col("removed_in")), "anti")
+            rows = rows.union(untouched)
         return rows.select(self.schema.names)
 
     def appended(self) -> DataFrame:
         """The rows of a table from which none is ever removed, as a plain scan."""
         return self._scan(list(self._live)).select(self.schema.names)
 
+    def mentions(self, where: Column) -> DataFrame:
+        """Each current row that meets ``where`` at least once, and some former ones, unshuffled."""
+        return self._scan(list(self._live)).where(where).select(self.schema.names)
+
     def lookup(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows that ``choose`` keeps, with filters or joins that repeat no row.
 
@@ -110,6 +117,7 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame] | None = None,
         on: Sequence[str] | None = None,
         where: Column | None = None,
+        fresh: DataFrame | None = None,
     ) -> None:
         """Upsert ``rows``.
 
@@ -120,13 +128,20 @@ class KeyedTable:
                 Without it, incoming keys must be unique and overwrite the stored rows.
             on: The columns on which rows meet, by default the key.
             where: A condition that holds for all stored rows that can be met, to read less.
+            fresh: Further rows, each with a key that is neither stored nor comes again in the load.
+                They are written as they are, without a shuffle.
         """
         on = on or self.key
-        incoming = rows.select(*on).distinct()
+        incoming = self._typed(rows).select(*on).distinct()
         in_reach = self.near(rows) if where is None else self.near(rows) & where
-        old = self.lookup(lambda known: null_safe_join(known.where(in_reach), incoming, on, "semi"))
+
+        def met(known: DataFrame) -> DataFrame:
+            likely, _ = sift(known.where(in_reach), incoming, on)
+            return null_safe_join(likely, incoming, on, "semi")
+
+        old = self.lookup(met)
         new = rows if combine is None else combine(old.union(self._typed(rows)))
-        self._apply(load_id, self._signed(old, -1).union(self._signed(new, 1)))
+        self._apply(load_id, self._signed(old, -1).union(self._signed(new, 1)), fresh)
 
     def compact(self) -> None:
         """Write all current rows as one version, which is then a plain Parquet table."""
@@ -201,11 +216,11 @@ class KeyedTable:
         net = changes.groupBy(self.schema.names).agg(F.sum("change").cast("int").alias("change"))
         return net.where(F.col("change") != 0)
 
-    def _apply(self, load_id: str, changes: DataFrame) -> None:
+    def _apply(self, load_id: str, changes: DataFrame, fresh: DataFrame | None = None) -> None:
         if self._versions_of(load_id):
             self._catch_up()
             return
-        self._commit(load_id, changes)
+        self._commit(load_id, changes, fresh)
         while True:
             newest = dict(list(self._live.items())[-self.fan_in :])
             if len(newest) < self.fan_in or len(set(newest.values())) > 1:
@@ -215,7 +230,13 @@ class KeyedTable:
     def _compact(self, newest: list[int]) -> None:
         self._commit(_COMPACTION, self._net(self._scan(newest)), replaces=newest)
 
-    def _commit(self, load_id: str, changes: DataFrame, replaces: Sequence[int] = ()) -> None:
+    def _commit(
+        self,
+        load_id: str,
+        changes: DataFrame,
+        fresh: DataFrame | None = None,
+        replaces: Sequence[int] = (),
+    ) -> None:
         if self._catch_up():
             raise FileExistsError(f"{self.root} has changed since it was read; run the load again")
         version = self._next_version
@@ -223,6 +244,8 @@ class KeyedTable:
         live[version] = sum(self._live[old] for old in replaces) or 1
         if self.partition_by:
             changes = changes.hint("rebalance", *self.partition_by)
+        if fresh is not None:
+            changes = changes.union(self._signed(fresh, 1))
         if self.cluster_by:
             changes = changes.withColumn("bucket", self._bucket())
             changes = changes.sortWithinPartitions(*self.partition_by, "bucket")

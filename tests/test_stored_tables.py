@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake import workspace
+from cartwake.operators import skew
 from cartwake.plans import sql
 from cartwake.plans.merges import CustomerTable, EventTable
 from cartwake.schemas import COUNT, TEXT, struct_of
@@ -15,7 +16,7 @@ from cartwake.sources import tables
 from cartwake.sources.keyed_table import KeyedTable
 from cartwake.sources.storage import Storage
 from tests.compare import assert_matches_sql
-from tests.shop import at, cart, customer, customers_of, events_of, rows_of
+from tests.shop import at, cart, customer, customers_of, events_of, rows_of, work_measured
 
 PAIRS = struct_of(key=TEXT, value=COUNT)
 
@@ -144,6 +145,37 @@ def test_a_day_merged_again_after_a_late_file_counts_nothing_twice(spark, tmp_pa
     assert rows_of(table.read(), "event_seq", "deliveries") == [(1, 1), (2, 2), (4, 1)]
 
 
+def test_events_that_come_once_are_merged_and_read_unshuffled(spark, tmp_path, as_if_large):
+    rng, table = random.Random(0), EventTable(spark, str(tmp_path))
+    once = [cart(0, "a", product_name=rng.randbytes(500).hex()) for _ in range(2000)]
+    events = events_of(spark, [*once, once[0], once[-1]])
+    with work_measured(spark) as work:
+        table.merge(events.where("event_seq <= 1000"))
+        table.merge(events.where("event_seq > 1000"))
+        found = sorted((row.event_seq, row.deliveries) for row in table.read().collect())
+    assert found == [(1, 2), *[(seq, 1) for seq in range(2, 2000)], (2000, 2)]
+    assert 0 < work.bytes < sum(len(row["product_name"]) for row in once) / 4
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_a_stop_between_deliveries_and_events_loses_nothing(spark, tmp_path, monkeypatch, words):
+    def stop_at_events(storage, marker):
+        if marker.startswith(f"{tmp_path}/events"):
+            raise OSError("storage is gone")
+        make_marker(storage, marker)
+
+    monkeypatch.setattr(skew, "_SIEVE_WORDS", words)
+    table, make_marker = EventTable(spark, str(tmp_path)), Storage.make_marker
+    events = events_of(spark, [cart(0, f"u{number % 60}") for number in range(80)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
+        patch.setattr(Storage, "make_marker", stop_at_events)
+        table.merge(events.where("event_seq > 30"))
+    table.merge(events.where("event_seq <= 35"))
+    table.merge(events.where("event_seq > 30"))
+    found = sorted((row.event_seq, row.deliveries) for row in table.read().collect())
+    assert found == [(seq, 2 if seq <= 20 else 1) for seq in range(1, 61)]
+
+
 def test_a_load_of_one_key_reads_a_small_part_of_the_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], cluster_by="key")
     many = spark.range(1_000_000, numPartitions=2).selectExpr("string(id) AS key", "id AS value")
