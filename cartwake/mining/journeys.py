@@ -13,10 +13,10 @@ from cartwake.functions.events import (
     is_successful_checkout,
     is_timed,
 )
-from cartwake.functions.measures import holds, named, one_if, total
+from cartwake.functions.measures import named, one_if, total
 from cartwake.mining.chains import LOST, WON, chance_to_win
 from cartwake.mining.graphs import page_rank
-from cartwake.operators.ordered import as_of_join, following, running_sum, scan_in_order
+from cartwake.operators.ordered import as_of_join, following, previous, running_sum, scan_in_order
 from cartwake.operators.skew import salted_join, skew_join
 from cartwake.operators.timelines import TIME_ORDER
 from cartwake.workspace import materialize
@@ -48,32 +48,32 @@ def conversion_chances(events: DataFrame) -> DataFrame:
     Sessions up to their first purchase are read as walks in a Markov chain whose states are type,
     status and failure reason together.
     """
-    is_purchase = holds(is_successful_checkout())
+    described = named(kind=F.array(*_STATE), pays=one_if(is_successful_checkout()))
+    kind, before, count = F.col("kind"), F.col("before"), F.col("count")
+    # Both columns look back, so the events are sorted only once.
     steps = scan_in_order(
-        _in_sessions(events),
+        _in_sessions(events).select(*_SESSION, *TIME_ORDER, *described),
         _SESSION,
         TIME_ORDER,
-        {
-            "purchases": running_sum(one_if(is_purchase)),
-            "next": following(F.struct(F.array(*_STATE).alias("kind"), is_purchase.alias("pays"))),
-        },
+        {"purchases": running_sum(F.col("pays")), "before": previous(kind)},
     )
+    # Counting first leaves few rows to name. The first purchase is the last step that counts.
+    arrivals = materialize(steps.where("purchases = pays").groupBy(before, kind, "pays").count())
 
     def short_name(kind: Column) -> Column:
         return F.sha2(F.to_json(kind), 256)
 
-    next_state = (
-        F.when(F.col("next").isNull(), LOST)
-        .when(F.col("next.pays"), WON)
-        .otherwise(short_name(F.col("next.kind")))
-    )
-    # Counting first leaves few rows to name. All purchases then merge into one end, hence the sum.
+    next_state = F.when(F.col("pays") == 1, WON).otherwise(short_name(kind))
+    went_on = arrivals.where(before.isNotNull())
+    fields = {name: kind[place] for place, name in enumerate(_STATE)}
+    # A walk is lost at each visit from which it does not go on.
     counts = materialize(
-        steps.where(F.col("purchases") == 0)
-        .groupBy(*_STATE, "next")
-        .count()
-        .groupBy(*_STATE, *named(state=short_name(F.array(*_STATE)), next_state=next_state))
-        .agg(F.sum("count").alias("count"))
+        went_on.select(*named(kind=before, next_state=next_state), count)
+        .union(arrivals.where("pays = 0").select(kind, F.lit(LOST), count))
+        .union(went_on.select(before, F.lit(LOST), -count))
+        .groupBy(*named(**fields, state=short_name(kind)), "next_state")
+        .agg(F.sum(count).alias("count"))
+        .where(count > 0)
     )
     wins = total("count", where=F.col("next_state") == WON)
     states = counts.groupBy("state", *_STATE).agg(

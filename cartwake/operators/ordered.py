@@ -3,9 +3,10 @@
 ``Window.partitionBy(user).orderBy(time)`` sorts a whole account in one task. Here a hot group is
 cut into consecutive pieces of about equal size. Each piece runs the window alone, and a small table
 with one summary per piece carries values across the cuts. Without a hot group the plan is the plain
-window. Either way the rows are shuffled once.
+window. Either way the rows are shuffled once, and a larger table is sorted in more tasks.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -19,6 +20,7 @@ from cartwake.operators.skew import HotGroups, find_hot_groups, max_pieces, null
 from cartwake.workspace import checkpoint, materialize
 
 _SAMPLED_PER_PIECE = 20
+_ROWS_PER_SORT = 500_000
 _PIECE = "_piece"
 
 
@@ -112,7 +114,10 @@ def scan_in_order(
     """
     sample_from = rows if sample_from is None else sample_from
     (hot,) = find_hot_groups(sample_from, keys)
+    # Rows that are too costly to sample may come out of a shuffle that the window can reuse.
+    table_rows = hot.table_rows if sample_from is rows else 0
     if not hot:
+        rows = _in_small_sorts(rows, keys, table_rows)
         return reduce(lambda so_far, steps: _with_steps(so_far, keys, order, steps), passes, rows)
 
     hot_rows = rows.where(hot.contains_row())
@@ -120,6 +125,7 @@ def scan_in_order(
         hot_rows = sample_from = materialize(hot_rows.select(*keys, *order, *reads))
     cuts = _cut_points(sample_from, hot, order)
     rows, hot_rows = (_with_piece(table, cuts, keys, order) for table in (rows, hot_rows))
+    rows = _in_small_sorts(rows, [*keys, _PIECE], table_rows)
     for steps in passes:
         carried = _carried(hot_rows, hot, order, steps)
         rows, hot_rows = (
@@ -129,6 +135,20 @@ def scan_in_order(
     return rows.drop(_PIECE)
 
 
+def _in_small_sorts(rows: DataFrame, partition: Sequence[str], table_rows: float) -> DataFrame:
+    """Size a large window's shuffle by its rows.
+
+    Spark never goes beyond the session's number of partitions, and merges them by their compressed
+    bytes, which say little about the memory that a sort takes.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(table_rows / _ROWS_PER_SORT)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(configured, spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(max(tasks, configured), *partition)
+
+
 def _with_steps(
     rows: DataFrame, partition: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
 ) -> DataFrame:

@@ -57,6 +57,18 @@ def test_only_dominant_groups_are_hot(skewed):
     assert not by_row
 
 
+@pytest.mark.parametrize("key", ["id % 997", "key"])
+def test_a_larger_table_is_sorted_in_more_tasks(spark, skewed, monkeypatch, key):
+    monkeypatch.setattr(ordered, "_ROWS_PER_SORT", 2000, raising=False)
+    rows = skewed.withColumn("key", F.expr(key))
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        placed = ordered.scan_in_order(rows, ["key"], ["id"], {"place": ordered.position()})
+        assert largest_share(placed) < 0.3
+        found = dict(placed.select("id", "place").collect())
+    assert found == dict(rows.select("id", plain).collect())
+
+
 def test_the_same_table_gives_the_same_sample(skewed):
     assert find_hot_groups(skewed, ["key"], ["sub"]) == find_hot_groups(skewed, ["key"], ["sub"])
 

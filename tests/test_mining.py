@@ -13,13 +13,15 @@ import pytest
 from cartwake.mining import baskets, chains, graphs, identity, journeys, lookalikes
 from cartwake.schemas import TEXT, struct_of
 from cartwake.sources import tables
-from cartwake.workspace import local_table
+from cartwake.workspace import local_table, materialize
 from tests.shop import (
     at,
     cart,
+    checkout,
     customer,
     customers_of,
     events_of,
+    final_plan,
     jobs_counted,
     read_table,
     rows_of,
@@ -203,6 +205,22 @@ def test_conversion_chances_solve_the_chain(spark, odd_dir, as_if_large):
     }
 
 
+def test_conversion_chances_sort_the_events_once(spark, monkeypatch):
+    def store(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    plans = []
+    monkeypatch.setattr(journeys, "materialize", store)
+    won = [cart(0, "a"), checkout(1, "a"), cart(2, "a"), checkout(3, "a")]
+    sessions = {"won": won, "lost": [cart(0, "b"), cart(1, "b")], "at once": [checkout(0, "c")]}
+    events = [row | {"session_id": name} for name, rows in sessions.items() for row in rows]
+    (found,) = journeys.conversion_chances(events_of(spark, events)).collect()
+    assert found[:4] == ("cart-add", "success", None, 3)
+    assert found[4:] == pytest.approx((1 / 3, 1 / 2))
+    assert "".join(plans).count("Sort [session_id") == 1
+
+
 @pytest.mark.parametrize("hubs", [0, 1, 256])
 def test_hopeless_states_get_exactly_zero_in_any_order_of_elimination(spark, hubs):
     moves = [
