@@ -12,6 +12,7 @@ import pytest
 
 from cartwake.mining import baskets, chains, graphs, identity, journeys, lookalikes
 from cartwake.schemas import TEXT, struct_of
+from cartwake.session import settings
 from cartwake.sources import tables
 from cartwake.workspace import local_table, materialize
 from tests.shop import (
@@ -287,6 +288,17 @@ def test_every_shopper_gets_five_true_lookalikes_or_all_there_are(spark, as_if_l
     assert Counter(row.user_id for row in found) == {u: min(5, n) for u, n in available.items()}
 
 
+def test_a_search_pass_shuffles_only_the_products_of_candidates(spark):
+    sets = {f"loner{n}": [f"p{n}-{item}" for item in range(400)] for n in range(30)}
+    sets |= {"a": ["x", "y", "z"], "b": ["w", "x", "y", "z"]}
+    adds = [cart(0, user, product=item) for user, items in sets.items() for item in items]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), work_measured(spark) as work:
+        found = rows_of(lookalikes.lookalike_shoppers(events_of(spark, adds)))
+    assert found == [("a", "b", 3, 0.75), ("b", "a", 3, 0.75)]
+    assert 0 < work.rows < 3.5 * len(adds)
+
+
 def test_fuzzy_matching_allows_one_typo_in_each_field_and_chains(spark):
     home = "12 Example Road, Testville 00001"
     long_home = "Example Wing, " * 200
